@@ -1,0 +1,107 @@
+"""Connected components and PageRank over edge tables with the columns ``src`` and ``dst``."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from feedtide.operators.rows import scalar
+from feedtide.operators.skew import Lookup, rows_per_task
+from feedtide.session import shuffle_partitions
+from feedtide.workspace import materialise
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Each ``node`` on an undirected edge with a ``component`` label that its component shares.
+
+    Uses randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020). Each step merges every node into the neighbour with the lowest hash. The
+    graph shrinks by a constant factor, so even a long chain takes a logarithmic number of steps.
+    """
+    merges: list[Lookup] = []
+    edges = materialise(edges.select("src", "dst"))
+    while not edges.isEmpty():
+        merges.append(Lookup(_lowest_neighbours(edges, seed=len(merges)), "node"))
+        edges = materialise(_contracted(edges, merges[-1]))
+    if not merges:
+        return edges.toDF("node", "component")
+
+    labels = merges.pop().table
+    for merge in reversed(merges):
+        later = Lookup(labels.toDF("component", "merged_into"), "component")
+        labels = later.join_to(merge.table, "left").select(
+            "node", F.coalesce("merged_into", "component").alias("component")
+        )
+    return labels
+
+
+def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
+    def drawn(end: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
+
+    ends = edges.select(
+        F.explode(F.array("src", "dst")).alias("node"),
+        F.least(drawn("src"), drawn("dst")).alias("lower_end"),
+    )
+    return ends.groupBy("node").agg(F.min("lower_end")["node"].alias("component"))
+
+
+def _contracted(edges: DataFrame, merge: Lookup) -> DataFrame:
+    for end in ("src", "dst"):
+        merged = merge.join_to(edges.withColumnRenamed(end, "node"))
+        edges = merged.drop("node").withColumnRenamed("component", end)
+    between = edges.where(F.col("src") != F.col("dst"))
+    return between.select(
+        F.least("src", "dst").alias("src"), F.greatest("src", "dst").alias("dst")
+    ).distinct()
+
+
+def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) -> DataFrame:
+    """Each ``node`` on the distinct directed ``edges`` with ``n_in``, ``n_out`` and ``rank``.
+
+    Ranks start equal and sum to 1; the rank of nodes without outgoing edges is shared by all.
+    The edges are partitioned once, a source with very many being split into parts, so that an
+    iteration shuffles only values per node. Each iteration is checkpointed.
+    """
+    spark = edges.sparkSession
+    edges = materialise(edges.select("src", "dst"))
+    degrees = Lookup(_degrees(edges), "node")
+    nodes = degrees.table.withColumn("inflow", F.lit(0.0))
+    n_nodes = nodes.count()
+    if not n_nodes:
+        return nodes.withColumnRenamed("inflow", "rank")
+
+    n_parts = F.ceil(F.col("n_out") / rows_per_task(spark))
+    links = (
+        degrees.join_to(edges.withColumnRenamed("src", "node"))
+        .select("node", F.pmod(F.xxhash64("dst"), n_parts).alias("part"), "dst")
+        .repartition(shuffle_partitions(spark), "node", "part")
+        .persist()
+    )
+    state, rank = nodes, F.lit(1 / n_nodes)
+    try:
+        for _ in range(iterations):
+            shares = state.where(F.col("n_out") > 0).select(
+                "node",
+                F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part"),
+                (rank / F.col("n_out")).alias("inflow"),
+            )
+            state = materialise(_inflows(nodes, links, shares))
+            passed_on = scalar(state, F.sum("inflow"))
+            # Whatever did not travel along an edge is spread evenly.
+            rank = damping * F.col("inflow") + (1 - damping * passed_on) / n_nodes
+    finally:
+        links.unpersist()
+    return state.select("node", "n_in", "n_out", rank.alias("rank"))
+
+
+def _degrees(edges: DataFrame) -> DataFrame:
+    ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
+    return ends.groupBy("node").agg(
+        F.count_if(F.col("end") == 1).alias("n_in"), F.count_if(F.col("end") == 0).alias("n_out")
+    )
+
+
+def _inflows(nodes: DataFrame, links: DataFrame, shares: DataFrame) -> DataFrame:
+    sent = links.join(shares.hint("shuffle_hash"), ["node", "part"])
+    received = sent.select(F.col("dst").alias("node"), "inflow")
+    both = nodes.unionByName(received, allowMissingColumns=True)
+    return both.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("n_in", "n_out", "inflow")])

@@ -23,7 +23,7 @@ class TrainingRun:
     def metrics(self) -> DataFrame:
         """One row: the sizes of both parts, and ROC area, accuracy and F1 on the test part."""
         scored = with_probability(cleaned(self._test), self.model)
-        outcomes = materialise(scored.select(F.lit("new").alias("model_name"), "label", "prob_pos"))
+        outcomes = scored.withColumn("model_name", F.lit("new"))
         n_train, n_test = F.lit(self._train.count()).cast("long"), F.zeroifnull(F.max("n_test"))
         return quality(outcomes).agg(
             (n_train + n_test).alias("n_examples"),

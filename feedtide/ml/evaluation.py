@@ -15,6 +15,10 @@ from feedtide.functions.labels import (
     target_label,
 )
 from feedtide.operators.ordered import with_running
+from feedtide.schemas import DOUBLE, TEXT, record
+from feedtide.workspace import materialise
+
+OUTCOME = record(model_name=TEXT, label=DOUBLE, prob_pos=DOUBLE)
 
 CANDIDATE_BAND_PERCENTS = (2, 10, 20, 40, 60)
 _CALIBRATION_BINS = 10
@@ -72,6 +76,7 @@ def confusion(outcomes: DataFrame) -> DataFrame:
 
 def quality(outcomes: DataFrame) -> DataFrame:
     """Per model, the number of rows ``n_test``, ``auc``, ``accuracy`` and ``f1``."""
+    outcomes = materialise(outcomes.select(*OUTCOME.names))
     measures = roc_area(outcomes).join(confusion(outcomes), "model_name")
     n_test = (F.col("n_pos") + F.col("n_neg")).alias("n_test")
     return measures.select("model_name", n_test, "auc", "accuracy", "f1")

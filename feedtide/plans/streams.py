@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.operators.audits import late_messages
 from feedtide.plans import shared_sql as sql
-from feedtide.plans.models import save_trained_model
+from feedtide.plans.training_inputs import save_trained_model
 from feedtide.sources.dataset import read_input, stream_input
 from feedtide.sources.stores import FolderStore, Store
 from feedtide.streaming import hashtags, posts, sentiment, users, windows

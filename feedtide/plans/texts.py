@@ -6,15 +6,10 @@ from feedtide.ml import examples
 from feedtide.ml.model import hashed_counts
 from feedtide.operators import terms
 from feedtide.plans import shared_sql as sql
+from feedtide.plans.training_inputs import read_examples
 from feedtide.sources.csv_files import read_labelled_csv
 from feedtide.sources.dataset import labelled_csv, read_input
 
-
-def read_examples(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The usable rows of ``labelled_posts`` as ``ids``, ``label`` and ``text``."""
-    return examples.binary_examples(read_input(spark, data_dir, "labelled_posts"))
-
-
 LABELLED_CSV_SCAN_SQL = r"""
 WITH records AS (
     SELECT [nullif(CASE WHEN field LIKE '"%' THEN replace(field[2:-2], '""', '"')

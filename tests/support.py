@@ -2,7 +2,8 @@
 
 import json
 import math
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Iterator, Mapping
+from contextlib import contextmanager
 from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
@@ -23,6 +24,22 @@ def at(**offset: float) -> datetime:
     return START + timedelta(**offset)
 
 
+@contextmanager
+def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a block."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
+
+
 def arrow_table(schema: StructType, rows: Iterable[Mapping]) -> pa.Table:
     """Rows given as dictionaries; missing columns are null."""
     return pa.Table.from_pylist(list(rows), to_arrow_schema(schema))
@@ -67,6 +84,16 @@ def sql_result(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def sql_rows(data_dir: str, sql: str) -> list[dict]:
+    """The rows of ``sql_result`` as dictionaries, with times in UTC."""
+    return _as_dicts(sql_result(data_dir, sql))
+
+
+def label_of(probability: float) -> str:
+    """The label under the default neutral band."""
+    return "neutral" if 0.45 < probability < 0.55 else ("negative", "positive")[probability > 0.5]
+
+
 def assert_matches_sql(result: DataFrame, data_dir: str, sql: str) -> None:
     """Check that a result has the columns, types and rows that ``sql`` gives."""
     actual, expected = result.toArrow(), sql_result(data_dir, sql)

@@ -7,34 +7,57 @@ import inspect
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from dataclasses import replace
+from datetime import date, timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.functions.labels import DEFAULT_BAND, NeutralBand
+from feedtide.jobs import maintenance
 from feedtide.jobs.batch_report import run_batch_report
 from feedtide.jobs.end_to_end import Deployment, run_end_to_end
-from feedtide.jobs.ingest import run_ingest
+from feedtide.jobs.ingest import republish, run_ingest
 from feedtide.jobs.marts import export_marts
+from feedtide.jobs.monitors import LIVE_VIEWS, MONITORS
 from feedtide.jobs.post_stream import run_post_stream
 from feedtide.jobs.score import SCORES, run_incremental_scoring, run_scoring
-from feedtide.jobs.train import run_training
+from feedtide.jobs.train import run_training, run_tuning
+from feedtide.ml.examples import binary_examples
+from feedtide.ml.model import MODEL_KINDS
 from feedtide.operators.activity import MIN_POSTS
 from feedtide.operators.filters import DEFAULT_KEYWORDS, DEFAULT_LANGUAGES
+from feedtide.operators.history import written_between
 from feedtide.plans.catalogue import all_queries
-from feedtide.schemas import DELIVERY
 from feedtide.session import build_session
-from feedtide.sources.locations import open_store, open_topic
+from feedtide.sources.csv_files import read_labelled_csv
+from feedtide.sources.locations import open_feed, open_store, open_topic
 from feedtide.sources.topics import EARLIEST, LATEST
+from feedtide.streaming.hashtags import start_new_hashtags
 from feedtide.streaming.posts import RAW_POSTS
-from feedtide.streaming.runner import StreamRun
+from feedtide.streaming.runner import Consumer, StreamRun, run_consumers
+from feedtide.streaming.sentiment import start_live_sentiment
+
+_Handler = Callable[[SparkSession, Namespace], None]
+
+
+def _minutes(text: str) -> timedelta:
+    return timedelta(minutes=float(text))
+
+
+def _setting(text: str) -> tuple[str, str]:
+    name, value = text.split("=", 1)
+    return name, value
+
 
 _OPTIONS = {
-    "--feed": {"required": True, "help": "folder in which deliveries arrive as Parquet files"},
+    "--conf": {"type": _setting, "action": "append", "help": "a Spark setting as NAME=VALUE"},
+    "--feed": {"required": True, "help": "folder of Parquet deliveries, or Kafka status topic"},
     "--topic": {"required": True, "help": "TOPIC of post messages"},
     "--error-topic": {"required": True, "help": "TOPIC for rejected deliveries"},
     "--checkpoints": {"required": True, "help": "durable shared folder for the job's progress"},
     "--interval": {"help": "keep running, with a batch every e.g. '30 seconds'"},
     "--starting": {"choices": [EARLIEST, LATEST], "default": EARLIEST, "help": "first position"},
+    "--lateness": {"type": _minutes, "help": "minutes that a post may be late; bounds the state"},
     "--keywords": {"default": DEFAULT_KEYWORDS, "help": "comma-separated; empty passes all"},
     "--languages": {"default": DEFAULT_LANGUAGES, "help": "comma-separated; empty passes all"},
     "--source": {"required": True, "help": "STORE to read"},
@@ -44,108 +67,201 @@ _OPTIONS = {
     "--min-posts": {"type": int, "default": MIN_POSTS, "help": "posts that make a user active"},
     "--csv": {"required": True, "help": "CSV file or folder of labelled examples"},
     "--model": {"required": True, "help": "folder of the sentiment model"},
+    "--kind": {"choices": list(MODEL_KINDS), "default": "tfidf", "help": "the model to train"},
     "--sample-fraction": {"type": float, "default": 1.0, "help": "share of the examples to use"},
     "--neutral-low": {"type": float, "default": DEFAULT_BAND.low, "help": "negative up to this"},
     "--neutral-high": {"type": float, "default": DEFAULT_BAND.high, "help": "positive from this"},
     "--new-only": {"action": "store_true", "help": "add unscored posts instead of replacing all"},
+    "--clean": {"action": "store_true", "help": "score texts without links, mentions and hashtags"},
     "--folder": {"required": True, "help": "folder to write"},
-    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "one of: %(choices)s"},
+    "--day": {"type": date.fromisoformat, "help": "rewrite only this UTC day"},
+    "--first-day": {"type": date.fromisoformat, "required": True, "help": "first UTC day"},
+    "--last-day": {"type": date.fromisoformat, "required": True, "help": "last UTC day"},
     "--data": {"required": True, "help": "dataset folder with one Parquet table per input"},
     "--output": {"help": "new folder for the result as Parquet; without it, rows are shown"},
+    "monitors": {"nargs": "+", "choices": list(MONITORS)},
+    "view": {"choices": list(LIVE_VIEWS)},
+    "name": {"choices": sorted(all_queries()), "metavar": "NAME", "help": "see the command list"},
 }
+_HISTORY = ("--source", "--posts-table")
+_CONSUMER = ("--topic", "--destination", "--checkpoints", "--interval", "--starting")
+_FILTER = ("--keywords", "--languages")
+_BAND = ("--neutral-low", "--neutral-high")
 
+_COMMANDS: dict[str, tuple[_Handler, Sequence[str]]] = {}
 
-def _deliveries(spark: SparkSession, args: Namespace) -> DataFrame:
-    return spark.readStream.schema(DELIVERY).parquet(args.feed)
+
+def _command(name: str, *options: str) -> Callable[[_Handler], _Handler]:
+    """Offer a function as a command with the given ``_OPTIONS``; its docstring is the help."""
+
+    def register(handler: _Handler) -> _Handler:
+        _COMMANDS[name] = handler, (*options, "--conf")
+        return handler
+
+    return register
 
 
 def _history(spark: SparkSession, args: Namespace) -> DataFrame:
     return open_store(spark, args.source).read_existing(replace(RAW_POSTS, name=args.posts_table))
 
 
+def _consume(spark: SparkSession, args: Namespace, *consumers: Consumer) -> None:
+    store, run = open_store(spark, args.destination), StreamRun(args.checkpoints, args.interval)
+    run_consumers(open_topic(args.topic), store, run, consumers, args.starting)
+
+
+def _deliver(result: DataFrame, args: Namespace) -> None:
+    if args.output:
+        result.write.parquet(args.output)
+    else:
+        result.show()
+
+
+@_command("ingest", "--feed", "--topic", "--error-topic", "--checkpoints", "--interval", *_FILTER)
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Clean and filter the status feed, and publish posts and errors."""
     topics = open_topic(args.topic), open_topic(args.error_topic)
+    deliveries = open_feed(spark, args.feed, args.checkpoints)
     run = StreamRun(args.checkpoints, args.interval)
-    run_ingest(_deliveries(spark, args), *topics, run, args.keywords, args.languages)
+    run_ingest(deliveries, *topics, run, args.keywords, args.languages)
 
 
+@_command("stream", *_CONSUMER, "--lateness")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Store the topic's posts, and keep the per-minute metrics."""
-    run = StreamRun(args.checkpoints, args.interval)
-    run_post_stream(open_topic(args.topic), open_store(spark, args.destination), run, args.starting)
+    store, run = open_store(spark, args.destination), StreamRun(args.checkpoints, args.interval)
+    run_post_stream(open_topic(args.topic), store, run, args.starting, args.lateness)
 
 
+@_command("report", *_HISTORY, "--destination", "--min-posts")
 def _report(spark: SparkSession, args: Namespace) -> None:
     """Replace the six report tables on the post history."""
     run_batch_report(_history(spark, args), open_store(spark, args.destination), args.min_posts)
 
 
+@_command("train", "--csv", "--model", "--sample-fraction", "--kind")
 def _train(spark: SparkSession, args: Namespace) -> None:
     """Train and save the sentiment model, and show its test metrics."""
-    run_training(spark, args.csv, args.model, args.sample_fraction).metrics().show()
+    kind = MODEL_KINDS[args.kind]
+    run_training(spark, args.csv, args.model, args.sample_fraction, kind).metrics().show()
 
 
+@_command("score", "--model", *_HISTORY, "--destination", *_BAND, "--new-only", "--clean")
 def _score(spark: SparkSession, args: Namespace) -> None:
     """Score the post history with a saved model."""
     job = run_incremental_scoring if args.new_only else run_scoring
     band = NeutralBand(args.neutral_low, args.neutral_high)
-    job(args.model, _history(spark, args), open_store(spark, args.destination), band)
+    job(args.model, _history(spark, args), open_store(spark, args.destination), band, args.clean)
 
 
+@_command("marts", *_HISTORY, "--scores-table", "--folder")
 def _marts(spark: SparkSession, args: Namespace) -> None:
     """Export the three CSV marts behind the charts."""
     scores = open_store(spark, args.source).read_existing(replace(SCORES, name=args.scores_table))
     export_marts(scores, _history(spark, args), args.folder)
 
 
+@_command("all", "--feed", "--csv", "--folder", *_FILTER)
 def _all(spark: SparkSession, args: Namespace) -> None:
-    """Run all six jobs in order, with all their outputs below one folder."""
+    """Run the six jobs above in order, with all their outputs below one folder."""
     places = Deployment.in_folder(spark, args.folder)
-    run_end_to_end(_deliveries(spark, args), args.csv, places, args.keywords, args.languages)
+    deliveries = open_feed(spark, args.feed, places.checkpoint_dir)
+    run_end_to_end(deliveries, args.csv, places, args.keywords, args.languages)
 
 
-def _query(spark: SparkSession, args: Namespace) -> None:
-    """Run a ready-made query over a dataset folder."""
-    result = all_queries()[args.name](spark, args.data)
-    if args.output:
-        result.write.parquet(args.output)
+@_command("tune", "--csv", "--model")
+def _tune(spark: SparkSession, args: Namespace) -> None:
+    """Choose the TF-IDF model's penalty by cross-validation, and save the winner."""
+    run_tuning(binary_examples(read_labelled_csv(spark, args.csv)), args.model).show()
+
+
+@_command("monitor", "monitors", *_CONSUMER)
+def _monitor(spark: SparkSession, args: Namespace) -> None:
+    """Keep further live reports on the topic."""
+    _consume(spark, args, *[start for name, start in MONITORS.items() if name in args.monitors])
+
+
+@_command("live-sentiment", "--model", *_BAND, *_CONSUMER)
+def _live_sentiment(spark: SparkSession, args: Namespace) -> None:
+    """Score the topic's posts as they arrive, and keep sentiment totals per minute."""
+    band = NeutralBand(args.neutral_low, args.neutral_high)
+    _consume(spark, args, partial(start_live_sentiment, model_dir=args.model, band=band))
+
+
+@_command("new-hashtags", *_HISTORY, *_CONSUMER)
+def _new_hashtags(spark: SparkSession, args: Namespace) -> None:
+    """Watch the topic for hashtags that the post history has never seen."""
+    _consume(spark, args, partial(start_new_hashtags, history=_history(spark, args)))
+
+
+@_command("show", "view", "--source", "--output")
+def _show(spark: SparkSession, args: Namespace) -> None:
+    """Read the current state of a live report."""
+    _deliver(LIVE_VIEWS[args.view](open_store(spark, args.source)), args)
+
+
+@_command("compact", *_HISTORY, "--destination")
+def _compact(spark: SparkSession, args: Namespace) -> None:
+    """Write the post history with one row per post."""
+    maintenance.compact_history(_history(spark, args), open_store(spark, args.destination))
+
+
+@_command("upsert", "--topic", *_HISTORY, "--folder")
+def _upsert(spark: SparkSession, args: Namespace) -> None:
+    """Merge the topic's new and edited posts into a copy of the post history."""
+    records = open_topic(args.topic).read(spark)
+    maintenance.upsert_messages(records, args.folder, _history(spark, args))
+
+
+@_command("archive", *_HISTORY, "--folder", "--day")
+def _archive(spark: SparkSession, args: Namespace) -> None:
+    """Archive the post history in one folder per day."""
+    archive, posts = maintenance.DayArchive(args.folder), _history(spark, args)
+    if args.day:
+        archive.rewrite_day(posts, args.day)
     else:
-        result.show()
+        archive.write(posts)
 
 
-_COMMANDS: dict[str, tuple[Callable[[SparkSession, Namespace], None], str]] = {
-    "ingest": (
-        _ingest,
-        "--feed --topic --error-topic --checkpoints --interval --keywords --languages",
-    ),
-    "stream": (_stream, "--topic --destination --checkpoints --interval --starting"),
-    "report": (_report, "--source --posts-table --destination --min-posts"),
-    "train": (_train, "--csv --model --sample-fraction"),
-    "score": (
-        _score,
-        "--model --source --posts-table --destination --neutral-low --neutral-high --new-only",
-    ),
-    "marts": (_marts, "--source --posts-table --scores-table --folder"),
-    "all": (_all, "--feed --csv --folder --keywords --languages"),
-    "query": (_query, "name --data --output"),
-}
+@_command("backfill", *_HISTORY, "--destination", "--first-day", "--last-day")
+def _backfill(spark: SparkSession, args: Namespace) -> None:
+    """Rebuild the per-minute language metrics of some days from the post history."""
+    posts = written_between(_history(spark, args), args.first_day, args.last_day)
+    maintenance.backfill_language_metrics(posts, open_store(spark, args.destination))
+
+
+@_command("republish", *_HISTORY, "--topic")
+def _republish(spark: SparkSession, args: Namespace) -> None:
+    """Publish the post history again as messages, to backfill a consumer."""
+    republish(_history(spark, args), open_topic(args.topic))
+
+
+@_command("query", "name", "--data", "--output")
+def _query(spark: SparkSession, args: Namespace) -> None:
+    """Run a ready-made query over a dataset folder."""
+    _deliver(all_queries()[args.name](spark, args.data), args)
 
 
 def build_parser() -> ArgumentParser:
     """The parser for all commands."""
     parser = ArgumentParser(prog="feedtide", description=__doc__)
-    commands = parser.add_subparsers(dest="command", required=True)
+    commands = parser.add_subparsers(dest="command", metavar="COMMAND", required=True)
     for name, (handler, options) in _COMMANDS.items():
         purpose = inspect.getdoc(handler)
         command = commands.add_parser(name, help=purpose, description=purpose)
         command.set_defaults(handler=handler)
-        for option in options.split():
+        for option in options:
             command.add_argument(option, **_OPTIONS[option])
+    commands.add_parser("list", help="List the ready-made queries with their purposes.")
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = build_parser().parse_args(arguments)
-    args.handler(build_session(f"feedtide {args.command}"), args)
+    if args.command == "list":
+        for name, query in all_queries().items():
+            print(f"{name:28}{inspect.getdoc(query)}")
+        return
+    spark = build_session(f"feedtide {args.command}", settings=dict(args.conf or []))
+    args.handler(spark, args)

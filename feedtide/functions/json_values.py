@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedtide.functions.once import with_evaluated
 from feedtide.schemas import TEXT, record
 from feedtide.session import set_defaults
 
@@ -18,15 +19,6 @@ _STRICT = {
 }
 
 
-def with_evaluated(rows: DataFrame, name: str, value: Column) -> DataFrame:
-    """Add a costly column that is evaluated once per row, however often filters refer to it.
-
-    Catalyst copies a projected expression into every filter that it pushes down, but does not
-    push filters through a generator.
-    """
-    return rows.withColumn(name, F.explode(F.array(value)))
-
-
 def with_json_object(
     rows: DataFrame, name: str, text: Column, schema: T.StructType | T.MapType
 ) -> DataFrame:

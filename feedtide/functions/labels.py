@@ -11,6 +11,7 @@ POSITIVE, NEUTRAL, NEGATIVE = "positive", "neutral", "negative"
 NEGATIVE_TARGET, POSITIVE_TARGET = 0, 4
 
 DECISION_THRESHOLD = 0.5
+PROBABILITY_BINS = 10
 
 
 @dataclass(frozen=True)
@@ -44,6 +45,11 @@ def binary_label(probability: Column) -> Column:
     return (nan_as_null(probability) > DECISION_THRESHOLD).cast("int")
 
 
+def probability_bin(probability: Column) -> Column:
+    """The tenth, from 0 to 9, that a probability falls into; certainty belongs to the last."""
+    return F.least(F.floor(probability * PROBABILITY_BINS), F.lit(PROBABILITY_BINS - 1)).cast("int")
+
+
 def has_binary_target() -> Column:
     """Whether a row's ``target`` is one of the two classes."""
     return F.col("target").isin(NEGATIVE_TARGET, POSITIVE_TARGET)

@@ -3,9 +3,10 @@
 import html
 
 import pyarrow as pa
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedtide.functions.once import with_evaluated
 from feedtide.functions.text import trim_white_space
 
 _LINE_BREAK = r"(?U)<br\s*/?>"
@@ -17,14 +18,17 @@ _TAG = r"<[^>\n]*+>|(<[^>\n]*+)"
 # nothing is decoded twice.
 _ESCAPES = {"&lt;": "<", "&gt;": ">", "&quot;": '"', "&#39;": "'", "&amp;": "&"}
 _OTHER_ENTITY = f"&(?!{'|'.join(escape[1:] for escape in _ESCAPES)})[#A-Za-z]"
+# Python refuses to read a number of thousands of digits. Eight already exceed every code point.
+_DECIMAL_ENTITY = r"&#0*(\d{1,8})\d*"
 
 
-def strip_tags(markup: Column) -> Column:
+def _strip_tags(markup: Column) -> Column:
     """The markup with line feeds for ``<br>`` and without any other tag."""
-    return F.regexp_replace(F.regexp_replace(markup, _LINE_BREAK, "\n"), _TAG, "$1")
+    broken = F.when(markup.contains("<br"), F.regexp_replace(markup, _LINE_BREAK, "\n"))
+    return F.regexp_replace(broken.otherwise(markup), _TAG, "$1")
 
 
-def decode_entities(text: Column) -> Column:
+def _decode_entities(text: Column) -> Column:
     """The text with its HTML5 entities decoded once.
 
     Nearly all texts hold only the five usual escapes and are decoded in the JVM. The others
@@ -39,9 +43,17 @@ def decode_entities(text: Column) -> Column:
     decoded = text
     for escape, character in _ESCAPES.items():
         decoded = F.replace(decoded, F.lit(escape), F.lit(character))
-    return F.coalesce(unescape(F.when(text.rlike(_OTHER_ENTITY), text)), decoded)
+    is_unusual = text.contains("&") & text.rlike(_OTHER_ENTITY)
+    unusual = F.when(is_unusual, F.regexp_replace(text, _DECIMAL_ENTITY, "&#$1"))
+    return F.coalesce(unescape(unusual), F.when(text.contains("&"), decoded), text)
 
 
-def plain_text(markup: Column) -> Column:
-    """Tags removed, entities decoded and both ends trimmed; missing markup gives ``''``."""
-    return trim_white_space(decode_entities(strip_tags(F.coalesce(markup, F.lit("")))))
+def with_plain_text(rows: DataFrame, name: str, markup: Column) -> DataFrame:
+    """Add ``markup`` with tags removed, entities decoded and both ends trimmed; null gives ``''``.
+
+    Each step refers to its input several times, so each is given a projection of its own.
+    """
+    rows = rows.withColumn(name, F.coalesce(markup, F.lit("")))
+    for step in (_strip_tags, _decode_entities):
+        rows = rows.withColumn(name, step(F.col(name)))
+    return with_evaluated(rows, name, trim_white_space(F.col(name)))

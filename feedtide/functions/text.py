@@ -21,6 +21,8 @@ TOKEN_PATTERN = "[a-z0-9_]+"
 
 # "@name" or "@name@host", unless it continues a word or a link's path.
 _MENTION_PATTERN = r"(?<![\w/])@(\w++(?:@[\w-]++(?:\.[\w-]++)++)?)"
+# The host of a link in lower-cased text, without a leading "www.".
+_SITE_PATTERN = r"https?://(?:www\.)?([a-z0-9-]++(?:\.[a-z0-9-]++)++)"
 
 
 def text_length(text: Column | str) -> Column:
@@ -70,6 +72,16 @@ def mentions(text: Column | str) -> Column:
     return F.regexp_extract_all(text, F.lit(_MENTION_PATTERN), 1)
 
 
+def linked_sites(text: Column | str) -> Column:
+    """The host of each link in a text, in lower case and without a leading ``www.``."""
+    return F.regexp_extract_all(F.lower(text), F.lit(_SITE_PATTERN), 1)
+
+
+def home_server(username: Column | str) -> Column:
+    """The lower-cased host of ``name@host``, or ``''`` for an account of the collected server."""
+    return F.lower(F.split_part(username, F.lit("@"), F.lit(2)))
+
+
 def usable_hashtags(hashtags: Column | str) -> Column:
     """The hashtags in lower case, without null and empty ones. Repeats stay."""
     lowered = F.transform(hashtags, lambda tag: F.lower(tag))

@@ -12,6 +12,8 @@ SECONDS_PER_HOUR = 3600
 HOURS_PER_DAY = 24
 DAYS_PER_WEEK = 7
 
+# The usual form, with seconds and an offset, which a cast reads rightly as it is.
+_COMPLETE_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
 # A calendar date with an optional clock time (group 1); an offset (group 2) needs the clock.
 _ISO_8601 = (
     r"\A(\d{4}-\d\d-\d\d(?:\z|[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?))"
@@ -29,7 +31,8 @@ def parse_instant(text: Column) -> Column:
     local = F.regexp_extract(text, _ISO_8601, 1)
     offset = F.regexp_extract(text, _ISO_8601, 2)
     padded = F.overlay(F.lit(_ZERO_TIME), local, 1)
-    return F.concat(padded, F.overlay(F.lit("Z"), offset, 1)).try_cast("timestamp_ltz")
+    completed = F.concat(padded, F.overlay(F.lit("Z"), offset, 1))
+    return F.when(text.rlike(_COMPLETE_TIME), text).otherwise(completed).try_cast("timestamp_ltz")
 
 
 def format_instant(instant: Column | str) -> Column:

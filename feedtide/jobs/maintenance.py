@@ -1,4 +1,4 @@
-"""Housekeeping of the post history: compacting, merging, archiving and refreshing a report."""
+"""Housekeeping of the post history: compacting, merging, archiving and refreshing reports."""
 
 from datetime import date
 
@@ -7,21 +7,24 @@ from pyspark.sql import functions as F
 
 from feedtide.functions.text import text_length
 from feedtide.functions.times import utc_day
-from feedtide.operators.history import merge_messages, newest_versions
+from feedtide.operators.activity import language_windows
+from feedtide.operators.history import merge_messages, newest_versions, written_between
 from feedtide.operators.messages import parse_messages
 from feedtide.operators.skew import Lookup
 from feedtide.schemas import DATE, LONG, POST, TEXT, extended, record
 from feedtide.sources.layouts import DayFolders, VersionFolders
-from feedtide.sources.stores import Store, Table
+from feedtide.sources.stores import Store, Table, new_batch_id
+from feedtide.streaming.windows import LANGUAGE_METRICS
 
 COMPACTED_POSTS = Table("posts_compacted", extended(POST, n_rows=LONG))
 POSTS_WITHOUT_ID = Table("posts_without_id", POST)
 
 _MERGED_POST = extended(POST, action=TEXT)
-_ARCHIVED_POST = extended(POST, day=DATE)
+_ARCHIVE = Table("posts_by_day", extended(POST, day=DATE))
 # Sums instead of a mean, so that more can be added, and the highest offset added so far.
-_DAY_REPORT = record(
-    lang=TEXT, posts_count=LONG, n_new=LONG, n_chars=LONG, last_offset=LONG, day=DATE
+_DAY_REPORT = Table(
+    "languages_by_day",
+    record(lang=TEXT, posts_count=LONG, n_new=LONG, n_chars=LONG, last_offset=LONG, day=DATE),
 )
 
 
@@ -37,16 +40,27 @@ def upsert_messages(records: DataFrame, folder: str, initial_posts: DataFrame) -
     The first merge starts from ``initial_posts``, which is never changed; later ones start from
     the last complete version.
     """
-    spark, copy = records.sparkSession, VersionFolders(folder, _MERGED_POST)
-    copy.write(merge_messages(copy.read(spark) if copy.exists(spark) else initial_posts, records))
-    return copy.read(spark)
+    spark = records.sparkSession
+    copies, reader = VersionFolders(spark, folder), spark.read.schema(_MERGED_POST)
+    earlier = copies.latest()
+    merged = merge_messages(reader.parquet(earlier) if earlier else initial_posts, records)
+    return reader.parquet(copies.add(merged.write.parquet))
+
+
+def backfill_language_metrics(posts: DataFrame, store: Store) -> None:
+    """Write the language metrics of stored posts, in place of those served for the same windows.
+
+    The backfill also outranks later updates by a stream that was started before it, whose state
+    lacks the backfilled posts. So leave out the minutes that the stream is still filling.
+    """
+    store.write_batch(LANGUAGE_METRICS, language_windows(posts), new_batch_id())
 
 
 class DayArchive:
     """The post history in one folder per UTC day; posts without a time have their own."""
 
     def __init__(self, folder: str) -> None:
-        self._folders = DayFolders(folder, _ARCHIVED_POST)
+        self._folders = DayFolders(folder, _ARCHIVE)
 
     def write(self, posts: DataFrame) -> None:
         """Replace the whole archive."""
@@ -54,9 +68,7 @@ class DayArchive:
 
     def rewrite_day(self, posts: DataFrame, day: date) -> None:
         """Replace one day with its rows in ``posts``. A day that has none is left as it is."""
-        start = F.lit(f"{day.isoformat()}T00:00:00Z").cast("timestamp_ltz")
-        end = F.lit(f"{day.isoformat()}T23:59:59.999999Z").cast("timestamp_ltz")
-        of_day = posts.where(F.col("created_at").between(start, end))
+        of_day = written_between(posts, day, day)
         self._folders.replace_days(of_day.withColumn("day", utc_day("created_at")))
 
     def read(self, spark: SparkSession) -> DataFrame:

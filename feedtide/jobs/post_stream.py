@@ -1,5 +1,8 @@
 """The streaming job: from the post topic to the raw post table and the per-minute metrics."""
 
+from datetime import timedelta
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -9,7 +12,7 @@ from feedtide.schemas import DOUBLE, INSTANT, LONG, TEXT, record
 from feedtide.sources.stores import Store
 from feedtide.sources.topics import EARLIEST, Topic
 from feedtide.streaming.posts import RAW_POSTS, start_raw_posts
-from feedtide.streaming.runner import StreamRun, supervise
+from feedtide.streaming.runner import StreamRun, run_consumers
 from feedtide.streaming.windows import (
     LANGUAGE_METRICS,
     USER_METRICS,
@@ -22,14 +25,24 @@ _OVERVIEW = record(
 )
 
 
-def run_post_stream(topic: Topic, store: Store, run: StreamRun, starting: str = EARLIEST) -> None:
+def run_post_stream(
+    topic: Topic,
+    store: Store,
+    run: StreamRun,
+    starting: str = EARLIEST,
+    lateness: timedelta | None = None,
+) -> None:
     """Feed all three tables from ``topic``. If one output fails, all stop and the error is raised.
 
-    Each output keeps its own progress, so after a restart each continues where it stood.
+    Each output keeps its own progress, so after a restart each continues where it stood. The raw
+    table gets every message. So do the metrics, unless a ``lateness`` is set to bound their state.
     """
-    records = topic.subscribe(store.spark, run.checkpoint_dir, starting)
-    outputs = (start_raw_posts, start_language_metrics, start_user_metrics)
-    supervise(start(records, store, run) for start in outputs)
+    outputs = (
+        start_raw_posts,
+        partial(start_language_metrics, lateness=lateness),
+        partial(start_user_metrics, lateness=lateness),
+    )
+    run_consumers(topic, store, run, outputs, starting)
 
 
 def read_stream_overview(store: Store) -> DataFrame:

@@ -1,12 +1,13 @@
-"""The training job: from a CSV of labelled examples to a saved sentiment model."""
+"""The training jobs: from a CSV of labelled examples to a saved sentiment model."""
 
-from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.ml.evaluation import quality
 from feedtide.ml.examples import binary_examples, cleaned, split_by_row
-from feedtide.ml.model import fit_model, save_model, with_probability
+from feedtide.ml.model import SentimentModel, save_model
+from feedtide.ml.tfidf import TfidfModel
+from feedtide.ml.tuning import tune_penalty
 from feedtide.sources.csv_files import read_labelled_csv
 from feedtide.workspace import materialise
 
@@ -14,18 +15,23 @@ from feedtide.workspace import materialise
 class TrainingRun:
     """A model fitted on four fifths of the examples, and the fifth that it never saw."""
 
-    def __init__(self, examples: DataFrame, sample_fraction: float = 1.0) -> None:
+    def __init__(
+        self,
+        examples: DataFrame,
+        sample_fraction: float = 1.0,
+        kind: type[SentimentModel] = TfidfModel,
+    ) -> None:
         divided = materialise(split_by_row(examples, sample_fraction))
         self._train = divided.where(F.col("split") == "train")
         self._test = divided.where(F.col("split") == "test")
-        self.model: PipelineModel = fit_model(self._train)
+        self.model = kind.fit(self._train)
 
     def metrics(self) -> DataFrame:
         """One row: the sizes of both parts, and ROC area, accuracy and F1 on the test part."""
-        scored = with_probability(cleaned(self._test), self.model)
-        outcomes = scored.withColumn("model_name", F.lit("new"))
-        n_train, n_test = F.lit(self._train.count()).cast("long"), F.zeroifnull(F.max("n_test"))
-        return quality(outcomes).agg(
+        scored = self.model.with_probability(cleaned(self._test))
+        n_train = F.lit(self._train.count()).cast("long")
+        n_test = F.zeroifnull(F.sum(F.col("n_pos") + F.col("n_neg")))
+        return quality(scored.withColumn("model_name", F.lit("new"))).agg(
             (n_train + n_test).alias("n_examples"),
             n_train.alias("n_train"),
             n_test.alias("n_test"),
@@ -34,9 +40,21 @@ class TrainingRun:
 
 
 def run_training(
-    spark: SparkSession, csv_path: str, model_dir: str, sample_fraction: float = 1.0
+    spark: SparkSession,
+    csv_path: str,
+    model_dir: str,
+    sample_fraction: float = 1.0,
+    kind: type[SentimentModel] = TfidfModel,
 ) -> TrainingRun:
     """Train on ``sample_fraction`` of the examples and replace the model in ``model_dir``."""
-    training = TrainingRun(binary_examples(read_labelled_csv(spark, csv_path)), sample_fraction)
-    save_model(training.model, model_dir)
+    examples = binary_examples(read_labelled_csv(spark, csv_path))
+    training = TrainingRun(examples, sample_fraction, kind)
+    save_model(spark, training.model, model_dir)
     return training
+
+
+def run_tuning(examples: DataFrame, model_dir: str) -> DataFrame:
+    """Replace the model in ``model_dir`` with the best candidate, and return how each did."""
+    report, winner = tune_penalty(examples)
+    save_model(examples.sparkSession, winner, model_dir)
+    return report

@@ -12,16 +12,16 @@ from feedtide.functions.labels import (
     POSITIVE,
     NeutralBand,
     has_binary_target,
+    probability_bin,
     target_label,
 )
 from feedtide.operators.ordered import with_running
+from feedtide.operators.rows import sum_if
 from feedtide.schemas import DOUBLE, TEXT, record
-from feedtide.workspace import materialise
 
 OUTCOME = record(model_name=TEXT, label=DOUBLE, prob_pos=DOUBLE)
 
 CANDIDATE_BAND_PERCENTS = (2, 10, 20, 40, 60)
-_CALIBRATION_BINS = 10
 
 
 def usable_outcomes(holdout: DataFrame) -> DataFrame:
@@ -39,7 +39,19 @@ def _class_counts() -> list[Column]:
 
 
 def roc_area(outcomes: DataFrame) -> DataFrame:
-    """Per model, the share of positive-negative pairs that it orders rightly; ties count half.
+    """Per model, the share of positive-negative pairs that it orders rightly; ties count half."""
+    return quality(outcomes).select("model_name", "n_pos", "n_neg", "auc")
+
+
+def confusion(outcomes: DataFrame) -> DataFrame:
+    """Per model, the confusion matrix, the accuracy and the F1 weighted by class size."""
+    positive = _is_positive().cast("int")
+    counted = outcomes.withColumns({"n_pos": positive, "n_neg": 1 - positive})
+    return _with_accuracy_and_f1(counted.groupBy("model_name").agg(*_confusion_matrix()))
+
+
+def quality(outcomes: DataFrame) -> DataFrame:
+    """The columns of both ``roc_area`` and ``confusion``, from one pass over ``outcomes``.
 
     The pairs are never formed: each probability's positives beat the negatives below it.
     """
@@ -47,22 +59,27 @@ def roc_area(outcomes: DataFrame) -> DataFrame:
     ranked = with_running(per_value, ["model_name"], "prob_pos", sums=["n_neg"])
     wins = F.sum(F.col("n_pos") * (F.col("n_neg_before") + F.col("n_neg") / 2))
     n_pos, n_neg = F.sum("n_pos"), F.sum("n_neg")
-    return ranked.groupBy("model_name").agg(
+    totals = ranked.groupBy("model_name").agg(
         n_pos.alias("n_pos"),
         n_neg.alias("n_neg"),
         F.try_divide(wins, n_pos.cast("double") * n_neg).alias("auc"),
+        *_confusion_matrix(),
     )
+    return _with_accuracy_and_f1(totals)
 
 
-def confusion(outcomes: DataFrame) -> DataFrame:
-    """Per model, the confusion matrix, the accuracy and the F1 weighted by class size."""
-    actual, predicted = _is_positive(), F.col("prob_pos") > DECISION_THRESHOLD
-    matrix = outcomes.groupBy("model_name").agg(
-        F.count_if(predicted & actual).alias("tp"),
-        F.count_if(predicted & ~actual).alias("fp"),
-        F.count_if(~predicted & ~actual).alias("tn"),
-        F.count_if(~predicted & actual).alias("fn"),
-    )
+def _confusion_matrix() -> list[Column]:
+    """Aggregates over rows that each stand for ``n_pos`` positive and ``n_neg`` negative ones."""
+    predicted = F.col("prob_pos") > DECISION_THRESHOLD
+    return [
+        sum_if(predicted, "n_pos").alias("tp"),
+        sum_if(predicted, "n_neg").alias("fp"),
+        sum_if(~predicted, "n_neg").alias("tn"),
+        sum_if(~predicted, "n_pos").alias("fn"),
+    ]
+
+
+def _with_accuracy_and_f1(matrix: DataFrame) -> DataFrame:
     tp, fp, tn, fn = map(F.col, ("tp", "fp", "tn", "fn"))
 
     def weighted_f1(found: Column, missed: Column) -> Column:
@@ -74,14 +91,6 @@ def confusion(outcomes: DataFrame) -> DataFrame:
     )
 
 
-def quality(outcomes: DataFrame) -> DataFrame:
-    """Per model, the number of rows ``n_test``, ``auc``, ``accuracy`` and ``f1``."""
-    outcomes = materialise(outcomes.select(*OUTCOME.names))
-    measures = roc_area(outcomes).join(confusion(outcomes), "model_name")
-    n_test = (F.col("n_pos") + F.col("n_neg")).alias("n_test")
-    return measures.select("model_name", n_test, "auc", "accuracy", "f1")
-
-
 def threshold_curve(outcomes: DataFrame) -> DataFrame:
     """Per model and whole-percent threshold, the points of the ROC and precision-recall curves.
 
@@ -92,7 +101,7 @@ def threshold_curve(outcomes: DataFrame) -> DataFrame:
     levels = outcomes.groupBy("model_name", highest.alias("highest")).agg(*_class_counts())
     thresholds = levels.withColumn("threshold_pct", F.explode(F.sequence(F.lit(0), F.lit(100))))
     exceeds = F.col("highest") >= F.col("threshold_pct")
-    tp, fp = (F.sum(F.when(exceeds, F.col(count)).otherwise(0)) for count in ("n_pos", "n_neg"))
+    tp, fp = (sum_if(exceeds, count) for count in ("n_pos", "n_neg"))
     return thresholds.groupBy("model_name", "threshold_pct").agg(
         tp.alias("tp"),
         fp.alias("fp"),
@@ -104,9 +113,8 @@ def threshold_curve(outcomes: DataFrame) -> DataFrame:
 
 def calibration(outcomes: DataFrame) -> DataFrame:
     """Per model and tenth of probability, what was predicted, what happened and the Brier score."""
-    tenth = F.least(F.floor(F.col("prob_pos") * _CALIBRATION_BINS), F.lit(_CALIBRATION_BINS - 1))
     error = F.col("prob_pos") - F.col("label")
-    return outcomes.groupBy("model_name", tenth.cast("int").alias("bin")).agg(
+    return outcomes.groupBy("model_name", probability_bin(F.col("prob_pos")).alias("bin")).agg(
         F.count("*").alias("n"),
         F.avg("prob_pos").alias("avg_prob_pos"),
         F.avg("label").alias("positive_rate"),

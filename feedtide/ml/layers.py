@@ -5,9 +5,10 @@ over the whole text, and a hidden layer leads to the probability.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
 
 WORD_BUCKETS = 2**17
 # Bucket 0 opens every text, and stands in for the words before its first.
@@ -29,18 +30,21 @@ _SHAPES = {
     "output": (WIDTH,),
 }
 
+Layers = dict[str, np.ndarray]
 
-def _layers(weights: np.ndarray) -> dict[str, np.ndarray]:
-    """Views of the one matrix, ``WIDTH`` columns wide, that holds all weights."""
+
+def views(weights: np.ndarray) -> Layers:
+    """Each layer as a view of the one matrix, ``WIDTH`` columns wide, that holds all weights."""
     ends = np.cumsum([math.prod(shape) for shape in _SHAPES.values()])
-    parts = np.split(weights.reshape(-1), ends[:-1])
+    # An unpickled array has a copy of its dtype, for which NumPy does not take its fast paths.
+    parts = np.split(weights.view(weights.dtype.type).reshape(-1), ends[:-1])
     return {name: part.reshape(shape) for (name, shape), part in zip(_SHAPES.items(), parts)}
 
 
 def initial_weights(seed: int) -> np.ndarray:
     """Random layers over zero embeddings, so that a word never seen in training says nothing."""
     weights = np.zeros(sum(map(math.prod, _SHAPES.values())), np.float32).reshape(-1, WIDTH)
-    layers, random = _layers(weights), np.random.default_rng(seed)
+    layers, random = views(weights), np.random.default_rng(seed)
     for name in ("filters", "hidden", "output"):
         layers[name][:] = random.normal(0, len(layers[name]) ** -0.5, layers[name].shape)
     layers["filter_bias"][:] = 0.01
@@ -48,18 +52,17 @@ def initial_weights(seed: int) -> np.ndarray:
 
 
 class ForwardPass:
-    """The network applied to a batch of texts, each an array of buckets that begins with 0."""
+    """The network applied to some texts: their ``buckets`` end to end, and each one's length."""
 
-    def __init__(self, weights: np.ndarray, texts: Sequence[np.ndarray]) -> None:
-        layers = self._layers = _layers(weights)
-        lengths = np.array([len(text) for text in texts])
+    def __init__(self, layers: Layers, buckets: np.ndarray, lengths: np.ndarray) -> None:
         starts = np.cumsum(lengths) - lengths
-        self._text_of = np.repeat(np.arange(len(texts)), lengths)
-        looking_back = np.arange(lengths.sum())[:, None] - np.arange(_WINDOW)
-        self._words = np.concatenate(texts)[np.maximum(looking_back, starts[self._text_of, None])]
-        self._windows = layers["embeddings"][self._words].reshape(len(self._words), -1)
+        self._layers = layers
+        self._text_of = np.repeat(np.arange(len(lengths)), lengths)
+        looking_back = np.arange(len(buckets))[:, None] - np.arange(_WINDOW)
+        self._words = buckets[np.maximum(looking_back, starts[self._text_of, None])]
+        self._windows = layers["embeddings"].take(self._words, axis=0).reshape(len(buckets), -1)
         self._found = np.maximum(self._windows @ layers["filters"] + layers["filter_bias"], 0)
-        self._scale = lengths[:, None].astype(weights.dtype) ** -0.5
+        self._scale = lengths[:, None].astype(self._found.dtype) ** -0.5
         self._pooled = np.add.reduceat(self._found, starts) * self._scale
         self._hidden = np.tanh(self._pooled @ layers["hidden"] + layers["hidden_bias"])
         self.probabilities = 1 / (1 + np.exp(-self._hidden @ layers["output"]))
@@ -70,12 +73,23 @@ class ForwardPass:
         error = ((self.probabilities - labels) / len(labels)).astype(self._hidden.dtype)
         at_hidden = np.outer(error, layers["output"]) * (1 - self._hidden**2)
         at_pooled = at_hidden @ layers["hidden"].T * self._scale
-        at_filters = at_pooled[self._text_of] * (self._found > 0)
-        at_words = (at_filters @ layers["filters"].T).reshape(-1, WIDTH)
+        at_filters = at_pooled.take(self._text_of, axis=0) * (self._found > 0)
+        at_words = (at_filters @ layers["filters"].T).ravel()
 
-        layers["output"] -= LEARNING_RATE * self._hidden.T @ error
-        layers["hidden"] -= LEARNING_RATE * self._pooled.T @ at_hidden
+        layers["output"] -= LEARNING_RATE * (self._hidden.T @ error)
+        layers["hidden"] -= LEARNING_RATE * (self._pooled.T @ at_hidden)
         layers["hidden_bias"] -= LEARNING_RATE * at_hidden.sum(axis=0)
-        layers["filters"] -= LEARNING_RATE * self._windows.T @ at_filters
+        layers["filters"] -= LEARNING_RATE * (self._windows.T @ at_filters)
         layers["filter_bias"] -= LEARNING_RATE * at_filters.sum(axis=0)
-        np.subtract.at(layers["embeddings"], self._words.reshape(-1), EMBEDDING_RATE * at_words)
+        # NumPy updates single cells far faster than it does whole rows.
+        cells = (self._words.reshape(-1, 1) * WIDTH + np.arange(WIDTH)).ravel()
+        np.subtract.at(layers["embeddings"].ravel(), cells, EMBEDDING_RATE * at_words)
+
+
+def passes(layers: Layers, texts: pa.ListArray, size: int) -> Iterator[tuple[slice, ForwardPass]]:
+    """A pass over each ``size`` texts in turn, with the positions of these texts."""
+    buckets, offsets = texts.values.to_numpy(), texts.offsets.to_numpy()
+    for start in range(0, len(texts), size):
+        bounds = offsets[start : start + size + 1]
+        forward = ForwardPass(layers, buckets[bounds[0] : bounds[-1]], np.diff(bounds))
+        yield slice(start, start + size), forward

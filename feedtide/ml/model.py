@@ -1,105 +1,31 @@
-"""The sentiment model: hashed TF-IDF features and logistic regression, as one MLlib pipeline."""
+"""The kinds of sentiment model, and the folder through which jobs hand one to each other."""
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.feature import IDF, HashingTF, IDFModel, RegexTokenizer, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
-from pyspark.ml.wrapper import JavaModel
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import SparkSession
 
-from feedtide.ml.examples import cleaned
-from feedtide.workspace import materialise
+from feedtide.ml.neural import NeuralModel
+from feedtide.ml.tfidf import TfidfModel
+from feedtide.sources.files import SharedPath
+from feedtide.sources.layouts import VersionFolders
 
-HASH_BUCKETS = 262_144
-PENALTY = 0.001
-MAX_ITERATIONS = 30
+# Both have ``fit``, ``with_probability``, ``save`` and ``load``.
+SentimentModel = TfidfModel | NeuralModel
 
+MODEL_KINDS: dict[str, type[SentimentModel]] = {"tfidf": TfidfModel, "neural": NeuralModel}
 
-def term_counter() -> PipelineModel:
-    """The stages that need no fitting: from ``text`` to the hashed vector ``term_counts``."""
-    return PipelineModel(
-        [
-            RegexTokenizer(inputCol="text", outputCol="words", pattern=r"\W+"),
-            StopWordsRemover(inputCol="words", outputCol="terms", locale="en_US"),
-            HashingTF(inputCol="terms", outputCol="term_counts", numFeatures=HASH_BUCKETS),
-        ]
-    )
 
+def save_model(spark: SparkSession, model: SentimentModel, folder: str) -> None:
+    """Save the whole model, text features included, replacing the one that ``folder`` serves.
 
-def count_terms(examples: DataFrame, *columns: str) -> DataFrame:
-    """``columns`` and the ``term_counts`` of each example's cleaned text, saved for fitting."""
-    counts = term_counter().transform(cleaned(examples)).select(*columns, "term_counts")
-    saved = materialise(counts)
-    if saved.isEmpty():
-        raise ValueError("there are no labelled examples to train on")
-    return saved
-
-
-def fit_weights(counts: DataFrame) -> tuple[IDFModel, DataFrame]:
-    """Fit the IDF weights, and return them with the weighted ``features`` and their ``label``.
-
-    The features are saved, so that the optimiser's many passes do not each ship the weights.
-    """
-    weights = IDF(inputCol="term_counts", outputCol="features").fit(counts)
-    return weights, materialise(weights.transform(counts).select("label", "features"))
-
-
-def fit_classifier(features: DataFrame, penalty: float = PENALTY) -> LogisticRegressionModel:
-    """Logistic regression with intercept, standardised features and an L2 ``penalty``."""
-    classifier = LogisticRegression(regParam=penalty, maxIter=MAX_ITERATIONS).fit(features)
-    drop_training_summary(classifier, features.sparkSession)
-    return classifier
-
-
-def drop_training_summary(model: JavaModel, spark: SparkSession) -> None:
-    """Keep a newly fitted model from carrying the session into the tasks that apply it.
-
-    In Spark 4.1 a session cannot be serialised once anything has used an ``Observation`` in it.
+    The earlier model is served until the new one is complete, so scoring may run meanwhile.
     """
-    model._java_obj.setSummary(spark._jvm.scala.Option.empty())
-
-
-def fit_on_counts(counts: DataFrame, penalty: float = PENALTY) -> PipelineModel:
-    """The whole model, text features included, from the output of ``count_terms``."""
-    weights, features = fit_weights(counts)
-    return PipelineModel([*term_counter().stages, weights, fit_classifier(features, penalty)])
-
-
-def fit_model(examples: DataFrame, penalty: float = PENALTY) -> PipelineModel:
-    """Train on ``label`` and ``text``. The texts are cleaned here; the model takes any as it is."""
-    return fit_on_counts(count_terms(examples, "label"), penalty)
-
-
-def save_model(model: PipelineModel, folder: str) -> None:
-    """Save all stages, replacing an earlier model in ``folder``."""
-    model.write().overwrite().save(folder)
-
-
-def load_model(folder: str) -> PipelineModel:
-    """Load any saved MLlib pipeline that reads ``text`` and yields ``probability``."""
-    return PipelineModel.load(folder)
-
-
-def with_probability(
-    rows: DataFrame, model: Transformer, text: str = "text", name: str = "prob_pos"
-) -> DataFrame:
-    """Add the model's probability that the non-null column ``text`` is positive."""
-    # The rows travel in a struct, so their column names cannot clash with the model's.
-    packed = rows.select(F.struct(*rows.columns).alias("_row"), F.col(text).alias("text"))
-    scored = model.transform(packed)
-    missing = [column for column in ("prediction", "probability") if column not in scored.columns]
-    if missing:
-        raise ValueError(f"the model yields no {' and no '.join(missing)}: it is not a classifier")
-    return scored.select("_row.*", F.get(vector_to_array("probability"), 1).alias(name))
+    VersionFolders(spark, folder).add(lambda version: model.save(spark, version))
 
 
-def hashed_counts(examples: DataFrame) -> DataFrame:
-    """Each example's vector of term counts as ascending ``buckets`` and their ``counts``."""
-    vectors = term_counter().transform(cleaned(examples))
-    sparse = vectors.select("ids", F.unwrap_udt("term_counts").alias("vector"))
-    return sparse.select(
-        "ids",
-        F.col("vector.indices").alias("buckets"),
-        F.col("vector.values").cast("array<int>").alias("counts"),
-    )
+def load_model(spark: SparkSession, folder: str) -> SentimentModel:
+    """The model last saved in ``folder``, which may also be a pipeline saved by MLlib itself."""
+    version = VersionFolders(spark, folder).latest()
+    if SharedPath(spark, f"{version or folder}/metadata").exists():
+        return TfidfModel.load(spark, version or folder)
+    if version is None:
+        raise LookupError(f"{folder} holds no saved model")
+    return NeuralModel.load(spark, version)

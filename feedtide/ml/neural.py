@@ -27,7 +27,7 @@ _WORD_PATTERN = r"(?U)\w+|[\p{So}!?]"
 _MIN_SHARDS = 8
 _EXAMPLES_PER_SHARD = 100_000
 _TRAINING_BATCH = 16
-_SCORING_BATCH = 256
+_SCORING_BATCH = 64
 _WEIGHT_COLUMNS = [f"w{index}" for index in range(layers.WIDTH)]
 _WEIGHT_SCHEMA = ", ".join(["row long", *[f"{name} float" for name in _WEIGHT_COLUMNS]])
 
@@ -63,25 +63,26 @@ class NeuralModel:
             weights[rows] += changes / n_shards
         return cls(weights)
 
-    def with_probability(self, rows: DataFrame, text: str = "text") -> DataFrame:
-        """Add ``prob_pos`` for the non-null column ``text``, which is cleaned as in training."""
-        shared = rows.sparkSession.sparkContext.broadcast(self.weights)
+    def with_probability(
+        self, rows: DataFrame, text: str = "text", name: str = "prob_pos"
+    ) -> DataFrame:
+        """Add the probability that the non-null column ``text``, once cleaned, is positive."""
+        # In double precision, the texts that share its batch leave no trace in a text's score.
+        shared = rows.sparkSession.sparkContext.broadcast(self.weights.astype(np.float64))
 
         @F.arrow_udf("double")
-        def probability(buckets: pa.Array) -> pa.Array:
-            texts = buckets.to_numpy(zero_copy_only=False)
+        def probability(texts: pa.Array) -> pa.Array:
             result = np.empty(len(texts))
-            for start in range(0, len(texts), _SCORING_BATCH):
-                batch = slice(start, start + _SCORING_BATCH)
-                result[batch] = layers.ForwardPass(shared.value, texts[batch]).probabilities
+            for batch, forward in layers.passes(layers.views(shared.value), texts, _SCORING_BATCH):
+                result[batch] = forward.probabilities
             return pa.array(result)
 
-        return rows.withColumn("prob_pos", probability(_word_buckets(text)))
+        return rows.withColumn(name, probability(_word_buckets(text)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        """Write the weights as Parquet, replacing an earlier model in ``folder``."""
+        """Write the weights to a new folder, as Parquet."""
         table = pa.table([np.arange(len(self.weights)), *self.weights.T], ["row", *_WEIGHT_COLUMNS])
-        spark.createDataFrame(table).write.parquet(folder, "overwrite")
+        spark.createDataFrame(table).write.parquet(folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NeuralModel":
@@ -97,10 +98,9 @@ def _summed_changes(shards: DataFrame, weights: np.ndarray) -> pa.Table:
     def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         own = shared.value.copy()
         for examples in batches:
-            labels, texts = (column.to_numpy(zero_copy_only=False) for column in examples.columns)
-            for start in range(0, len(texts), _TRAINING_BATCH):
-                batch = slice(start, start + _TRAINING_BATCH)
-                layers.ForwardPass(own, texts[batch]).learn(labels[batch])
+            labels, texts = examples["label"].to_numpy(), examples["buckets"]
+            for batch, forward in layers.passes(layers.views(own), texts, _TRAINING_BATCH):
+                forward.learn(labels[batch])
         changes = own - shared.value
         rows = np.flatnonzero(changes.any(axis=1))
         yield pa.record_batch([rows, *changes[rows].T], ["row", *_WEIGHT_COLUMNS])

@@ -1,13 +1,12 @@
 """Applying a sentiment model to posts, and looking into what it does."""
 
-from pyspark.ml import PipelineModel, Transformer
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.functions.labels import DEFAULT_BAND, NeutralBand
-from feedtide.functions.text import blank_links_and_tags, terms
-from feedtide.ml.model import with_probability
+from feedtide.functions.text import blank_links_and_tags, clean_text, terms
+from feedtide.ml.model import SentimentModel
+from feedtide.ml.tfidf import TfidfModel
 from feedtide.operators.rows import not_null
 from feedtide.operators.sentiment import label_scores
 from feedtide.operators.skew import Lookup
@@ -27,14 +26,18 @@ def unscored_texts(posts: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def score_texts(
-    texts: DataFrame, model: Transformer, band: NeutralBand = DEFAULT_BAND
+    texts: DataFrame, model: SentimentModel, band: NeutralBand = DEFAULT_BAND, clean: bool = False
 ) -> DataFrame:
-    """Score and label ``post_texts``, as they are, in a stream or a table."""
-    return label_scores(with_probability(texts, model), band).select(*SCORED_POST.names)
+    """Score and label ``post_texts``, in a stream or a table.
+
+    The model sees each text as stored or, with ``clean``, without links, mentions and hashtags.
+    """
+    seen = texts.withColumn("seen", clean_text("text") if clean else F.col("text"))
+    return label_scores(model.with_probability(seen, "seen"), band).select(*SCORED_POST.names)
 
 
 def cleanup_effect(
-    posts: DataFrame, model: Transformer, band: NeutralBand = DEFAULT_BAND
+    posts: DataFrame, model: TfidfModel, band: NeutralBand = DEFAULT_BAND
 ) -> DataFrame:
     """Each post's score as stored and after the clean-up that training texts get."""
     blanked = post_texts(posts).select("id", "text", blank_links_and_tags("text").alias("blanked"))
@@ -44,22 +47,22 @@ def cleanup_effect(
         F.lower("blanked").alias("clean_text"),
         (F.col("blanked") != F.col("text")).alias("touched"),
     )
-    raw = with_probability(texts, model, "text", "prob_raw").drop("text")
-    both = with_probability(raw, model, "clean_text", "prob_clean")
+    raw = model.with_probability(texts, "text", "prob_raw").drop("text")
+    both = model.with_probability(raw, "clean_text", "prob_clean")
     changed = band.label(F.col("prob_raw")) != band.label(F.col("prob_clean"))
     return both.withColumn("label_changed", changed)
 
 
-def term_weights(examples: DataFrame, model: PipelineModel, min_examples: int = 10) -> DataFrame:
+def term_weights(examples: DataFrame, model: TfidfModel, min_examples: int = 10) -> DataFrame:
     """For each common term, its examples per class and what one occurrence adds to the log-odds.
 
-    The model is linear, so that is the margin of the term scored alone, less the intercept.
+    The model is linear, so that is the log-odds of the term scored alone, less the intercept.
     """
-    found = examples.select("label", F.explode(F.array_distinct(terms("text"))).alias("text"))
-    per_term = found.groupBy("text").agg(
+    found = examples.select("label", F.explode(F.array_distinct(terms("text"))).alias("term"))
+    per_term = found.groupBy("term").agg(
         F.count_if(F.col("label") == 1).alias("n_pos"),
         F.count_if(F.col("label") == 0).alias("n_neg"),
     )
-    scored = model.transform(per_term.where(F.col("n_pos") + F.col("n_neg") >= min_examples))
-    weight = F.get(vector_to_array("rawPrediction"), 1) - model.stages[-1].intercept
-    return scored.select(F.col("text").alias("term"), "n_pos", "n_neg", weight.alias("weight"))
+    common = per_term.where(F.col("n_pos") + F.col("n_neg") >= min_examples)
+    scored = model.with_log_odds(common, "term", "weight")
+    return scored.withColumn("weight", F.col("weight") - model.intercept)

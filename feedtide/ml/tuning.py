@@ -1,17 +1,15 @@
-"""Choosing the sentiment model's penalty by cross-validation."""
+"""Choosing the TF-IDF model's penalty by cross-validation."""
 
 import functools
 import itertools
 from collections.abc import Sequence
 
-from pyspark.ml import PipelineModel
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.ml.evaluation import roc_area
 from feedtide.ml.examples import with_folds
-from feedtide.ml.model import count_terms, fit_classifier, fit_on_counts, fit_weights
+from feedtide.ml.tfidf import TfidfModel, TrainingFeatures, count_terms
 from feedtide.session import side_by_side
 from feedtide.workspace import materialise
 
@@ -20,27 +18,24 @@ CANDIDATE_PENALTIES = (0.001, 0.01, 0.1)
 
 def tune_penalty(
     examples: DataFrame, penalties: Sequence[float] = CANDIDATE_PENALTIES, n_folds: int = 3
-) -> tuple[DataFrame, PipelineModel]:
+) -> tuple[DataFrame, TfidfModel]:
     """Each candidate's ROC areas over the folds, and the best one refitted on all examples.
 
-    Texts are hashed once. IDF weights are fitted once per fold, without that fold, and shared by
-    the candidates. A tie goes to the larger penalty.
+    All fits share one hashing of the texts. IDF weights are fitted once per fold, without that
+    fold, and shared by the candidates. A tie goes to the larger penalty.
     """
     spark = examples.sparkSession
-    counts = count_terms(with_folds(examples, n_folds), "label", "fold")
+    counts = count_terms(with_folds(examples, n_folds), "label", "fold", "text")
     training_sets = side_by_side(
-        spark, lambda fold: fit_weights(counts.where(F.col("fold") != fold)), range(n_folds)
+        spark, lambda fold: TrainingFeatures(counts.where(F.col("fold") != fold)), range(n_folds)
     )
 
     def held_out_scores(trial: tuple[int, tuple[int, float]]) -> DataFrame:
         fold, (candidate, penalty) = trial
-        weights, features = training_sets[fold]
-        model = PipelineModel([weights, fit_classifier(features, penalty)])
         setting = [F.lit(candidate).alias("candidate"), F.lit(penalty).alias("penalty")]
         name = F.struct(*setting, "fold").alias("model_name")
-        scored = model.transform(counts.where(F.col("fold") == fold))
-        probability = F.get(vector_to_array("probability"), 1).alias("prob_pos")
-        return materialise(scored.select(name, "label", probability))
+        held_out = counts.where(F.col("fold") == fold).select(name, "label", "text")
+        return materialise(training_sets[fold].fit(penalty).with_probability(held_out).drop("text"))
 
     trials = itertools.product(range(n_folds), enumerate(penalties, start=1))
     outcomes = functools.reduce(DataFrame.unionByName, side_by_side(spark, held_out_scores, trials))
@@ -56,4 +51,4 @@ def tune_penalty(
     )
     best = candidates.orderBy(F.desc("mean_auc"), F.desc("penalty")).first()
     report = candidates.withColumn("chosen", F.col("candidate") == best.candidate)
-    return report, fit_on_counts(counts, best.penalty)
+    return report, TrainingFeatures(counts).fit(best.penalty)

@@ -15,7 +15,7 @@ from feedtide.functions.times import (
     utc_day,
     utc_week,
 )
-from feedtide.operators.rows import not_null
+from feedtide.operators.rows import not_null, sum_if
 from feedtide.operators.skew import top_per_group
 from feedtide.schemas import UNDETERMINED
 
@@ -57,12 +57,12 @@ def hourly_series(posts: DataFrame) -> DataFrame:
     """
     dated = not_null(posts, "created_at")
     counts = dated.groupBy(hour_number("created_at").alias("source")).count()
-    source, hour, count = F.col("source"), F.col("hour"), F.col("count")
+    source, hour = F.col("source"), F.col("hour")
     midnight = source - F.pmod(source, F.lit(HOURS_PER_DAY))
     reached = counts.withColumn("hour", F.explode(F.sequence(midnight, source + HOURS_PER_DAY - 1)))
     series = reached.groupBy("hour").agg(
-        F.sum(F.when(hour == source, count).otherwise(0)).alias("posts_count"),
-        (F.sum(F.when(hour >= source, count).otherwise(0)) / HOURS_PER_DAY).alias("avg_24h"),
+        sum_if(hour == source, "count").alias("posts_count"),
+        (sum_if(hour >= source, "count") / HOURS_PER_DAY).alias("avg_24h"),
         F.bool_or(hour < midnight + HOURS_PER_DAY).alias("day_has_posts"),
     )
     return series.where("day_has_posts").select(

@@ -7,12 +7,20 @@ from pyspark.sql import functions as F
 
 from feedtide.functions.json_values import to_json_line
 from feedtide.functions.labels import nan_as_null
-from feedtide.functions.times import MICROS_PER_MINUTE, utc_day
+from feedtide.functions.times import (
+    DAYS_PER_WEEK,
+    HOURS_PER_DAY,
+    MICROS_PER_MINUTE,
+    hour_number,
+    hour_start,
+    utc_day,
+)
 from feedtide.operators.filters import tested_language
 from feedtide.operators.messages import parse_messages
 from feedtide.operators.ordered import with_running
-from feedtide.operators.rows import not_null
+from feedtide.operators.rows import not_null, scalar, sum_if
 from feedtide.schemas import POST, UNDETERMINED
+from feedtide.workspace import materialise
 
 CANDIDATE_DELAY_MINUTES = (1, 10, 60, 360, 1440)
 
@@ -48,6 +56,28 @@ def daily_damage(posts: DataFrame) -> DataFrame:
     )
 
 
+def outage_hours(posts: DataFrame, one_in: int = 4, min_usual: int = 5) -> DataFrame:
+    """The hours that usually have ``min_usual`` posts or more, but had under 1/``one_in`` of them.
+
+    Usual is the median of the same clock hour on the seven days before, which one earlier outage
+    or burst does not move. Hours and whole days without any post are found too. The hour of the
+    newest post may still be filling, so only earlier ones are judged.
+    """
+    dated = not_null(posts, "created_at")
+    counts = materialise(dated.groupBy(hour_number("created_at").alias("source")).count())
+    # Each count is sent to the hours that are compared with it, which brings empty ones about.
+    sent = counts.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(DAYS_PER_WEEK))))
+    hour = (F.col("source") + HOURS_PER_DAY * F.col("age")).alias("hour")
+    own, *earlier = (sum_if(F.col("age") == age, "count") for age in range(DAYS_PER_WEEK + 1))
+    median = F.sort_array(F.array(*earlier))[DAYS_PER_WEEK // 2]
+    compared = sent.groupBy(hour).agg(own.alias("posts_count"), median.alias("usual_count"))
+
+    usual = F.col("usual_count")
+    is_over = F.col("hour") < F.lit(scalar(counts, F.max("source")))
+    low = compared.where(is_over & (usual >= min_usual) & (one_in * F.col("posts_count") < usual))
+    return low.withColumn("hour", hour_start(F.col("hour")))
+
+
 def score_problems(posts: DataFrame, scores: DataFrame) -> DataFrame:
     """The post ids that are unscored, no longer stored, scored inconsistently or too often."""
     stored = not_null(posts, "id", "content_txt").select("id", F.lit(False).alias("is_score"))

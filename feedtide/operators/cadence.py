@@ -1,55 +1,65 @@
 """The posting rhythm of each user. Bots stand out by short, even gaps and high peaks."""
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.functions.times import MICROS_PER_HOUR, MICROS_PER_SECOND
 from feedtide.operators.activity import MIN_POSTS
-from feedtide.operators.ordered import value_at, with_running
+from feedtide.operators.ordered import value_at, with_running, with_running_unsplit
 from feedtide.operators.rows import not_null
+from feedtide.operators.skew import HotKeys
+
+_AddRunning = Callable[..., DataFrame]
 
 
 def posting_cadence(posts: DataFrame, min_posts: int = MIN_POSTS) -> DataFrame:
     """Per active user, the exact median and longest gap and the most posts in any 60 minutes.
 
-    The busiest accounts are the point of this report, so no step handles a user in one task.
+    Usual users take one shuffle for all steps. The busiest accounts, which are the point of this
+    report, go through the same steps with their posts divided among many tasks.
     """
     if min_posts < 2:
         raise ValueError("a gap needs at least two posts")
-    gaps = with_running(_gap_counts(_timeline(posts)), ["username"], "gap", sums=["n"])
-    n_gaps = F.col("n_total")
-    middle = [value_at("gap", F.floor((n_gaps + shift) / 2)) for shift in (1, 2)]
-    return (
-        gaps.where(n_gaps + 1 >= min_posts)
-        .groupBy("username")
-        .agg(
-            (F.sum("n") + 1).alias("posts_count"),
-            ((middle[0] + middle[1]) / (2 * MICROS_PER_SECOND)).alias("median_gap_s"),
-            (F.max("gap") / MICROS_PER_SECOND).alias("longest_gap_s"),
-            F.max("last_hour").alias("peak_hour_posts"),
-        )
+    dated = not_null(posts, "username", "id", "created_at").select(
+        "username", "id", F.unix_micros("created_at").alias("written")
     )
+    hot_users = HotKeys(dated, "username")
+    usual, busiest = hot_users.divide(dated)
+    users = _rhythm(usual.repartition("username"), with_running_unsplit)
+    if hot_users.found:
+        users = users.unionByName(_rhythm(busiest, with_running))
+    return users.where(F.col("posts_count") >= min_posts)
 
 
-def _timeline(posts: DataFrame) -> DataFrame:
+def _rhythm(dated: DataFrame, add_running: _AddRunning) -> DataFrame:
+    gaps = add_running(_gap_counts(_timeline(dated, add_running)), ["username"], "gap", sums=["n"])
+    middle = [value_at("gap", F.floor((F.col("n_total") + shift) / 2)) for shift in (1, 2)]
+    return gaps.groupBy("username").agg(
+        (F.sum("n") + 1).alias("posts_count"),
+        ((middle[0] + middle[1]) / (2 * MICROS_PER_SECOND)).alias("median_gap_s"),
+        (F.max("gap") / MICROS_PER_SECOND).alias("longest_gap_s"),
+        F.max("last_hour").alias("peak_hour_posts"),
+    )
+
+
+def _timeline(dated: DataFrame, add_running: _AddRunning) -> DataFrame:
     """Per user and instant with posts: how many, how long after the last, how many in the hour.
 
     A post enters the trailing hour at its own time and leaves it an hour later, so the running
     sum of these changes is the number of posts in the hour.
     """
-    distinct = not_null(posts, "username", "id", "created_at").select(
-        "username", "id", F.unix_micros("created_at").alias("written")
-    )
     enters = F.struct(F.col("written").alias("at"), F.lit(1).alias("change"))
     leaves = F.struct((F.col("written") + MICROS_PER_HOUR).alias("at"), F.lit(-1).alias("change"))
     instants = (
-        distinct.distinct()
+        dated.distinct()
         .select("username", F.inline(F.array(enters, leaves)))
         .groupBy("username", "at")
         .agg(F.sum("change").alias("change"), F.count_if(F.col("change") > 0).alias("n_posts"))
         .withColumn("posted", F.when(F.col("n_posts") > 0, F.col("at")))
     )
-    running = with_running(instants, ["username"], "at", sums=["change"], maxima=["posted"])
+    running = add_running(instants, ["username"], "at", sums=["change"], maxima=["posted"])
     return running.where(F.col("n_posts") > 0).select(
         "username",
         "n_posts",

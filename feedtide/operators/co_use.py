@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedtide.operators.graphs import connected_components
 from feedtide.operators.hashtags import post_hashtags
+from feedtide.operators.rows import scalar
 from feedtide.operators.skew import Lookup, rows_per_task
 from feedtide.session import shuffle_partitions
 from feedtide.workspace import materialise
@@ -21,18 +22,23 @@ MIN_SHARED_POSTS = 2
 class _TaggedPosts:
     """The hashtags of all posts, prepared for finding the pairs that share two posts or more.
 
-    Such a pair shares a post that is not the widest post of either hashtag. So each hashtag is
-    left out of its widest post when candidates are formed (prefix filtering), and that one post
-    is looked up afterwards. The result is exact, yet hashtags used once form no candidates, and
-    neither does a spam post that has more hashtags than any other.
+    Posts with the same hashtags continue as one, with their number as its ``weight``.
+
+    Two hashtags that share two posts share one that is not the widest post of either. So each
+    hashtag is left out of its widest post of weight 1 when candidates are formed (prefix
+    filtering), and that one post is looked up afterwards. The result is exact, yet hashtags used
+    once form no candidates, and neither does a spam post that has more hashtags than any other.
     """
 
     def __init__(self, posts: DataFrame) -> None:
-        self.uses = materialise(post_hashtags(posts))
-        self.posts = Lookup(self.uses.groupBy("id").agg(F.count("*").alias("width")), "id")
-        self._sized_uses = self.posts.join_to(self.uses)
-        per_hashtag = self._sized_uses.groupBy("hashtag").agg(
-            F.count("*").alias("n_posts"), F.max(F.struct("width", "id")).alias("widest")
+        every_use = materialise(post_hashtags(posts))
+        distinct_posts = Lookup(_distinct_posts(every_use), "id")
+        self.posts = distinct_posts.table
+        self.uses = materialise(distinct_posts.join_to(every_use))
+        # A hashtag without such a post gets a heavier one here, which it is not left out of.
+        widest = F.max(F.struct(F.when(F.col("weight") == 1, F.col("width")).alias("width"), "id"))
+        per_hashtag = self.uses.groupBy("hashtag").agg(
+            F.sum("weight").alias("n_posts"), widest.alias("widest")
         )
         self.hashtags = Lookup(per_hashtag, "hashtag")
 
@@ -44,46 +50,63 @@ class _TaggedPosts:
         candidates = self._candidates().select(
             a["hashtag"].alias("hashtag_a"),
             b["hashtag"].alias("hashtag_b"),
-            F.col("count").alias("n_both"),
+            "n_both",
             a["n_posts"].alias("n_a"),
             b["n_posts"].alias("n_b"),
             F.least(a["widest"], b["widest"])["id"].alias("id"),
             F.when(a_is_narrower, b["hashtag"]).otherwise(a["hashtag"]).alias("hashtag"),
         )
-        members = self.uses.withColumn("left_out", F.lit(1)).hint("merge")
-        counted = candidates.join(members, ["id", "hashtag"], "left").withColumn(
-            "n_both", F.col("n_both") + F.zeroifnull("left_out")
+        left_out = self.uses.where(F.col("weight") == 1).select("id", "hashtag", "weight")
+        counted = candidates.join(left_out.hint("merge"), ["id", "hashtag"], "left").withColumn(
+            "n_both", F.col("n_both") + F.zeroifnull("weight")
         )
-        return counted.where(F.col("n_both") >= MIN_SHARED_POSTS).drop("id", "hashtag", "left_out")
+        return counted.where(F.col("n_both") >= MIN_SHARED_POSTS).drop("id", "hashtag", "weight")
 
     def _candidates(self) -> DataFrame:
         """Count the pairs that remain. Those of a very wide post are divided into tiles."""
         spark = self.uses.sparkSession
         n_blocks = F.ceil(F.col("width") / math.isqrt(rows_per_task(spark)))
         remaining = (
-            self.hashtags.join_to(self._sized_uses.where(F.col("width") > 1))
-            .where(F.col("id") != F.col("widest.id"))
+            self.hashtags.join_to(self.uses.where(F.col("width") > 1))
+            .where((F.col("weight") > 1) | (F.col("id") != F.col("widest.id")))
             .select(
                 "id",
+                "weight",
                 F.pmod(F.xxhash64("hashtag"), n_blocks).alias("own_block"),
                 F.explode(F.sequence(F.lit(0), n_blocks - 1)).alias("other_block"),
                 F.struct("hashtag", "n_posts", "widest").alias("member"),
             )
         )
-        left = remaining.toDF("id", "block_a", "block_b", "a")
-        right = remaining.toDF("id", "block_b", "block_a", "b")
-        tiles = left.join(right.hint("merge"), ["id", "block_a", "block_b"])
-        return tiles.where(F.col("a.hashtag") < F.col("b.hashtag")).groupBy("a", "b").count()
+        # Tiles are small but expand a lot, so they are dealt out to all tasks whatever their size.
+        tile, n_tasks = ["id", "weight", "block_a", "block_b"], shuffle_partitions(spark)
+        left = remaining.toDF("id", "weight", "block_a", "block_b", "a").repartition(n_tasks, *tile)
+        right = remaining.toDF("id", "weight", "block_b", "block_a", "b")
+        paired = left.join(right.hint("merge"), tile).where(F.col("a.hashtag") < F.col("b.hashtag"))
+        return paired.groupBy("a", "b").agg(F.sum("weight").alias("n_both"))
+
+
+def _distinct_posts(uses: DataFrame) -> DataFrame:
+    """For each set of hashtags one ``id`` that has it, its ``width`` and its posts as ``weight``.
+
+    Sets are compared by a 128-bit fingerprint, so that none has to be gathered in one row.
+    """
+    halves = {f"half_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "hashtag")) for seed in (1, 2)}
+    per_post = uses.groupBy("id").agg(
+        F.count("*").alias("width"), *[half.alias(name) for name, half in halves.items()]
+    )
+    per_set = per_post.groupBy(*halves, "width")
+    return per_set.agg(F.min("id").alias("id"), F.count("*").alias("weight")).drop(*halves)
 
 
 def hashtag_pairs(posts: DataFrame) -> DataFrame:
     """The pairs of hashtags that share two posts or more, with Jaccard similarity and lift."""
     tagged = _TaggedPosts(posts)
+    n_tagged = scalar(tagged.posts, F.sum("weight")) or 0
     n_both, n_a, n_b = (F.col(name).cast("double") for name in ("n_both", "n_a", "n_b"))
     return tagged.pairs().withColumns(
         {
             "jaccard": n_both / (n_a + n_b - n_both),
-            "lift": n_both * tagged.posts.table.count() / (n_a * n_b),
+            "lift": n_both * n_tagged / (n_a * n_b),
         }
     )
 

@@ -1,25 +1,34 @@
 """Connected components and PageRank over edge tables with the columns ``src`` and ``dst``."""
 
-from pyspark.sql import Column, DataFrame
+import itertools
+from collections.abc import Iterator
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.operators.rows import scalar
 from feedtide.operators.skew import Lookup, rows_per_task
+from feedtide.schemas import LONG, record
 from feedtide.session import shuffle_partitions
 from feedtide.workspace import materialise
 
+# A task follows the edges of this many Arrow batches at a time, which bounds its memory.
+_BATCHES_AT_ONCE = 50
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` on an undirected edge with a ``component`` label that its component shares.
 
     Uses randomised contraction (Bögeholz, Brand and Todor, "In-database connected component
-    analysis", 2020). Each step merges every node into the neighbour with the lowest hash. The
-    graph shrinks by a constant factor, so even a long chain takes a logarithmic number of steps.
+    analysis", 2020). Each step merges every node into the one with the lowest hash nearby, so
+    even a long chain takes a logarithmic number of steps.
     """
     merges: list[Lookup] = []
     edges = materialise(edges.select("src", "dst"))
     while not edges.isEmpty():
-        merges.append(Lookup(_lowest_neighbours(edges, seed=len(merges)), "node"))
+        merges.append(Lookup(_lowest_nearby(edges, seed=len(merges)), "node"))
         edges = materialise(_contracted(edges, merges[-1]))
     if not merges:
         return edges.toDF("node", "component")
@@ -33,15 +42,31 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
-def _lowest_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def drawn(end: str) -> Column:
-        return F.struct(F.xxhash64(F.lit(seed), end).alias("draw"), F.col(end).alias("node"))
-
-    ends = edges.select(
-        F.explode(F.array("src", "dst")).alias("node"),
-        F.least(drawn("src"), drawn("dst")).alias("lower_end"),
+def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node with the one of lowest hash that any task reaches from it by its own edges."""
+
+    def follow_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for group in itertools.batched(batches, _BATCHES_AT_ONCE):
+            own = pd.concat(group)
+            ends, draws = (np.concatenate([own[f"src{s}"], own[f"dst{s}"]]) for s in ("", "_draw"))
+            nodes = pd.DataFrame({"node": ends, "draw": draws}).drop_duplicates()
+            nodes = nodes.sort_values(["draw", "node"], ignore_index=True)
+            links = pd.Index(nodes["node"]).get_indexer(ends).reshape(2, -1)
+            lowest = np.arange(len(nodes))
+            while np.any((roots := lowest[links])[0] != roots[1]):
+                np.minimum.at(lowest, roots.max(axis=0), roots.min(axis=0))
+                while np.any(lowest != lowest[lowest]):
+                    lowest = lowest[lowest]
+            reached = nodes.iloc[lowest].reset_index(drop=True)
+            yield nodes.assign(draw=reached["draw"], component=reached["node"])
+
+    node = edges.schema["src"].dataType
+    draws = {f"{end}_draw": F.xxhash64(F.lit(seed), end) for end in ("src", "dst")}
+    found = edges.withColumns(draws).mapInPandas(
+        follow_edges, record(node=node, draw=LONG, component=node)
     )
-    return ends.groupBy("node").agg(F.min("lower_end")["node"].alias("component"))
+    lowest = F.min(F.struct("draw", "component"))["component"]
+    return found.groupBy("node").agg(lowest.alias("component"))
 
 
 def _contracted(edges: DataFrame, merge: Lookup) -> DataFrame:

@@ -3,7 +3,15 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from feedtide.functions.times import DAYS_PER_WEEK, utc_day, utc_hour
+from feedtide.functions.text import usable_hashtags
+from feedtide.functions.times import (
+    DAYS_PER_WEEK,
+    HOURS_PER_DAY,
+    hour_number,
+    hour_start,
+    utc_day,
+    utc_hour,
+)
 from feedtide.operators.rows import not_null
 from feedtide.operators.skew import top_per_group
 
@@ -19,17 +27,19 @@ def post_hashtags(posts: DataFrame) -> DataFrame:
     return hashtag_uses(not_null(posts, "id"), "id").distinct()
 
 
-def hourly_counts(posts: DataFrame) -> DataFrame:
-    """The occurrences of each hashtag per hour."""
+def hourly_counts(posts: DataFrame, once_per_post: bool = False) -> DataFrame:
+    """The occurrences of each hashtag per hour, or with ``once_per_post`` the rows that have it."""
+    if once_per_post:
+        posts = posts.withColumn("hashtags", F.array_distinct(usable_hashtags("hashtags")))
     uses = hashtag_uses(posts, utc_hour("created_at").alias("hour"))
     return uses.groupBy("hour", "hashtag").agg(F.count("*").alias("posts_count"))
 
 
-def most_used(posts: DataFrame, count: int = 30) -> DataFrame:
-    """The ``count`` hashtags with the most occurrences, ranked; ties go by code point."""
+def most_used(posts: DataFrame, count: int = 30, min_uses: int = 1) -> DataFrame:
+    """The ``count`` most used hashtags that reach ``min_uses``, ranked; ties go by code point."""
     order = [F.desc("n"), F.asc("hashtag")]
     totals = hashtag_uses(posts).groupBy("hashtag").agg(F.count("*").alias("n"))
-    leaders = totals.orderBy(*order).limit(count)
+    leaders = totals.where(F.col("n") >= min_uses).orderBy(*order).limit(count)
     return leaders.select(F.row_number().over(Window.orderBy(*order)).alias("rank"), "hashtag", "n")
 
 
@@ -50,3 +60,29 @@ def rising(posts: DataFrame, count: int = 10) -> DataFrame:
     )
     ranked = top_per_group(compared, ["day"], [F.desc("rise"), F.desc("n_users"), "hashtag"], count)
     return ranked.select("day", "rank", "hashtag", "n_users", "prior_user_days", "rise")
+
+
+def bursts(posts: DataFrame, factor: int = 5, min_users: int = 3) -> DataFrame:
+    """The runs of consecutive hours in which a hashtag was used far more widely than just before.
+
+    In such an hour it has at least ``min_users`` users, and ``factor`` times its hourly mean of
+    the 24 hours before. The windows run over one row per hour, however common the hashtag is.
+    """
+    authored = not_null(posts, "created_at", "username")
+    uses = hashtag_uses(authored, hour_number("created_at").alias("hour"), "username")
+    hourly = uses.groupBy("hashtag", "hour").agg(
+        F.count("*").alias("n_uses"), F.count_distinct("username").alias("n_users")
+    )
+    by_hour = Window.partitionBy("hashtag").orderBy("hour")
+    day_before = F.sum("n_users").over(by_hour.rangeBetween(-HOURS_PER_DAY, -1))
+    needed = F.greatest(F.lit(min_users), factor * day_before / HOURS_PER_DAY)
+    bursting = hourly.withColumn("needed", needed).where(F.col("n_users") >= F.col("needed"))
+    # Along a run of consecutive hours, the hour and the row number rise together.
+    runs = bursting.withColumn("run", F.col("hour") - F.row_number().over(by_hour))
+    found = runs.groupBy("hashtag", "run").agg(
+        hour_start(F.min("hour")).alias("burst_start"),
+        hour_start(F.max("hour") + 1).alias("burst_end"),
+        F.sum("n_uses").alias("n_uses"),
+        F.max("n_users").alias("peak_users"),
+    )
+    return found.drop("run")

@@ -1,5 +1,7 @@
 """Reducing and revising the append-only post history."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -25,6 +27,13 @@ _NEWEST_FIRST_BY = (
 )
 
 
+def written_between(posts: DataFrame, first_day: date, last_day: date) -> DataFrame:
+    """The posts of these UTC days and those between, by a filter that reaches the scan."""
+    start = F.lit(f"{first_day.isoformat()}T00:00:00Z").cast("timestamp_ltz")
+    end = F.lit(f"{last_day.isoformat()}T23:59:59.999999Z").cast("timestamp_ltz")
+    return posts.where(F.col("created_at").between(start, end))
+
+
 def newest_versions(posts: DataFrame) -> DataFrame:
     """One whole row per post id, with the number of stored rows ``n_rows`` that it stands for."""
     row = F.max(F.struct(*_NEWEST_FIRST_BY)).alias("row")

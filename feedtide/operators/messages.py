@@ -5,13 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.functions.json_values import (
-    as_int,
-    holds_value,
-    to_json_line,
-    with_evaluated,
-    with_json_object,
-)
+from feedtide.functions.json_values import as_int, holds_value, to_json_line, with_json_object
+from feedtide.functions.once import with_evaluated
 from feedtide.functions.times import format_instant, parse_instant
 from feedtide.schemas import (
     INT,

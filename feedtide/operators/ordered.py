@@ -1,4 +1,4 @@
-"""Running totals and exact order statistics that never sort a whole group in one task."""
+"""Running totals and exact order statistics, also of groups too large to sort in one task."""
 
 from collections.abc import Sequence
 
@@ -28,40 +28,53 @@ def with_running(
     ranges = materialise(
         rows.repartitionByRange(*keys, order).withColumn("_range", F.spark_partition_id())
     )
+    within = with_running_unsplit(ranges, ["_range", *keys], order, sums, maxima)
     # Only a range's first and last key can span a cut: two rows per partition at most.
     spanning = F.broadcast(_spanning_keys(ranges, keys, sums, maxima))
 
-    in_range = Window.partitionBy("_range", *keys)
-    earlier = in_range.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
+    carried, continued = F.col("_carried"), {}
+    for name in sums:
+        before, total = f"{name}_before", f"{name}_total"
+        continued[before] = F.col(before) + F.zeroifnull(carried[before])
+        continued[total] = F.coalesce(carried[total], total)
+    for name in maxima:
+        before = f"{name}_before"
+        continued[before] = F.greatest(before, carried[before])
+    joined = join_null_safe(within, spanning, ["_range", *keys], "left")
+    return joined.withColumns(continued).drop("_range", "_carried")
+
+
+def with_running_unsplit(
+    rows: DataFrame,
+    keys: Sequence[str],
+    order: str,
+    sums: Sequence[str] = (),
+    maxima: Sequence[str] = (),
+) -> DataFrame:
+    """``with_running`` by plain windows, for keys that are known to fit one task each."""
+    whole_key = Window.partitionBy(*keys)
+    earlier = whole_key.orderBy(order).rowsBetween(Window.unboundedPreceding, -1)
     added = {}
     for name in sums:
-        within = F.coalesce(F.sum(name).over(earlier), F.lit(0))
-        added[f"{name}_before"] = within + F.zeroifnull(f"_carried_{name}")
-        added[f"{name}_total"] = F.coalesce(f"_total_{name}", F.sum(name).over(in_range))
+        added[f"{name}_before"] = F.coalesce(F.sum(name).over(earlier), F.lit(0))
+        added[f"{name}_total"] = F.sum(name).over(whole_key)
     for name in maxima:
-        added[f"{name}_before"] = F.greatest(F.max(name).over(earlier), f"_carried_{name}")
-    joined = join_null_safe(ranges, spanning, ["_range", *keys], "left")
-    return joined.withColumns(added).select(*rows.columns, *added)
+        added[f"{name}_before"] = F.max(name).over(earlier)
+    return rows.withColumns(added)
 
 
 def _spanning_keys(
     ranges: DataFrame, keys: Sequence[str], sums: Sequence[str], maxima: Sequence[str]
 ) -> DataFrame:
-    """For each range of a key that has several, what the key's other ranges contribute."""
+    """For each range of a key that has several, the running values over the key's ranges."""
     per_range = ranges.groupBy("_range", *keys).agg(
-        *[F.sum(name).alias(name) for name in sums], *[F.max(name).alias(name) for name in maxima]
-    )
-    whole_key = Window.partitionBy(*keys)
-    earlier = whole_key.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    contributions = per_range.select(
-        "_range",
-        *keys,
-        F.count("*").over(whole_key).alias("_ranges"),
-        *[F.sum(name).over(whole_key).alias(f"_total_{name}") for name in sums],
-        *[F.sum(name).over(earlier).alias(f"_carried_{name}") for name in sums],
-        *[F.max(name).over(earlier).alias(f"_carried_{name}") for name in maxima],
+        F.lit(1).alias("_ranges"),
+        *[F.sum(name).alias(name) for name in sums],
+        *[F.max(name).alias(name) for name in maxima],
     )
-    return contributions.where(F.col("_ranges") > 1)
+    across = with_running_unsplit(per_range, keys, "_range", ["_ranges", *sums], maxima)
+    running = F.struct(*[name for name in across.columns if name not in per_range.columns])
+    return across.where("_ranges_total > 1").select("_range", *keys, running.alias("_carried"))
 
 
 def value_at(value: str, position: Column) -> Column:

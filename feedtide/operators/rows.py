@@ -21,6 +21,11 @@ def scalar(rows: DataFrame, aggregate: Column) -> Any:
     return rows.agg(aggregate).collect()[0][0]
 
 
+def sum_if(condition: Column, column: str) -> Column:
+    """An aggregate: the sum of ``column`` over the rows that meet ``condition``, 0 if none does."""
+    return F.sum(F.when(condition, F.col(column)).otherwise(0))
+
+
 def stacked(tables: Mapping[str, DataFrame], schema: StructType) -> DataFrame:
     """Several tables in one: each one's name in the first column, null in those that it lacks."""
     name_field, *fields = schema.fields

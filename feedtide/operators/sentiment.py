@@ -1,4 +1,4 @@
-"""Reports on scored posts. All but ``label_scores`` expect rows that have ``label_str``."""
+"""Reports on scored posts. Those that count labels expect the output of ``label_scores``."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -8,22 +8,26 @@ from feedtide.functions.labels import (
     NEGATIVE,
     NEUTRAL,
     POSITIVE,
+    PROBABILITY_BINS,
     NeutralBand,
     binary_label,
     label_counts,
     nan_as_null,
+    probability_bin,
 )
 from feedtide.functions.times import DAYS_PER_WEEK, utc_day, utc_week
 from feedtide.operators.activity import MIN_POSTS
 from feedtide.operators.hashtags import post_hashtags
 from feedtide.operators.ordered import value_at, with_running
-from feedtide.operators.rows import not_null
+from feedtide.operators.rows import not_null, sum_if
 from feedtide.operators.skew import Lookup
 
 DAILY_VIEW = "sentiment_daily"
 
 # The labels with their count columns, from the bottom of a stacked chart to its top.
 _SEGMENTS = {POSITIVE: "n_pos", NEUTRAL: "n_neu", NEGATIVE: "n_neg"}
+# Added to the count of every bin, so that an empty one has a finite logarithm.
+_PRIOR_PER_BIN = 0.5
 
 
 def label_scores(scores: DataFrame, band: NeutralBand = DEFAULT_BAND) -> DataFrame:
@@ -141,6 +145,39 @@ def weekly_user_trend(scores: DataFrame, min_posts: int = MIN_POSTS) -> DataFram
     return trend.where("active").drop("active")
 
 
+def daily_drift(scores: DataFrame) -> DataFrame:
+    """Per day, how far the distribution of probabilities is from that of the seven days before.
+
+    ``psi`` is the population stability index over tenths of probability, null without earlier
+    scores. Above about 0.25 the model or the posts have changed, and days are not comparable.
+    """
+    usable = not_null(scores, "created_at").where(F.col("prob_pos").between(0, 1))
+    bins = [f"bin_{number}" for number in range(PROBABILITY_BINS)]
+    own_bin = probability_bin(F.col("prob_pos"))
+    days = usable.groupBy(utc_day("created_at").alias("day")).agg(
+        F.count("*").alias("n"),
+        *[F.count_if(own_bin == number).alias(name) for number, name in enumerate(bins)],
+    )
+    # Each day's counts are sent to the week after it, so the series is not sorted in one task.
+    sent = days.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(DAYS_PER_WEEK))))
+    today, before = F.col("age") == 0, F.col("age") > 0
+
+    def divergence(count: str) -> Column:
+        now, usual = (
+            (sum_if(period, count) + _PRIOR_PER_BIN)
+            / (sum_if(period, "n") + _PRIOR_PER_BIN * PROBABILITY_BINS)
+            for period in (today, before)
+        )
+        return (now - usual) * F.log(now / usual)
+
+    compared = sent.groupBy(F.date_add("day", "age").alias("day")).agg(
+        sum_if(today, "n").alias("n_scores"),
+        sum_if(before, "n").alias("n_week_before"),
+        F.when(F.bool_or(before), sum(map(divergence, bins))).alias("psi"),
+    )
+    return compared.where(F.col("n_scores") > 0)
+
+
 def engagement_by_label(scores: DataFrame, posts: DataFrame) -> DataFrame:
     """Per language and label, the favourites and reblogs of the scored posts.
 
@@ -161,7 +198,7 @@ def engagement_by_label(scores: DataFrame, posts: DataFrame) -> DataFrame:
         .agg(
             F.sum(n).alias("n"),
             F.sum(n * F.col("reblogs")).alias("sum_reblogs"),
-            F.sum(F.when(engaged, n).otherwise(0)).alias("n_engaged"),
+            sum_if(engaged, "n").alias("n_engaged"),
         )
     )
     placed = with_running(histogram, groups, "favourites", sums=["n"])

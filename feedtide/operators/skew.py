@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from feedtide.operators.rows import scalar
 from feedtide.workspace import materialise
@@ -14,10 +15,17 @@ BROADCAST_BYTES_SETTING = "spark.feedtide.broadcastBytes"
 ROWS_PER_TASK_SETTING = "spark.feedtide.rowsPerTask"
 
 _DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
-_DEFAULT_ROWS_PER_TASK = 1_000_000
-_ROW_OVERHEAD_BYTES = 64
-# Bounds the broadcast list of salted keys. Any key beyond it holds under 0.001% of the rows.
-_MAX_SALTED_KEYS = 100_000
+_DEFAULT_ROWS_PER_TASK = 50_000
+
+# What a row, and each of its fields, takes in a hash table besides the bytes of texts and lists.
+_ROW_BYTES, _FIELD_BYTES = 64, 8
+_FIXED_WIDTH = (T.NumericType, T.BooleanType, T.DateType, T.TimestampType)
+
+# Bounds the broadcast list of hot keys. A key beyond it has under 0.001% of the rows and is
+# handled whole, like any usual key.
+_MAX_HOT_KEYS = 100_000
+# So many of a key's rows are looked at when it has just enough to be hot.
+_SIGHTINGS_PER_TASK = 100
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -35,6 +43,34 @@ def join_null_safe(
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+class HotKeys:
+    """The keys that have more rows than one task should receive.
+
+    Their sizes are estimated, since exact counts would shuffle every key. The estimates decide
+    only which tasks get a key's rows; all rows are processed whatever they say.
+    """
+
+    def __init__(self, rows: DataFrame, *keys: str) -> None:
+        limit = rows_per_task(rows.sparkSession)
+        sightings = min(limit, _SIGHTINGS_PER_TASK)
+        self._hash = F.xxhash64(*keys)
+        seen = rows.sample(sightings / limit, seed=0).groupBy(self._hash.alias("_key_hash"))
+        sizes = seen.agg(F.ceil(F.count("*") / sightings).cast("int").alias("_parts"))
+        hottest = sizes.where(F.col("_parts") > 1).orderBy(F.desc("_parts")).limit(_MAX_HOT_KEYS)
+        self._table = materialise(hottest)
+        self.found = not self._table.isEmpty()
+
+    def with_parts(self, rows: DataFrame) -> DataFrame:
+        """Add ``_parts``, the number of tasks that each row's key needs."""
+        sized = rows.join(F.broadcast(self._table), self._hash == F.col("_key_hash"), "left")
+        return sized.drop("_key_hash").fillna({"_parts": 1})
+
+    def divide(self, rows: DataFrame) -> tuple[DataFrame, DataFrame]:
+        """The rows of the usual keys, and those of the hot ones."""
+        sized, is_hot = self.with_parts(rows), F.col("_parts") > 1
+        return sized.where(~is_hot).drop("_parts"), sized.where(is_hot).drop("_parts")
+
+
 class Lookup:
     """A table with few rows per key, to be joined to rows whose keys may be badly skewed.
 
@@ -44,12 +80,10 @@ class Lookup:
     """
 
     def __init__(self, table: DataFrame, *keys: str) -> None:
-        row_bytes = F.octet_length(F.struct(*table.columns).cast("string")) + _ROW_OVERHEAD_BYTES
+        limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
         self.keys = list(keys)
         self.table = materialise(table)
-        size = scalar(self.table, F.sum(row_bytes)) or 0
-        limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
-        self.is_small = size <= int(limit)
+        self.is_small = _bytes_in_memory(self.table) <= int(limit)
 
     def join_to(self, rows: DataFrame, how: str = "inner", skewed: bool = True) -> DataFrame:
         """Join the table to ``rows``: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -58,28 +92,28 @@ class Lookup:
         """
         if self.is_small:
             return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
-        if not skewed:
-            return join_null_safe(rows, self.table.hint("merge"), self.keys, how)
-
-        hot_keys = F.broadcast(self._hot_keys(rows))
-        is_hot = F.xxhash64(*self.keys) == F.col("_key_hash")
-        salts = F.coalesce("_salts", F.lit(1))
+        if skewed and (hot_keys := HotKeys(rows, *self.keys)).found:
+            return self._salted_join(rows, hot_keys, how)
+        return join_null_safe(rows, self.table.hint("merge"), self.keys, how)
 
+    def _salted_join(self, rows: DataFrame, hot_keys: HotKeys, how: str) -> DataFrame:
         def salted(side: DataFrame, salt: Column) -> DataFrame:
-            return side.join(hot_keys, is_hot, "left").select(*side.columns, salt.alias("_salt"))
+            return hot_keys.with_parts(side).select(*side.columns, salt.alias("_salt"))
 
         # Salting by input partition also parts identical rows, and unlike a random salt it
         # sends each row to the same place when a lost task is run again.
-        parted = salted(rows, F.pmod(F.spark_partition_id(), salts))
-        copied = salted(self.table, F.explode(F.sequence(F.lit(0), salts - 1)))
+        parted = salted(rows, F.pmod(F.spark_partition_id(), F.col("_parts")))
+        copied = salted(self.table, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
         joined = join_null_safe(parted, copied.hint("merge"), [*self.keys, "_salt"], how)
         return joined.drop("_salt")
 
-    def _hot_keys(self, rows: DataFrame) -> DataFrame:
-        salts = F.ceil(F.count("*") / rows_per_task(rows.sparkSession)).cast("int")
-        sizes = rows.groupBy(F.xxhash64(*self.keys).alias("_key_hash")).agg(salts.alias("_salts"))
-        hot = sizes.where(F.col("_salts") > 1)
-        return materialise(hot.orderBy(F.desc("_salts")).limit(_MAX_SALTED_KEYS))
+
+def _bytes_in_memory(table: DataFrame) -> int:
+    row_bytes = F.lit(_ROW_BYTES + _FIELD_BYTES * len(table.columns))
+    for field in table.schema:
+        if not isinstance(field.dataType, _FIXED_WIDTH):
+            row_bytes += F.zeroifnull(F.octet_length(F.col(field.name).cast("string")))
+    return scalar(table, F.sum(row_bytes)) or 0
 
 
 def top_per_group(

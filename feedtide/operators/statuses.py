@@ -9,25 +9,33 @@ from feedtide.functions.json_values import (
     as_string,
     json_type,
     to_json_line,
-    with_evaluated,
     with_json_object,
 )
-from feedtide.functions.markup import plain_text
+from feedtide.functions.markup import with_plain_text
+from feedtide.functions.once import with_evaluated
 from feedtide.functions.times import format_instant, parse_instant, utc_hour
 from feedtide.operators.filters import FeedFilter
-from feedtide.schemas import DELIVERY, JSON_VALUE, LONG, POST, TEXT, TEXT_LIST, UNDETERMINED, record
+from feedtide.schemas import (
+    DELIVERY,
+    JSON_VALUE,
+    LONG,
+    POST,
+    TEXT,
+    TEXT_LIST,
+    UNDETERMINED,
+    extended,
+    record,
+)
 
-# The fields of a status that a post is made from.
-STATUS = record(
-    id=TEXT,
+# The fields of a status that can get it rejected, and all that a post is made from.
+_CHECKED_FIELDS = record(
     created_at=JSON_VALUE,
-    language=JSON_VALUE,
-    content=JSON_VALUE,
     favourites_count=JSON_VALUE,
     reblogs_count=JSON_VALUE,
     account=JSON_VALUE,
     tags=JSON_VALUE,
 )
+STATUS = extended(_CHECKED_FIELDS, id=TEXT, language=JSON_VALUE, content=JSON_VALUE)
 ACCOUNT = record(id=TEXT, acct=TEXT)
 TAG = record(name=TEXT)
 
@@ -41,29 +49,34 @@ def read_statuses(deliveries: DataFrame) -> DataFrame:
     Absent fields get defaults. A status whose time is no string is dated by its arrival.
     """
     raw, typed = F.col("raw"), F.col("typed")
-    parsed = with_json_object(deliveries, "raw", F.col("payload"), STATUS)
+    language = F.nullif(as_string(raw["language"]), F.lit(""))
     tag_names = F.transform(typed["tags"], lambda tag: F.coalesce(tag["name"], F.lit("")))
-    return with_evaluated(parsed, "typed", _typed_fields(raw)).select(
+    return _checked(deliveries, STATUS).select(
         *DELIVERY.names,
-        _rejection_reason(raw, typed).alias("reason"),
+        "reason",
         raw["id"].alias("id"),
         F.coalesce(typed["created_at"], "received_at").alias("created_at"),
         typed["account"]["acct"].alias("username"),
         typed["account"]["id"].alias("user_id"),
-        F.coalesce(F.nullif(typed["language"], F.lit("")), F.lit(UNDETERMINED)).alias("lang"),
-        F.coalesce(typed["content"], F.lit("")).alias("content_html"),
+        F.coalesce(language, F.lit(UNDETERMINED)).alias("lang"),
+        F.coalesce(as_string(raw["content"]), F.lit("")).alias("content_html"),
         F.coalesce(tag_names, F.array().cast(TEXT_LIST)).alias("hashtags"),
         F.zeroifnull(typed["favourites_count"]).alias("favourites"),
         F.zeroifnull(typed["reblogs_count"]).alias("reblogs"),
     )
 
 
+def _checked(deliveries: DataFrame, fields: T.StructType) -> DataFrame:
+    """Add the payload's ``raw`` fields, the ``typed`` ones and the ``reason`` for a rejection."""
+    parsed = with_json_object(deliveries, "raw", F.col("payload"), fields)
+    typed = with_evaluated(parsed, "typed", _typed_fields(F.col("raw")))
+    return typed.withColumn("reason", _rejection_reason(F.col("raw"), F.col("typed")))
+
+
 def _typed_fields(raw: Column) -> Column:
     """The checked fields of a status, each null where it is absent or of the wrong kind."""
     return F.struct(
         parse_instant(as_string(raw["created_at"])).alias("created_at"),
-        as_string(raw["language"]).alias("language"),
-        as_string(raw["content"]).alias("content"),
         as_int(raw["favourites_count"]).alias("favourites_count"),
         as_int(raw["reblogs_count"]).alias("reblogs_count"),
         raw["account"].try_cast(ACCOUNT).alias("account"),
@@ -90,17 +103,14 @@ def accepted_statuses(deliveries: DataFrame) -> DataFrame:
     return accepted.drop("payload", "reason")
 
 
-def _with_text(statuses: DataFrame) -> DataFrame:
-    return with_evaluated(statuses, "content_txt", plain_text(F.col("content_html")))
-
-
 def collected_posts(deliveries: DataFrame, feed_filter: FeedFilter) -> DataFrame:
     """The posts that pass the filter, with the delivery that brought each.
 
     Languages are tested first, so that only the remaining bodies are turned into text.
     """
     candidates = accepted_statuses(deliveries).where(feed_filter.allows_language())
-    kept = _with_text(candidates).where(feed_filter.finds_keyword())
+    with_text = with_plain_text(candidates, "content_txt", F.col("content_html"))
+    kept = with_text.where(feed_filter.finds_keyword())
     return kept.select("delivery_id", "received_at", *POST.names)
 
 
@@ -112,7 +122,7 @@ def error_records(deliveries: DataFrame) -> DataFrame:
         format_instant("received_at").alias("received_at"),
         "payload",
     )
-    rejected = read_statuses(deliveries).where(F.col("reason").isNotNull())
+    rejected = _checked(deliveries, _CHECKED_FIELDS).where(F.col("reason").isNotNull())
     return delivery_records(rejected, message)
 
 
@@ -139,10 +149,9 @@ def dead_letters(records: DataFrame) -> DataFrame:
 def plain_texts(deliveries: DataFrame) -> DataFrame:
     """The plain text of every payload that is a JSON object, whatever else is wrong with it."""
     parsed = with_json_object(deliveries, "raw", F.col("payload"), record(content=JSON_VALUE))
-    bodies = parsed.where(F.col("raw").isNotNull()).select(
-        "delivery_id", as_string(F.col("raw.content")).alias("content_html")
-    )
-    return bodies.select("delivery_id", plain_text(F.col("content_html")).alias("content"))
+    objects = parsed.where(F.col("raw").isNotNull())
+    texts = with_plain_text(objects, "content", as_string(F.col("raw.content")))
+    return texts.select("delivery_id", "content")
 
 
 def hourly_funnel(deliveries: DataFrame, feed_filter: FeedFilter) -> DataFrame:
@@ -153,7 +162,8 @@ def hourly_funnel(deliveries: DataFrame, feed_filter: FeedFilter) -> DataFrame:
         .when(~feed_filter.finds_keyword(), "no_keyword")
         .otherwise("published")
     )
-    outcomes = _with_text(read_statuses(deliveries)).select(
+    body = F.when(F.col("reason").isNull() & feed_filter.allows_language(), F.col("content_html"))
+    outcomes = with_plain_text(read_statuses(deliveries), "content_txt", body).select(
         utc_hour("received_at").alias("hour"), outcome.alias("outcome")
     )
     counts = [

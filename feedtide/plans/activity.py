@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.jobs.batch_report import read_report_overview, run_batch_report
-from feedtide.operators import activity, cadence, mentions, sketches
+from feedtide.operators import activity, cadence, mentions, network, sketches
 from feedtide.plans import shared_sql as sql
 from feedtide.sources.dataset import read_input
 from feedtide.sources.stores import FolderStore
@@ -174,6 +174,36 @@ def mention_rank(spark: SparkSession, data_dir: str) -> DataFrame:
     return mentions.account_influence(read_input(spark, data_dir, "stored_posts"))
 
 
+SERVER_ACTIVITY_SQL = f"""
+WITH {sql.POSTS}
+SELECT lower(split_part(username, '@', 2)) AS server, count(*) AS posts_count,
+    count(DISTINCT username) AS n_users, avg(len) AS avg_len,
+    max(user_posts) / count(*) AS top_user_share
+FROM (SELECT *, count(*) OVER (PARTITION BY username) AS user_posts FROM posts)
+WHERE username IS NOT NULL GROUP BY server
+"""
+
+
+def server_activity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much each server of the network contributes, and whether one account dominates it."""
+    return network.server_activity(read_input(spark, data_dir, "stored_posts"))
+
+
+LINKED_SITES_SQL = rf"""
+WITH {sql.POSTS}
+SELECT site, count(*) AS posts_count, count(DISTINCT username) AS n_users,
+    min(created_at) AS first_at, max(created_at) AS last_at
+FROM posts, unnest(list_distinct(regexp_extract_all(
+    lower(content_txt), 'https?://(?:www\.)?([a-z0-9-]+(?:\.[a-z0-9-]+)+)', 1))) t(site)
+GROUP BY site
+"""
+
+
+def linked_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The sites that posts link to. Many posts from few users point to advertising."""
+    return network.site_links(read_input(spark, data_dir, "stored_posts"))
+
+
 def approx_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """An estimate of the distinct posting users per day and language."""
     return sketches.daily_users(read_input(spark, data_dir, "stored_posts"))

@@ -9,7 +9,7 @@ from feedtide.operators import filters, statuses
 from feedtide.operators.filters import FeedFilter
 from feedtide.operators.messages import decode_messages
 from feedtide.plans import shared_sql as sql
-from feedtide.sources.dataset import read_input, stream_input
+from feedtide.sources.dataset import read_input, read_spread, stream_input
 from feedtide.sources.topics import FolderTopic
 from feedtide.streaming.runner import StreamRun
 from feedtide.workspace import new_folder
@@ -63,13 +63,13 @@ FROM statuses WHERE reason IS NULL
 
 def status_normalise(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every acceptable status as a flat, typed record, before any filter."""
-    accepted = statuses.accepted_statuses(read_input(spark, data_dir, "status_feed"))
+    accepted = statuses.accepted_statuses(read_spread(spark, data_dir, "status_feed"))
     return accepted.drop("received_at").withColumnRenamed("lang", "language")
 
 
 def status_plain_text(spark: SparkSession, data_dir: str) -> DataFrame:
     """The HTML body of every status as plain text."""
-    return statuses.plain_texts(read_input(spark, data_dir, "status_feed"))
+    return statuses.plain_texts(read_spread(spark, data_dir, "status_feed"))
 
 
 STATUS_DEAD_LETTERS_SQL = f"""
@@ -81,13 +81,13 @@ SELECT delivery_id, received_at, reason, payload FROM statuses WHERE reason IS N
 def status_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the deliveries that cannot become posts to an error topic, and return them from it."""
     errors = FolderTopic(new_folder(spark, "dead-letters"))
-    errors.append(statuses.error_records(read_input(spark, data_dir, "status_feed")))
+    errors.append(statuses.error_records(read_spread(spark, data_dir, "status_feed")))
     return statuses.dead_letters(errors.read(spark))
 
 
 def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, the deliveries rejected, dropped by each default filter, or published."""
-    return statuses.hourly_funnel(read_input(spark, data_dir, "status_feed"), FeedFilter.parse())
+    return statuses.hourly_funnel(read_spread(spark, data_dir, "status_feed"), FeedFilter.parse())
 
 
 STATUS_FIELD_CENSUS_SQL = f"""
@@ -106,7 +106,7 @@ FROM fields GROUP BY ALL
 
 def status_field_census(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fields and JSON types that arrive in the feed, to detect schema drift."""
-    return statuses.field_census(read_input(spark, data_dir, "status_feed"))
+    return statuses.field_census(read_spread(spark, data_dir, "status_feed"))
 
 
 KEYWORD_LANGUAGE_FILTER_SQL = f"""
@@ -147,7 +147,7 @@ FROM settings LEFT JOIN matches USING (profile_id)
 def filter_profile_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many stored posts and users each candidate filter setting would keep."""
     return filters.profile_matches(
-        read_input(spark, data_dir, "stored_posts"), read_input(spark, data_dir, "filter_profiles")
+        read_spread(spark, data_dir, "stored_posts"), read_input(spark, data_dir, "filter_profiles")
     )
 
 

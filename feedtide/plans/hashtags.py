@@ -6,6 +6,7 @@ from feedtide.operators import co_use, hashtags, sketches
 from feedtide.plans import shared_sql as sql
 from feedtide.sources.dataset import read_input
 from feedtide.sources.layouts import DayFolders
+from feedtide.sources.stores import Table
 from feedtide.workspace import new_folder
 
 HASHTAG_BY_HOUR_SQL = f"""
@@ -119,6 +120,32 @@ def frequent_hashtag_sets(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_hashtag_reach(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save a sketch of each hashtag's users per day, and estimate seven-day reach from those."""
-    saved = DayFolders(new_folder(spark, "hashtag-sketches"), sketches.HASHTAG_DAY_SKETCH)
+    table = Table("hashtag_sketches", sketches.HASHTAG_DAY_SKETCH)
+    saved = DayFolders(new_folder(spark, "reach"), table)
     saved.replace(sketches.hashtag_day_sketches(read_input(spark, data_dir, "stored_posts")))
     return sketches.weekly_reach(saved.read(spark))
+
+
+HASHTAG_BURSTS_SQL = f"""
+WITH {sql.HASHTAG_USES},
+hourly AS (
+    SELECT hashtag, date_trunc('hour', created_at) AS hour, count(*) AS n_uses,
+        count(DISTINCT username) AS n_users
+    FROM uses WHERE created_at IS NOT NULL AND username IS NOT NULL GROUP BY ALL),
+bursting AS (
+    SELECT *, hour - lag(hour) OVER (PARTITION BY hashtag ORDER BY hour) > INTERVAL 1 HOUR AS is_new
+    FROM hourly
+    WHERE n_users >= 3 AND 24 * n_users >= 5 * (
+        SELECT coalesce(sum(n_users), 0) FROM hourly earlier WHERE earlier.hashtag = hourly.hashtag
+            AND date_diff('hour', earlier.hour, hourly.hour) BETWEEN 1 AND 24))
+SELECT hashtag, min(hour) AS burst_start, max(hour) + INTERVAL 1 HOUR AS burst_end,
+    sum(n_uses)::BIGINT AS n_uses, max(n_users) AS peak_users
+FROM (SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY hashtag ORDER BY hour) AS run
+      FROM bursting)
+GROUP BY hashtag, run
+"""
+
+
+def hashtag_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """When each hashtag suddenly spread to many more users, and for how many hours."""
+    return hashtags.bursts(read_input(spark, data_dir, "stored_posts"))

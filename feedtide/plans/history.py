@@ -10,10 +10,10 @@ from feedtide.operators.history import day_inventory
 from feedtide.operators.messages import decode_messages
 from feedtide.operators.rows import scalar
 from feedtide.plans import shared_sql as sql
-from feedtide.sources.dataset import read_input
+from feedtide.sources.dataset import read_input, read_spread
 from feedtide.sources.stores import FolderStore
 from feedtide.sources.topics import FolderTopic
-from feedtide.streaming.windows import LANGUAGE_METRICS, backfill_language_metrics
+from feedtide.streaming.windows import LANGUAGE_METRICS
 from feedtide.workspace import new_folder
 
 POSTS_REPUBLISH_SQL = f"""
@@ -28,7 +28,7 @@ FROM posts WHERE id IS NOT NULL
 def posts_republish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the history again as post messages, and return those decoded."""
     topic = FolderTopic(new_folder(spark, "republished"))
-    republish(read_input(spark, data_dir, "stored_posts"), topic)
+    republish(read_spread(spark, data_dir, "stored_posts"), topic)
     return decode_messages(topic.read(spark))
 
 
@@ -67,7 +67,7 @@ FROM winners
 def posts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the topic's new and edited posts into a copy of the history, and return the copy."""
     merged = maintenance.upsert_messages(
-        read_input(spark, data_dir, "post_messages"),
+        read_spread(spark, data_dir, "post_messages"),
         new_folder(spark, "merged"),
         read_input(spark, data_dir, "stored_posts"),
     )
@@ -107,7 +107,7 @@ def daily_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the history's report per day and language, fold the topic into it, and return it."""
     report = maintenance.DailyLanguageReport(new_folder(spark, "daily-report"))
     report.build(read_input(spark, data_dir, "stored_posts"))
-    report.add(read_input(spark, data_dir, "post_messages"))
+    report.add(read_spread(spark, data_dir, "post_messages"))
     return report.read(spark)
 
 
@@ -122,7 +122,7 @@ FROM posts WHERE created_at IS NOT NULL GROUP BY ALL
 def window_metrics_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fill the per-minute language metrics from the history, and return them as served."""
     store = FolderStore(spark, new_folder(spark, "backfill"))
-    backfill_language_metrics(read_input(spark, data_dir, "stored_posts"), store)
+    maintenance.backfill_language_metrics(read_input(spark, data_dir, "stored_posts"), store)
     return store.read(LANGUAGE_METRICS)
 
 
@@ -148,7 +148,29 @@ GROUP BY posts.day
 
 def stored_posts_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per day, how much of the history is damaged or repeated."""
-    return audits.daily_damage(read_input(spark, data_dir, "stored_posts"))
+    return audits.daily_damage(read_spread(spark, data_dir, "stored_posts"))
+
+
+COLLECTION_OUTAGES_SQL = f"""
+WITH {sql.POSTS},
+counts AS (
+    SELECT date_trunc('hour', created_at) AS hour, count(*) AS n
+    FROM posts WHERE created_at IS NOT NULL GROUP BY ALL),
+hours AS (SELECT DISTINCT hour + to_days(unnest(range(8))::INTEGER) AS hour FROM counts),
+compared AS (
+    SELECT aged.hour, max(coalesce(n, 0)) FILTER (age = 0) AS posts_count,
+        (median(coalesce(n, 0)) FILTER (age > 0))::BIGINT AS usual_count
+    FROM (SELECT hour, unnest(range(8))::INTEGER AS age FROM hours) aged
+    LEFT JOIN counts ON counts.hour = aged.hour - to_days(age)
+    GROUP BY aged.hour)
+SELECT * FROM compared
+WHERE usual_count >= 5 AND 4 * posts_count < usual_count AND hour < (SELECT max(hour) FROM counts)
+"""
+
+
+def collection_outages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The hours in which the collector stored far fewer posts than usual, to be fetched again."""
+    return audits.outage_hours(read_input(spark, data_dir, "stored_posts"))
 
 
 SCORE_COVERAGE_SQL = f"""

@@ -120,6 +120,31 @@ def user_sentiment_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return sentiment.weekly_user_trend(read_input(spark, data_dir, "post_scores"))
 
 
+SCORE_DRIFT_SQL = f"""
+WITH {sql.SCORES},
+binned AS (
+    SELECT day, least(floor(prob_pos * 10), 9) AS bin FROM scores
+    WHERE day IS NOT NULL AND prob_pos BETWEEN 0 AND 1),
+counts AS (
+    SELECT day, (SELECT count(*) FROM binned WHERE bin = cells.bin AND day = cells.day) AS n_now,
+        (SELECT count(*) FROM binned WHERE bin = cells.bin AND cells.day - day BETWEEN 1 AND 7)
+            AS n_before
+    FROM (SELECT DISTINCT day, unnest(range(10)) AS bin FROM binned) cells),
+shares AS (
+    SELECT *, (2 * n_now + 1) / sum(2 * n_now + 1) OVER (PARTITION BY day) AS now,
+        (2 * n_before + 1) / sum(2 * n_before + 1) OVER (PARTITION BY day) AS usual
+    FROM counts)
+SELECT day, sum(n_now)::BIGINT AS n_scores, sum(n_before)::BIGINT AS n_week_before,
+    CASE WHEN n_week_before > 0 THEN sum((now - usual) * ln(now / usual)) END AS psi
+FROM shares GROUP BY day
+"""
+
+
+def score_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each day's scores have shifted against the week before, as after a new model."""
+    return sentiment.daily_drift(read_input(spark, data_dir, "post_scores"))
+
+
 ENGAGEMENT_BY_SENTIMENT_SQL = f"""
 WITH {sql.SCORES},
 engagement AS (

@@ -1,22 +1,18 @@
 """Queries that stream the post topic to its current end and return what is then served."""
 
-from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
 
 from feedtide.operators.audits import late_messages
 from feedtide.plans import shared_sql as sql
 from feedtide.plans.training_inputs import save_trained_model
-from feedtide.sources.dataset import read_input, stream_input
+from feedtide.sources.dataset import read_input, read_spread, stream_input
 from feedtide.sources.stores import FolderStore, Store
 from feedtide.streaming import hashtags, posts, sentiment, users, windows
-from feedtide.streaming.runner import StreamRun, supervise
+from feedtide.streaming.runner import Consumer, StreamRun, supervise
 from feedtide.workspace import new_folder
 
-Consumer = Callable[[DataFrame, Store, StreamRun], StreamingQuery]
-
 
 def _consume(spark: SparkSession, data_dir: str, start: Consumer) -> Store:
     """Run one consumer over ``post_messages``, and return the store that it wrote to."""
@@ -127,7 +123,7 @@ SELECT *, n_late / nullif(n_messages, 0) AS late_share FROM counts
 
 def late_message_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many messages each candidate lateness allowance would lose."""
-    return late_messages(read_input(spark, data_dir, "post_messages"))
+    return late_messages(read_spread(spark, data_dir, "post_messages"))
 
 
 STREAM_TRENDING_HASHTAGS_SQL = f"""

@@ -3,12 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.ml import examples
-from feedtide.ml.model import hashed_counts
+from feedtide.ml.tfidf import hashed_counts
 from feedtide.operators import terms
 from feedtide.plans import shared_sql as sql
 from feedtide.plans.training_inputs import read_examples
 from feedtide.sources.csv_files import read_labelled_csv
-from feedtide.sources.dataset import labelled_csv, read_input
+from feedtide.sources.dataset import labelled_csv, read_spread
 
 LABELLED_CSV_SCAN_SQL = r"""
 WITH records AS (
@@ -58,7 +58,7 @@ FROM stored_posts WHERE content_txt IS NOT NULL
 
 def post_tokens(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words of each stored post as the sentiment model sees them."""
-    return terms.tokenised(read_input(spark, data_dir, "stored_posts"))
+    return terms.tokenised(read_spread(spark, data_dir, "stored_posts"))
 
 
 def hashed_term_counts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -113,7 +113,7 @@ FROM scored QUALIFY rank <= 10
 
 def daily_top_terms(spark: SparkSession, data_dir: str) -> DataFrame:
     """What people wrote about each day: the ten terms with the highest summed TF-IDF."""
-    return terms.daily_top_terms(read_input(spark, data_dir, "stored_posts"))
+    return terms.daily_top_terms(read_spread(spark, data_dir, "stored_posts"))
 
 
 VOCABULARY_COVERAGE_SQL = f"""
@@ -133,5 +133,5 @@ FROM per_post GROUP BY lang
 
 def vocabulary_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per language, how much of the posts' vocabulary the training examples cover."""
-    posts = read_input(spark, data_dir, "stored_posts")
+    posts = read_spread(spark, data_dir, "stored_posts")
     return terms.vocabulary_coverage(posts, read_examples(spark, data_dir))

@@ -3,18 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.ml.examples import binary_examples
-from feedtide.ml.model import fit_model, save_model
-from feedtide.sources.dataset import read_input
+from feedtide.ml.model import save_model
+from feedtide.ml.tfidf import TfidfModel
+from feedtide.sources.dataset import read_spread
 from feedtide.workspace import new_folder
 
 
 def read_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable rows of ``labelled_posts`` as ``ids``, ``label`` and ``text``."""
-    return binary_examples(read_input(spark, data_dir, "labelled_posts"))
+    return binary_examples(read_spread(spark, data_dir, "labelled_posts"))
 
 
 def save_trained_model(spark: SparkSession, data_dir: str) -> str:
     """Train the sentiment model on all of ``labelled_posts``, save it and return its folder."""
     model_dir = new_folder(spark, "model")
-    save_model(fit_model(read_examples(spark, data_dir)), model_dir)
+    save_model(spark, TfidfModel.fit(read_examples(spark, data_dir)), model_dir)
     return model_dir

@@ -10,14 +10,26 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+_APPLICATION_SETTINGS = {
+    "spark.ui.enabled": "false",
+    # Lets Spark drop a checkpoint that it wrote once nothing refers to it any more.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+}
+_SQL_DEFAULTS = {
+    "spark.sql.session.timeZone": "UTC",
+    # Unlike Spark's default encoding this has statistics, so a filter on time skips row groups.
+    "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+}
+
 
 def build_session(
     app_name: str, master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """A session for the jobs. ``settings`` and those given to spark-submit take precedence."""
-    builder = SparkSession.builder.appName(app_name).config(map=dict(settings or {}))
+    """A session for the jobs. ``settings`` take precedence over those chosen here."""
+    chosen = _APPLICATION_SETTINGS | dict(settings or {})
+    builder = SparkSession.builder.appName(app_name).config(map=chosen)
     spark = (builder.master(master) if master else builder).getOrCreate()
-    set_defaults(spark, {"spark.sql.session.timeZone": "UTC"})
+    set_defaults(spark, _SQL_DEFAULTS)
     if runs_in_one_process(spark):
         cores = spark.sparkContext.defaultParallelism
         set_defaults(spark, {"spark.sql.shuffle.partitions": str(cores)})

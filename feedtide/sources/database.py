@@ -71,7 +71,7 @@ class DatabaseStore(Store):
         return True
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self._insert_once(table, rows, 0, "1 = 1", lambda: self._create(table))
+        self._insert_once(table, rows, 0, "1 = 1", lambda: self._make_empty(table))
 
     def write_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         if not table.batched:
@@ -100,8 +100,21 @@ class DatabaseStore(Store):
                 return
         raise RuntimeError(f"table {table.name} does not hold the rows that were sent to it")
 
+    def _make_empty(self, table: Table) -> None:
+        """Truncate a table that has the right columns, to keep its views, grants and indexes."""
+        if self.exists(table) and self._stored_schema(table).names == self._layout(table).columns:
+            self._execute(f"TRUNCATE TABLE {_name(table)}")
+        else:
+            self._create(table)
+
+    def _layout(self, table: Table) -> DataFrame:
+        return self._encode(table, no_rows(self.spark, table.schema), 0)
+
+    def _stored_schema(self, table: Table) -> T.StructType:
+        return self._reader().option("dbtable", _name(table)).load().schema
+
     def _create(self, table: Table) -> None:
-        self._send(table, self._encode(table, no_rows(self.spark, table.schema), 0), "overwrite")
+        self._send(table, self._layout(table), "overwrite")
         if table.batched:
             index = f"{table.name.rpartition('.')[2]}_by_batch"
             self._execute(f"CREATE INDEX {index} ON {_name(table)} ({self._quoted(BATCH_ID)})")
@@ -126,9 +139,8 @@ class DatabaseStore(Store):
         return value
 
     def _scan(self, table: Table, schema: T.StructType) -> DataFrame:
-        reader = self._reader().option("dbtable", _name(table))
-        stored_schema = reader.load().schema
-        stored = reader.options(**self._ranges(table, stored_schema)).load()
+        stored_schema = self._stored_schema(table)
+        stored = self._reader().load(dbtable=_name(table), **self._ranges(table, stored_schema))
 
         def decoded(field: T.StructField) -> Column:
             is_text = isinstance(stored_schema[field.name].dataType, T.StringType)

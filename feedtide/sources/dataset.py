@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from feedtide import schemas
 from feedtide.schemas import DOUBLE, INT, LONG, TEXT, extended, record
+from feedtide.sources.files import SharedPath
 from feedtide.workspace import new_folder
 
 INPUT_SCHEMAS = {
@@ -17,19 +18,28 @@ INPUT_SCHEMAS = {
     "filter_profiles": record(profile_id=LONG, keywords=TEXT, langs=TEXT),
 }
 
+# Less Parquet than this is not worth a task of its own.
+_MIN_BYTES_PER_TASK = 256 * 1024
+
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
     return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
+def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """``read_input`` for work that is costly per row, such as parsing JSON or splitting text."""
+    return _spread(read_input(spark, data_dir, name), f"{data_dir}/{name}.parquet")
+
+
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as a stream. Files added to its folder arrive in later micro-batches.
 
     A table's files are in no particular order, so all that are present form one micro-batch.
     """
     # The file source takes a single file only when it is named by a glob.
-    return spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    rows = spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
+    return _spread(rows, f"{data_dir}/{name}.parquet")
 
 
 def labelled_csv(spark: SparkSession, data_dir: str) -> str:
@@ -37,3 +47,16 @@ def labelled_csv(spark: SparkSession, data_dir: str) -> str:
     folder = new_folder(spark, "labelled-csv")
     read_input(spark, data_dir, "labelled_lines").select("line").write.text(folder)
     return folder
+
+
+def _spread(rows: DataFrame, path: str) -> DataFrame:
+    """Deal out the rows of a single file whose row groups would leave most cores idle.
+
+    One task reads a row group, however long it is. A folder of files is never shuffled here.
+    """
+    file = SharedPath(rows.sparkSession, path)
+    if not file.is_file():
+        return rows
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(cores, file.size() // _MIN_BYTES_PER_TASK)
+    return rows.repartition(n_tasks) if n_tasks > 2 * file.row_groups() else rows

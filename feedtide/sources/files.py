@@ -2,6 +2,7 @@
 
 import uuid
 from collections.abc import Callable
+from contextlib import closing
 
 from pyspark.sql import SparkSession
 
@@ -11,14 +12,30 @@ class SharedPath:
 
     def __init__(self, spark: SparkSession, location: str) -> None:
         self._spark = spark
+        self._settings = spark._jsparkSession.sessionState().newHadoopConf()
         self._path = spark._jvm.org.apache.hadoop.fs.Path(location)
-        self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._files = self._path.getFileSystem(self._settings)
         self.location = location
 
     def exists(self) -> bool:
         """Whether there is a file or folder at this path."""
         return self._files.exists(self._path)
 
+    def is_file(self) -> bool:
+        """Whether there is a file, and not a folder, at this path."""
+        return self._files.isFile(self._path)
+
+    def size(self) -> int:
+        """The bytes in this file."""
+        return self._files.getFileStatus(self._path).getLen()
+
+    def row_groups(self) -> int:
+        """The number of row groups that the footer of this Parquet file lists."""
+        parquet = self._spark._jvm.org.apache.parquet.hadoop
+        file = parquet.util.HadoopInputFile.fromPath(self._path, self._settings)
+        with closing(parquet.ParquetFileReader.open(file)) as reader:
+            return reader.getRowGroups().size()
+
     def glob(self, pattern: str) -> list[str]:
         """The paths below this folder that match ``pattern``."""
         matches = self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
@@ -30,19 +47,16 @@ class SharedPath:
         if target.exists() or not self._files.rename(self._path, target._path):
             raise OSError(f"cannot rename {self.location} to {location}")
 
+    def create(self, text: str = "") -> None:
+        """Write a file that does not exist yet."""
+        with closing(self._files.create(self._path, False)) as output:
+            output.write(text.encode())
+
     def remembered(self, first_value: Callable[[], int]) -> int:
         """The number in this file. If there is no file, ``first_value()`` is saved in it first."""
         if not self.exists():
-            text = f"{first_value()}\n"
             draft = SharedPath(self._spark, f"{self.location}.{uuid.uuid4().hex}")
-            output = self._files.create(draft._path, False)
-            try:
-                output.writeBytes(text)
-            finally:
-                output.close()
+            draft.create(f"{first_value()}\n")
             draft.rename(self.location)
-        source = self._files.open(self._path)
-        try:
+        with closing(self._files.open(self._path)) as source:
             return int(source.readLine())
-        finally:
-            source.close()

@@ -1,20 +1,22 @@
-"""Two Parquet layouts for tables that are revised: by day, and by whole version."""
+"""Two folder layouts for what is revised: by day, and by whole version."""
 
 import re
-from dataclasses import dataclass
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
 
 from feedtide.sources.files import SharedPath
+from feedtide.sources.stores import Table
+
+_COMPLETE = "_COMPLETE"
 
 
-@dataclass(frozen=True)
 class DayFolders:
-    """A table with one folder per value of its ``day`` column; the null day has one too."""
+    """A Parquet table in ``<root>/<table>``, with a folder for each ``day`` and one for null."""
 
-    path: str
-    schema: StructType
+    def __init__(self, root: str, table: Table) -> None:
+        self.path = f"{root}/{table.name}"
+        self.schema = table.schema
 
     def replace(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole table."""
@@ -34,36 +36,30 @@ class DayFolders:
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, "overwrite")
 
 
-@dataclass(frozen=True)
 class VersionFolders:
-    """A table whose every revision gets a new folder. Readers see the last complete one.
+    """The folders ``<root>/v<n>``, one for each revision. Readers use the last complete one.
 
-    A write that stops midway therefore leaves the earlier version readable. Old versions stay
-    until their owner removes them.
+    A write that is under way, or that stopped midway, therefore leaves the earlier version in
+    service. Old versions stay until their owner removes them.
     """
 
-    path: str
-    schema: StructType
-
-    def write(self, rows: DataFrame) -> None:
-        """Add ``rows`` as the next version."""
-        version = max(self._versions(rows.sparkSession, "v*"), default=0) + 1
-        writer = rows.select(*self.schema.names).write
-        writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/v{version}")
-
-    def exists(self, spark: SparkSession) -> bool:
-        """Whether there is a complete version."""
-        return bool(self._versions(spark, "v*/_SUCCESS"))
-
-    def read(self, spark: SparkSession) -> DataFrame:
-        """The last complete version."""
-        complete = self._versions(spark, "v*/_SUCCESS")
-        if not complete:
-            raise LookupError(f"{self.path} holds no complete version")
-        return spark.read.schema(self.schema).parquet(f"{self.path}/v{max(complete)}")
-
-    def _versions(self, spark: SparkSession, pattern: str) -> list[int]:
-        paths = SharedPath(spark, self.path).glob(pattern)
-        matches = (re.search(r"/v(\d+)(/_SUCCESS)?$", path) for path in paths)
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = root
+
+    def add(self, write: Callable[[str], None]) -> str:
+        """Let ``write`` fill the next version's folder, mark that as complete and return it."""
+        folder = f"{self.root}/v{max(self._numbers('v*'), default=0) + 1}"
+        write(folder)
+        SharedPath(self.spark, f"{folder}/{_COMPLETE}").create()
+        return folder
+
+    def latest(self) -> str | None:
+        """The folder of the last complete version, if there is any."""
+        complete = self._numbers(f"v*/{_COMPLETE}")
+        return f"{self.root}/v{max(complete)}" if complete else None
+
+    def _numbers(self, pattern: str) -> list[int]:
+        paths = SharedPath(self.spark, self.root).glob(pattern)
+        matches = (re.search(rf"/v(\d+)(/{_COMPLETE})?$", path) for path in paths)
         return [int(match[1]) for match in matches if match]

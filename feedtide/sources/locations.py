@@ -1,9 +1,10 @@
-"""Stores and topics named by one string, as on the command line."""
+"""Stores, topics and feeds named by one string, as on the command line."""
 
 from urllib.parse import parse_qsl, urlsplit
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from feedtide.schemas import DELIVERY
 from feedtide.sources.database import DatabaseStore
 from feedtide.sources.stores import FolderStore, Store
 from feedtide.sources.topics import FolderTopic, KafkaTopic, Topic
@@ -25,3 +26,11 @@ def open_topic(location: str) -> Topic:
     if not url.netloc or not name:
         raise ValueError("a Kafka topic is written as kafka://host:port/name")
     return KafkaTopic(url.netloc, name, dict(parse_qsl(url.query)))
+
+
+def open_feed(spark: SparkSession, location: str, checkpoint_dir: str) -> DataFrame:
+    """A stream of deliveries: a Kafka topic's status messages, or a folder's Parquet rows."""
+    if not location.startswith("kafka://"):
+        return spark.readStream.schema(DELIVERY).parquet(location)
+    deliveries = open_topic(location).subscribe(spark, checkpoint_dir).toDF(*DELIVERY.names)
+    return deliveries.withColumn("payload", deliveries["payload"].cast("string"))

@@ -72,10 +72,9 @@ class Store(ABC):
         """The table as it is served: all its rows, or the latest version of each key."""
         if not table.key:
             return self._scan_if_written(table, table.schema)
-        values = F.struct(*[name for name in table.schema.names if name not in table.key])
-        latest = F.max_by(values, BATCH_ID).alias("latest")
-        current = self.read_batches(table).groupBy(*table.key).agg(latest)
-        return current.select(*table.key, "latest.*").select(*table.schema.names)
+        columns = table.schema.names
+        latest = [F.max_by(name, BATCH_ID).alias(name) for name in columns if name not in table.key]
+        return self.read_batches(table).groupBy(*table.key).agg(*latest).select(*columns)
 
     def read_existing(self, table: Table) -> DataFrame:
         """Like ``read``, but a table that was never written is an error instead of empty."""

@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from feedtide.session import set_defaults
 from feedtide.sources.files import SharedPath
 from feedtide.sources.stores import Store, Table, new_batch_id
+from feedtide.sources.topics import EARLIEST, Topic
 
 # Several jobs accept posts however late, so their state must be able to outgrow the heap.
 _STATE_ON_DISK = {
@@ -63,6 +64,22 @@ class StreamRun:
         return self.each_batch(stream, table.name, write, "update" if table.key else "append")
 
 
+# Starts a query that turns a stream of topic records into tables of a store.
+Consumer = Callable[[DataFrame, Store, StreamRun], StreamingQuery]
+
+
+def run_consumers(
+    topic: Topic,
+    store: Store,
+    run: StreamRun,
+    consumers: Iterable[Consumer],
+    starting: str = EARLIEST,
+) -> None:
+    """Run ``consumers`` on ``topic`` side by side, each resuming from its own saved progress."""
+    records = topic.subscribe(store.spark, run.checkpoint_dir, starting)
+    supervise(start(records, store, run) for start in consumers)
+
+
 def supervise(queries: Iterable[StreamingQuery]) -> None:
     """Wait until all queries have ended. If one fails, stop the others and raise its error.
 

@@ -38,7 +38,7 @@ def start_live_sentiment(
     The totals are summed from the scores as written. So each post is scored once, the two tables
     agree, and late posts need no state.
     """
-    model = load_model(model_dir)
+    model = load_model(records.sparkSession, model_dir)
     posts = parse_messages(records, ["id", "created_at", "username", "lang", "content_txt"])
 
     def write(scores: DataFrame, batch_id: int) -> None:

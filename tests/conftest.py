@@ -25,6 +25,9 @@ def spark(tmp_path_factory):
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.driver.memory": "6g",
+            "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m",
+            "spark.python.sql.dataFrameDebugging.enabled": "false",
+            "spark.sql.codegen.cache.maxEntries": "2000",
             "spark.sql.shuffle.partitions": "8",
             "spark.sql.session.timeZone": "America/St_Johns",
             "spark.sql.warehouse.dir": str(home / "warehouse"),
@@ -103,5 +106,5 @@ def model_dir(spark, sample_data):
 
 
 @pytest.fixture(scope="session")
-def sentiment_model(model_dir):
-    return load_model(model_dir)
+def sentiment_model(spark, model_dir):
+    return load_model(spark, model_dir)

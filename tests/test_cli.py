@@ -5,13 +5,21 @@ import csv
 import pytest
 
 from feedtide.cli import main
+from feedtide.jobs.maintenance import COMPACTED_POSTS, DayArchive
 from feedtide.jobs.marts import DISTRIBUTION_MART
+from feedtide.jobs.monitors import LIVE_VIEWS, MONITORS
+from feedtide.plans import history, streams
+from feedtide.plans.catalogue import all_queries
 from feedtide.plans.hashtags import TOP_HASHTAGS_SQL
 from feedtide.sources.csv_files import mart_file
 from feedtide.sources.dataset import labelled_csv, read_input
+from feedtide.sources.layouts import VersionFolders
 from feedtide.sources.topics import FolderTopic
+from feedtide.streaming.posts import RAW_POSTS
 from tests.support import assert_matches_sql
 
+DAY = "2025-03-04"
+
 
 def command(*words, **options):
     flags = [f"--{name.replace('_', '-')}={value}" for name, value in options.items()]
@@ -37,6 +45,51 @@ def test_from_feed_through_database_to_marts(spark, tiny_data, database, tmp_pat
     assert n_scored == FolderTopic(topic).read(spark).count() > 0
 
 
+def test_all_live_reports_share_a_store_and_a_checkpoint(
+    spark, tiny_data, odd_data, folders, model_dir, tmp_path
+):
+    topic = FolderTopic(f"{tmp_path}/topic")
+    topic.append(read_input(spark, odd_data, "post_messages"))
+    places = {"topic": topic.path, "destination": folders.root, "checkpoints": tmp_path / "done"}
+    folders.replace(RAW_POSTS, read_input(spark, tiny_data, "stored_posts"))
+
+    command("new-hashtags", source=folders.root, **places)
+    command("monitor", *MONITORS, **places)
+    command("live-sentiment", model=model_dir, **places)
+    command("stream", lateness=10, **places)
+    command("show", "sessions", source=folders.root, output=tmp_path / "sessions")
+
+    assert [name for name, read in LIVE_VIEWS.items() if read(folders).isEmpty()] == []
+    sessions = spark.read.parquet(str(tmp_path / "sessions"))
+    assert_matches_sql(sessions, odd_data, streams.STREAM_USER_SESSIONS_SQL)
+
+
+def test_housekeeping_commands(spark, odd_data, folders, tmp_path):
+    posts = read_input(spark, odd_data, "stored_posts")
+    folders.replace(RAW_POSTS, posts)
+    source, topic = folders.root, tmp_path / "topic"
+
+    command("compact", source=source, destination=source)
+    command("republish", source=source, topic=topic)
+    command("upsert", source=source, topic=topic, folder=tmp_path / "merged")
+    command("archive", source=source, folder=tmp_path)
+    command("archive", source=source, folder=tmp_path, day=DAY)
+    command("backfill", source=source, destination=source, first_day=DAY, last_day=DAY)
+
+    merged = spark.read.parquet(VersionFolders(spark, str(tmp_path / "merged")).latest())
+    assert merged.where("action = 'updated'").count() == folders.read(COMPACTED_POSTS).count() > 0
+    assert DayArchive(str(tmp_path)).read(spark).count() == posts.count()
+    of_day = f"FROM ({history.WINDOW_METRICS_BACKFILL_SQL}) WHERE window_start::DATE = '{DAY}'"
+    assert_matches_sql(LIVE_VIEWS["language-metrics"](folders), odd_data, of_day)
+
+
+def test_every_query_is_listed_on_one_line_with_its_purpose(capsys):
+    command("list")
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.split()[0] for line in lines] == list(all_queries())
+    assert all(line.endswith(".") for line in lines)
+
+
 def test_a_query_is_run_by_name(spark, tiny_data, tmp_path):
     command("query", "top_hashtags", data=tiny_data, output=tmp_path / "result")
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), tiny_data, TOP_HASHTAGS_SQL)

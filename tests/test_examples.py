@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedtide.ml import examples
-from feedtide.ml.model import HASH_BUCKETS
+from feedtide.ml.tfidf import HASH_BUCKETS
 from feedtide.plans import shared_sql, texts
 from feedtide.plans.training_inputs import read_examples
 from tests.support import assert_same_rows, rows_of, sql_rows

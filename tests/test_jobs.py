@@ -16,7 +16,7 @@ from feedtide.operators.history import newest_versions
 from feedtide.operators.messages import parse_messages
 from feedtide.operators.sentiment import label_scores
 from feedtide.plans import activity, feed, history, models, sentiment, shared_sql, streams
-from feedtide.schemas import POST, POST_TEXT, TOPIC_RECORD
+from feedtide.schemas import POST_TEXT, TOPIC_RECORD
 from feedtide.sources.csv_files import read_mart
 from feedtide.sources.dataset import labelled_csv, read_input, stream_input
 from feedtide.sources.layouts import VersionFolders
@@ -49,7 +49,7 @@ def records(spark, odd_data):
 
 
 def data_files(folder):
-    return set(folder.glob("day=*/*.parquet"))
+    return set(folder.glob("*/day=*/*.parquet"))
 
 
 def changed_days(folder, files_before):
@@ -210,15 +210,16 @@ def test_merging_the_same_messages_again_changes_no_post(posts, records, tmp_pat
     assert twice.where(F.col("action") == "inserted").isEmpty()
 
 
-def test_a_write_that_stops_midway_leaves_the_earlier_version(spark, posts, tmp_path):
-    table = VersionFolders(str(tmp_path), POST)
-    table.write(posts)
+def test_a_merge_that_stops_midway_leaves_the_earlier_table(spark, posts, records, tmp_path):
+    merged = rows_of(maintenance.upsert_messages(records, str(tmp_path), posts))
+    versions = VersionFolders(spark, str(tmp_path))
     failing = F.when(F.col("id") == "3", F.raise_error("disk full")).otherwise(F.col("id"))
     with pytest.raises(PySparkException, match="disk full"):
-        table.write(posts.withColumn("id", failing))
-    assert table.read(spark).count() == posts.count()
-    table.write(posts.limit(1))
-    assert table.read(spark).count() == 1
+        versions.add(posts.withColumn("id", failing).write.parquet)
+    assert_same_rows(spark.read.parquet(versions.latest()), merged)
+
+    one_more = frame(spark, TOPIC_RECORD, [topic_record(1, {"id": "new"})])
+    assert maintenance.upsert_messages(one_more, str(tmp_path), posts).count() == len(merged) + 1
 
 
 def test_rewriting_a_day_leaves_the_other_days_untouched(spark, posts, tmp_path):

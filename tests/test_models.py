@@ -6,20 +6,23 @@ from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from feedtide.jobs.train import TrainingRun
 from feedtide.ml import layers
-from feedtide.ml.examples import split_by_row
-from feedtide.ml.model import fit_model, term_counter, with_probability
+from feedtide.ml.evaluation import quality
+from feedtide.ml.examples import cleaned, split_by_row
+from feedtide.ml.model import load_model, save_model
 from feedtide.ml.neural import NeuralModel
-from feedtide.ml.scoring import term_weights
+from feedtide.ml.scoring import score_texts, term_weights
+from feedtide.ml.tfidf import TfidfModel, term_counter
 from feedtide.ml.topics import assign_topics, fit_topics
 from feedtide.plans import models, shared_sql
 from feedtide.plans.texts import LABELLED_CSV_SCAN_SQL
 from feedtide.plans.training_inputs import read_examples
-from feedtide.schemas import DOUBLE, POST, TEXT, record
+from feedtide.schemas import DOUBLE, POST, POST_TEXT, TEXT, record
 from tests.support import assert_same_rows, frame, input_rows, label_of, rows_of, sql_rows
 
 EXAMPLE = record(label=DOUBLE, text=TEXT)
@@ -62,7 +65,7 @@ def test_test_rows_and_unsampled_rows_never_influence_the_fit(spark):
 
 
 def test_training_without_examples_is_a_clear_error(spark):
-    for fit in (fit_model, NeuralModel.fit):
+    for fit in (TfidfModel.fit, NeuralModel.fit):
         with pytest.raises(ValueError, match="no labelled examples"):
             fit(frame(spark, EXAMPLE, []))
 
@@ -70,20 +73,68 @@ def test_training_without_examples_is_a_clear_error(spark):
 def test_a_new_model_works_in_a_session_that_observes_metrics(spark):
     spark.range(1).observe(Observation(), F.count("*")).collect()
     examples = frame(spark, EXAMPLE, [{"label": 1, "text": "good"}, {"label": 0, "text": "bad"}])
-    good, bad = probabilities(with_probability(examples, fit_model(examples)))
+    good, bad = probabilities(TfidfModel.fit(examples).with_probability(examples))
     assert bad < 0.5 < good
 
 
 def test_case_order_and_stop_words_do_not_change_a_score(spark, sentiment_model):
     given = texts(spark, "good love", "The LOVE is not good", "sad bad", "", "猫")
-    good, reordered, bad, empty, foreign = probabilities(with_probability(given, sentiment_model))
+    good, reordered, bad, empty, foreign = probabilities(sentiment_model.with_probability(given))
     assert good == reordered
     assert bad < empty == foreign < good
 
 
 def test_a_model_without_predictions_is_a_clear_error(spark):
     with pytest.raises(ValueError, match="yields no prediction"):
-        with_probability(texts(spark, "good"), term_counter())
+        TfidfModel(term_counter())
+
+
+def test_scores_and_measures_are_those_that_mllib_computes(spark, tiny_data, sentiment_model):
+    examples = cleaned(read_examples(spark, tiny_data))
+    scored = sentiment_model.with_probability(examples)
+    predicted = sentiment_model.pipeline.transform(examples)
+    expected = [row.probability[1] for row in predicted.select("probability").collect()]
+    assert probabilities(scored) == pytest.approx(expected, abs=1e-12)
+
+    (measures,) = rows_of(quality(scored.withColumn("model_name", F.lit("saved"))))
+    evaluators = {
+        "auc": BinaryClassificationEvaluator(numBins=0),
+        "accuracy": MulticlassClassificationEvaluator(metricName="accuracy"),
+        "f1": MulticlassClassificationEvaluator(metricName="f1"),
+    }
+    for name, evaluator in evaluators.items():
+        assert measures[name] == pytest.approx(evaluator.evaluate(predicted))
+
+
+def test_texts_can_be_scored_clean_and_are_still_stored_as_they_are(spark, sentiment_model):
+    given = frame(spark, POST_TEXT, [{"text": "good"}, {"text": "good #sad @bad"}])
+    bare, tagged = rows_of(score_texts(given, sentiment_model, clean=True))
+    assert (tagged["text"], tagged["prob_pos"]) == ("good #sad @bad", bare["prob_pos"])
+    assert probabilities(score_texts(given, sentiment_model))[1] < bare["prob_pos"]
+
+
+def test_a_folder_serves_the_last_model_that_was_saved_completely(spark, sentiment_model, tmp_path):
+    class Interrupted(NeuralModel):
+        def save(self, spark, folder):
+            super().save(spark, folder)
+            raise OSError("lost while saving")
+
+    folder, weights = str(tmp_path), layers.initial_weights(0)
+    (tmp_path / "notes.txt").write_text("kept")
+    with pytest.raises(LookupError, match="no saved model"):
+        load_model(spark, folder)
+    save_model(spark, sentiment_model, folder)
+    with pytest.raises(OSError, match="lost while saving"):
+        save_model(spark, Interrupted(weights), folder)
+    assert isinstance(load_model(spark, folder), TfidfModel)
+    save_model(spark, NeuralModel(weights), folder)
+    assert np.array_equal(load_model(spark, folder).weights, weights)
+    assert (tmp_path / "notes.txt").exists()
+
+
+def test_a_pipeline_saved_by_mllib_itself_is_loaded(spark, sentiment_model, tmp_path):
+    sentiment_model.pipeline.save(str(tmp_path / "plain"))
+    assert load_model(spark, str(tmp_path / "plain")).intercept == sentiment_model.intercept
 
 
 def test_a_reloaded_model_scores_alike_and_holds_up(spark, sample_data):
@@ -116,7 +167,7 @@ def test_term_weights_count_examples_and_lean_the_way_of_their_class(spark, samp
 
 def test_a_term_weight_is_what_one_more_occurrence_adds(spark, sentiment_model):
     given = texts(spark, "sad love", "sad love love")
-    once, twice = probabilities(with_probability(given, sentiment_model))
+    once, twice = probabilities(sentiment_model.with_probability(given))
     example = frame(spark, EXAMPLE, [{"label": 1, "text": "love"}])
     (love,) = rows_of(term_weights(example, sentiment_model, min_examples=1))
     assert love["weight"] == pytest.approx(math.log(twice / (1 - twice) * (1 - once) / once))
@@ -163,14 +214,14 @@ def test_the_neural_model_learns_negation_and_survives_saving(spark, tmp_path):
 
 def test_a_learning_step_follows_the_numerical_gradient():
     weights = np.random.default_rng(0).normal(0, 0.3, layers.initial_weights(0).shape)
-    batch, labels = [np.array([0, 5, 9, 5]), np.array([0]), np.array([0, 9])], np.array([1, 0, 0])
+    batch, labels = (np.array([0, 5, 9, 5, 0, 0, 9]), np.array([4, 1, 2])), np.array([1, 0, 0])
 
     def loss(at):
-        predicted = layers.ForwardPass(at, batch).probabilities
+        predicted = layers.ForwardPass(layers.views(at), *batch).probabilities
         return -np.log(np.where(labels, predicted, 1 - predicted)).mean()
 
     stepped = weights.copy()
-    layers.ForwardPass(stepped, batch).learn(labels)
+    layers.ForwardPass(layers.views(stepped), *batch).learn(labels)
     for row in [0, 5, 9, *range(len(weights) - 1, layers.WORD_BUCKETS, -1)]:
         before = loss(weights)
         weights[row, 3] += 1e-7

@@ -6,17 +6,19 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
 from feedtide.operators.co_use import frequent_sets, hashtag_pairs
 from feedtide.operators.graphs import connected_components, page_rank
 from feedtide.operators.ordered import with_running
-from feedtide.operators.skew import Lookup, join_null_safe
+from feedtide.operators.skew import HotKeys, Lookup, join_null_safe
 from feedtide.plans import activity, hashtags, history, sentiment
 from feedtide.schemas import LONG, POST, TEXT, record
+from feedtide.sources.dataset import read_spread
 from feedtide.workspace import materialise, new_folder, shared_root
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import arrow_table, assert_same_rows, frame, rows_of, session_settings
 
 EDGE = record(src=LONG, dst=LONG)
 
@@ -64,6 +66,27 @@ def test_a_lookup_too_large_to_broadcast_spreads_identical_rows(spark, as_if_lar
     assert largest_task_share(lookup.join_to(rows)) < 0.3
 
 
+def test_only_a_key_too_large_for_one_task_is_hot_and_no_row_is_lost(spark):
+    rows = spark.range(600_000).select(F.when(F.col("id") % 3 > 0, F.col("id") % 40).alias("key"))
+    usual, hot = HotKeys(rows, "key").divide(rows)
+    assert rows_of(hot.groupBy("key").count()) == [{"key": None, "count": 200_000}]
+    assert usual.count() == 400_000
+    assert not HotKeys(usual, "key").found
+
+
+@pytest.mark.parametrize(("rows_per_group", "shuffled"), [(4000, True), (100, False)])
+def test_a_file_is_dealt_out_only_if_its_row_groups_are_too_few(
+    spark, tmp_path, capsys, rows_per_group, shuffled
+):
+    draw = random.Random(3)
+    posts = arrow_table(POST, [{"content_txt": draw.randbytes(300).hex()} for _ in range(4000)])
+    pq.write_table(posts, tmp_path / "stored_posts.parquet", row_group_size=rows_per_group)
+    rows = read_spread(spark, str(tmp_path), "stored_posts")
+    has_idle_cores = shuffled and spark.sparkContext.defaultParallelism > 2
+    assert ("Exchange" in physical_plan(rows, capsys)) == has_idle_cores
+    assert rows.count() == 4000
+
+
 def test_running_totals_continue_across_ranges(spark, any_size):
     draw = random.Random(2)
     rows = [
@@ -94,7 +117,10 @@ def test_components_of_a_long_chain_a_star_and_a_pair(spark, any_size):
     random.Random(4).shuffle(chain)
     links = [*itertools.pairwise(chain), *[(500, leaf) for leaf in range(501, 560)], (900, 901)]
     members = {}
-    for row in rows_of(connected_components(edges(spark, links))):
+    # With batches this small no task sees a whole component, so contraction takes several steps.
+    with session_settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "1"}):
+        labelled = rows_of(connected_components(edges(spark, links).repartition(8)))
+    for row in labelled:
         members.setdefault(row["component"], []).append(row["node"])
     found = sorted(map(sorted, members.values()))
     assert found == [list(range(120)), list(range(500, 560)), [900, 901]]
@@ -121,6 +147,7 @@ def test_pairs_equal_those_of_all_combinations(spark, any_size):
         [f"t{draw.randrange(60)}" for _ in range(draw.choice([1, 2, 2, 3, 5, 5, 25]))]
         for _ in range(70)
     ]
+    lists += [*lists[:15], *[["only", "copied", "t1"]] * 2]
     pairs = rows_of(hashtag_pairs(tagged(spark, lists)))
     found = {(row["hashtag_a"], row["hashtag_b"]): row["n_both"] for row in pairs}
     assert found == {pair: n for pair, n in subset_counts(lists, [2]).items() if n >= 2}
@@ -135,6 +162,13 @@ def test_a_post_with_fifty_thousand_hashtags_counts_without_forming_its_pairs(sp
     ]
 
 
+def test_the_pairs_of_a_template_are_formed_once_for_all_its_posts(spark):
+    template = F.lit([f"t{n}" for n in range(300)])
+    posts = spark.range(3000).select(F.col("id").cast("string"), template.alias("hashtags"))
+    found = rows_of(hashtag_pairs(posts).groupBy("n_both", "n_a", "lift").count())
+    assert found == [{"n_both": 3000, "n_a": 3000, "lift": 1.0, "count": 300 * 299 // 2}]
+
+
 def test_frequent_sets_equal_those_of_all_combinations(spark, any_size):
     draw = random.Random(9)
     template = [f"template{n}" for n in range(12)]

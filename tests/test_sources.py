@@ -83,6 +83,19 @@ def test_rows_that_a_repeated_task_inserted_twice_are_written_anew(spark, databa
     assert pairs(database.read(COUNTS)) == [("a", 1), ("b", 2)]
 
 
+def test_replacing_a_database_table_keeps_the_views_on_it(spark, database):
+    database.replace(COUNTS, counts(spark, a=1))
+    database._execute('CREATE VIEW large AS SELECT "name", "n" FROM counts WHERE "n" > 1')
+    database.replace(COUNTS, counts(spark, a=1, b=2))
+    assert pairs(database.read(Table("large", COUNTS.schema))) == [("b", 2)]
+
+
+def test_replacing_a_database_table_may_change_its_columns(spark, database):
+    database.replace(Table("counts", record(id=LONG)), spark.range(3))
+    database.replace(COUNTS, counts(spark, a=1))
+    assert pairs(database.read(COUNTS)) == [("a", 1)]
+
+
 def test_a_database_gets_null_for_numbers_that_are_not_finite(spark, database):
     table = Table("numbers", record(value=DOUBLE))
     values = [math.nan, math.inf, -math.inf, 0.1]

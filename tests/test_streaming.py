@@ -2,11 +2,13 @@
 
 import random
 from collections import Counter
+from datetime import timedelta
 from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from feedtide.jobs.maintenance import backfill_language_metrics
 from feedtide.jobs.post_stream import run_post_stream
 from feedtide.plans import streams
 from feedtide.plans.catalogue import equivalent_sql
@@ -165,7 +167,7 @@ def test_a_backfill_replaces_only_its_own_windows(spark, rig):
     rig.consume(windows.start_language_metrics)
     history = frame(spark, POST, [{"created_at": at(seconds=n), "lang": "en"} for n in range(3)])
     for _ in range(2):
-        windows.backfill_language_metrics(history, rig.store)
+        backfill_language_metrics(history, rig.store)
     served = rows_of(rig.store.read(windows.LANGUAGE_METRICS))
     assert sorted((row["lang"], row["posts_count"]) for row in served) == [("en", 3), ("fr", 1)]
 
@@ -182,6 +184,21 @@ def test_a_window_is_final_exactly_ten_minutes_after_its_end_and_then_forgotten(
     assert windows_after(3, at(minutes=11)) == {"final": 1, "in_state": 2}
 
 
+def test_a_lateness_bounds_the_state_and_keeps_serving_forgotten_windows(rig):
+    def in_state_after(minute, *written):
+        arrival, numbered = at(minutes=minute), enumerate(written, start=minute)
+        rig.publish([topic_record(n, {"created_at": time}, arrival) for n, time in numbered])
+        start = partial(windows.start_language_metrics, lateness=timedelta(minutes=5))
+        return rig.consume(start).lastProgress.stateOperators[0].numRowsTotal
+
+    assert in_state_after(5, at(), at(minutes=5)) == 2
+    too_late, ahead = at(), at(minutes=90)
+    assert in_state_after(60, at(minutes=59), too_late, ahead) == 1
+    served = rows_of(rig.store.read(windows.LANGUAGE_METRICS))
+    counts = {row["window_start"]: row["posts_count"] for row in served}
+    assert counts == {at(): 1, at(minutes=5): 1, at(minutes=59): 1}
+
+
 def test_a_late_post_joins_two_sessions(rig):
     def sessions_after(*minutes):
         rig.publish([post(n, username="ann", created_at=at(minutes=n)) for n in minutes])

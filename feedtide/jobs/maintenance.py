@@ -90,14 +90,16 @@ class DailyLanguageReport:
         """Fold topic records in, rewriting only the days that they touch.
 
         Each day remembers the highest offset that it holds and skips records up to it. So records
-        may be given again, but a call must not leave out any that precede its own.
+        may be given again, but a call must not leave out any that precede its own. A Kafka topic
+        can promise that only if it has one partition.
         """
         report = self._folders.read(records.sparkSession)
-        reached = Lookup(report.groupBy("day").agg(F.max("last_offset").alias("reached")), "day")
+        last_offsets = report.groupBy("day").agg(F.max("last_offset").alias("reached"))
+        reached = Lookup(last_offsets, "day", nulls_match=True)
         messages = parse_messages(records, ["created_at", "lang", "content_txt"])
         compared = reached.join_to(messages.withColumn("day", utc_day("created_at")), "left")
         unseen = F.col("reached").isNull() | (F.col("msg_offset") > F.col("reached"))
-        additions = Lookup(_day_totals(compared.where(unseen)), "day")
+        additions = Lookup(_day_totals(compared.where(unseen)), "day", nulls_match=True)
 
         touched = additions.join_to(report, "left_semi", skewed=False)
         sums = [F.sum(name).alias(name) for name in ("posts_count", "n_new", "n_chars")]

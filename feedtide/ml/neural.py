@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from feedtide.functions.text import clean_text
 from feedtide.ml import layers
 from feedtide.ml.examples import SEED, with_row_draw
+from feedtide.ml.matrices import load_matrix, save_matrix, summed_over_tasks
 from feedtide.workspace import materialise
 
 EPOCHS = 4
@@ -28,8 +29,6 @@ _MIN_SHARDS = 8
 _EXAMPLES_PER_SHARD = 100_000
 _TRAINING_BATCH = 16
 _SCORING_BATCH = 64
-_WEIGHT_COLUMNS = [f"w{index}" for index in range(layers.WIDTH)]
-_WEIGHT_SCHEMA = ", ".join(["row long", *[f"{name} float" for name in _WEIGHT_COLUMNS]])
 
 # Sent along with the tasks, so that executors need not import this package.
 cloudpickle.register_pickle_by_value(layers)
@@ -57,10 +56,18 @@ class NeuralModel:
         dealt = with_row_draw(examples, seed).repartition(n_shards, "draw")
         shuffled = dealt.sortWithinPartitions("draw")
         shards = materialise(shuffled.select("label", _word_buckets("text").alias("buckets")))
+
+        def one_epoch(start: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+            own = start.copy()
+            for rows in batches:
+                labels, texts = rows["label"].to_numpy(), rows["buckets"]
+                for batch, forward in layers.passes(layers.views(own), texts, _TRAINING_BATCH):
+                    forward.learn(labels[batch])
+            return own - start
+
         weights = layers.initial_weights(seed)
         for _ in range(epochs):
-            rows, changes = _as_matrix(_summed_changes(shards, weights))
-            weights[rows] += changes / n_shards
+            weights += summed_over_tasks(shards, weights, one_epoch) / n_shards
         return cls(weights)
 
     def with_probability(
@@ -81,37 +88,9 @@ class NeuralModel:
 
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the weights to a new folder, as Parquet."""
-        table = pa.table([np.arange(len(self.weights)), *self.weights.T], ["row", *_WEIGHT_COLUMNS])
-        spark.createDataFrame(table).write.parquet(folder)
+        save_matrix(spark, self.weights, folder)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "NeuralModel":
         """Read a saved model."""
-        rows, weights = _as_matrix(spark.read.schema(_WEIGHT_SCHEMA).parquet(folder).toArrow())
-        return cls(weights[np.argsort(rows)])
-
-
-def _summed_changes(shards: DataFrame, weights: np.ndarray) -> pa.Table:
-    """Run one epoch on each shard, and add up what the shards did to each row of the weights."""
-    shared = shards.sparkSession.sparkContext.broadcast(weights)
-
-    def train(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        own = shared.value.copy()
-        for examples in batches:
-            labels, texts = examples["label"].to_numpy(), examples["buckets"]
-            for batch, forward in layers.passes(layers.views(own), texts, _TRAINING_BATCH):
-                forward.learn(labels[batch])
-        changes = own - shared.value
-        rows = np.flatnonzero(changes.any(axis=1))
-        yield pa.record_batch([rows, *changes[rows].T], ["row", *_WEIGHT_COLUMNS])
-
-    try:
-        changes = shards.mapInArrow(train, _WEIGHT_SCHEMA)
-        return changes.groupBy("row").sum(*_WEIGHT_COLUMNS).toArrow()
-    finally:
-        shared.destroy()
-
-
-def _as_matrix(table: pa.Table) -> tuple[np.ndarray, np.ndarray]:
-    rows, *columns = (column.to_numpy() for column in table.columns)
-    return rows, np.column_stack(columns)
+        return cls(load_matrix(spark, folder))

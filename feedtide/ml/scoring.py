@@ -56,7 +56,7 @@ def cleanup_effect(
 def term_weights(examples: DataFrame, model: TfidfModel, min_examples: int = 10) -> DataFrame:
     """For each common term, its examples per class and what one occurrence adds to the log-odds.
 
-    The model is linear, so that is the log-odds of the term scored alone, less the intercept.
+    The model is linear, so that is the weight of a text that consists of the term alone.
     """
     found = examples.select("label", F.explode(F.array_distinct(terms("text"))).alias("term"))
     per_term = found.groupBy("term").agg(
@@ -64,5 +64,4 @@ def term_weights(examples: DataFrame, model: TfidfModel, min_examples: int = 10)
         F.count_if(F.col("label") == 0).alias("n_neg"),
     )
     common = per_term.where(F.col("n_pos") + F.col("n_neg") >= min_examples)
-    scored = model.with_log_odds(common, "term", "weight")
-    return scored.withColumn("weight", F.col("weight") - model.intercept)
+    return model.with_weight(common, "term", "weight")

@@ -78,15 +78,16 @@ class TfidfModel:
         self, rows: DataFrame, text: str = "text", name: str = "prob_pos"
     ) -> DataFrame:
         """Add the probability that the non-null column ``text`` is positive."""
-        return self.with_log_odds(rows, text, name).withColumn(name, 1 / (1 + F.exp(-F.col(name))))
+        log_odds = F.col(name) + self.intercept
+        return self.with_weight(rows, text, name).withColumn(name, 1 / (1 + F.exp(-log_odds)))
 
-    def with_log_odds(self, rows: DataFrame, text: str, name: str) -> DataFrame:
-        """Add the log-odds of positive: the intercept plus what each term of ``text`` adds."""
+    def with_weight(self, rows: DataFrame, text: str, name: str) -> DataFrame:
+        """Add what the terms of ``text`` together add to the log-odds of positive."""
         # The rows travel in a struct, so their column names cannot clash with the stages'.
         packed = rows.select(F.struct(*rows.columns).alias("_row"), F.col(text).alias("text"))
         added = F.unwrap_udt("contributions")["values"]
-        log_odds = F.aggregate(added, F.lit(self.intercept), lambda total, part: total + part)
-        return self._contributions.transform(packed).select("_row.*", log_odds.alias(name))
+        weight = F.aggregate(added, F.lit(0.0), lambda total, part: total + part)
+        return self._contributions.transform(packed).select("_row.*", weight.alias(name))
 
     @property
     def intercept(self) -> float:

@@ -17,7 +17,7 @@ from feedtide.functions.labels import (
 )
 from feedtide.functions.times import DAYS_PER_WEEK, utc_day, utc_week
 from feedtide.operators.activity import MIN_POSTS
-from feedtide.operators.hashtags import post_hashtags
+from feedtide.operators.hashtags import hashtag_uses
 from feedtide.operators.ordered import value_at, with_running
 from feedtide.operators.rows import not_null, sum_if
 from feedtide.operators.skew import Lookup
@@ -108,7 +108,7 @@ def hashtag_sentiment(scores: DataFrame, posts: DataFrame) -> DataFrame:
     per_post = not_null(scores, "id").groupBy("id")
     sums = per_post.agg(F.count("*").alias("n_scores"), *label_counts(), *_probability_sums())
     counts = [F.sum(name).alias(name) for name in ("n_scores", "n_pos", "n_neg", "n_neu")]
-    scored_uses = Lookup(sums, "id").join_to(post_hashtags(posts))
+    scored_uses = Lookup(sums, "id").join_to(hashtag_uses(not_null(posts, "id"), "id")).distinct()
     return scored_uses.groupBy("hashtag").agg(*counts, _mean_of_sums())
 
 

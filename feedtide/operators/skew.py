@@ -76,14 +76,15 @@ class Lookup:
 
     The table is computed once and measured. If it is small it is broadcast, and the rows are
     not shuffled at all. Otherwise the join shuffles, and each hot key is salted in proportion
-    to its number of rows. Null keys match each other.
+    to its number of rows. Null keys match nothing, unless ``nulls_match``.
     """
 
-    def __init__(self, table: DataFrame, *keys: str) -> None:
+    def __init__(self, table: DataFrame, *keys: str, nulls_match: bool = False) -> None:
         limit = table.sparkSession.conf.get(BROADCAST_BYTES_SETTING, str(_DEFAULT_BROADCAST_BYTES))
         self.keys = list(keys)
         self.table = materialise(table)
         self.is_small = _bytes_in_memory(self.table) <= int(limit)
+        self._nulls_match = nulls_match
 
     def join_to(self, rows: DataFrame, how: str = "inner", skewed: bool = True) -> DataFrame:
         """Join the table to ``rows``: ``inner``, ``left``, ``left_semi`` or ``left_anti``.
@@ -91,10 +92,10 @@ class Lookup:
         Finding hot keys takes a pass over ``rows``. Set ``skewed`` to false where none can exist.
         """
         if self.is_small:
-            return join_null_safe(rows, F.broadcast(self.table), self.keys, how)
+            return self._join(rows, F.broadcast(self.table), self.keys, how)
         if skewed and (hot_keys := HotKeys(rows, *self.keys)).found:
             return self._salted_join(rows, hot_keys, how)
-        return join_null_safe(rows, self.table.hint("merge"), self.keys, how)
+        return self._join(rows, self.table.hint("merge"), self.keys, how)
 
     def _salted_join(self, rows: DataFrame, hot_keys: HotKeys, how: str) -> DataFrame:
         def salted(side: DataFrame, salt: Column) -> DataFrame:
@@ -104,8 +105,12 @@ class Lookup:
         # sends each row to the same place when a lost task is run again.
         parted = salted(rows, F.pmod(F.spark_partition_id(), F.col("_parts")))
         copied = salted(self.table, F.explode(F.sequence(F.lit(0), F.col("_parts") - 1)))
-        joined = join_null_safe(parted, copied.hint("merge"), [*self.keys, "_salt"], how)
-        return joined.drop("_salt")
+        return self._join(parted, copied.hint("merge"), [*self.keys, "_salt"], how).drop("_salt")
+
+    def _join(self, rows: DataFrame, table: DataFrame, keys: list[str], how: str) -> DataFrame:
+        if self._nulls_match:
+            return join_null_safe(rows, table, keys, how)
+        return rows.join(table, keys, how)
 
 
 def _bytes_in_memory(table: DataFrame) -> int:

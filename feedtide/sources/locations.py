@@ -18,14 +18,19 @@ def open_store(spark: SparkSession, location: str) -> Store:
 
 
 def open_topic(location: str) -> Topic:
-    """The topic at ``kafka://host:port/name?option=value``, or else the folder at ``location``."""
-    if not location.startswith("kafka://"):
-        return FolderTopic(location)
-    url = urlsplit(location)
+    """The topic at ``kafka://host:port/name``, or else the folder at ``location``.
+
+    Either may end in options for Spark's source, as in ``?maxFilesPerTrigger=100``.
+    """
+    place, _, query = location.partition("?")
+    options = dict(parse_qsl(query))
+    if not place.startswith("kafka://"):
+        return FolderTopic(place, options)
+    url = urlsplit(place)
     name = url.path.strip("/")
     if not url.netloc or not name:
         raise ValueError("a Kafka topic is written as kafka://host:port/name")
-    return KafkaTopic(url.netloc, name, dict(parse_qsl(url.query)))
+    return KafkaTopic(url.netloc, name, options)
 
 
 def open_feed(spark: SparkSession, location: str, checkpoint_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ from feedtide.sources.files import SharedPath
 from feedtide.sources.stores import no_rows
 
 EARLIEST, LATEST = "earliest", "latest"
+KAFKA_FORMAT = "kafka"
 
 _BEFORE_ALL_OFFSETS = -(2**63)
 # Kafka numbers each partition's records separately. The partition fills the low digits of
@@ -84,20 +85,20 @@ class KafkaTopic(Topic):
         )
 
     def _subscribe(self, spark: SparkSession, checkpoint_dir: str, starting: str) -> DataFrame:
-        reader = spark.readStream.format("kafka").options(**self.reader_options(starting))
+        reader = spark.readStream.format(KAFKA_FORMAT).options(**self.reader_options(starting))
         return self.as_records(reader.load())
 
     def read(self, spark: SparkSession) -> DataFrame:
-        reader = spark.read.format("kafka").options(**self.reader_options(EARLIEST))
+        reader = spark.read.format(KAFKA_FORMAT).options(**self.reader_options(EARLIEST))
         return self.as_records(reader.load())
 
     def publish(self, values: DataFrame) -> None:
         writer = values.select(F.col("msg_value").alias("value")).write
-        writer.format("kafka").options(**self.writer_options()).save()
+        writer.format(KAFKA_FORMAT).options(**self.writer_options()).save()
 
     def stream_writer(self, records: DataFrame) -> DataStreamWriter:
         writer = records.select(F.col("msg_value").alias("value")).writeStream
-        return writer.format("kafka").options(**self.writer_options())
+        return writer.format(KAFKA_FORMAT).options(**self.writer_options())
 
 
 @dataclass(frozen=True)

@@ -18,11 +18,12 @@ from feedtide.ml.model import load_model, save_model
 from feedtide.ml.neural import NeuralModel
 from feedtide.ml.scoring import score_texts, term_weights
 from feedtide.ml.tfidf import TfidfModel, term_counter
-from feedtide.ml.topics import assign_topics, fit_topics
+from feedtide.ml.topics import TopicModel
 from feedtide.plans import models, shared_sql
 from feedtide.plans.texts import LABELLED_CSV_SCAN_SQL
 from feedtide.plans.training_inputs import read_examples
 from feedtide.schemas import DOUBLE, POST, POST_TEXT, TEXT, record
+from feedtide.sources.dataset import read_input
 from tests.support import assert_same_rows, frame, input_rows, label_of, rows_of, sql_rows
 
 EXAMPLE = record(label=DOUBLE, text=TEXT)
@@ -70,6 +71,13 @@ def test_training_without_examples_is_a_clear_error(spark):
             fit(frame(spark, EXAMPLE, []))
 
 
+def test_examples_of_one_class_give_certainty_and_finite_weights(spark):
+    examples = frame(spark, EXAMPLE, [{"label": 1, "text": "good"}] * 3)
+    model = TfidfModel.fit(examples)
+    assert probabilities(model.with_probability(texts(spark, "bad"))) == [1]
+    assert [row["weight"] for row in rows_of(term_weights(examples, model, min_examples=1))] == [0]
+
+
 def test_a_new_model_works_in_a_session_that_observes_metrics(spark):
     spark.range(1).observe(Observation(), F.count("*")).collect()
     examples = frame(spark, EXAMPLE, [{"label": 1, "text": "good"}, {"label": 0, "text": "bad"}])
@@ -253,12 +261,28 @@ def test_planted_topics_are_found_again(spark):
     ]
     posts = frame(spark, POST, [*rows, {"id": "wordless", "content_txt": ""}, {"id": "textless"}])
     found = defaultdict(set)
-    for row in rows_of(assign_topics(posts, fit_topics(posts, n_topics=8))):
+    for row in rows_of(TopicModel.fit(posts, n_topics=8).assign(posts)):
         found[row["id"]].add(row["topic"])
         assert row["id"] == "wordless" or row["topic_terms"].split()[0] in themes[row["id"]]
     assert found.keys() == {*themes, "wordless"}
 
 
+def test_topics_tell_the_language_of_posts_that_the_model_never_saw(spark, sample_data):
+    posts, unseen = read_input(spark, sample_data, "stored_posts"), F.hash("id") % 4 == 0
+    labelled = posts.where(unseen & F.col("lang").isin("en", "fr", "de", "es", "ja"))
+    model = TopicModel.fit(posts.where(~unseen))
+    languages = defaultdict(Counter)
+    for row in rows_of(model.assign(labelled.withColumn("id", F.col("lang"))).where("n_terms > 2")):
+        languages[row["topic"]][row["id"]] += 1
+    n_right = sum(max(counts.values()) for counts in languages.values())
+    assert n_right > 0.9 * sum(counts.total() for counts in languages.values())
+
+
+def test_posts_without_words_are_a_clear_error_for_topics(spark):
+    with pytest.raises(ValueError, match="no words"):
+        TopicModel.fit(frame(spark, POST, [{"content_txt": "the 1 !"}, {}]))
+
+
 def test_every_stored_text_gets_a_topic(spark, any_data):
     rows = rows_of(models.post_topics(spark, any_data))
     stored = input_rows(any_data, "stored_posts")

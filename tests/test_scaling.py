@@ -50,13 +50,15 @@ def physical_plan(result, capsys):
 
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
-def test_a_lookup_joins_like_a_plain_join(spark, any_size, how):
+@pytest.mark.parametrize("nulls_match", [True, False])
+def test_a_lookup_joins_like_a_plain_join(spark, any_size, how, nulls_match):
     keys = [*["hot"] * 60, *["hot but absent"] * 40, *[None] * 30, "a", "b", "absent"]
     rows = frame(spark, record(key=TEXT), [{"key": key} for key in keys])
     entries = [{"key": key, "n": n} for n, key in enumerate(["hot", "hot", None, "a", "unused"])]
     table = frame(spark, record(key=TEXT, n=LONG), entries)
-    expected = rows_of(join_null_safe(rows, table, ["key"], how))
-    assert_same_rows(Lookup(table, "key").join_to(rows, how), expected)
+    matchable = table if nulls_match else table.dropna()
+    expected = rows_of(join_null_safe(rows, matchable, ["key"], how))
+    assert_same_rows(Lookup(table, "key", nulls_match=nulls_match).join_to(rows, how), expected)
 
 
 def test_a_lookup_too_large_to_broadcast_spreads_identical_rows(spark, as_if_large):

@@ -128,6 +128,11 @@ def test_a_kafka_location_gives_the_connector_its_options():
         open_topic("kafka://a.example:9092")
 
 
+def test_a_folder_location_may_have_options_too():
+    topic = open_topic("/topics/new?maxFilesPerTrigger=5")
+    assert topic == FolderTopic("/topics/new", {"maxFilesPerTrigger": "5"})
+
+
 def test_kafka_offsets_are_unique_across_partitions_and_ordered_within(spark):
     schema = record(partition=INT, offset=LONG, timestamp=INSTANT, value=BYTES)
     consumed = [{"partition": p, "offset": o, "value": b"{}"} for p, o in [(0, 0), (1, 0), (0, 1)]]

@@ -5,10 +5,10 @@ from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.operators.rows import scalar
+from feedtide.operators.rows import not_null
 from feedtide.operators.skew import Lookup, rows_per_task
 from feedtide.schemas import LONG, record
 from feedtide.session import shuffle_partitions
@@ -16,6 +16,8 @@ from feedtide.workspace import materialise
 
 # A task follows the edges of this many Arrow batches at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 50
+_ITERATIONS_PER_CHECKPOINT = 4
+_NODE_COLUMNS = ("node", "n_in", "n_out")
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -83,50 +85,59 @@ def page_rank(edges: DataFrame, iterations: int = 20, damping: float = 0.85) ->
     """Each ``node`` on the distinct directed ``edges`` with ``n_in``, ``n_out`` and ``rank``.
 
     Ranks start equal and sum to 1; the rank of nodes without outgoing edges is shared by all.
-    The edges are partitioned once, a source with very many being split into parts, so that an
-    iteration shuffles only values per node. Each iteration is checkpointed.
+    That total is kept by one extra node, the pool, whose name is null (Ipsen and Selee, "PageRank
+    computation, with special attention to dangling nodes", 2007). An iteration is then one join
+    and one sum. The links are partitioned once, so it shuffles only values per node.
     """
     spark = edges.sparkSession
-    edges = materialise(edges.select("src", "dst"))
-    degrees = Lookup(_degrees(edges), "node")
-    nodes = degrees.table.withColumn("inflow", F.lit(0.0))
-    n_nodes = nodes.count()
-    if not n_nodes:
-        return nodes.withColumnRenamed("inflow", "rank")
-
+    # A node with very many links has them in several parts, each of which is sent its rank.
     n_parts = F.ceil(F.col("n_out") / rows_per_task(spark))
-    links = (
-        degrees.join_to(edges.withColumnRenamed("src", "node"))
-        .select("node", F.pmod(F.xxhash64("dst"), n_parts).alias("part"), "dst")
-        .repartition(shuffle_partitions(spark), "node", "part")
-        .persist()
-    )
-    state, rank = nodes, F.lit(1 / n_nodes)
+    links = _links(materialise(edges.select("src", "dst")), n_parts).persist()
+    from_pool = F.col("source.node").isNull()
+
+    def received(sent: DataFrame, amount: Column) -> DataFrame:
+        return sent.groupBy(*_NODE_COLUMNS).agg(F.sum(F.col("share") * amount).alias("rank"))
+
+    passed_on = damping * F.col("rank") + F.when(from_pool, 1 - damping).otherwise(0)
+    ranks = received(links.where(from_pool), F.lit(1))
     try:
-        for _ in range(iterations):
-            shares = state.where(F.col("n_out") > 0).select(
-                "node",
-                F.explode(F.sequence(F.lit(0), n_parts - 1)).alias("part"),
-                (rank / F.col("n_out")).alias("inflow"),
+        for iteration in range(1, iterations + 1):
+            parts = ranks.where(F.col("n_out") > 0).withColumn(
+                "part", F.explode(F.sequence(F.lit(0), n_parts - 1))
             )
-            state = materialise(_inflows(nodes, links, shares))
-            passed_on = scalar(state, F.sum("inflow"))
-            # Whatever did not travel along an edge is spread evenly.
-            rank = damping * F.col("inflow") + (1 - damping * passed_on) / n_nodes
+            sources = parts.select(F.struct("node", "part").alias("source"), "rank")
+            ranks = received(links.join(sources.hint("shuffle_hash"), "source"), passed_on)
+            if iteration % _ITERATIONS_PER_CHECKPOINT == 0 or iteration == iterations:
+                ranks = materialise(ranks)
     finally:
         links.unpersist()
-    return state.select("node", "n_in", "n_out", rank.alias("rank"))
+    return not_null(ranks, "node")
 
 
-def _degrees(edges: DataFrame) -> DataFrame:
+def _links(edges: DataFrame, n_parts: Column) -> DataFrame:
+    """The ``share`` of its rank that each ``source`` gives to each node, the pool included."""
     ends = edges.select(F.posexplode(F.array("src", "dst")).alias("end", "node"))
-    return ends.groupBy("node").agg(
+    counted = ends.groupBy("node").agg(
         F.count_if(F.col("end") == 1).alias("n_in"), F.count_if(F.col("end") == 0).alias("n_out")
     )
-
-
-def _inflows(nodes: DataFrame, links: DataFrame, shares: DataFrame) -> DataFrame:
-    sent = links.join(shares.hint("shuffle_hash"), ["node", "part"])
-    received = sent.select(F.col("dst").alias("node"), "inflow")
-    both = nodes.unionByName(received, allowMissingColumns=True)
-    return both.groupBy("node").agg(*[F.sum(c).alias(c) for c in ("n_in", "n_out", "inflow")])
+    degrees = Lookup(counted, "node")
+    pool = [F.lit(None), F.lit(0), F.lit(degrees.table.count())]
+    pool = [value.alias(name) for value, name in zip(pool, _NODE_COLUMNS)]
+
+    to_every_node = degrees.table.select(*pool, F.col("node").alias("dst"))
+    outgoing = degrees.join_to(edges.toDF("node", "dst")).unionByName(to_every_node)
+    shares = outgoing.select(
+        F.struct("node", F.pmod(F.xxhash64("dst"), n_parts).alias("part")).alias("source"),
+        F.try_divide(F.lit(1), "n_out").alias("share"),
+        F.col("dst").alias("node"),
+    )
+    # Whatever a node without outgoing edges receives, the pool receives too.
+    own = F.struct(*_NODE_COLUMNS)
+    receivers = F.when(F.col("n_out") > 0, F.array(own)).otherwise(F.array(own, F.struct(*pool)))
+    return (
+        degrees.join_to(shares)
+        .select("source", "share", F.inline(receivers))
+        .repartition(shuffle_partitions(edges.sparkSession), "source")
+        .groupBy("source", *_NODE_COLUMNS)
+        .agg(F.sum("share").alias("share"))
+    )

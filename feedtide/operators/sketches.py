@@ -22,12 +22,17 @@ def _user_sketch() -> Column:
     return F.hll_sketch_agg(F.xxhash64("username"), _LOG2_REGISTERS)
 
 
+def _estimate(sketch: Column) -> Column:
+    # Until a sketch has been merged, its estimate depends on the order in which users arrived.
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))
+
+
 def daily_users(posts: DataFrame) -> DataFrame:
     """Per day and language, the exact number of posts and an estimate of their authors."""
     authored = not_null(posts, "created_at", "username")
     return authored.groupBy(utc_day("created_at").alias("day"), "lang").agg(
         F.count("*").alias("posts_count"),
-        F.hll_sketch_estimate(_user_sketch()).alias("approx_users"),
+        _estimate(_user_sketch()).alias("approx_users"),
     )
 
 
@@ -45,9 +50,9 @@ def weekly_reach(sketches: DataFrame) -> DataFrame:
     """From ``hashtag_day_sketches``, each hashtag's users over the seven days up to each day."""
     by_day = Window.partitionBy("hashtag").orderBy(F.unix_date("day"))
     week = F.hll_union_agg("users").over(by_day.rangeBetween(1 - DAYS_PER_WEEK, 0))
-    return sketches.select(
-        "hashtag", "day", "n_uses", F.hll_sketch_estimate(week).alias("approx_users_7d")
-    )
+    weeks = sketches.withColumn("users", week)
+    reach = _estimate(F.col("users")).alias("approx_users_7d")
+    return weeks.select("hashtag", "day", "n_uses", reach)
 
 
 def length_quantiles(posts: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from feedtide.operators import sketches
 from feedtide.plans.activity import approx_active_users, approx_length_quantiles
 from feedtide.plans.hashtags import approx_hashtag_reach
-from tests.support import at, input_rows, rows_of
+from tests.support import assert_same_rows, at, input_rows, rows_of
 
 
 def authored_posts(data_dir):
@@ -62,6 +62,16 @@ def test_estimates_hold_for_more_users_than_a_sketch_can_list(spark):
         assert is_near(row["approx_users_7d"], 40_000 + 20_000 * min(number, 6), 0.06)
 
 
+def test_neither_repeats_nor_the_layout_change_an_estimate(spark):
+    posts = spark.range(30_000, numPartitions=1).select(
+        F.lit(at()).alias("created_at"),
+        F.col("id").cast("string").alias("username"),
+        F.floor(F.log2(F.col("id") + 1)).cast("string").alias("lang"),
+    )
+    doubled = sketches.daily_users(posts).withColumn("posts_count", 2 * F.col("posts_count"))
+    assert_same_rows(sketches.daily_users(posts.union(posts).repartition(5)), rows_of(doubled))
+
+
 def test_length_quantiles(spark, any_data):
     lengths = defaultdict(list)
     for post in input_rows(any_data, "stored_posts"):

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from feedtide.functions.labels import DEFAULT_BAND, NeutralBand
 from feedtide.jobs import maintenance
 from feedtide.jobs.batch_report import run_batch_report
-from feedtide.jobs.end_to_end import Deployment, run_end_to_end
+from feedtide.jobs.end_to_end import Deployment, read_daily_overview, run_end_to_end
 from feedtide.jobs.ingest import republish, run_ingest
 from feedtide.jobs.marts import export_marts
 from feedtide.jobs.monitors import LIVE_VIEWS, MONITORS
@@ -167,6 +167,7 @@ def _all(spark: SparkSession, args: Namespace) -> None:
     places = Deployment.in_folder(spark, args.folder)
     deliveries = open_feed(spark, args.feed, places.checkpoint_dir)
     run_end_to_end(deliveries, args.csv, places, args.keywords, args.languages)
+    read_daily_overview(places).orderBy("day", ascending=False).show()
 
 
 @_command("tune", "--csv", "--model")
@@ -260,8 +261,8 @@ def main(arguments: Sequence[str] | None = None) -> None:
     """Run one command."""
     args = build_parser().parse_args(arguments)
     if args.command == "list":
-        for name, query in all_queries().items():
-            print(f"{name:28}{inspect.getdoc(query)}")
+        lines = [f"{name:28}{inspect.getdoc(query)}\n" for name, query in all_queries().items()]
+        print("".join(lines), end="")
         return
     spark = build_session(f"feedtide {args.command}", settings=dict(args.conf or []))
     args.handler(spark, args)

@@ -16,8 +16,8 @@ WHITE_SPACE = (
 LINK_PATTERN = r"http\S+"
 MENTION_OR_HASHTAG_PATTERN = r"[@#]\S+"
 
-# A word as the sentiment model sees it, in lower-cased text.
-TOKEN_PATTERN = "[a-z0-9_]+"
+# A word as the sentiment model sees it: a run of ASCII letters, digits and underscores.
+TOKEN_PATTERN = r"\w+"
 
 # "@name" or "@name@host", unless it continues a word or a link's path.
 _MENTION_PATTERN = r"(?<![\w/])@(\w++(?:@[\w-]++(?:\.[\w-]++)++)?)"

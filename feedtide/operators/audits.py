@@ -121,6 +121,7 @@ def late_messages(
         )
         for minutes in delay_minutes
     ]
-    running = with_running(times, [], "msg_offset", maxima=["created"])
+    # Saved first, because choosing the ranges would otherwise parse the topic a second time.
+    running = with_running(materialise(times), [], "msg_offset", maxima=["created"])
     delays = running.agg(F.array(*counts).alias("delays")).select(F.inline("delays"))
     return delays.withColumn("late_share", F.try_divide("n_late", "n_messages"))

@@ -9,7 +9,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.operators.graphs import connected_components
+from feedtide.operators.components import connected_components
 from feedtide.operators.hashtags import post_hashtags
 from feedtide.operators.rows import scalar
 from feedtide.operators.skew import Lookup, rows_per_task

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedtide.functions.text import mentions
-from feedtide.operators.graphs import page_rank
+from feedtide.operators.page_rank import page_rank
 from feedtide.operators.rows import not_null
 
 

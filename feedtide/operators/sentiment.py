@@ -43,22 +43,26 @@ def label_scores(scores: DataFrame, band: NeutralBand = DEFAULT_BAND) -> DataFra
 
 
 def daily_sentiment(scores: DataFrame) -> DataFrame:
-    """Per day, in order, the posts with each label and their mean probability."""
-    days = scores.groupBy(utc_day("created_at").alias("day")).agg(
+    """Per day, the posts with each label and their mean probability."""
+    return scores.groupBy(utc_day("created_at").alias("day")).agg(
         F.count("*").alias("n_posts"), *label_counts(), F.avg("prob_pos").alias("avg_prob_pos")
     )
-    return days.orderBy("day")
 
 
 def create_daily_view(scores: DataFrame, name: str = DAILY_VIEW) -> DataFrame:
-    """Offer ``daily_sentiment`` to the session's SQL users under ``name``, and return the view."""
-    daily_sentiment(scores).createOrReplaceTempView(name)
+    """Offer ``daily_sentiment``, in day order, to SQL under ``name``, and return the view."""
+    daily_sentiment(scores).orderBy("day").createOrReplaceTempView(name)
     return scores.sparkSession.table(name)
 
 
 def label_distribution(scores: DataFrame) -> DataFrame:
     """The count and share of each label that occurs."""
-    totals = scores.agg(F.count("*").alias("n_posts"), *label_counts())
+    return label_shares(scores.agg(F.count("*").alias("n_posts"), *label_counts()))
+
+
+def label_shares(counts: DataFrame) -> DataFrame:
+    """``label_distribution`` from rows that already count the labels, like those of each day."""
+    totals = counts.agg(*[F.sum(name).alias(name) for name in ("n_posts", *_SEGMENTS.values())])
     labels = [
         F.struct(F.lit(label).alias("label_str"), F.col(count).alias("n"))
         for label, count in _SEGMENTS.items()

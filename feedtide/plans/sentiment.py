@@ -61,7 +61,8 @@ FROM ({SENTIMENT_DAILY_SQL}) WHERE day IS NOT NULL
 def sentiment_daily_stack(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the daily mart, and derive the segments of the stacked chart from its file."""
     folder = new_folder(spark, "marts")
-    write_mart(sentiment.daily_sentiment(_labelled_scores(spark, data_dir)), folder, DAILY_MART)
+    days = sentiment.daily_sentiment(_labelled_scores(spark, data_dir))
+    write_mart(days, folder, DAILY_MART, "day")
     return sentiment.stacked_segments(read_mart(spark, folder, DAILY_MART))
 
 

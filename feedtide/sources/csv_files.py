@@ -1,6 +1,6 @@
 """CSV input of labelled examples, and CSV output of the marts behind the charts."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.schemas import LABELLED_POST, TEXT, extended
@@ -35,13 +35,13 @@ def mart_file(folder: str, mart: Table) -> str:
     return f"{folder}/{mart.name}/{mart.name}.csv"
 
 
-def write_mart(rows: DataFrame, folder: str, mart: Table) -> None:
-    """Replace a mart with one CSV file that has a header and keeps the order of ``rows``.
+def write_mart(rows: DataFrame, folder: str, mart: Table, *order: Column | str) -> None:
+    """Replace a mart with one CSV file that has a header and its rows in ``order``.
 
     One task writes the file, so this is for summaries whose size does not follow the input's.
     """
     location = f"{folder}/{mart.name}"
-    writer = rows.select(*mart.schema.names).coalesce(1).write
+    writer = rows.select(*mart.schema.names).coalesce(1).sortWithinPartitions(*order).write
     writer.options(**_DIALECT).csv(location, mode="overwrite", header=True)
     (part,) = SharedPath(rows.sparkSession, location).glob("part-*")
     SharedPath(rows.sparkSession, part).rename(mart_file(folder, mart))

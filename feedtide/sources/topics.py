@@ -4,7 +4,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
@@ -15,7 +15,7 @@ from feedtide.sources.stores import no_rows
 EARLIEST, LATEST = "earliest", "latest"
 KAFKA_FORMAT = "kafka"
 
-_BEFORE_ALL_OFFSETS = -(2**63)
+_BEFORE_ALL_RECORDS = -(2**63)
 # Kafka numbers each partition's records separately. The partition fills the low digits of
 # msg_offset, which makes that unique in the topic and keeps the order within a partition.
 _MAX_KAFKA_PARTITIONS = 100_000
@@ -113,13 +113,18 @@ class FolderTopic(Topic):
     options: Mapping[str, str] = field(default_factory=dict)
 
     def _subscribe(self, spark: SparkSession, checkpoint_dir: str, starting: str) -> DataFrame:
-        def last_skipped() -> int:
-            end = self._last_offset(spark) if starting == LATEST else None
-            return _BEFORE_ALL_OFFSETS if end is None else end
+        def is_after_start(name: str, position: Column) -> Column:
+            def last_skipped() -> int:
+                end = self._highest(spark, position) if starting == LATEST else None
+                return _BEFORE_ALL_RECORDS if end is None else end
 
-        skipped = SharedPath(spark, f"{checkpoint_dir}/starts_after").remembered(last_skipped)
+            return position > SharedPath(spark, f"{checkpoint_dir}/{name}").remembered(last_skipped)
+
+        # Writers choose their own offsets here, so a record is new if it is later by either count.
+        by_offset = is_after_start("starts_after_offset", F.col("msg_offset"))
+        by_time = is_after_start("starts_after_time", F.unix_micros("appended_at"))
         records = spark.readStream.schema(TOPIC_RECORD).options(**self.options).parquet(self.path)
-        return records.where(F.col("msg_offset") > skipped)
+        return records.where(by_offset | by_time)
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not SharedPath(spark, self.path).exists():
@@ -127,7 +132,7 @@ class FolderTopic(Topic):
         return spark.read.schema(TOPIC_RECORD).parquet(self.path)
 
     def publish(self, values: DataFrame) -> None:
-        first = (self._last_offset(values.sparkSession) or 0) + 1
+        first = (self._highest(values.sparkSession, F.col("msg_offset")) or 0) + 1
         records = values.select(
             (F.monotonically_increasing_id() + first).alias("msg_offset"),
             F.current_timestamp().alias("appended_at"),
@@ -145,5 +150,5 @@ class FolderTopic(Topic):
         writer = records.select(*TOPIC_RECORD.names).writeStream
         return writer.format("parquet").option("path", self.path)
 
-    def _last_offset(self, spark: SparkSession) -> int | None:
-        return self.read(spark).agg(F.max("msg_offset")).first()[0]
+    def _highest(self, spark: SparkSession, position: Column) -> int | None:
+        return self.read(spark).agg(F.max(position)).first()[0]

@@ -128,6 +128,7 @@ def test_the_job_takes_its_lists_literally(spark, tmp_path, lists, kept):
 
 
 def test_a_restart_neither_loses_nor_republishes(spark, tmp_path):
+    # The payloads, the broken ones included, are made up for the test.
     collector = Collector(spark, tmp_path)
     collector.run(['{"id": 1, "content": "ai", "created_at": "2025-03-03T02:00:00+02:00"}', "junk"])
     collector.run([])

@@ -11,8 +11,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from feedtide.operators.co_use import frequent_sets, hashtag_pairs
-from feedtide.operators.graphs import connected_components, page_rank
+from feedtide.operators.components import connected_components
 from feedtide.operators.ordered import with_running
+from feedtide.operators.page_rank import page_rank
 from feedtide.operators.skew import HotKeys, Lookup, join_null_safe
 from feedtide.plans import activity, hashtags, history, sentiment
 from feedtide.schemas import LONG, POST, TEXT, record

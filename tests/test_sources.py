@@ -170,8 +170,8 @@ def test_malformed_lines_are_dropped_whichever_columns_are_used(spark, odd_data)
 def test_a_mart_is_one_ordered_file_that_keeps_awkward_text(spark, tmp_path):
     names = [" padded ", 'a,"b"', "two\nlines", "back\\slash", "#hash", "猫", None]
     rows = [{"name": name, "n": n} for n, name in enumerate(names)]
-    write_mart(counts(spark, earlier=1), str(tmp_path), COUNTS)
-    write_mart(frame(spark, COUNTS.schema, rows).orderBy(F.desc("n")), str(tmp_path), COUNTS)
+    write_mart(counts(spark, earlier=1), str(tmp_path), COUNTS, "n")
+    write_mart(frame(spark, COUNTS.schema, rows).repartition(3), str(tmp_path), COUNTS, F.desc("n"))
 
     assert rows_of(read_mart(spark, str(tmp_path), COUNTS)) == rows[::-1]
     (file,) = tmp_path.glob("*/*.csv")

@@ -153,6 +153,15 @@ def test_saved_progress_overrides_the_starting_position(rig, first_start, stored
     assert sorted(row["id"] for row in rows_of(rig.store.read(posts.RAW_POSTS))) == stored
 
 
+def test_a_message_is_after_the_backlog_by_its_offset_or_by_its_arrival(rig):
+    rig.publish([topic_record(5, {"id": "backlog"}, at())])
+    rig.consume(posts.start_raw_posts, LATEST)
+    rig.publish([topic_record(6, {"id": "higher"}), topic_record(1, {"id": "later"}, at(hours=1))])
+    rig.consume(posts.start_raw_posts, LATEST)
+    stored = rows_of(rig.store.read(posts.RAW_POSTS))
+    assert sorted(row["id"] for row in stored) == ["higher", "later"]
+
+
 def test_a_new_checkpoint_does_not_overwrite_earlier_batches(rig, tmp_path):
     rig.publish([post(1)])
     rig.consume(posts.start_raw_posts)

@@ -77,7 +77,7 @@ _OPTIONS = {
     "--day": {"type": date.fromisoformat, "help": "rewrite only this UTC day"},
     "--first-day": {"type": date.fromisoformat, "required": True, "help": "first UTC day"},
     "--last-day": {"type": date.fromisoformat, "required": True, "help": "last UTC day"},
-    "--data": {"required": True, "help": "dataset folder with one Parquet table per input"},
+    "--data": {"default": ".", "help": "dataset folder with one Parquet table per input"},
     "--output": {"help": "new folder for the result as Parquet; without it, rows are shown"},
     "monitors": {"nargs": "+", "choices": list(MONITORS)},
     "view": {"choices": list(LIVE_VIEWS)},

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedtide.functions.once import with_evaluated
-from feedtide.schemas import TEXT, record
+from feedtide.schemas import JSON_VALUE, TEXT, record
 from feedtide.session import set_defaults
 
 _STRICT = {
@@ -19,16 +19,14 @@ _STRICT = {
 }
 
 
-def with_json_object(
-    rows: DataFrame, name: str, text: Column, schema: T.StructType | T.MapType
-) -> DataFrame:
-    """Add ``text`` parsed as ``schema``; null unless it is exactly one well-formed JSON object.
+def with_json(rows: DataFrame, name: str, text: Column, schema: T.DataType) -> DataFrame:
+    """Add ``text`` parsed as ``schema``; null unless it is exactly one well-formed value of it.
 
-    The schema's values must be strings or variants, which accept any JSON. Spark stops reading
-    after the first complete value, so the text is parsed inside an envelope whose last field is
-    reached only if nothing trails the object.
+    The schema is a variant, or a struct of strings and variants; both accept any JSON. Spark stops
+    reading after the first complete value, so the text is parsed inside an envelope whose last
+    field is reached only if nothing trails the value.
     """
-    # A name repeated in a nested object is legal JSON; its last value counts.
+    # A name repeated in an object is legal JSON; its last value counts.
     set_defaults(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
     envelope = record(items=T.ArrayType(schema), complete=T.BooleanType(), damaged=TEXT)
     wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
@@ -40,11 +38,21 @@ def with_json_object(
 
 def json_type(value: Column) -> Column:
     """``string``, ``number``, ``boolean``, ``null``, ``array`` or ``object``; null if absent."""
-    sql_type = F.substring_index(F.schema_of_variant(value), "<", 1)
+    sql_type = _sql_type(value)
+    kind = F.when(sql_type.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(sql_type))
+    return kind.when(F.is_variant_null(value), "null").when(value.isNotNull(), "number")
+
+
+def _sql_type(value: Column) -> Column:
+    """The type of the value's outermost level.
+
+    ``schema_of_variant`` is asked only about scalars. It describes all levels, and one deeply
+    nested object would overflow its stack and end the executor.
+    """
     return (
-        F.when(sql_type.isin("STRING", "BOOLEAN", "ARRAY", "OBJECT"), F.lower(sql_type))
-        .when(F.is_variant_null(value), "null")
-        .when(value.isNotNull(), "number")
+        F.when(value.try_cast(T.ArrayType(JSON_VALUE)).isNotNull(), "ARRAY")
+        .when(value.try_cast(record(any_field=JSON_VALUE)).isNotNull(), "OBJECT")
+        .otherwise(F.schema_of_variant(value))
     )
 
 
@@ -55,12 +63,12 @@ def holds_value(value: Column) -> Column:
 
 def as_string(value: Column) -> Column:
     """The value if it is a JSON string, otherwise null."""
-    return F.when(F.schema_of_variant(value) == "STRING", value.try_cast("string"))
+    return F.when(_sql_type(value) == "STRING", value.try_cast("string"))
 
 
 def as_int(value: Column) -> Column:
     """The value if it is a JSON integer of 32 bits, otherwise null."""
-    return F.when(F.schema_of_variant(value) == "BIGINT", value.try_cast("int"))
+    return F.when(_sql_type(value) == "BIGINT", value.try_cast("int"))
 
 
 def to_json_line(*fields: Column | str) -> Column:

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from feedtide.functions.json_values import as_int, holds_value, to_json_line, with_json_object
+from feedtide.functions.json_values import as_int, holds_value, to_json_line, with_json
 from feedtide.functions.once import with_evaluated
 from feedtide.functions.times import format_instant, parse_instant
 from feedtide.schemas import (
@@ -68,7 +68,7 @@ def _with_post(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     schema = record(**{field: JSON_VALUE if field in _TYPED_FIELDS else TEXT for field in fields})
     text = F.try_validate_utf8(F.col("msg_value").cast("string"))
     post = F.struct(*[_post_column(column).alias(column) for column in columns])
-    return with_evaluated(with_json_object(records, "raw", text, schema), "post", post)
+    return with_evaluated(with_json(records, "raw", text, schema), "post", post)
 
 
 def _post_column(column: str) -> Column:

@@ -4,13 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from feedtide.functions.json_values import (
-    as_int,
-    as_string,
-    json_type,
-    to_json_line,
-    with_json_object,
-)
+from feedtide.functions.json_values import as_int, as_string, json_type, to_json_line, with_json
 from feedtide.functions.markup import with_plain_text
 from feedtide.functions.once import with_evaluated
 from feedtide.functions.times import format_instant, parse_instant, utc_hour
@@ -68,7 +62,7 @@ def read_statuses(deliveries: DataFrame) -> DataFrame:
 
 def _checked(deliveries: DataFrame, fields: T.StructType) -> DataFrame:
     """Add the payload's ``raw`` fields, the ``typed`` ones and the ``reason`` for a rejection."""
-    parsed = with_json_object(deliveries, "raw", F.col("payload"), fields)
+    parsed = with_json(deliveries, "raw", F.col("payload"), fields)
     typed = with_evaluated(parsed, "typed", _typed_fields(F.col("raw")))
     return typed.withColumn("reason", _rejection_reason(F.col("raw"), F.col("typed")))
 
@@ -148,7 +142,7 @@ def dead_letters(records: DataFrame) -> DataFrame:
 
 def plain_texts(deliveries: DataFrame) -> DataFrame:
     """The plain text of every payload that is a JSON object, whatever else is wrong with it."""
-    parsed = with_json_object(deliveries, "raw", F.col("payload"), record(content=JSON_VALUE))
+    parsed = with_json(deliveries, "raw", F.col("payload"), record(content=JSON_VALUE))
     objects = parsed.where(F.col("raw").isNotNull())
     texts = with_plain_text(objects, "content", as_string(F.col("raw.content")))
     return texts.select("delivery_id", "content")
@@ -175,16 +169,10 @@ def hourly_funnel(deliveries: DataFrame, feed_filter: FeedFilter) -> DataFrame:
 
 def field_census(deliveries: DataFrame) -> DataFrame:
     """How often, since when and until when each top-level field arrived with each JSON type."""
-    parsed = with_json_object(deliveries, "raw", F.col("payload"), T.MapType(TEXT, JSON_VALUE))
-    # The parser keeps every occurrence of a name. Read backwards, the first is the one that counts.
-    layouts = parsed.where(F.col("raw").isNotNull()).select(
-        "received_at",
-        F.reverse(F.map_keys("raw")).alias("names"),
-        F.reverse(F.transform(F.map_values("raw"), json_type)).alias("types"),
-    )
-    fields = layouts.select("*", F.explode(F.array_distinct("names")).alias("field_name"))
-    position = F.array_position("names", F.col("field_name")).cast("int")
-    return fields.groupBy("field_name", F.element_at("types", position).alias("json_type")).agg(
+    parsed = with_json(deliveries, "raw", F.col("payload"), JSON_VALUE)
+    members = F.explode(F.col("raw").try_cast(T.MapType(TEXT, JSON_VALUE)))
+    fields = parsed.select("received_at", members.alias("field_name", "value"))
+    return fields.groupBy("field_name", json_type(F.col("value")).alias("json_type")).agg(
         F.count("*").alias("n"),
         F.min("received_at").alias("first_seen"),
         F.max("received_at").alias("last_seen"),

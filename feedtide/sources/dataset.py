@@ -1,4 +1,7 @@
-"""A dataset folder: the inputs of all jobs, each as a Parquet file or folder ``<name>.parquet``."""
+"""A dataset folder: the inputs of all jobs, each as a Parquet file or folder ``<name>.parquet``.
+
+The setting ``spark.feedtide.table.<name>`` puts one table elsewhere, such as where a job wrote it.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -18,18 +21,21 @@ INPUT_SCHEMAS = {
     "filter_profiles": record(profile_id=LONG, keywords=TEXT, langs=TEXT),
 }
 
+TABLE_SETTINGS_PREFIX = "spark.feedtide.table."
+
 # Less Parquet than this is not worth a task of its own.
 _MIN_BYTES_PER_TASK = 256 * 1024
 
 
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
-    return spark.read.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    schema = INPUT_SCHEMAS[name]
+    return spark.read.schema(schema).parquet(_path(spark, data_dir, name)).select(*schema.names)
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``read_input`` for work that is costly per row, such as parsing JSON or splitting text."""
-    return _spread(read_input(spark, data_dir, name), f"{data_dir}/{name}.parquet")
+    return _spread(read_input(spark, data_dir, name), _path(spark, data_dir, name))
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -37,9 +43,10 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     A table's files are in no particular order, so all that are present form one micro-batch.
     """
+    path, schema = _path(spark, data_dir, name), INPUT_SCHEMAS[name]
     # The file source takes a single file only when it is named by a glob.
-    rows = spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(f"{data_dir}/{{{name}.parquet}}")
-    return _spread(rows, f"{data_dir}/{name}.parquet")
+    source = f"{path[:-1]}[{path[-1]}]" if SharedPath(spark, path).is_file() else path
+    return _spread(spark.readStream.schema(schema).parquet(source).select(*schema.names), path)
 
 
 def labelled_csv(spark: SparkSession, data_dir: str) -> str:
@@ -49,6 +56,10 @@ def labelled_csv(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
+def _path(spark: SparkSession, data_dir: str, name: str) -> str:
+    return spark.conf.get(f"{TABLE_SETTINGS_PREFIX}{name}", f"{data_dir}/{name}.parquet")
+
+
 def _spread(rows: DataFrame, path: str) -> DataFrame:
     """Deal out the rows of a single file whose row groups would leave most cores idle.
 

@@ -12,11 +12,11 @@ from feedtide.plans import history, streams
 from feedtide.plans.catalogue import all_queries
 from feedtide.plans.hashtags import TOP_HASHTAGS_SQL
 from feedtide.sources.csv_files import mart_file
-from feedtide.sources.dataset import labelled_csv, read_input
+from feedtide.sources.dataset import TABLE_SETTINGS_PREFIX, labelled_csv, read_input
 from feedtide.sources.layouts import VersionFolders
 from feedtide.sources.topics import FolderTopic
 from feedtide.streaming.posts import RAW_POSTS
-from tests.support import assert_matches_sql
+from tests.support import assert_matches_sql, session_settings
 
 DAY = "2025-03-04"
 
@@ -95,6 +95,19 @@ def test_a_query_is_run_by_name(spark, tiny_data, tmp_path):
     assert_matches_sql(spark.read.parquet(str(tmp_path / "result")), tiny_data, TOP_HASHTAGS_SQL)
 
 
+def test_a_query_reads_the_tables_that_jobs_wrote(spark, odd_data, folders, tmp_path):
+    folders.replace(RAW_POSTS, read_input(spark, odd_data, "stored_posts"))
+    topic = FolderTopic(f"{tmp_path}/topic")
+    topic.append(read_input(spark, odd_data, "post_messages").repartition(3))
+    places = {"stored_posts": folders.path(RAW_POSTS), "post_messages": topic.path}
+    settings = {f"{TABLE_SETTINGS_PREFIX}{name}": path for name, path in places.items()}
+    with session_settings(spark, dict.fromkeys(settings, "replaced by the command")):
+        options = [f"--conf={name}={path}" for name, path in settings.items()]
+        command("query", "stream_new_hashtags", *options, output=tmp_path / "result")
+    result = spark.read.parquet(str(tmp_path / "result"))
+    assert_matches_sql(result, odd_data, streams.STREAM_NEW_HASHTAGS_SQL)
+
+
 def test_a_missing_history_does_not_empty_the_reports(spark, tmp_path):
     with pytest.raises(LookupError, match="no table posts_raw"):
         command("report", source=tmp_path / "mistyped", destination=tmp_path / "reports")

@@ -10,7 +10,7 @@ import pytest
 from feedtide.functions.text import WHITE_SPACE
 from feedtide.jobs.ingest import run_ingest
 from feedtide.operators.filters import FeedFilter
-from feedtide.operators.statuses import field_census
+from feedtide.operators.statuses import field_census, plain_texts, read_statuses
 from feedtide.plans import feed
 from feedtide.plans.shared_sql import json_object
 from feedtide.schemas import DELIVERY
@@ -79,6 +79,20 @@ def test_the_census_counts_the_last_value_of_a_repeated_field(spark):
     assert found == {("a", "string"), ("b", "null")}
 
 
+def test_hostile_values_spoil_only_their_own_field_or_status(spark):
+    # Made up for the test: values that are legal JSON but far deeper or larger than any real one.
+    values = ['{"a":' * 990 + "1" + "}" * 990, "[" * 990 + "]" * 990, "1e400", "9" * 60]
+    reasons = {"content": None, "language": None, "created_at": None, "reblogs_count": "bad_count"}
+    payloads = [f'{{"id": "{field}", "{field}": {value}}}' for field in reasons for value in values]
+    deliveries = frame(spark, DELIVERY, [{"payload": payload} for payload in payloads])
+
+    judged = [{"id": field, "reason": reason} for field, reason in reasons.items()]
+    assert_same_rows(read_statuses(deliveries).select("id", "reason"), judged * len(values))
+    assert {row["content"] for row in rows_of(plain_texts(deliveries))} == {""}
+    found = rows_of(field_census(deliveries).where("field_name = 'content'"))
+    assert {row["json_type"]: row["n"] for row in found} == {"object": 1, "array": 1, "number": 2}
+
+
 def test_lists_are_trimmed_and_only_keywords_ignore_case():
     parsed = FeedFilter.parse(" Data ,,data,so good", "EN, en,")
     assert parsed == FeedFilter(("data", "so good"), ("EN", "en"))

@@ -38,9 +38,9 @@ def tune_penalty(
         return materialise(training_sets[fold].fit(penalty).with_probability(held_out).drop("text"))
 
     trials = itertools.product(range(n_folds), enumerate(penalties, start=1))
-    outcomes = functools.reduce(DataFrame.unionByName, side_by_side(spark, held_out_scores, trials))
+    scored = side_by_side(spark, held_out_scores, trials, at_once=n_folds * len(penalties))
     candidates = materialise(
-        roc_area(outcomes)
+        roc_area(functools.reduce(DataFrame.unionByName, scored))
         .groupBy("model_name.candidate", "model_name.penalty")
         .agg(
             F.sum(F.col("n_pos") + F.col("n_neg")).alias("n_examples"),

@@ -30,6 +30,7 @@ _CHECKED_FIELDS = record(
     tags=JSON_VALUE,
 )
 STATUS = extended(_CHECKED_FIELDS, id=TEXT, language=JSON_VALUE, content=JSON_VALUE)
+_STRING_FIELDS = ("created_at", "language", "content")
 ACCOUNT = record(id=TEXT, acct=TEXT)
 TAG = record(name=TEXT)
 
@@ -42,18 +43,17 @@ def read_statuses(deliveries: DataFrame) -> DataFrame:
 
     Absent fields get defaults. A status whose time is no string is dated by its arrival.
     """
-    raw, typed = F.col("raw"), F.col("typed")
-    language = F.nullif(as_string(raw["language"]), F.lit(""))
+    typed, language = F.col("typed"), F.nullif(F.col("strings.language"), F.lit(""))
     tag_names = F.transform(typed["tags"], lambda tag: F.coalesce(tag["name"], F.lit("")))
     return _checked(deliveries, STATUS).select(
         *DELIVERY.names,
         "reason",
-        raw["id"].alias("id"),
+        F.col("raw.id").alias("id"),
         F.coalesce(typed["created_at"], "received_at").alias("created_at"),
         typed["account"]["acct"].alias("username"),
         typed["account"]["id"].alias("user_id"),
         F.coalesce(language, F.lit(UNDETERMINED)).alias("lang"),
-        F.coalesce(as_string(raw["content"]), F.lit("")).alias("content_html"),
+        F.coalesce("strings.content", F.lit("")).alias("content_html"),
         F.coalesce(tag_names, F.array().cast(TEXT_LIST)).alias("hashtags"),
         F.zeroifnull(typed["favourites_count"]).alias("favourites"),
         F.zeroifnull(typed["reblogs_count"]).alias("reblogs"),
@@ -61,33 +61,34 @@ def read_statuses(deliveries: DataFrame) -> DataFrame:
 
 
 def _checked(deliveries: DataFrame, fields: T.StructType) -> DataFrame:
-    """Add the payload's ``raw`` fields, the ``typed`` ones and the ``reason`` for a rejection."""
-    parsed = with_json(deliveries, "raw", F.col("payload"), fields)
-    typed = with_evaluated(parsed, "typed", _typed_fields(F.col("raw")))
-    return typed.withColumn("reason", _rejection_reason(F.col("raw"), F.col("typed")))
-
+    """Add the payload's ``raw`` fields, their checked values and the ``reason`` for a rejection.
 
-def _typed_fields(raw: Column) -> Column:
-    """The checked fields of a status, each null where it is absent or of the wrong kind."""
-    return F.struct(
-        parse_instant(as_string(raw["created_at"])).alias("created_at"),
+    In ``strings`` and ``typed`` a field is null where it is absent or of the wrong kind.
+    """
+    raw = F.col("raw")
+    strings = [as_string(raw[name]).alias(name) for name in _STRING_FIELDS if name in fields.names]
+    typed = F.struct(
+        parse_instant(F.col("strings.created_at")).alias("created_at"),
         as_int(raw["favourites_count"]).alias("favourites_count"),
         as_int(raw["reblogs_count"]).alias("reblogs_count"),
         raw["account"].try_cast(ACCOUNT).alias("account"),
         raw["tags"].try_cast(T.ArrayType(TAG)).alias("tags"),
     )
+    parsed = with_json(deliveries, "raw", F.col("payload"), fields)
+    with_strings = with_evaluated(parsed, "strings", F.struct(*strings))
+    return with_evaluated(with_strings, "typed", typed).withColumn("reason", _rejection_reason())
 
 
-def _rejection_reason(raw: Column, typed: Column) -> Column:
-    def unusable(field: str) -> Column:
-        return raw[field].isNotNull() & typed[field].isNull()
+def _rejection_reason() -> Column:
+    def unusable(field: str, given: str = "raw") -> Column:
+        return F.col(given)[field].isNotNull() & F.col("typed")[field].isNull()
 
     return (
-        F.when(raw.isNull(), "not_object")
-        .when(unusable("tags") | F.exists(typed["tags"], lambda tag: tag.isNull()), "bad_tags")
+        F.when(F.col("raw").isNull(), "not_object")
+        .when(unusable("tags") | F.exists("typed.tags", lambda tag: tag.isNull()), "bad_tags")
         .when(unusable("account"), "bad_account")
         .when(unusable("favourites_count") | unusable("reblogs_count"), "bad_count")
-        .when(unusable("created_at") & as_string(raw["created_at"]).isNotNull(), "bad_time")
+        .when(unusable("created_at", given="strings"), "bad_time")
     )
 
 

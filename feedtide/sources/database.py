@@ -32,8 +32,10 @@ class DatabaseStore(Store):
     """Tables of the database at ``url``.
 
     ``properties`` are JDBC connection properties such as ``user`` and ``password``; none has a
-    default. At most ``connections`` tasks talk to the database at a time. Lists are stored as
-    JSON text unless the database is PostgreSQL, and NaN and infinities are stored as null.
+    default. At most ``connections`` tasks talk to the database at a time.
+
+    NaN and infinities are stored as null, and lists as JSON text. PostgreSQL gets lists as arrays
+    and, since it refuses the character NUL, the replacement character in place of that.
     """
 
     def __init__(
@@ -47,7 +49,7 @@ class DatabaseStore(Store):
         self.url = url
         self.properties = dict(properties or {})
         self.connections = connections
-        self.has_arrays = url.startswith("jdbc:postgresql:")
+        self.is_postgresql = url.startswith("jdbc:postgresql:")
 
     @classmethod
     def configured(cls, spark: SparkSession, url: str) -> "DatabaseStore":
@@ -131,8 +133,10 @@ class DatabaseStore(Store):
 
     def _stored_value(self, field: T.StructField) -> Column:
         value = F.col(field.name)
-        if isinstance(field.dataType, T.ArrayType) and not self.has_arrays:
-            return F.to_json(value)
+        if isinstance(field.dataType, T.ArrayType):
+            return F.transform(value, _without_nul) if self.is_postgresql else F.to_json(value)
+        if isinstance(field.dataType, T.StringType) and self.is_postgresql:
+            return _without_nul(value)
         if isinstance(field.dataType, T.DoubleType):
             return F.when(F.abs(value) < float("inf"), value)
         return value
@@ -204,6 +208,10 @@ class DatabaseStore(Store):
             connection.close()
 
 
+def _without_nul(text: Column) -> Column:
+    return F.replace(text, F.lit("\0"), F.lit("\N{REPLACEMENT CHARACTER}"))
+
+
 def _name(table: Table) -> str:
     if not _TABLE_NAME.fullmatch(table.name):
         raise ValueError(f"{table.name!r} is not a plain SQL table name")

@@ -4,6 +4,7 @@ import itertools
 import random
 import re
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
 import pyarrow.parquet as pq
@@ -213,3 +214,11 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert shared_root(spark) in spark.sparkContext.getCheckpointDir()
     assert new_folder(spark, "trial").startswith(shared_root(spark))
     assert new_folder(spark, "trial") != new_folder(spark, "trial")
+
+
+def test_a_cluster_must_name_its_shared_folder():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    named = SimpleNamespace(conf={"spark.checkpoint.dir": "hdfs:///scratch/"}, sparkContext=context)
+    assert shared_root(named) == "hdfs:///scratch"
+    with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
+        shared_root(SimpleNamespace(conf={}, sparkContext=context))

@@ -103,6 +103,14 @@ def test_a_database_gets_null_for_numbers_that_are_not_finite(spark, database):
     assert_same_rows(database.read(table), [{"value": None}] * 3 + [{"value": 0.1}])
 
 
+def test_postgresql_is_sent_arrays_and_no_nul(spark):
+    store = DatabaseStore(spark, "jdbc:postgresql://db.example/posts")
+    posts = frame(spark, POST, [{"content_txt": "a\0b", "hashtags": ["\0", None]}])
+    (sent,) = rows_of(store._encode(HISTORY, posts, batch_id=1))
+    mark = "\N{REPLACEMENT CHARACTER}"
+    assert (sent["id"], sent["content_txt"], sent["hashtags"]) == (None, f"a{mark}b", [mark, None])
+
+
 def test_only_plain_table_names_reach_the_database(database):
     with pytest.raises(ValueError, match="plain SQL table name"):
         database.read(replace(COUNTS, name="counts; DROP TABLE history"))
@@ -114,7 +122,7 @@ def test_locations_name_stores_and_connection_settings_come_from_the_session(spa
     with session_settings(spark, settings):
         store = open_store(spark, "jdbc:postgresql://db.example/posts")
     assert (store.properties, store.connections) == ({"user": "analyst"}, 32)
-    assert store.has_arrays
+    assert store.is_postgresql
     assert open_store(spark, "jdbc:derby:memory:unused").properties == {}
     assert isinstance(open_store(spark, "hdfs://cluster.example/posts"), FolderStore)
 

@@ -27,14 +27,14 @@ def cleaned(examples: DataFrame) -> DataFrame:
     return examples.withColumn("text", clean_text("text"))
 
 
-def _uniform(seed: int, *values: Column | str) -> Column:
+def uniform(seed: int, *values: Column | str) -> Column:
     """A number from 0 up to 1 that depends only on ``seed`` and ``values``."""
     return F.shiftrightunsigned(F.xxhash64(F.lit(seed), *values), 11) / float(2**53)
 
 
 def _id_draw(seed: int) -> Column:
     """One draw per example id. Examples without an id go by their text."""
-    return _uniform(seed, "ids", F.when(F.col("ids").isNull(), F.col("text")))
+    return uniform(seed, "ids", F.when(F.col("ids").isNull(), F.col("text")))
 
 
 def with_row_draw(rows: DataFrame, seed: int = SEED) -> DataFrame:
@@ -54,7 +54,7 @@ def with_row_draw(rows: DataFrame, seed: int = SEED) -> DataFrame:
     )
     numbers = F.sequence(first, F.least(first + chunk, copies) - 1)
     numbered = small.unionByName(large).withColumn("_copy", F.explode(numbers))
-    return numbered.select(*rows.columns, _uniform(seed, *rows.columns, "_copy").alias("draw"))
+    return numbered.select(*rows.columns, uniform(seed, *rows.columns, "_copy").alias("draw"))
 
 
 def _check_fraction(fraction: float) -> None:

@@ -7,6 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 Contribution = Callable[[np.ndarray, Iterator[pa.RecordBatch]], np.ndarray]
+Improvement = Callable[[np.ndarray, Iterator[pa.RecordBatch]], None]
 
 
 def summed_over_tasks(rows: DataFrame, weights: np.ndarray, contribute: Contribution) -> np.ndarray:
@@ -30,6 +31,23 @@ def summed_over_tasks(rows: DataFrame, weights: np.ndarray, contribute: Contribu
     return _filled(np.zeros_like(weights), sums)
 
 
+def averaged_over_tasks(rows: DataFrame, weights: np.ndarray, improve: Improvement) -> np.ndarray:
+    """Let each task improve its own copy of ``weights`` on its share of ``rows``, and merge these.
+
+    Each matrix row becomes the mean over the tasks that changed it. So what one task learns about
+    a rare word is not thinned out by the tasks that never saw the word.
+    """
+
+    def counted_change(start: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
+        own = start[:, :-1].copy()
+        improve(own, batches)
+        change = own - start[:, :-1]
+        return np.column_stack([change, change.any(axis=1)])
+
+    sums = summed_over_tasks(rows, np.pad(weights, [(0, 0), (0, 1)]), counted_change)
+    return weights + sums[:, :-1] / np.maximum(sums[:, -1:], 1)
+
+
 def save_matrix(spark: SparkSession, matrix: np.ndarray, folder: str) -> None:
     """Write a matrix to a new folder, as Parquet."""
     table = pa.table([np.arange(len(matrix)), *matrix.T], ["row", *_columns(matrix)])

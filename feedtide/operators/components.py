@@ -1,10 +1,12 @@
 """Connected components of a table of undirected edges with the columns ``src`` and ``dst``."""
 
 import itertools
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ from feedtide.workspace import materialise
 # A task follows the edges of this many Arrow batches at a time, which bounds its memory.
 _BATCHES_AT_ONCE = 50
 
+# Sent along with the tasks, so that executors need not import this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each ``node`` on an edge with a ``component`` label that its component shares.
@@ -40,19 +45,22 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return labels
 
 
+def lowest_connected(n_nodes: int, links: np.ndarray) -> np.ndarray:
+    """For each node from 0, the lowest that ``links``, two rows of node numbers, connect it to.
+
+    Hangs the higher root of each link below the lower, until every link has one root.
+    """
+    root = np.arange(n_nodes)
+    while np.any(root[links[0]] != root[links[1]]):
+        np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
+        while np.any(root != root[root]):
+            root = root[root]
+    return root
+
+
 def _lowest_nearby(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with the one of lowest hash that any task reaches from it by its own edges."""
 
-    # Both are defined here so that they travel by value and executors need not import this package.
-    def lowest_connected(n_nodes: int, links: np.ndarray) -> np.ndarray:
-        """Hang the higher root of each link below the lower, until every link has one root."""
-        root = np.arange(n_nodes)
-        while np.any(root[links[0]] != root[links[1]]):
-            np.minimum.at(root, root[links].max(axis=0), root[links].min(axis=0))
-            while np.any(root != root[root]):
-                root = root[root]
-        return root
-
     def follow_edges(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for group in itertools.batched(batches, _BATCHES_AT_ONCE):
             own = pd.concat(group)

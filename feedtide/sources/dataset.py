@@ -30,12 +30,12 @@ _MIN_BYTES_PER_TASK = 256 * 1024
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
     schema = INPUT_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(_path(spark, data_dir, name)).select(*schema.names)
+    return spark.read.schema(schema).parquet(table_path(spark, data_dir, name)).select(*schema.names)
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``read_input`` for work that is costly per row, such as parsing JSON or splitting text."""
-    return _spread(read_input(spark, data_dir, name), _path(spark, data_dir, name))
+    return spread(read_input(spark, data_dir, name), table_path(spark, data_dir, name))
 
 
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -43,10 +43,10 @@ def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     A table's files are in no particular order, so all that are present form one micro-batch.
     """
-    path, schema = _path(spark, data_dir, name), INPUT_SCHEMAS[name]
+    path, schema = table_path(spark, data_dir, name), INPUT_SCHEMAS[name]
     # The file source takes a single file only when it is named by a glob.
     source = f"{path[:-1]}[{path[-1]}]" if SharedPath(spark, path).is_file() else path
-    return _spread(spark.readStream.schema(schema).parquet(source).select(*schema.names), path)
+    return spread(spark.readStream.schema(schema).parquet(source).select(*schema.names), path)
 
 
 def labelled_csv(spark: SparkSession, data_dir: str) -> str:
@@ -56,11 +56,12 @@ def labelled_csv(spark: SparkSession, data_dir: str) -> str:
     return folder
 
 
-def _path(spark: SparkSession, data_dir: str, name: str) -> str:
+def table_path(spark: SparkSession, data_dir: str, name: str) -> str:
+    """Where the table ``name`` lies."""
     return spark.conf.get(f"{TABLE_SETTINGS_PREFIX}{name}", f"{data_dir}/{name}.parquet")
 
 
-def _spread(rows: DataFrame, path: str) -> DataFrame:
+def spread(rows: DataFrame, path: str) -> DataFrame:
     """Deal out the rows of a single file whose row groups would leave most cores idle.
 
     One task reads a row group, however long it is. A folder of files is never shuffled here.

@@ -52,6 +52,19 @@ def lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
+def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of texts or binary values without nulls, end to end, and the bounds between them."""
+    values = values.cast(pa.binary())
+    _, offsets, content = values.buffers()
+    bounds = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)
+    return np.frombuffer(content or b"", np.uint8)[bounds[0] : bounds[-1]], bounds - bounds[0]
+
+
+def fixed_rows(values: pa.Array, dtype: type) -> np.ndarray:
+    """Binary values of one size as the rows of a matrix."""
+    return raw_bytes(values)[0].view(dtype).reshape(len(values), -1)
+
+
 def portions(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive items whose sizes, but for that of the last one, add up to under ``limit``."""
     firsts = np.flatnonzero(np.diff(starts_of(sizes) // limit, prepend=-1))

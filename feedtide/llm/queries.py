@@ -8,15 +8,24 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.llm.expressions import or_empty
+from feedtide.llm.language_model import EncodedTexts, LanguageModel
 from feedtide.llm.licenses import scan_licenses, standard_rules
 from feedtide.llm.mixing import plan_mix
+from feedtide.llm.near_duplicates import find_near_duplicates
+from feedtide.llm.packing import pack_documents
 from feedtide.llm.quality import QualityModel
+from feedtide.llm.rows import document_key
 from feedtide.llm.sharding import assign_shards
+from feedtide.llm.similar_vectors import link_similar_vectors
+from feedtide.llm.subwords import Subwords
 from feedtide.llm.tables import read_table
 from feedtide.llm.url_filter import ALLOW, BLOCK, UNWANTED_PAGES, judge_urls, rule_table
+from feedtide.llm.word_model import WordModel
 
 # The phrases whose every place is reported, also where a longer signature suppresses them.
 BASE_PHRASES = ("mit license", "apache license", "general public license")
+PACKING = {"capacity": 1024, "end_id": 2}
+MIN_COSINE = 0.93
 MIXTURE = {"weights": (5, 2, 1), "volume": 1.5, "max_copies": 2}
 N_SHARDS = 8
 SITE_RULES = {
@@ -28,6 +37,17 @@ SITE_RULES = {
 }
 
 
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The place of every piece of every document in training sequences of 1,024 tokens."""
+    return pack_documents(_documents(spark, data_dir, "doc_id", "text"), Subwords(spark), **PACKING)
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's class of exact and near copies, and whether it is the one to keep."""
+    classes = find_near_duplicates(_documents(spark, data_dir, "doc_id", "text"))
+    return classes.select("doc_id", "class_id", "kept")
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes, and where the base phrases stand."""
     rules = standard_rules()
@@ -50,6 +70,11 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each vector's links to nearly parallel ones of its label, and the class that these form."""
+    return link_similar_vectors(read_table(spark, data_dir, "embeddings"), MIN_COSINE)
+
+
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The words that the mix takes of each document, repeats counted."""
     plan = plan_mix(_documents(spark, data_dir, "doc_id", "source", "text"), **MIXTURE)
@@ -57,6 +82,21 @@ def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     return plan.select("doc_id", "size", "source_size", "target", taken, "source", "copies")
 
 
+def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's log10 probability under word counts and under the attention model.
+
+    Both models learn from all documents but the seventh that is ``held_out``.
+    """
+    held_out = (F.crc32(F.col("doc_id").cast("string")) % 7).eqNullSafe(2).alias("held_out")
+    docs = _documents(spark, data_dir, "doc_id", held_out, document_key().alias("key"), "text")
+    for_training = ~F.col("held_out")
+    by_words = WordModel.fit(docs.where(for_training)).score(docs)
+    encoded = EncodedTexts.of(docs.drop("doc_id"), Subwords(spark))
+    by_attention = LanguageModel.fit(encoded.where(for_training)).score(encoded)
+    scores = by_attention.groupBy("key").agg(*[F.max(c).alias(c) for c in ("score", "n_subwords")])
+    return by_words.join(scores, "key").drop("key")
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, its score against the trusted documents, and the verdict."""
     docs = _documents(spark, data_dir, "doc_id", "text")
@@ -94,5 +134,5 @@ def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     return judged.select("page_id", "host", "path", site_rule, "verdict", "pattern")
 
 
-def _documents(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
+def _documents(spark: SparkSession, data_dir: str, *columns: Column | str) -> DataFrame:
     return read_table(spark, data_dir, "documents").select(*columns)

@@ -4,12 +4,14 @@ Fields whose type matters are parsed as variants. That keeps apart what a typed
 merge: an absent field from a null one, and the number 5 from the text "5".
 """
 
+import secrets
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from feedtide.functions.once import with_evaluated
-from feedtide.schemas import JSON_VALUE, TEXT, record
+from feedtide.schemas import JSON_VALUE, TEXT, extended, record
 from feedtide.session import set_defaults
 
 _STRICT = {
@@ -17,23 +19,31 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "damaged",
 }
+# No text can know this, so none can forge the parts of the envelope that it is parsed in.
+_SEAL = f"seal_{secrets.token_hex(8)}"
 
 
 def with_json(rows: DataFrame, name: str, text: Column, schema: T.DataType) -> DataFrame:
     """Add ``text`` parsed as ``schema``; null unless it is exactly one well-formed value of it.
 
     The schema is a variant, or a struct of strings and variants; both accept any JSON. Spark stops
-    reading after the first complete value, so the text is parsed inside an envelope whose last
-    field is reached only if nothing trails the value.
+    reading after the first complete value, so the text is parsed as the first item of a list. It is
+    sound only if the list's second and last item is the seal that was put behind it.
     """
     # A name repeated in an object is legal JSON; its last value counts.
     set_defaults(rows.sparkSession, {"spark.sql.variant.allowDuplicateKeys": "true"})
-    envelope = record(items=T.ArrayType(schema), complete=T.BooleanType(), damaged=TEXT)
-    wrapped = F.concat(F.lit('{"items":['), text, F.lit('],"complete":true}'))
-    parsed = F.col(name)
-    sound = parsed["complete"] & parsed["damaged"].isNull() & (F.size(parsed["items"]) == 1)
+    items = F.col(name)[_SEAL]
+    value, last = F.get(items, 0), F.get(items, 1)
+    if isinstance(schema, T.StructType):
+        schema, seal = extended(schema, seal=TEXT), f'{{"seal":"{_SEAL}"}}'
+        value, found_seal = value.dropFields("seal"), last["seal"]
+    else:
+        seal, found_seal = f'"{_SEAL}"', as_string(last)
+    envelope = record(**{_SEAL: T.ArrayType(schema)}, damaged=TEXT)
+    wrapped = F.concat(F.lit(f'{{"{_SEAL}":['), text, F.lit(f",{seal}]}}"))
+    sound = F.col(name)["damaged"].isNull() & (F.size(items) == 2) & (found_seal == _SEAL)
     rows = with_evaluated(rows, name, F.from_json(wrapped, envelope, _STRICT))
-    return rows.withColumn(name, F.when(sound, F.get(parsed["items"], 0)))
+    return rows.withColumn(name, F.when(sound, value))
 
 
 def json_type(value: Column) -> Column:

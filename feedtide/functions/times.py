@@ -14,13 +14,12 @@ DAYS_PER_WEEK = 7
 
 # The usual form, with seconds and an offset, which a cast reads rightly as it is.
 _COMPLETE_TIME = r"\A\d{4}-\d\d-\d\dT\d\d:\d\d:\d\d(?:\.\d+)?(?:Z|[+-]\d\d:\d\d)\z"
-# A calendar date with an optional clock time (group 1); an offset (group 2) needs the clock.
+# A calendar, week or ordinal date, with an optional clock time (group 3) and then offset (group 5).
 _ISO_8601 = (
-    r"\A(\d{4}-\d\d-\d\d(?:\z|[T ]\d\d(?::\d\d(?::\d\d(?:\.\d+)?)?)?))"
-    r"(Z|[+-]\d\d(?::?\d\d)?)?\z"
+    r"\A\d{4}(?:(-?)\d\d\1\d\d|(-?)W\d\d\2[1-7]|-\d{3})"
+    r"(?:[T ](\d\d(?:(:?)\d\d(?:\4\d\d(?:[.,]\d+)?)?)?)(Z|[+-]\d\d(?::?\d\d)?)?)?\z"
 )
-# Supplies the clock fields that a text leaves out. By itself it is no valid time.
-_ZERO_TIME = "0000-00-00T00:00:00"
+_ORDINAL_DATE = r"\A\d{4}-\d{3}"
 
 
 def parse_instant(text: Column) -> Column:
@@ -28,11 +27,31 @@ def parse_instant(text: Column) -> Column:
 
     A plain cast is too lenient: it reads a bare clock time as today and a number as a year.
     """
-    local = F.regexp_extract(text, _ISO_8601, 1)
-    offset = F.regexp_extract(text, _ISO_8601, 2)
-    padded = F.overlay(F.lit(_ZERO_TIME), local, 1)
-    completed = F.concat(padded, F.overlay(F.lit("Z"), offset, 1))
-    return F.when(text.rlike(_COMPLETE_TIME), text).otherwise(completed).try_cast("timestamp_ltz")
+    digits = F.translate(F.regexp_extract(text, _ISO_8601, 3), ",:", ".")
+    clock = F.regexp_replace(F.overlay(F.lit("000000"), digits, 1), "^(..)(..)", "T$1:$2:")
+    offset = F.overlay(F.lit("Z"), F.regexp_extract(text, _ISO_8601, 5), 1)
+    completed = F.concat(_calendar_date(text), clock, offset)
+    usual = F.when(text.rlike(_COMPLETE_TIME), text).when(text.rlike(_ISO_8601), completed)
+    return usual.try_cast("timestamp_ltz")
+
+
+def _calendar_date(text: Column) -> Column:
+    """``YYYY-MM-DD`` for the date that an ISO-8601 text begins with; null if its year lacks it."""
+    bare, year = F.replace(text, F.lit("-")), F.substring(text, 1, 4)
+
+    def number(start: int, length: int) -> Column:
+        return F.substring(bare, start, length).try_cast("int")
+
+    # The fourth of January always lies in week 1.
+    fourth = F.concat(year, F.lit("-01-04")).try_cast("date")
+    week, weekday = number(6, 2), number(8, 1)
+    by_week = F.date_add(F.trunc(fourth, "week"), DAYS_PER_WEEK * (week - 1) + weekday - 1)
+    by_day = F.date_add(fourth, number(5, 3) - 4).cast("string")
+    return (
+        F.when(text.contains("W"), F.when(F.weekofyear(by_week) == week, by_week.cast("string")))
+        .when(text.rlike(_ORDINAL_DATE), F.when(by_day.startswith(year), by_day))
+        .otherwise(F.regexp_replace(bare, "^(....)(..)(..).*", "$1-$2-$3"))
+    )
 
 
 def format_instant(instant: Column | str) -> Column:

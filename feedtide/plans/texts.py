@@ -26,7 +26,7 @@ WHERE (fields[1] IS NULL OR regexp_full_match(fields[1], '[+-]?\d+') AND target
 
 def labelled_csv_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     """The well-formed lines of the labelled CSV file, in typed columns."""
-    return read_labelled_csv(spark, labelled_csv(spark, data_dir))
+    return read_labelled_csv(spark, labelled_csv(spark, data_dir), crlf=False)
 
 
 TRAINING_TEXT_PREPARE_SQL = f"""

@@ -17,17 +17,25 @@ _DIALECT = {
 _MALFORMED = "malformed_line"
 
 
-def read_labelled_csv(spark: SparkSession, path: str) -> DataFrame:
+def read_labelled_csv(spark: SparkSession, path: str, crlf: bool = True) -> DataFrame:
     """The lines of a headerless CSV file or folder that have six fields and valid numbers.
 
+    Only a line feed ends a line. A carriage return just before it is part of that ending unless
+    ``crlf`` is false; anywhere else it is text.
+
     Spark checks only the fields that a query uses, so with ``DROPMALFORMED`` the same file would
     have different rows for different queries. The filter here always needs both numbers.
     """
     lines = spark.read.options(
-        **_DIALECT, columnNameOfCorruptRecord=_MALFORMED, columnPruning="false"
+        **_DIALECT, columnNameOfCorruptRecord=_MALFORMED, columnPruning="false", lineSep="\n"
     ).csv(path, extended(LABELLED_POST, **{_MALFORMED: TEXT}))
     numbers_read = F.size(F.array_compact(F.array("target", "ids"))) >= 0
-    return lines.where(F.col(_MALFORMED).isNull() & numbers_read).drop(_MALFORMED)
+    sound = lines.where(F.col(_MALFORMED).isNull() & numbers_read).drop(_MALFORMED)
+    if not crlf:
+        return sound
+    text = F.col("text")
+    shortened = F.nullif(F.left(text, F.length(text) - 1), F.lit(""))
+    return sound.withColumn("text", F.when(text.endswith("\r"), shortened).otherwise(text))
 
 
 def mart_file(folder: str, mart: Table) -> str:

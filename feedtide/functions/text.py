@@ -21,8 +21,9 @@ TOKEN_PATTERN = r"\w+"
 
 # "@name" or "@name@host", unless it continues a word or a link's path.
 _MENTION_PATTERN = r"(?<![\w/])@(\w++(?:@[\w-]++(?:\.[\w-]++)++)?)"
-# The host of a link in lower-cased text, without a leading "www.".
-_SITE_PATTERN = r"https?://(?:www\.)?([a-z0-9-]++(?:\.[a-z0-9-]++)++)"
+# The host of a link in lower-cased text: what follows any user info and "www.", up to any port.
+_HOST_LABEL = r"[\p{L}\p{M}\p{N}_-]++"
+_SITE_PATTERN = rf"https?://(?:[^\s/?#\\]*@)?+(?:www\.)?({_HOST_LABEL}(?:\.{_HOST_LABEL})++)"
 
 
 def text_length(text: Column | str) -> Column:

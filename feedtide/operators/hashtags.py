@@ -12,8 +12,8 @@ from feedtide.functions.times import (
     utc_day,
     utc_hour,
 )
-from feedtide.operators.rows import not_null
-from feedtide.operators.skew import top_per_group
+from feedtide.operators.rows import not_null, sum_if
+from feedtide.operators.skew import Lookup, top_per_group
 
 
 def hashtag_uses(posts: DataFrame, *columns: Column | str) -> DataFrame:
@@ -62,11 +62,12 @@ def rising(posts: DataFrame, count: int = 10) -> DataFrame:
     return ranked.select("day", "rank", "hashtag", "n_users", "prior_user_days", "rise")
 
 
-def bursts(posts: DataFrame, factor: int = 5, min_users: int = 3) -> DataFrame:
+def bursts(posts: DataFrame, factor: int = 5, min_users: int = 3, min_hours: int = 6) -> DataFrame:
     """The runs of consecutive hours in which a hashtag was used far more widely than just before.
 
-    In such an hour it has at least ``min_users`` users, and ``factor`` times its hourly mean of
-    the 24 hours before. The windows run over one row per hour, however common the hashtag is.
+    In such an hour it has ``factor`` times its mean users of the collected hours among the 24
+    before, and at least ``min_users``, since otherwise every new hashtag would burst. An hour with
+    under ``min_hours`` to compare with is not judged. The windows run over one row per hour.
     """
     authored = not_null(posts, "created_at", "username")
     uses = hashtag_uses(authored, hour_number("created_at").alias("hour"), "username")
@@ -74,9 +75,11 @@ def bursts(posts: DataFrame, factor: int = 5, min_users: int = 3) -> DataFrame:
         F.count("*").alias("n_uses"), F.count_distinct("username").alias("n_users")
     )
     by_hour = Window.partitionBy("hashtag").orderBy("hour")
-    day_before = F.sum("n_users").over(by_hour.rangeBetween(-HOURS_PER_DAY, -1))
-    needed = F.greatest(F.lit(min_users), factor * day_before / HOURS_PER_DAY)
-    bursting = hourly.withColumn("needed", needed).where(F.col("n_users") >= F.col("needed"))
+    earlier = sum_if(F.col("collected"), "n_users").over(by_hour.rangeBetween(-HOURS_PER_DAY, -1))
+    n_hours = F.col("collected_before")
+    needed = F.when(n_hours >= min_hours, F.greatest(F.lit(min_users), factor * earlier / n_hours))
+    compared = Lookup(_collected_hours(authored), "hour").join_to(hourly, skewed=False)
+    bursting = compared.withColumn("needed", needed).where(F.col("n_users") >= F.col("needed"))
     # Along a run of consecutive hours, the hour and the row number rise together.
     runs = bursting.withColumn("run", F.col("hour") - F.row_number().over(by_hour))
     found = runs.groupBy("hashtag", "run").agg(
@@ -86,3 +89,12 @@ def bursts(posts: DataFrame, factor: int = 5, min_users: int = 3) -> DataFrame:
         F.max("n_users").alias("peak_users"),
     )
     return found.drop("run")
+
+
+def _collected_hours(posts: DataFrame) -> DataFrame:
+    """Whether an hour has a quarter of the median hour's posts, and how many of the 24 before."""
+    hourly = posts.groupBy(hour_number("created_at").alias("hour")).count()
+    collected = 4 * F.col("count") >= F.median("count").over(Window.partitionBy())
+    day_before = Window.orderBy("hour").rangeBetween(-HOURS_PER_DAY, -1)
+    marked = hourly.select("hour", collected.alias("collected"))
+    return marked.withColumn("collected_before", F.count_if("collected").over(day_before))

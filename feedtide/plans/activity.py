@@ -194,7 +194,9 @@ WITH {sql.POSTS}
 SELECT site, count(*) AS posts_count, count(DISTINCT username) AS n_users,
     min(created_at) AS first_at, max(created_at) AS last_at
 FROM posts, unnest(list_distinct(regexp_extract_all(
-    lower(content_txt), 'https?://(?:www\.)?([a-z0-9-]+(?:\.[a-z0-9-]+)+)', 1))) t(site)
+    lower(content_txt),
+    'https?://(?:[^\s/?#\\]*@)?(?:www\.)?([\pL\pM\pN_-]*(?:\.[\pL\pM\pN_-]+)*)', 1))) t(site)
+WHERE strpos(site, '.') > 1
 GROUP BY site
 """
 

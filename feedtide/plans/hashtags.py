@@ -132,12 +132,18 @@ hourly AS (
     SELECT hashtag, date_trunc('hour', created_at) AS hour, count(*) AS n_uses,
         count(DISTINCT username) AS n_users
     FROM uses WHERE created_at IS NOT NULL AND username IS NOT NULL GROUP BY ALL),
+collected AS (
+    SELECT date_trunc('hour', created_at) AS hour
+    FROM posts WHERE created_at IS NOT NULL AND username IS NOT NULL
+    GROUP BY hour QUALIFY 4 * count(*) >= median(count(*)) OVER ()),
+compared AS (
+    SELECT hourly.*, count(*) AS n_hours, coalesce(sum(earlier.n_users), 0) AS earlier_users
+    FROM hourly JOIN collected ON date_diff('hour', collected.hour, hourly.hour) BETWEEN 1 AND 24
+    LEFT JOIN hourly earlier ON earlier.hashtag = hourly.hashtag AND earlier.hour = collected.hour
+    GROUP BY ALL),
 bursting AS (
     SELECT *, hour - lag(hour) OVER (PARTITION BY hashtag ORDER BY hour) > INTERVAL 1 HOUR AS is_new
-    FROM hourly
-    WHERE n_users >= 3 AND 24 * n_users >= 5 * (
-        SELECT coalesce(sum(n_users), 0) FROM hourly earlier WHERE earlier.hashtag = hourly.hashtag
-            AND date_diff('hour', earlier.hour, hourly.hour) BETWEEN 1 AND 24))
+    FROM compared WHERE n_hours >= 6 AND n_users >= 3 AND n_hours * n_users >= 5 * earlier_users)
 SELECT hashtag, min(hour) AS burst_start, max(hour) + INTERVAL 1 HOUR AS burst_end,
     sum(n_uses)::BIGINT AS n_uses, max(n_users) AS peak_users
 FROM (SELECT *, count(*) FILTER (is_new) OVER (PARTITION BY hashtag ORDER BY hour) AS run

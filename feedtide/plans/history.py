@@ -8,6 +8,7 @@ from feedtide.jobs.ingest import republish
 from feedtide.operators import audits
 from feedtide.operators.history import day_inventory
 from feedtide.operators.messages import decode_messages
+from feedtide.operators.outages import outage_hours
 from feedtide.operators.rows import scalar
 from feedtide.plans import shared_sql as sql
 from feedtide.sources.dataset import read_input, read_spread
@@ -71,7 +72,7 @@ def posts_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
         new_folder(spark, "merged"),
         read_input(spark, data_dir, "stored_posts"),
     )
-    return merged.drop("user_id", "content_html")
+    return merged.drop("user_id", "content_html", "msg_offset")
 
 
 POSTS_DAY_ARCHIVE_SQL = f"""
@@ -156,21 +157,31 @@ WITH {sql.POSTS},
 counts AS (
     SELECT date_trunc('hour', created_at) AS hour, count(*) AS n
     FROM posts WHERE created_at IS NOT NULL GROUP BY ALL),
-hours AS (SELECT DISTINCT hour + to_days(unnest(range(8))::INTEGER) AS hour FROM counts),
+days AS (SELECT day, count(*) OVER (PARTITION BY day) AS total FROM posts WHERE day IS NOT NULL),
+collected AS (
+    SELECT day, row_number() OVER (ORDER BY day) AS place
+    FROM (SELECT DISTINCT * FROM days)
+    WHERE 4 * total >= (SELECT quantile_disc(total, 0.5) FROM days)),
+hours AS (
+    SELECT hour, greatest(place, 7) AS last_place
+    FROM (SELECT unnest(generate_series(min(hour), max(hour), INTERVAL 1 HOUR)) AS hour FROM counts)
+    ASOF JOIN collected ON hour >= day),
 compared AS (
-    SELECT aged.hour, max(coalesce(n, 0)) FILTER (age = 0) AS posts_count,
-        (median(coalesce(n, 0)) FILTER (age > 0))::BIGINT AS usual_count
-    FROM (SELECT hour, unnest(range(8))::INTEGER AS age FROM hours) aged
-    LEFT JOIN counts ON counts.hour = aged.hour - to_days(age)
-    GROUP BY aged.hour)
-SELECT * FROM compared
-WHERE usual_count >= 5 AND 4 * posts_count < usual_count AND hour < (SELECT max(hour) FROM counts)
+    SELECT hours.hour,
+        coalesce((SELECT n FROM counts own WHERE own.hour = hours.hour), 0) AS posts_count,
+        quantile_disc(coalesce(n, 0), 0.5) AS usual_count
+    FROM hours JOIN collected ON place BETWEEN last_place - 6 AND last_place
+    LEFT JOIN counts ON counts.hour = day + hours.hour::TIME
+    GROUP BY hours.hour HAVING usual_count >= 5),
+sound AS (SELECT hour FROM compared WHERE 4 * posts_count >= usual_count)
+SELECT * FROM compared WHERE 4 * posts_count < usual_count
+    AND hour BETWEEN (SELECT min(hour) FROM sound) AND (SELECT max(hour) FROM sound)
 """
 
 
 def collection_outages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hours in which the collector stored far fewer posts than usual, to be fetched again."""
-    return audits.outage_hours(read_input(spark, data_dir, "stored_posts"))
+    return outage_hours(read_input(spark, data_dir, "stored_posts"))
 
 
 SCORE_COVERAGE_SQL = f"""

@@ -1,7 +1,7 @@
 """Outages, bursts and drift are found where they were planted, and nowhere else."""
 
-from feedtide.operators.audits import outage_hours
 from feedtide.operators.hashtags import bursts, hourly_counts, most_used
+from feedtide.operators.outages import outage_hours
 from feedtide.operators.sentiment import daily_drift
 from feedtide.schemas import POST, SCORED_POST
 from tests.support import assert_same_rows, at, frame, rows_of
@@ -18,6 +18,28 @@ def test_thin_and_empty_hours_are_outages_but_the_hour_still_filling_is_not(spar
     )
 
 
+def test_a_hole_of_any_length_is_found_and_misdated_posts_add_none(spark):
+    hole = range(4 * 24 + 5, 14 * 24 + 5)
+    hours = [hour for hour in range(17 * 24) if hour not in hole] * 8 + [-60, 25 * 24, 10**6]
+    posts = frame(spark, POST, [{"created_at": at(hours=hour)} for hour in hours])
+    for as_of, missing in ((None, hole), (at(days=18), [*hole, *range(17 * 24, 18 * 24)])):
+        expected = [
+            {"hour": at(hours=hour), "posts_count": 0, "usual_count": 8} for hour in missing
+        ]
+        assert_same_rows(outage_hours(posts, as_of), expected)
+
+
+def test_a_steady_hashtag_bursts_neither_at_the_start_nor_after_an_outage(spark):
+    backdated = dict.fromkeys(range(-20, 0), 1)
+    users_per_hour = backdated | dict.fromkeys([*range(60), *range(90, 150)], 20)
+    posts = [
+        {"created_at": at(hours=hour), "username": f"user{n}", "hashtags": ["steady"]}
+        for hour, n_users in users_per_hour.items()
+        for n in range(n_users)
+    ]
+    assert bursts(frame(spark, POST, posts)).isEmpty()
+
+
 def test_a_burst_takes_many_users_and_lasts_until_an_ordinary_hour(spark):
     users_per_hour = dict.fromkeys(range(40), 2) | {30: 20, 31: 30, 33: 40}
     posts = [

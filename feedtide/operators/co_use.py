@@ -30,8 +30,8 @@ class _TaggedPosts:
     once form no candidates, and neither does a spam post that has more hashtags than any other.
     """
 
-    def __init__(self, posts: DataFrame) -> None:
-        every_use = materialise(post_hashtags(posts))
+    def __init__(self, uses: DataFrame) -> None:
+        every_use = materialise(uses)
         distinct_posts = Lookup(_distinct_posts(every_use), "id")
         self.posts = distinct_posts.table
         self.uses = materialise(distinct_posts.join_to(every_use))
@@ -42,12 +42,15 @@ class _TaggedPosts:
         )
         self.hashtags = Lookup(per_hashtag, "hashtag")
 
-    def pairs(self) -> DataFrame:
-        """The pairs that share enough posts, with the post counts of both and of each."""
+    def pairs(self, max_ratio: float = math.inf) -> DataFrame:
+        """The pairs that share enough posts, with the post counts of both and of each.
+
+        A pair is left out if one of its hashtags has over ``max_ratio`` times the other's posts.
+        """
         a, b = F.col("a"), F.col("b")
         # Of the two widest posts, only the narrower one can hold both hashtags.
         a_is_narrower = a["widest"] < b["widest"]
-        candidates = self._candidates().select(
+        candidates = self._candidates(max_ratio).select(
             a["hashtag"].alias("hashtag_a"),
             b["hashtag"].alias("hashtag_b"),
             "n_both",
@@ -62,7 +65,7 @@ class _TaggedPosts:
         )
         return counted.where(F.col("n_both") >= MIN_SHARED_POSTS).drop("id", "hashtag", "weight")
 
-    def _candidates(self) -> DataFrame:
+    def _candidates(self, max_ratio: float) -> DataFrame:
         """Count the pairs that remain. Those of a very wide post are divided into tiles."""
         spark = self.uses.sparkSession
         n_blocks = F.ceil(F.col("width") / math.isqrt(rows_per_task(spark)))
@@ -82,25 +85,39 @@ class _TaggedPosts:
         left = remaining.toDF("id", "weight", "block_a", "block_b", "a").repartition(n_tasks, *tile)
         right = remaining.toDF("id", "weight", "block_b", "block_a", "b")
         paired = left.join(right.hint("merge"), tile).where(F.col("a.hashtag") < F.col("b.hashtag"))
-        return paired.groupBy("a", "b").agg(F.sum("weight").alias("n_both"))
+        sizes = F.col("a.n_posts"), F.col("b.n_posts")
+        comparable = paired.where(F.greatest(*sizes) <= max_ratio * F.least(*sizes))
+        return comparable.groupBy("a", "b").agg(F.sum("weight").alias("n_both"))
 
 
-def _distinct_posts(uses: DataFrame) -> DataFrame:
-    """For each set of hashtags one ``id`` that has it, its ``width`` and its posts as ``weight``.
+def _fingerprints(uses: DataFrame, owner: str, member: str) -> DataFrame:
+    """Each ``owner`` with the ``width`` of its set of members and a 128-bit ``fingerprint`` of it.
 
-    Sets are compared by a 128-bit fingerprint, so that none has to be gathered in one row.
+    Sets are compared by these, so that none has to be gathered in one row.
     """
-    halves = {f"half_{seed}": F.bit_xor(F.xxhash64(F.lit(seed), "hashtag")) for seed in (1, 2)}
-    per_post = uses.groupBy("id").agg(
-        F.count("*").alias("width"), *[half.alias(name) for name, half in halves.items()]
-    )
-    per_set = per_post.groupBy(*halves, "width")
-    return per_set.agg(F.min("id").alias("id"), F.count("*").alias("weight")).drop(*halves)
+    halves = [F.bit_xor(F.xxhash64(F.lit(seed), member)) for seed in (1, 2)]
+    fingerprint = F.struct(*halves).alias("fingerprint")
+    return uses.groupBy(owner).agg(F.count("*").alias("width"), fingerprint)
+
+
+def _distinct_posts(uses: DataFrame) -> DataFrame:
+    """For each set of hashtags one ``id`` with it, its ``width`` and its posts as ``weight``."""
+    per_set = _fingerprints(uses, "id", "hashtag").groupBy("fingerprint", "width")
+    return per_set.agg(F.min("id").alias("id"), F.count("*").alias("weight")).drop("fingerprint")
+
+
+def _twins(uses: DataFrame) -> DataFrame:
+    """Each hashtag with its ``n_posts``, and as ``node`` the lowest with just the same posts."""
+    described = _fingerprints(uses, "hashtag", "id")
+    hashtags = materialise(described.withColumnRenamed("width", "n_posts"))
+    alike = hashtags.where(F.col("n_posts") >= MIN_SHARED_POSTS).groupBy("fingerprint")
+    lowest = Lookup(alike.agg(F.min("hashtag").alias("node")), "fingerprint")
+    return materialise(lowest.join_to(hashtags, "left").drop("fingerprint"))
 
 
 def hashtag_pairs(posts: DataFrame) -> DataFrame:
     """The pairs of hashtags that share two posts or more, with Jaccard similarity and lift."""
-    tagged = _TaggedPosts(posts)
+    tagged = _TaggedPosts(post_hashtags(posts))
     n_tagged = scalar(tagged.posts, F.sum("weight")) or 0
     n_both, n_a, n_b = (F.col(name).cast("double") for name in ("n_both", "n_a", "n_b"))
     return tagged.pairs().withColumns(
@@ -116,21 +133,25 @@ def hashtag_clusters(posts: DataFrame, one_in: int = 10) -> DataFrame:
 
     A pair is strongly linked if at least one in ``one_in`` of the posts having either hashtag
     has both. A cluster is named after its lowest hashtag.
+
+    Hashtags that have just the same posts are linked and have the same other links. Only one of
+    them is paired, so a list of hashtags that is pasted into several posts forms no pairs.
     """
-    tagged = _TaggedPosts(posts)
+    uses = materialise(post_hashtags(posts))
+    twins = _twins(uses)
+    paired = Lookup(twins.where(F.col("hashtag") == F.col("node")).select("hashtag"), "hashtag")
+    pairs = _TaggedPosts(paired.join_to(uses, "left_semi")).pairs(max_ratio=one_in)
     n_either = F.col("n_a") + F.col("n_b") - F.col("n_both")
-    links = tagged.pairs().where(one_in * F.col("n_both") >= n_either)
-    members = connected_components(links.select("hashtag_a", "hashtag_b").toDF("src", "dst"))
+    links = pairs.where(one_in * F.col("n_both") >= n_either).select("hashtag_a", "hashtag_b")
+
+    linked = Lookup(connected_components(links.toDF("src", "dst")), "node").join_to(twins, "left")
+    component = F.coalesce("component", "node", "hashtag")
+    members = materialise(linked.withColumn("component", component))
     clusters = members.groupBy("component").agg(
-        F.min("node").alias("cluster_tag"), F.count("*").alias("cluster_size")
-    )
-    linked = Lookup(clusters, "component").join_to(members).withColumnRenamed("node", "hashtag")
-    return tagged.hashtags.table.join(linked.hint("merge"), "hashtag", "left").select(
-        "hashtag",
-        F.coalesce("cluster_tag", "hashtag").alias("cluster_tag"),
-        F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
-        "n_posts",
+        F.min("hashtag").alias("cluster_tag"), F.count("*").alias("cluster_size")
     )
+    named = Lookup(clusters, "component").join_to(members)
+    return named.select("hashtag", "cluster_tag", "cluster_size", "n_posts")
 
 
 def frequent_sets(

@@ -11,7 +11,7 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
-from feedtide.operators.co_use import frequent_sets, hashtag_pairs
+from feedtide.operators.co_use import frequent_sets, hashtag_clusters, hashtag_pairs
 from feedtide.operators.components import connected_components
 from feedtide.operators.ordered import with_running
 from feedtide.operators.page_rank import page_rank
@@ -173,6 +173,26 @@ def test_the_pairs_of_a_template_are_formed_once_for_all_its_posts(spark):
     assert found == [{"n_both": 3000, "n_a": 3000, "lift": 1.0, "count": 300 * 299 // 2}]
 
 
+def test_clusters_equal_those_of_merging_along_all_links(spark, any_size):
+    draw = random.Random(10)
+    drawn = [draw.sample(range(50), draw.choice([1, 2, 3, 6])) for _ in range(80)]
+    lists = [[f"t{n}{twin}" for n in numbers for twin in "abc"[: 1 + n % 3]] for numbers in drawn]
+    lists += [["common"]] * 90 + [["common", "t0a"]] * 2 + [["once", "too"]]
+    counts = subset_counts(lists, [1, 2])
+    clusters = {tag: {tag} for tags in lists for tag in tags}
+    for a, b in itertools.combinations(sorted(clusters), 2):
+        if counts[a, b] >= 2 and 11 * counts[a, b] >= counts[a,] + counts[b,]:
+            clusters.update(dict.fromkeys(merged := clusters[a] | clusters[b], merged))
+    found = {tuple(row.values()) for row in rows_of(hashtag_clusters(tagged(spark, lists)))}
+    assert found == {(tag, min(own), len(own), counts[tag,]) for tag, own in clusters.items()}
+
+
+def test_two_posts_with_the_same_fifty_thousand_hashtags_are_one_cluster(spark):
+    clusters = hashtag_clusters(tagged(spark, [[f"t{n}" for n in range(50_000)]] * 2))
+    found = rows_of(clusters.groupBy("cluster_tag", "cluster_size").count())
+    assert found == [{"cluster_tag": "t0", "cluster_size": 50_000, "count": 50_000}]
+
+
 def test_frequent_sets_equal_those_of_all_combinations(spark, any_size):
     draw = random.Random(9)
     template = [f"template{n}" for n in range(12)]

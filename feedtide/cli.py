@@ -16,12 +16,14 @@ from feedtide.functions.labels import DEFAULT_BAND, NeutralBand
 from feedtide.jobs import maintenance
 from feedtide.jobs.batch_report import run_batch_report
 from feedtide.jobs.end_to_end import Deployment, read_daily_overview, run_end_to_end
-from feedtide.jobs.ingest import republish, run_ingest
+from feedtide.jobs.erasure import erase_accounts
+from feedtide.jobs.ingest import replay_dead_letters, republish, run_ingest
 from feedtide.jobs.marts import export_marts
 from feedtide.jobs.monitors import LIVE_VIEWS, MONITORS
-from feedtide.jobs.post_stream import run_post_stream
+from feedtide.jobs.post_stream import consolidate_stream_tables, run_post_stream
 from feedtide.jobs.score import SCORES, run_incremental_scoring, run_scoring
 from feedtide.jobs.train import run_training, run_tuning
+from feedtide.jobs.views import define_views
 from feedtide.ml.examples import binary_examples
 from feedtide.ml.model import MODEL_KINDS
 from feedtide.operators.activity import MIN_POSTS
@@ -30,6 +32,7 @@ from feedtide.operators.history import written_between
 from feedtide.plans.catalogue import all_queries
 from feedtide.session import build_session
 from feedtide.sources.csv_files import read_labelled_csv
+from feedtide.sources.database import DatabaseStore
 from feedtide.sources.locations import open_feed, open_store, open_topic
 from feedtide.sources.topics import EARLIEST, LATEST
 from feedtide.streaming.hashtags import start_new_hashtags
@@ -58,12 +61,15 @@ _OPTIONS = {
     "--interval": {"help": "keep running, with a batch every e.g. '30 seconds'"},
     "--starting": {"choices": [EARLIEST, LATEST], "default": EARLIEST, "help": "first position"},
     "--lateness": {"type": _minutes, "help": "minutes that a post may be late; bounds the state"},
+    "--consolidate-every": {"type": int, "help": "consolidate each table after so many batches"},
     "--keywords": {"default": DEFAULT_KEYWORDS, "help": "comma-separated; empty passes all"},
     "--languages": {"default": DEFAULT_LANGUAGES, "help": "comma-separated; empty passes all"},
     "--source": {"required": True, "help": "STORE to read"},
     "--posts-table": {"default": RAW_POSTS.name, "help": "the post history's table in the source"},
     "--scores-table": {"default": SCORES.name, "help": "the score table in the source"},
     "--destination": {"required": True, "help": "STORE to write"},
+    "--database": {"required": True, "help": "jdbc: URL of the database"},
+    "--requests": {"required": True, "help": "Parquet table with the user_id of each account"},
     "--min-posts": {"type": int, "default": MIN_POSTS, "help": "posts that make a user active"},
     "--csv": {"required": True, "help": "CSV file or folder of labelled examples"},
     "--model": {"required": True, "help": "folder of the sentiment model"},
@@ -117,6 +123,11 @@ def _deliver(result: DataFrame, args: Namespace) -> None:
         result.show()
 
 
+def _list_obsolete(folders: Sequence[str]) -> None:
+    if folders:
+        print("These folders hold rows that are no longer served. Remove them:", *folders, sep="\n")
+
+
 @_command("ingest", "--feed", "--topic", "--error-topic", "--checkpoints", "--interval", *_FILTER)
 def _ingest(spark: SparkSession, args: Namespace) -> None:
     """Clean and filter the status feed, and publish posts and errors."""
@@ -126,10 +137,19 @@ def _ingest(spark: SparkSession, args: Namespace) -> None:
     run_ingest(deliveries, *topics, run, args.keywords, args.languages)
 
 
-@_command("stream", *_CONSUMER, "--lateness")
+@_command("replay", "--error-topic", "--topic", "--destination", "--checkpoints", *_FILTER)
+def _replay(spark: SparkSession, args: Namespace) -> None:
+    """Recover posts from the error topic by dropping the fields that got them rejected."""
+    topics = open_topic(args.error_topic), open_topic(args.topic)
+    store, run = open_store(spark, args.destination), StreamRun(args.checkpoints)
+    replay_dead_letters(*topics, store, run, args.keywords, args.languages)
+
+
+@_command("stream", *_CONSUMER, "--lateness", "--consolidate-every")
 def _stream(spark: SparkSession, args: Namespace) -> None:
     """Store the topic's posts, and keep the per-minute metrics."""
-    store, run = open_store(spark, args.destination), StreamRun(args.checkpoints, args.interval)
+    store = open_store(spark, args.destination)
+    run = StreamRun(args.checkpoints, args.interval, args.consolidate_every)
     run_post_stream(open_topic(args.topic), store, run, args.starting, args.lateness)
 
 
@@ -201,6 +221,27 @@ def _show(spark: SparkSession, args: Namespace) -> None:
     _deliver(LIVE_VIEWS[args.view](open_store(spark, args.source)), args)
 
 
+@_command("views", "--database")
+def _views(spark: SparkSession, args: Namespace) -> None:
+    """Define the daily sentiment and the current metrics as views inside a database."""
+    define_views(DatabaseStore.configured(spark, args.database))
+
+
+@_command("consolidate", "--destination")
+def _consolidate(spark: SparkSession, args: Namespace) -> None:
+    """Absorb the batches of the streaming job's tables, and drop superseded windows."""
+    _list_obsolete(consolidate_stream_tables(open_store(spark, args.destination)))
+
+
+@_command("erase", "--requests", "--destination", "--folder")
+def _erase(spark: SparkSession, args: Namespace) -> None:
+    """Erase accounts from the history and the scores, and rebuild the reports and marts."""
+    store, requests = open_store(spark, args.destination), spark.read.parquet(args.requests)
+    losses, obsolete = erase_accounts(store, requests, args.folder)
+    losses.groupBy("table_name").sum("n_erased", "n_kept").show()
+    _list_obsolete(obsolete)
+
+
 @_command("compact", *_HISTORY, "--destination")
 def _compact(spark: SparkSession, args: Namespace) -> None:
     """Write the post history with one row per post."""

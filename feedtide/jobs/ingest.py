@@ -1,13 +1,29 @@
-"""The collector: from the status feed to the post topic and the error topic."""
+"""The collector: from the status feed to the post topic and the error topic, and back from that."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from feedtide.operators import statuses
 from feedtide.operators.filters import DEFAULT_KEYWORDS, DEFAULT_LANGUAGES, FeedFilter
 from feedtide.operators.messages import post_message
 from feedtide.operators.rows import not_null
-from feedtide.operators.statuses import collected_posts, delivery_records, error_records
+from feedtide.schemas import DELIVERY, LONG, TEXT, TEXT_LIST, record
+from feedtide.session import side_by_side
+from feedtide.sources.stores import Store, Table
 from feedtide.sources.topics import Topic
 from feedtide.streaming.runner import StreamRun, supervise
+from feedtide.workspace import materialise
+
+REPLAY_OUTCOMES = Table(
+    "replay_outcomes",
+    record(delivery_id=LONG, outcome=TEXT, dropped_fields=TEXT_LIST),
+    batched=True,
+)
+UNREADABLE_DELIVERIES = Table("unreadable_deliveries", DELIVERY, batched=True)
+
+# Recovered posts keep their deliveries' old offsets. A topic that does not number its records
+# itself therefore gets them in a partition of their own, in which they are in order.
+_REPLAY_PARTITION = 1
 
 
 def run_ingest(
@@ -20,16 +36,55 @@ def run_ingest(
 ) -> None:
     """Publish a stream of deliveries: kept posts to one topic, rejected deliveries to the other.
 
-    ``keywords`` and ``languages`` are comma-separated lists; an empty list passes everything.
+    Messages are keyed by post id. ``keywords`` and ``languages`` are comma-separated lists; an
+    empty list passes everything.
+    """
+    topics = {False: post_topic, True: error_topic}
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        records = materialise(batch)
+
+        def to_topic(is_error: bool) -> None:
+            own = records.where(F.col("is_error") == is_error)
+            topics[is_error].publish_batch(own, f"ingest-{batch_id}")
+
+        side_by_side(batch.sparkSession, to_topic, topics)
+
+    for topic in topics.values():
+        topic.prepare(deliveries.sparkSession)
+    collected = statuses.collected_records(deliveries, FeedFilter.parse(keywords, languages))
+    supervise([run.each_batch(collected, "ingest", publish)])
+
+
+def replay_dead_letters(
+    error_topic: Topic,
+    post_topic: Topic,
+    store: Store,
+    run: StreamRun,
+    keywords: str | None = DEFAULT_KEYWORDS,
+    languages: str | None = DEFAULT_LANGUAGES,
+) -> None:
+    """Publish the posts of the error topic that pass the filter once their bad fields are dropped.
+
+    The store gets every delivery's outcome, and the unreadable deliveries as they came. Progress is
+    kept in ``run``, so a later call takes only the errors that are new.
     """
-    posts = collected_posts(deliveries, FeedFilter.parse(keywords, languages))
-    writers = {
-        "post_messages": post_topic.stream_writer(delivery_records(posts, post_message())),
-        "error_messages": error_topic.stream_writer(error_records(deliveries)),
-    }
-    supervise(run.start(writer, name) for name, writer in writers.items())
+
+    def publish(batch: DataFrame, batch_id: int) -> None:
+        judged, outcome = materialise(batch), F.col("outcome")
+        posts = judged.where(outcome == statuses.PUBLISHED)
+        own_partition = posts.withColumn("partition_no", F.lit(_REPLAY_PARTITION))
+        post_topic.publish_batch(own_partition, f"replay-{batch_id}")
+        store.write_batch(REPLAY_OUTCOMES, judged, batch_id)
+        unreadable = judged.where(outcome == statuses.UNREADABLE)
+        store.write_batch(UNREADABLE_DELIVERIES, unreadable, batch_id)
+
+    letters = statuses.dead_letters(error_topic.subscribe(store.spark, run.checkpoint_dir))
+    replayed = statuses.recovered(letters, FeedFilter.parse(keywords, languages))
+    supervise([run.each_batch(replayed, REPLAY_OUTCOMES.name, publish)])
 
 
 def republish(posts: DataFrame, topic: Topic) -> None:
     """Publish every stored row that has an id as a post message, to backfill a consumer."""
-    topic.publish(not_null(posts, "id").select(post_message().alias("msg_value")))
+    messages = not_null(posts, "id").select("id", post_message())
+    topic.publish(messages.toDF("msg_key", "msg_value"))

@@ -10,22 +10,29 @@ from feedtide.functions.times import utc_day
 from feedtide.operators.activity import language_windows
 from feedtide.operators.history import merge_messages, newest_versions, written_between
 from feedtide.operators.messages import parse_messages
-from feedtide.operators.skew import Lookup
-from feedtide.schemas import DATE, LONG, POST, TEXT, extended, record
-from feedtide.sources.layouts import DayFolders, VersionFolders
-from feedtide.sources.stores import Store, Table, new_batch_id
+from feedtide.operators.rows import not_null
+from feedtide.operators.skew import Lookup, join_null_safe
+from feedtide.schemas import DATE, INT, LONG, POST, TEXT, extended, record
+from feedtide.sources.layouts import DayFolders
+from feedtide.sources.stores import Store, Table, no_rows
+from feedtide.sources.topics import placed
+from feedtide.sources.versions import VersionFolders
+from feedtide.streaming.backfill import BackfilledMetrics
 from feedtide.streaming.windows import LANGUAGE_METRICS
+from feedtide.workspace import materialise
 
 COMPACTED_POSTS = Table("posts_compacted", extended(POST, n_rows=LONG))
 POSTS_WITHOUT_ID = Table("posts_without_id", POST)
 
-_MERGED_POST = extended(POST, action=TEXT)
+_MERGED_POST = extended(POST, msg_offset=LONG, action=TEXT)
 _ARCHIVE = Table("posts_by_day", extended(POST, day=DATE))
-# Sums instead of a mean, so that more can be added, and the highest offset added so far.
+# A day has two kinds of rows, which are so saved together: its sums per language, and bitmaps of
+# the offsets that these count, one for each block of a partition's offsets.
+_SUMS = record(lang=TEXT, posts_count=LONG, n_new=LONG, n_chars=LONG)
 _DAY_REPORT = Table(
-    "languages_by_day",
-    record(lang=TEXT, posts_count=LONG, n_new=LONG, n_chars=LONG, last_offset=LONG, day=DATE),
+    "languages_by_day", extended(_SUMS, partition_no=INT, block=LONG, counted=LONG, day=DATE)
 )
+_BLOCK = ["day", "partition_no", "block"]
 
 
 def compact_history(posts: DataFrame, destination: Store) -> None:
@@ -50,10 +57,9 @@ def upsert_messages(records: DataFrame, folder: str, initial_posts: DataFrame) -
 def backfill_language_metrics(posts: DataFrame, store: Store) -> None:
     """Write the language metrics of stored posts, in place of those served for the same windows.
 
-    The backfill also outranks later updates by a stream that was started before it, whose state
-    lacks the backfilled posts. So leave out the minutes that the stream is still filling.
+    Posts that the stream brings later are added to the backfilled windows.
     """
-    store.write_batch(LANGUAGE_METRICS, language_windows(posts), new_batch_id())
+    BackfilledMetrics(store, LANGUAGE_METRICS).backfill(language_windows(posts))
 
 
 class DayArchive:
@@ -84,38 +90,53 @@ class DailyLanguageReport:
 
     def build(self, posts: DataFrame) -> None:
         """Replace the report with that of the stored ``posts``."""
-        self._folders.replace(_day_totals(posts.withColumn("msg_offset", F.lit(None).cast("long"))))
+        sums = _added_up(_as_sums(posts, is_new=False))
+        layout = no_rows(posts.sparkSession, _DAY_REPORT.schema)
+        self._folders.replace(layout.unionByName(sums, allowMissingColumns=True))
 
     def add(self, records: DataFrame) -> None:
         """Fold topic records in, rewriting only the days that they touch.
 
-        Each day remembers the highest offset that it holds and skips records up to it. So records
-        may be given again, but a call must not leave out any that precede its own. A Kafka topic
-        can promise that only if it has one partition.
+        Each day remembers exactly which offsets of each partition it holds, at about a bit apiece.
+        So records may be given in any order and any number of times.
         """
-        report = self._folders.read(records.sparkSession)
-        last_offsets = report.groupBy("day").agg(F.max("last_offset").alias("reached"))
-        reached = Lookup(last_offsets, "day", nulls_match=True)
-        messages = parse_messages(records, ["created_at", "lang", "content_txt"])
-        compared = reached.join_to(messages.withColumn("day", utc_day("created_at")), "left")
-        unseen = F.col("reached").isNull() | (F.col("msg_offset") > F.col("reached"))
-        additions = Lookup(_day_totals(compared.where(unseen)), "day", nulls_match=True)
-
-        touched = additions.join_to(report, "left_semi", skewed=False)
-        sums = [F.sum(name).alias(name) for name in ("posts_count", "n_new", "n_chars")]
-        merged = touched.unionByName(additions.table).groupBy("day", "lang")
-        self._folders.replace_days(merged.agg(*sums, F.max("last_offset").alias("last_offset")))
+        position = ["partition_no", "partition_offset"]
+        messages = parse_messages(placed(records), ["created_at", "lang", "content_txt"], position)
+        arrived = materialise(
+            _as_sums(messages, is_new=True)
+            .dropDuplicates(position)
+            .withColumn("block", F.shiftright("partition_offset", 6))
+            .withColumn("bit", F.expr("shiftleft(1L, int(partition_offset & 63))"))
+        )
+        held = _of_same_days(self._folders.read(records.sparkSession), arrived)
+        bitmaps = not_null(held, "counted").select(*_BLOCK, "counted")
+        compared = join_null_safe(arrived, bitmaps, _BLOCK, "left")
+        new = materialise(compared.where(F.zeroifnull("counted").bitwiseAND(F.col("bit")) == 0))
+
+        additions = new.withColumn("counted", F.col("bit")).select(*held.columns)
+        both = _of_same_days(held, new).unionByName(additions)
+        blocks = not_null(both, "counted").groupBy(*_BLOCK)
+        counted = blocks.agg(F.bit_or("counted").alias("counted"))
+        self._folders.replace_days(_added_up(both).unionByName(counted, allowMissingColumns=True))
 
     def read(self, spark: SparkSession) -> DataFrame:
         """The report; ``n_new`` is the part of ``posts_count`` that came from the topic."""
         avg_len = (F.col("n_chars") / F.col("posts_count")).alias("avg_len")
-        return self._folders.read(spark).select("day", "lang", "posts_count", "n_new", avg_len)
+        sums = not_null(self._folders.read(spark), "posts_count")
+        return sums.select("day", "lang", "posts_count", "n_new", avg_len)
 
 
-def _day_totals(posts: DataFrame) -> DataFrame:
-    return posts.groupBy(utc_day("created_at").alias("day"), "lang").agg(
-        F.count("*").alias("posts_count"),
-        F.count("msg_offset").alias("n_new"),
-        F.sum(text_length("content_txt")).alias("n_chars"),
-        F.max("msg_offset").alias("last_offset"),
-    )
+def _as_sums(posts: DataFrame, is_new: bool) -> DataFrame:
+    counts = {"posts_count": F.lit(1), "n_new": F.lit(int(is_new))}
+    measures = {"n_chars": text_length("content_txt"), "day": utc_day("created_at")}
+    return posts.withColumns(counts | measures).drop("created_at", "content_txt")
+
+
+def _added_up(sums: DataFrame) -> DataFrame:
+    totals = [F.sum(name).alias(name) for name in ("posts_count", "n_new", "n_chars")]
+    return not_null(sums, "posts_count").groupBy("day", "lang").agg(*totals)
+
+
+def _of_same_days(report: DataFrame, messages: DataFrame) -> DataFrame:
+    days = Lookup(messages.select("day").distinct(), "day", nulls_match=True)
+    return days.join_to(report, "left_semi", skewed=False)

@@ -12,6 +12,7 @@ from feedtide.streaming.runner import Consumer
 MONITORS: dict[str, Consumer] = {
     "quarantine": posts.start_quarantine,
     "unique-posts": posts.start_unique_posts,
+    "current-posts": posts.start_current_posts,
     "closed-windows": windows.start_closed_windows,
     "trending": hashtags.start_trending,
     "heavy-hashtags": hashtags.start_hashtag_summary,
@@ -25,6 +26,7 @@ LIVE_VIEWS: dict[str, Callable[[Store], DataFrame]] = {
     "user-metrics": lambda store: store.read(windows.USER_METRICS),
     "quarantine": lambda store: store.read(posts.QUARANTINE),
     "unique-posts": lambda store: store.read(posts.UNIQUE_POSTS),
+    "current-posts": posts.read_current_posts,
     "closed-windows": lambda store: store.read(windows.CLOSED_WINDOWS),
     "trending": hashtags.read_trending,
     "heavy-hashtags": hashtags.read_heavy_hashtags,

@@ -3,13 +3,15 @@
 from datetime import timedelta
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from feedtide.functions.text import text_length
+from feedtide.functions.times import utc_day
 from feedtide.operators.activity import count_and_mean_length
 from feedtide.operators.rows import stacked
-from feedtide.schemas import DOUBLE, INSTANT, LONG, TEXT, record
-from feedtide.sources.stores import Store
+from feedtide.schemas import DATE, DOUBLE, INSTANT, LONG, TEXT, record
+from feedtide.sources.stores import Store, Table
 from feedtide.sources.topics import EARLIEST, Topic
 from feedtide.streaming.posts import RAW_POSTS, start_raw_posts
 from feedtide.streaming.runner import StreamRun, run_consumers
@@ -20,6 +22,9 @@ from feedtide.streaming.windows import (
     start_user_metrics,
 )
 
+STREAM_TABLES = {"raw": RAW_POSTS, "lang": LANGUAGE_METRICS, "user": USER_METRICS}
+
+_INVENTORY = record(output=TEXT, day=DATE, n_rows=LONG, posts_count=LONG, avg_length=DOUBLE)
 _OVERVIEW = record(
     output=TEXT, window_start=INSTANT, group_key=TEXT, posts_count=LONG, avg_length=DOUBLE
 )
@@ -45,6 +50,33 @@ def run_post_stream(
     run_consumers(topic, store, run, outputs, starting)
 
 
+def consolidate_stream_tables(store: Store) -> list[str]:
+    """Absorb the batches of all three tables and drop superseded windows. The stream may go on.
+
+    Returns the obsolete folders of earlier runs. They are no longer read, and their owner may
+    remove them; those that this run wrote are removed here.
+    """
+    for table in STREAM_TABLES.values():
+        store.consolidate(table)
+    return [left for table in STREAM_TABLES.values() for left in store.discard_obsolete(table)]
+
+
+def read_stream_inventory(store: Store) -> DataFrame:
+    """Per table and UTC day, every stored row, superseded versions of windows included."""
+
+    def inventory(table: Table, *measures: Column) -> DataFrame:
+        by_day = store.read_batches(table).groupBy(utc_day(table.time_column).alias("day"))
+        return by_day.agg(F.count("*").alias("n_rows"), *measures)
+
+    mean = F.avg("avg_length").alias("avg_length")
+    outputs = {
+        "raw": inventory(RAW_POSTS, F.avg(text_length("content_txt")).alias("avg_length")),
+        "lang": inventory(LANGUAGE_METRICS, F.sum("posts_count").alias("posts_count"), mean),
+        "user": inventory(USER_METRICS, mean),
+    }
+    return stacked(outputs, _INVENTORY)
+
+
 def read_stream_overview(store: Store) -> DataFrame:
     """The job's tables in one: the raw table's size and mean length, and every served window."""
     outputs = {

@@ -44,18 +44,27 @@ def newest_versions(posts: DataFrame) -> DataFrame:
 def merge_messages(posts: DataFrame, records: DataFrame) -> DataFrame:
     """The posts, with each id's last message in place of its stored rows or added to them.
 
-    ``action`` says whether a row was ``kept``, ``updated`` or ``inserted``.
+    ``action`` says whether a row was ``kept``, ``updated`` or ``inserted``. A row from a message
+    keeps its ``msg_offset``, so that no older one replaces it in a later merge.
     """
-    last = F.max_by(F.struct(*POST.names), "msg_offset").alias("post")
+    columns = [*POST.names, "msg_offset"]
+    if "msg_offset" not in posts.columns:
+        posts = posts.withColumn("msg_offset", F.lit(None).cast("long"))
     messages = not_null(parse_messages(records), "id")
-    incoming = materialise(messages.groupBy("id").agg(last).select("post.*"))
+    incoming = materialise(_last_per_id(messages.withColumn("is_stored", F.lit(False))))
     incoming_ids = Lookup(incoming.select("id"), "id")
 
-    kept = incoming_ids.join_to(posts.select(*POST.names), "left_anti")
-    replaced = incoming_ids.join_to(posts.select("id"), "left_semi").distinct()
-    updates = replaced.withColumn("action", F.lit("updated")).hint("merge")
-    changed = incoming.join(updates, "id", "left").fillna({"action": "inserted"})
-    return kept.withColumn("action", F.lit("kept")).unionByName(changed)
+    kept = incoming_ids.join_to(posts.select(*columns), "left_anti")
+    rivals = incoming_ids.join_to(posts.select(*columns), "left_semi")
+    changed = _last_per_id(rivals.withColumn("is_stored", F.lit(True)).unionByName(incoming))
+    action = F.when(F.col("is_stored"), "updated").otherwise("inserted").alias("action")
+    return kept.withColumn("action", F.lit("kept")).unionByName(changed.select(*columns, action))
+
+
+def _last_per_id(rows: DataFrame) -> DataFrame:
+    last = F.max_by(F.struct(*POST.names, "msg_offset"), "msg_offset").alias("post")
+    per_id = rows.groupBy("id").agg(last, F.bool_or("is_stored").alias("is_stored"))
+    return per_id.select("post.*", "is_stored")
 
 
 def day_inventory(archive: DataFrame) -> DataFrame:

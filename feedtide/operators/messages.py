@@ -31,20 +31,29 @@ def post_message() -> Column:
     return to_json_line(*[values[field].alias(field) for field in POST_MESSAGE.names])
 
 
-def decode_messages(records: DataFrame) -> DataFrame:
-    """The ten fields of each message as they were published, without defaults."""
+def decode_messages(records: DataFrame, *kept: Column) -> DataFrame:
+    """``kept`` and the ten fields of each message as they were published, without defaults."""
     message = F.from_json(F.col("msg_value").cast("string"), POST_MESSAGE)
-    return records.select(message.alias("message")).select("message.*")
+    return records.select(*kept, message.alias("message")).select("*", "message.*").drop("message")
 
 
-def parse_messages(records: DataFrame, columns: Sequence[str] = tuple(POST.names)) -> DataFrame:
-    """Each record's offset and arrival time with the post ``columns`` read from its value.
+def parse_messages(
+    records: DataFrame,
+    columns: Sequence[str] = tuple(POST.names),
+    kept: Sequence[str] = ("msg_offset", "appended_at"),
+) -> DataFrame:
+    """Each record's ``kept`` columns with the post ``columns`` read from its value.
 
     No record is dropped. A field of the wrong kind is null and spoils no other; a value that is
     no JSON object gives nulls throughout; a missing language is ``und``. Only the fields behind
     ``columns`` are decoded.
     """
-    return _with_post(records, columns).select("msg_offset", "appended_at", "post.*")
+    return _with_post(records, columns).select(*kept, "post.*")
+
+
+def keyed_by_post(records: DataFrame) -> DataFrame:
+    """Topic records with the id of their post, if they have one, as ``msg_key``."""
+    return parse_messages(records, ["id"], TOPIC_RECORD.names).withColumnRenamed("id", "msg_key")
 
 
 def judge_messages(records: DataFrame) -> DataFrame:

@@ -9,11 +9,11 @@ from feedtide.functions.markup import with_plain_text
 from feedtide.functions.once import with_evaluated
 from feedtide.functions.times import format_instant, parse_instant, utc_hour
 from feedtide.operators.filters import FeedFilter
+from feedtide.operators.messages import post_message
 from feedtide.schemas import (
     DELIVERY,
     JSON_VALUE,
     LONG,
-    POST,
     TEXT,
     TEXT_LIST,
     UNDETERMINED,
@@ -34,6 +34,9 @@ _STRING_FIELDS = ("created_at", "language", "content")
 ACCOUNT = record(id=TEXT, acct=TEXT)
 TAG = record(name=TEXT)
 
+NOT_OBJECT = "not_object"
+PUBLISHED, FILTERED, UNREADABLE = "published", "filtered", "unreadable"
+
 # The JSON value of a record on the error topic.
 ERROR_MESSAGE = record(error=TEXT, delivery_id=LONG, received_at=TEXT, payload=TEXT)
 
@@ -41,13 +44,18 @@ ERROR_MESSAGE = record(error=TEXT, delivery_id=LONG, received_at=TEXT, payload=T
 def read_statuses(deliveries: DataFrame) -> DataFrame:
     """Each delivery with the post columns except ``content_txt``, and a ``reason`` if rejected.
 
-    Absent fields get defaults. A status whose time is no string is dated by its arrival.
+    Absent fields get defaults, and so do the ``bad_fields`` that a rejection rests on. A status
+    without a usable time is dated by its arrival.
     """
     typed, language = F.col("typed"), F.nullif(F.col("strings.language"), F.lit(""))
-    tag_names = F.transform(typed["tags"], lambda tag: F.coalesce(tag["name"], F.lit("")))
+    is_bad = _bad_fields()
+    bad_fields = [F.when(bad, name) for name, bad in is_bad.items()]
+    tags = F.when(~is_bad["tags"], typed["tags"])
+    tag_names = F.transform(tags, lambda tag: F.coalesce(tag["name"], F.lit("")))
     return _checked(deliveries, STATUS).select(
         *DELIVERY.names,
         "reason",
+        F.array_compact(F.array(*bad_fields)).alias("bad_fields"),
         F.col("raw.id").alias("id"),
         F.coalesce(typed["created_at"], "received_at").alias("created_at"),
         typed["account"]["acct"].alias("username"),
@@ -79,55 +87,89 @@ def _checked(deliveries: DataFrame, fields: T.StructType) -> DataFrame:
     return with_evaluated(with_strings, "typed", typed).withColumn("reason", _rejection_reason())
 
 
-def _rejection_reason() -> Column:
+def _bad_fields() -> dict[str, Column]:
+    """For each checked field, whether it alone gets a status rejected."""
+
     def unusable(field: str, given: str = "raw") -> Column:
         return F.col(given)[field].isNotNull() & F.col("typed")[field].isNull()
 
+    return {
+        "account": unusable("account"),
+        "created_at": unusable("created_at", given="strings"),
+        "favourites_count": unusable("favourites_count"),
+        "reblogs_count": unusable("reblogs_count"),
+        "tags": unusable("tags") | F.exists("typed.tags", lambda tag: tag.isNull()),
+    }
+
+
+def _rejection_reason() -> Column:
+    is_bad = _bad_fields()
     return (
-        F.when(F.col("raw").isNull(), "not_object")
-        .when(unusable("tags") | F.exists("typed.tags", lambda tag: tag.isNull()), "bad_tags")
-        .when(unusable("account"), "bad_account")
-        .when(unusable("favourites_count") | unusable("reblogs_count"), "bad_count")
-        .when(unusable("created_at", given="strings"), "bad_time")
+        F.when(F.col("raw").isNull(), NOT_OBJECT)
+        .when(is_bad["tags"], "bad_tags")
+        .when(is_bad["account"], "bad_account")
+        .when(is_bad["favourites_count"] | is_bad["reblogs_count"], "bad_count")
+        .when(is_bad["created_at"], "bad_time")
     )
 
 
 def accepted_statuses(deliveries: DataFrame) -> DataFrame:
     """The deliveries that can become posts, flattened, before any filter."""
     accepted = read_statuses(deliveries).where(F.col("reason").isNull())
-    return accepted.drop("payload", "reason")
+    return accepted.drop("payload", "reason", "bad_fields")
 
 
-def collected_posts(deliveries: DataFrame, feed_filter: FeedFilter) -> DataFrame:
-    """The posts that pass the filter, with the delivery that brought each.
+def collected_records(deliveries: DataFrame, feed_filter: FeedFilter) -> DataFrame:
+    """One topic record per post that passes the filter and, with ``is_error``, per rejection.
 
-    Languages are tested first, so that only the remaining bodies are turned into text.
+    Each payload is parsed once. Languages are tested first, so that only the remaining bodies are
+    turned into text.
     """
-    candidates = accepted_statuses(deliveries).where(feed_filter.allows_language())
-    with_text = with_plain_text(candidates, "content_txt", F.col("content_html"))
-    kept = with_text.where(feed_filter.finds_keyword())
-    return kept.select("delivery_id", "received_at", *POST.names)
+    is_error = F.col("reason").isNotNull()
+    candidates = read_statuses(deliveries).where(is_error | feed_filter.allows_language())
+    slim = candidates.withColumn("payload", F.when(is_error, F.col("payload")))
+    with_text = with_plain_text(slim, "content_txt", F.when(~is_error, F.col("content_html")))
+    message = F.when(is_error, _error_message()).otherwise(post_message())
+    return with_text.where(is_error | feed_filter.finds_keyword()).select(
+        *_record(message), F.col("id").alias("msg_key"), is_error.alias("is_error")
+    )
 
 
 def error_records(deliveries: DataFrame) -> DataFrame:
     """One topic record per rejected delivery, holding the reason and all it takes to replay it."""
-    message = to_json_line(
-        F.col("reason").alias("error"),
-        "delivery_id",
-        format_instant("received_at").alias("received_at"),
-        "payload",
-    )
     rejected = _checked(deliveries, _CHECKED_FIELDS).where(F.col("reason").isNotNull())
-    return delivery_records(rejected, message)
+    return rejected.select(*_record(_error_message()))
+
 
+def recovered(deliveries: DataFrame, feed_filter: FeedFilter) -> DataFrame:
+    """Rejected deliveries with their ``outcome`` once their ``dropped_fields`` are left out.
 
-def delivery_records(deliveries: DataFrame, message: Column) -> DataFrame:
-    """Topic records that carry ``message`` and keep the order and arrival time of deliveries."""
-    return deliveries.select(
+    Those that are then published also have the columns of their topic record.
+    """
+    statuses = with_plain_text(read_statuses(deliveries), "content_txt", F.col("content_html"))
+    passes = feed_filter.allows_language() & feed_filter.finds_keyword()
+    outcome = F.when(F.col("reason") == NOT_OBJECT, UNREADABLE).when(passes, PUBLISHED)
+    return statuses.select(
+        *DELIVERY.names,
+        outcome.otherwise(FILTERED).alias("outcome"),
+        F.col("bad_fields").alias("dropped_fields"),
+        *_record(F.when(outcome == PUBLISHED, post_message())),
+        F.col("id").alias("msg_key"),
+    )
+
+
+def _error_message() -> Column:
+    received_at = format_instant("received_at").alias("received_at")
+    return to_json_line(F.col("reason").alias("error"), "delivery_id", received_at, "payload")
+
+
+def _record(message: Column) -> list[Column]:
+    """A topic record that carries ``message`` and keeps a delivery's place and arrival time."""
+    return [
         F.col("delivery_id").alias("msg_offset"),
         F.col("received_at").alias("appended_at"),
         message.cast("binary").alias("msg_value"),
-    )
+    ]
 
 
 def dead_letters(records: DataFrame) -> DataFrame:

@@ -4,15 +4,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedtide.functions.times import parse_instant
-from feedtide.jobs.ingest import run_ingest
+from feedtide.jobs.ingest import REPLAY_OUTCOMES, replay_dead_letters, run_ingest
 from feedtide.operators import filters, statuses
 from feedtide.operators.filters import FeedFilter
 from feedtide.operators.messages import decode_messages
 from feedtide.plans import shared_sql as sql
 from feedtide.sources.dataset import read_input, read_spread, stream_input
+from feedtide.sources.stores import FolderStore
 from feedtide.sources.topics import FolderTopic
 from feedtide.streaming.runner import StreamRun
-from feedtide.workspace import new_folder
+from feedtide.workspace import materialise, new_folder
 
 _STATUSES = f"""status_docs AS (
     SELECT delivery_id, {sql.utc("received_at")} AS received_at, payload,
@@ -37,6 +38,11 @@ statuses AS (
     FROM typed)"""
 
 
+def _quarantine(spark: SparkSession, data_dir: str, errors: FolderTopic) -> None:
+    # Saved first, because putting the records in order would otherwise parse the feed twice.
+    errors.append(materialise(statuses.error_records(read_spread(spark, data_dir, "status_feed"))))
+
+
 def status_ingest_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the collector over the feed, and return the post messages that it published."""
     folder = new_folder(spark, "ingest")
@@ -81,10 +87,24 @@ SELECT delivery_id, received_at, reason, payload FROM statuses WHERE reason IS N
 def status_dead_letters(spark: SparkSession, data_dir: str) -> DataFrame:
     """Send the deliveries that cannot become posts to an error topic, and return them from it."""
     errors = FolderTopic(new_folder(spark, "dead-letters"))
-    errors.append(statuses.error_records(read_spread(spark, data_dir, "status_feed")))
+    _quarantine(spark, data_dir, errors)
     return statuses.dead_letters(errors.read(spark))
 
 
+def dead_letter_replay_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Replay the saved rejections without their bad fields, and return each one's outcome."""
+    folder = new_folder(spark, "replay")
+    posts, errors = FolderTopic(f"{folder}/posts"), FolderTopic(f"{folder}/errors")
+    store = FolderStore(spark, f"{folder}/tables")
+    _quarantine(spark, data_dir, errors)
+    replay_dead_letters(errors, posts, store, StreamRun(f"{folder}/checkpoints"))
+
+    published = decode_messages(posts.read(spark), F.col("msg_offset").alias("delivery_id"))
+    dated = published.withColumn("created_at", parse_instant(F.col("created_at")))
+    outcomes = store.read(REPLAY_OUTCOMES).join(dated, "delivery_id", "left")
+    return outcomes.drop("user_id", "content_html")
+
+
 def ingest_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per hour, the deliveries rejected, dropped by each default filter, or published."""
     return statuses.hourly_funnel(read_spread(spark, data_dir, "status_feed"), FeedFilter.parse())

@@ -9,16 +9,32 @@ from feedtide.plans import shared_sql as sql
 from feedtide.plans.training_inputs import save_trained_model
 from feedtide.sources.dataset import read_input, read_spread, stream_input
 from feedtide.sources.stores import FolderStore, Store
+from feedtide.sources.topics import FolderTopic
 from feedtide.streaming import hashtags, posts, sentiment, users, windows
 from feedtide.streaming.runner import Consumer, StreamRun, supervise
 from feedtide.workspace import new_folder
 
 
-def _consume(spark: SparkSession, data_dir: str, start: Consumer) -> Store:
-    """Run one consumer over ``post_messages``, and return the store that it wrote to."""
+def _consume(
+    spark: SparkSession, data_dir: str, start: Consumer, order: str | None = None
+) -> Store:
+    """Run one consumer over ``post_messages``, and return the store that it wrote to.
+
+    The table's files are in no order, so for a consumer that needs one they go through a topic.
+    """
     folder = new_folder(spark, "stream")
     store, run = FolderStore(spark, f"{folder}/tables"), StreamRun(f"{folder}/checkpoints")
-    supervise([start(stream_input(spark, data_dir, "post_messages"), store, run)])
+    if order is None:
+        records = stream_input(spark, data_dir, "post_messages")
+    else:
+        topic = FolderTopic(f"{folder}/topic")
+        archived = read_input(spark, data_dir, "post_messages")
+        if order == "msg_offset":
+            topic.append(archived)
+        else:
+            topic.publish(archived.repartitionByRange(order, "msg_offset"))
+        records = topic.subscribe(spark, run.checkpoint_dir)
+    supervise([start(records, store, run)])
     return store
 
 
@@ -63,7 +79,8 @@ QUALIFY msg_offset = min(msg_offset) OVER (PARTITION BY id)
 
 def stream_unique_posts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each post once, as its first message had it."""
-    unique = _consume(spark, data_dir, posts.start_unique_posts).read(posts.UNIQUE_POSTS)
+    store = _consume(spark, data_dir, posts.start_unique_posts, order="msg_offset")
+    unique = store.read(posts.UNIQUE_POSTS)
     return unique.select("id", "msg_offset", "created_at", "username", "lang", "content_txt")
 
 
@@ -105,7 +122,8 @@ WHERE window_end <= (SELECT max(created_at) - INTERVAL 10 MINUTES FROM on_time)
 
 def stream_closed_windows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The per-minute language metrics that are final after ten minutes of allowed lateness."""
-    return _consume(spark, data_dir, windows.start_closed_windows).read(windows.CLOSED_WINDOWS)
+    store = _consume(spark, data_dir, windows.start_closed_windows, order="appended_at")
+    return store.read(windows.CLOSED_WINDOWS)
 
 
 LATE_MESSAGE_AUDIT_SQL = f"""
@@ -197,7 +215,8 @@ FROM messages WHERE username IS NOT NULL GROUP BY username HAVING count(*) >= 5
 
 def stream_active_users(spark: SparkSession, data_dir: str) -> DataFrame:
     """The live report of active users, with the moment of each one's fifth post."""
-    return users.read_active_users(_consume(spark, data_dir, users.start_active_users))
+    store = _consume(spark, data_dir, users.start_active_users, order="msg_offset")
+    return users.read_active_users(store)
 
 
 def stream_sentiment_windows(spark: SparkSession, data_dir: str) -> DataFrame:

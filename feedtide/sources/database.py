@@ -1,7 +1,9 @@
 """Tables in a relational database, over JDBC."""
 
+import dataclasses
 import re
-from collections.abc import Callable, Iterator, Mapping
+import uuid
+from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
 
 from py4j.java_gateway import JavaObject
@@ -10,6 +12,7 @@ from pyspark.sql import Column, DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from feedtide.functions.times import HOURS_PER_DAY, MICROS_PER_HOUR
 from feedtide.sources.stores import BATCH_ID, Store, Table, no_rows
 from feedtide.workspace import materialise
 
@@ -21,6 +24,10 @@ DEFAULT_CONNECTIONS = 8
 # skewed ids and times are.
 _SHARD = "row_shard"
 _SHARDS = 1024
+# Tables with a key carry a 128-bit hash of it. Unlike text, which a database may pad, fold or
+# refuse to compare, that compares exactly everywhere and is never null.
+_KEY_HASHES = ("key_high", "key_low")
+_DAYS_BEFORE_1970 = 719_162
 
 _WRITE_ATTEMPTS = 3
 _TABLE_NAME = re.compile(r"[A-Za-z_]\w*(\.[A-Za-z_]\w*)*", re.ASCII)
@@ -35,7 +42,8 @@ class DatabaseStore(Store):
     default. At most ``connections`` tasks talk to the database at a time.
 
     NaN and infinities are stored as null, and lists as JSON text. PostgreSQL gets lists as arrays
-    and, since it refuses the character NUL, the replacement character in place of that.
+    and, since it refuses the character NUL, the replacement character in place of that. Other
+    databases would shift times by the JVM's time zone, and get them as microseconds since 1970.
     """
 
     def __init__(
@@ -73,44 +81,83 @@ class DatabaseStore(Store):
         return True
 
     def replace(self, table: Table, rows: DataFrame) -> None:
-        self._insert_once(table, rows, 0, "1 = 1", lambda: self._make_empty(table))
+        """Fill a staging table, then move its rows over in one transaction.
+
+        A table that has the right columns so keeps its views, grants and indexes.
+        """
+        qualifier = "".join(_name(table).rpartition(".")[:2])
+        staging = dataclasses.replace(table, name=f"{qualifier}staging_{uuid.uuid4().hex}")
+        self._send(staging, self._layout(table), "error")
+        try:
+            self._insert_once(staging, rows, 0, "1 = 1")
+            if not self.exists(table) or self._stored_schema(table) != self._stored_schema(staging):
+                self._create(table)
+            move = f"INSERT INTO {table.name} SELECT * FROM {staging.name}"
+            self._execute(f"DELETE FROM {table.name}", move)
+        finally:
+            self._execute(f"DROP TABLE {staging.name}")
 
     def write_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         if not table.batched:
             raise ValueError(f"table {table.name} is not written in batches")
+        self.create_if_absent(table)
+        self._insert_once(table, rows, batch_id, f"{self.quoted(BATCH_ID)} = {batch_id:d}")
+
+    def consolidate(self, table: Table) -> None:
+        """Delete the rows that later batches have superseded."""
+        if table.key and self.exists(table):
+            self._execute(f"DELETE FROM {_name(table)} WHERE {self._is_superseded(table)}")
+
+    def create_if_absent(self, table: Table) -> None:
+        """Make the table, empty, unless it exists."""
         if not self.exists(table):
             self._create(table)
-            index = f"{table.name.rpartition('.')[2]}_by_batch"
-            self._execute(f"CREATE INDEX {index} ON {_name(table)} ({self._quoted(BATCH_ID)})")
-        in_batch = f"{self._quoted(BATCH_ID)} = {batch_id:d}"
-        clear = f"DELETE FROM {_name(table)} WHERE {in_batch}"
-        self._insert_once(table, rows, batch_id, in_batch, lambda: self._execute(clear))
-
-    def _insert_once(
-        self, table: Table, rows: DataFrame, batch_id: int, scope: str, clear: Callable[[], None]
-    ) -> None:
+
+    def define_view(self, view: Table, query: str) -> None:
+        """Make ``query`` a lasting view with the columns of ``view``, unless there is one."""
+        if not self.exists(view):
+            columns = ", ".join(map(self.quoted, view.schema.names))
+            self._execute(f"CREATE VIEW {_name(view)} ({columns}) AS {query}")
+
+    def latest_versions_sql(self, table: Table) -> str:
+        """A query that the database answers with the latest version of each of the table's keys."""
+        columns = ", ".join(map(self.quoted, table.schema.names))
+        return f"SELECT {columns} FROM {_name(table)} WHERE NOT {self._is_superseded(table)}"
+
+    def utc_day_sql(self, column: str) -> str:
+        """An expression for the UTC date of a stored time, in any time zone of server or client."""
+        if self.is_postgresql:
+            return f"CAST({self.quoted(column)} AT TIME ZONE 'UTC' AS DATE)"
+        # Counted from the year 1, so that the division rounds down before 1970 too.
+        per_day = HOURS_PER_DAY * MICROS_PER_HOUR
+        days = f"({self.quoted(column)} + {_DAYS_BEFORE_1970 * per_day}) / {per_day}"
+        number = f"CAST({days} - {_DAYS_BEFORE_1970} AS INTEGER)"
+        noon = f"{{fn TIMESTAMPADD(SQL_TSI_DAY, {number}, {{ts '1970-01-01 12:00:00'}})}}"
+        return f"CAST({noon} AS DATE)"
+
+    def _is_superseded(self, table: Table) -> str:
+        name, batch = _name(table), self.quoted(BATCH_ID)
+        same_key = " AND ".join(f"later.{c} = {name}.{c}" for c in map(self.quoted, _KEY_HASHES))
+        is_later = f"later.{batch} > {name}.{batch}"
+        return f"EXISTS (SELECT 1 FROM {name} later WHERE {same_key} AND {is_later})"
+
+    def _insert_once(self, table: Table, rows: DataFrame, batch_id: int, scope: str) -> None:
         """Clear the rows in ``scope``, insert ``rows`` and check that each arrived once.
 
         The rows are computed before anything is cleared. Every task commits by itself, so one
         that is lost just after its commit runs again and inserts its rows twice; the count shows
         that, and the write is repeated.
         """
-        stored = materialise(self._encode(table, rows, batch_id).repartition(self.connections))
+        dealt = self._encode(table, rows, batch_id).repartition(self.connections)
+        stored = materialise(dealt.sortWithinPartitions(_SHARD) if table.batched else dealt)
         n_rows = stored.count()
         for _ in range(_WRITE_ATTEMPTS):
-            clear()
+            self._execute(f"DELETE FROM {_name(table)} WHERE {scope}")
             self._send(table, stored, "append")
             if self._count(table, scope) == n_rows:
                 return
         raise RuntimeError(f"table {table.name} does not hold the rows that were sent to it")
 
-    def _make_empty(self, table: Table) -> None:
-        """Truncate a table that has the right columns, to keep its views, grants and indexes."""
-        if self.exists(table) and self._stored_schema(table).names == self._layout(table).columns:
-            self._execute(f"TRUNCATE TABLE {_name(table)}")
-        else:
-            self._create(table)
-
     def _layout(self, table: Table) -> DataFrame:
         return self._encode(table, no_rows(self.spark, table.schema), 0)
 
@@ -119,6 +166,13 @@ class DatabaseStore(Store):
 
     def _create(self, table: Table) -> None:
         self._send(table, self._layout(table), "overwrite")
+        indexes = {"batch": [BATCH_ID], "shard": [_SHARD]} if table.batched else {}
+        if table.key:
+            indexes["key"] = [*_KEY_HASHES, BATCH_ID]
+        for purpose, columns in indexes.items():
+            index = f"{table.name.rpartition('.')[2]}_by_{purpose}"
+            listed = ", ".join(map(self.quoted, columns))
+            self._execute(f"CREATE INDEX {index} ON {_name(table)} ({listed})")
 
     def _send(self, table: Table, stored: DataFrame, mode: str) -> None:
         writer = stored.write.option("batchsize", ROWS_PER_INSERT)
@@ -129,6 +183,9 @@ class DatabaseStore(Store):
         if table.batched:
             shard = F.pmod(F.hash(F.monotonically_increasing_id()), F.lit(_SHARDS))
             columns += [F.lit(batch_id).cast("long").alias(BATCH_ID), shard.alias(_SHARD)]
+        if table.key:
+            key = [part for name in table.key for part in (F.col(name).isNull(), F.col(name))]
+            columns += [F.xxhash64(F.lit(name), *key).alias(name) for name in _KEY_HASHES]
         return rows.select(*columns)
 
     def _stored_value(self, field: T.StructField) -> Column:
@@ -137,6 +194,8 @@ class DatabaseStore(Store):
             return F.transform(value, _without_nul) if self.is_postgresql else F.to_json(value)
         if isinstance(field.dataType, T.StringType) and self.is_postgresql:
             return _without_nul(value)
+        if isinstance(field.dataType, T.TimestampType) and not self.is_postgresql:
+            return F.unix_micros(value)
         if isinstance(field.dataType, T.DoubleType):
             return F.when(F.abs(value) < float("inf"), value)
         return value
@@ -146,20 +205,21 @@ class DatabaseStore(Store):
         stored = self._reader().load(dbtable=_name(table), **self._ranges(table, stored_schema))
 
         def decoded(field: T.StructField) -> Column:
-            is_text = isinstance(stored_schema[field.name].dataType, T.StringType)
-            if isinstance(field.dataType, T.ArrayType) and is_text:
-                return F.from_json(field.name, field.dataType)
-            return F.col(field.name).cast(field.dataType)
+            wanted, found = field.dataType, stored_schema[field.name].dataType
+            if isinstance(wanted, T.ArrayType) and isinstance(found, T.StringType):
+                return F.from_json(field.name, wanted)
+            if isinstance(wanted, T.TimestampType) and isinstance(found, T.NumericType):
+                return F.timestamp_micros(F.col(field.name).cast("long"))
+            return F.col(field.name).cast(wanted)
 
         return stored.select(*[decoded(field).alias(field.name) for field in schema])
 
     def _ranges(self, table: Table, stored_schema: T.StructType) -> dict[str, object]:
         """Options that divide a scan: by shard, or by time in a table that has no shards."""
-        times = [f.name for f in stored_schema if isinstance(f.dataType, T.TimestampType)]
         if _SHARD in stored_schema.names:
             column, (low, high) = _SHARD, (0, _SHARDS)
-        elif times:
-            column, (low, high) = times[0], self._bounds(table, times[0])
+        elif table.time_column:
+            column, (low, high) = table.time_column, self._bounds(table, table.time_column)
         else:
             return {}
         if low is None:
@@ -168,7 +228,7 @@ class DatabaseStore(Store):
         return bounds | {"numPartitions": self.connections}
 
     def _bounds(self, table: Table, column: str) -> tuple[str | None, str | None]:
-        quoted = self._quoted(column)
+        quoted = self.quoted(column)
         query = f"SELECT MIN({quoted}) AS low, MAX({quoted}) AS high FROM {_name(table)}"
         bounds = self._reader().option("query", query).load()
         return bounds.select(*[bounds[name].cast("string") for name in bounds.columns]).first()
@@ -183,11 +243,20 @@ class DatabaseStore(Store):
             result.next()
             return result.getLong(1)
 
-    def _execute(self, sql: str) -> None:
+    def _execute(self, *commands: str) -> None:
+        """Run ``commands`` as one transaction."""
         with self._statement() as statement:
-            statement.executeUpdate(sql)
-
-    def _quoted(self, column: str) -> str:
+            connection = statement.getConnection()
+            connection.setAutoCommit(False)
+            try:
+                for command in commands:
+                    statement.executeUpdate(command)
+                connection.commit()
+            finally:
+                connection.rollback()
+
+    def quoted(self, column: str) -> str:
+        """A column's name as this database's SQL needs it."""
         dialect = self.spark._jvm.org.apache.spark.sql.jdbc.JdbcDialects.get(self.url)
         return dialect.quoteIdentifier(column)
 

@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 from feedtide import schemas
 from feedtide.schemas import DOUBLE, INT, LONG, TEXT, extended, record
 from feedtide.sources.files import SharedPath
+from feedtide.sources.topics import bounded_batches
+from feedtide.sources.versions import TableFolders
 from feedtide.workspace import new_folder
 
 INPUT_SCHEMAS = {
@@ -30,7 +32,11 @@ _MIN_BYTES_PER_TASK = 256 * 1024
 def read_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table, with its declared schema."""
     schema = INPUT_SCHEMAS[name]
-    return spark.read.schema(schema).parquet(table_path(spark, data_dir, name)).select(*schema.names)
+    paths = [table_path(spark, data_dir, name)]
+    if spark.conf.get(f"{TABLE_SETTINGS_PREFIX}{name}", None):
+        stored = TableFolders(spark, *paths)
+        paths = [*stored.parts.values(), *stored.batches] or paths
+    return spark.read.schema(schema).parquet(*paths).select(*schema.names)
 
 
 def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -41,12 +47,13 @@ def read_spread(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def stream_input(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """One input table as a stream. Files added to its folder arrive in later micro-batches.
 
-    A table's files are in no particular order, so all that are present form one micro-batch.
+    Micro-batches are bounded in size, and take the table's files in no particular order.
     """
     path, schema = table_path(spark, data_dir, name), INPUT_SCHEMAS[name]
     # The file source takes a single file only when it is named by a glob.
     source = f"{path[:-1]}[{path[-1]}]" if SharedPath(spark, path).is_file() else path
-    return spread(spark.readStream.schema(schema).parquet(source).select(*schema.names), path)
+    reader = spark.readStream.schema(schema).options(**bounded_batches(spark))
+    return spread(reader.parquet(source).select(*schema.names), path)
 
 
 def labelled_csv(spark: SparkSession, data_dir: str) -> str:

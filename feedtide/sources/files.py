@@ -6,6 +6,12 @@ from contextlib import closing
 
 from pyspark.sql import SparkSession
 
+# The option under which Spark adds a file _SUCCESS to a folder that it has written whole.
+MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
+# The folders that this process has made. Nothing outside them is ever removed.
+_OWN_FOLDERS: set[str] = set()
+
 
 class SharedPath:
     """A local, HDFS or object-store path, resolved with the session's Hadoop settings."""
@@ -41,6 +47,14 @@ class SharedPath:
         matches = self._files.globStatus(self._path.suffix(f"/{pattern}")) or []
         return [match.getPath().toString() for match in matches]
 
+    def names(self, pattern: str) -> list[str]:
+        """Like ``glob``, but only the first name below this folder of each path."""
+        return [path.split("/")[-1 - pattern.count("/")] for path in self.glob(pattern)]
+
+    def set_time(self, milliseconds: int) -> None:
+        """Set the time of this file's last change."""
+        self._files.setTimes(self._path, milliseconds, -1)
+
     def rename(self, location: str) -> None:
         """Give this file a name that no file has yet."""
         target = SharedPath(self._spark, location)
@@ -48,15 +62,40 @@ class SharedPath:
             raise OSError(f"cannot rename {self.location} to {location}")
 
     def create(self, text: str = "") -> None:
-        """Write a file that does not exist yet."""
-        with closing(self._files.create(self._path, False)) as output:
+        """Write a file that does not exist yet. It appears whole or not at all."""
+        folder, _, name = self.location.rpartition("/")
+        draft = SharedPath(self._spark, f"{folder}/_{name}.{uuid.uuid4().hex}")
+        with closing(self._files.create(draft._path, False)) as output:
             output.write(text.encode())
+        draft.rename(self.location)
+
+    def text(self) -> str:
+        """The content of this small file."""
+        with closing(self._files.open(self._path)) as source:
+            return source.readAllBytes().decode()
 
     def remembered(self, first_value: Callable[[], int]) -> int:
         """The number in this file. If there is no file, ``first_value()`` is saved in it first."""
         if not self.exists():
-            draft = SharedPath(self._spark, f"{self.location}.{uuid.uuid4().hex}")
-            draft.create(f"{first_value()}\n")
-            draft.rename(self.location)
-        with closing(self._files.open(self._path)) as source:
-            return int(source.readLine())
+            self.create(f"{first_value()}\n")
+        return int(self.text())
+
+    def make_folder(self) -> None:
+        """Make this folder unless it exists."""
+        self._files.mkdirs(self._path)
+
+    def make_own_folder(self) -> None:
+        """Make this folder, which the library has named, as one that ``remove_if_own`` may remove.
+
+        A folder that exists already does not become one.
+        """
+        if not self.exists():
+            self.make_folder()
+            _OWN_FOLDERS.add(self.location)
+
+    def remove_if_own(self) -> bool:
+        """Remove this folder if this process made it or its parent, and say whether it did."""
+        if _OWN_FOLDERS.isdisjoint([self.location, self.location.rpartition("/")[0]]):
+            return False
+        _OWN_FOLDERS.discard(self.location)
+        return self._files.delete(self._path, True)

@@ -1,15 +1,9 @@
-"""Two folder layouts for what is revised: by day, and by whole version."""
-
-import re
-from collections.abc import Callable
+"""A folder layout for tables that are revised day by day."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedtide.sources.files import SharedPath
 from feedtide.sources.stores import Table
 
-_COMPLETE = "_COMPLETE"
-
 
 class DayFolders:
     """A Parquet table in ``<root>/<table>``, with a folder for each ``day`` and one for null."""
@@ -34,32 +28,3 @@ class DayFolders:
         # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
         writer = rows.select(*self.schema.names).hint("rebalance", "day").write.partitionBy("day")
         writer.option("partitionOverwriteMode", overwrite_mode).parquet(self.path, "overwrite")
-
-
-class VersionFolders:
-    """The folders ``<root>/v<n>``, one for each revision. Readers use the last complete one.
-
-    A write that is under way, or that stopped midway, therefore leaves the earlier version in
-    service. Old versions stay until their owner removes them.
-    """
-
-    def __init__(self, spark: SparkSession, root: str) -> None:
-        self.spark = spark
-        self.root = root
-
-    def add(self, write: Callable[[str], None]) -> str:
-        """Let ``write`` fill the next version's folder, mark that as complete and return it."""
-        folder = f"{self.root}/v{max(self._numbers('v*'), default=0) + 1}"
-        write(folder)
-        SharedPath(self.spark, f"{folder}/{_COMPLETE}").create()
-        return folder
-
-    def latest(self) -> str | None:
-        """The folder of the last complete version, if there is any."""
-        complete = self._numbers(f"v*/{_COMPLETE}")
-        return f"{self.root}/v{max(complete)}" if complete else None
-
-    def _numbers(self, pattern: str) -> list[int]:
-        paths = SharedPath(self.spark, self.root).glob(pattern)
-        matches = (re.search(rf"/v(\d+)(/{_COMPLETE})?$", path) for path in paths)
-        return [int(match[1]) for match in matches if match]

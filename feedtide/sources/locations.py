@@ -4,10 +4,10 @@ from urllib.parse import parse_qsl, urlsplit
 
 from pyspark.sql import DataFrame, SparkSession
 
-from feedtide.schemas import DELIVERY
+from feedtide.schemas import DELIVERY, TOPIC_RECORD
 from feedtide.sources.database import DatabaseStore
 from feedtide.sources.stores import FolderStore, Store
-from feedtide.sources.topics import FolderTopic, KafkaTopic, Topic
+from feedtide.sources.topics import FolderTopic, KafkaTopic, Topic, bounded_batches
 
 
 def open_store(spark: SparkSession, location: str) -> Store:
@@ -20,12 +20,14 @@ def open_store(spark: SparkSession, location: str) -> Store:
 def open_topic(location: str) -> Topic:
     """The topic at ``kafka://host:port/name``, or else the folder at ``location``.
 
-    Either may end in options for Spark's source, as in ``?maxFilesPerTrigger=100``.
+    Either may end in options for Spark's source, as in ``?maxFilesPerTrigger=100``. A folder
+    also takes ``partitions``, the number of partitions that it deals published messages out to.
     """
     place, _, query = location.partition("?")
     options = dict(parse_qsl(query))
     if not place.startswith("kafka://"):
-        return FolderTopic(place, options)
+        partitions = int(options.pop("partitions", 1))
+        return FolderTopic(place, options, partitions)
     url = urlsplit(place)
     name = url.path.strip("/")
     if not url.netloc or not name:
@@ -36,6 +38,7 @@ def open_topic(location: str) -> Topic:
 def open_feed(spark: SparkSession, location: str, checkpoint_dir: str) -> DataFrame:
     """A stream of deliveries: a Kafka topic's status messages, or a folder's Parquet rows."""
     if not location.startswith("kafka://"):
-        return spark.readStream.schema(DELIVERY).parquet(location)
-    deliveries = open_topic(location).subscribe(spark, checkpoint_dir).toDF(*DELIVERY.names)
+        return spark.readStream.schema(DELIVERY).options(**bounded_batches(spark)).parquet(location)
+    records = open_topic(location).subscribe(spark, checkpoint_dir)
+    deliveries = records.select(*TOPIC_RECORD.names).toDF(*DELIVERY.names)
     return deliveries.withColumn("payload", deliveries["payload"].cast("string"))

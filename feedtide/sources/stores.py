@@ -2,20 +2,25 @@
 
 A table is either replaced as a whole or grows in numbered batches. Writing a batch number again
 replaces that batch, which is what makes retried runs and replayed micro-batches harmless.
+A replacement or consolidation that stops midway leaves the earlier rows in service.
 """
 
+import functools
 import time
 from abc import ABC, abstractmethod
+from collections.abc import Collection
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructType, TimestampType
 
+from feedtide.functions.times import utc_day
 from feedtide.schemas import LONG, extended
-from feedtide.sources.files import SharedPath
+from feedtide.sources.files import MARK_SUCCESS, SharedPath
+from feedtide.sources.versions import ALL_DAYS, BATCH_ID, TableFolders, batch_folder
 
-BATCH_ID = "batch_id"
+_DAY = "utc_day"
 
 
 @dataclass(frozen=True)
@@ -31,6 +36,24 @@ class Table:
     batched: bool = False
     key: tuple[str, ...] = ()
 
+    @property
+    def time_column(self) -> str | None:
+        """The first column that holds instants."""
+        return next((f.name for f in self.schema if isinstance(f.dataType, TimestampType)), None)
+
+    @property
+    def batch_schema(self) -> StructType:
+        """The columns with the number of each row's batch."""
+        return extended(self.schema, **{BATCH_ID: LONG})
+
+    def latest_versions(self, stored: DataFrame) -> DataFrame:
+        """Of rows with their ``batch_id``, those that no later batch has superseded."""
+        if not self.key:
+            return stored
+        columns = self.batch_schema.names
+        latest = [F.max_by(name, BATCH_ID).alias(name) for name in columns if name not in self.key]
+        return stored.groupBy(*self.key).agg(*latest).select(*columns)
+
 
 def new_batch_id() -> int:
     """A batch number above those of all earlier writers: the time in milliseconds.
@@ -64,6 +87,14 @@ class Store(ABC):
     def write_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
         """Make ``rows`` the content of one batch and leave the other batches alone."""
 
+    @abstractmethod
+    def consolidate(self, table: Table) -> None:
+        """Make a batched table quick to read again, without changing the rows that it serves."""
+
+    def discard_obsolete(self, table: Table) -> list[str]:
+        """Remove what this run wrote that is no longer served, and list what earlier runs left."""
+        return []
+
     @abstractmethod
     def _scan(self, table: Table, schema: StructType) -> DataFrame:
         """The stored rows, as ``schema``."""
@@ -72,9 +103,7 @@ class Store(ABC):
         """The table as it is served: all its rows, or the latest version of each key."""
         if not table.key:
             return self._scan_if_written(table, table.schema)
-        columns = table.schema.names
-        latest = [F.max_by(name, BATCH_ID).alias(name) for name in columns if name not in table.key]
-        return self.read_batches(table).groupBy(*table.key).agg(*latest).select(*columns)
+        return table.latest_versions(self.read_batches(table)).drop(BATCH_ID)
 
     def read_existing(self, table: Table) -> DataFrame:
         """Like ``read``, but a table that was never written is an error instead of empty."""
@@ -84,7 +113,7 @@ class Store(ABC):
 
     def read_batches(self, table: Table) -> DataFrame:
         """Every stored row of a batched table, with its ``batch_id``."""
-        return self._scan_if_written(table, extended(table.schema, **{BATCH_ID: LONG}))
+        return self._scan_if_written(table, table.batch_schema)
 
     def read_batch(self, table: Table, batch_id: int) -> DataFrame:
         """The rows of one batch; none if it was never written."""
@@ -95,7 +124,10 @@ class Store(ABC):
 
 
 class FolderStore(Store):
-    """Parquet tables in the folders ``<root>/<table>``, batches in ``batch_id=<n>`` below."""
+    """Parquet tables in the folders ``<root>/<table>``, laid out as ``TableFolders`` describes.
+
+    A batch that a replacement or consolidation has absorbed is ignored if it is written again.
+    """
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         super().__init__(spark)
@@ -110,23 +142,55 @@ class FolderStore(Store):
 
     def replace(self, table: Table, rows: DataFrame) -> None:
         rows = rows.select(*table.schema.names)
-        if table.batched:
-            writer = rows.withColumn(BATCH_ID, F.lit(0)).write.partitionBy(BATCH_ID)
-        else:
-            writer = rows.write
-        writer.option("partitionOverwriteMode", "static").parquet(self.path(table), "overwrite")
+        stored = rows.withColumn(BATCH_ID, F.lit(0).cast("long")) if table.batched else rows
+        self._folders(table).revise(lambda folder: stored.write.parquet(f"{folder}/{ALL_DAYS}"))
 
     def write_batch(self, table: Table, rows: DataFrame, batch_id: int) -> None:
-        self.replace(self._batch_folder(table, batch_id), rows)
+        if not table.batched:
+            raise ValueError(f"table {table.name} is not written in batches")
+        folder = batch_folder(self.path(table), batch_id)
+        SharedPath(self.spark, folder).make_own_folder()
+        writer = rows.select(*table.schema.names).write.option(MARK_SUCCESS, "true")
+        writer.option("partitionOverwriteMode", "static").parquet(folder, "overwrite")
 
     def read_batch(self, table: Table, batch_id: int) -> DataFrame:
-        return self.read(self._batch_folder(table, batch_id))
+        folder = batch_folder(self.path(table), batch_id)
+        if folder not in self._folders(table).batches:
+            return super().read_batch(table, batch_id)
+        return self.spark.read.schema(table.schema).parquet(folder)
+
+    def consolidate(self, table: Table) -> None:
+        """Absorb all batches into one folder per UTC day, rewriting only the days they touch."""
+        folders, schema = self._folders(table), table.batch_schema
+        if not folders.batches:
+            return
+        days = folders.parts
+        undivided = [days.pop(ALL_DAYS)] if ALL_DAYS in days else []
+        day = F.coalesce(utc_day(table.time_column).cast("string"), F.lit("none")).alias(_DAY)
+        arrived = self._read(table, schema, undivided, folders.batches).select(day).distinct()
+        touched = days.keys() & {f"{_DAY}={row[_DAY]}" for row in arrived.collect()}
+
+        stored = self._read(table, schema, [*undivided, *map(days.get, touched)], folders.batches)
+        # Rebalancing gathers a quiet day into one file and splits a busy one over many tasks.
+        by_day = table.latest_versions(stored).select("*", day).hint("rebalance", _DAY)
+        folders.revise(by_day.write.partitionBy(_DAY).mode("append").parquet, days.keys() - touched)
+
+    def discard_obsolete(self, table: Table) -> list[str]:
+        obsolete = self._folders(table).obsolete()
+        return [folder for folder in obsolete if not SharedPath(self.spark, folder).remove_if_own()]
 
     def _scan(self, table: Table, schema: StructType) -> DataFrame:
-        return self.spark.read.schema(schema).parquet(self.path(table)).select(*schema.names)
-
-    @staticmethod
-    def _batch_folder(table: Table, batch_id: int) -> Table:
-        if not table.batched:
-            raise ValueError(f"table {table.name} is not written in batches")
-        return Table(f"{table.name}/{BATCH_ID}={batch_id}", table.schema)
+        folders = self._folders(table)
+        return self._read(table, schema, folders.parts.values(), folders.batches)
+
+    def _read(
+        self, table: Table, schema: StructType, parts: Collection[str], batches: Collection[str]
+    ) -> DataFrame:
+        tables = [self.spark.read.schema(schema).parquet(*parts)] if parts else []
+        if batches:
+            reader = self.spark.read.schema(schema).option("basePath", self.path(table))
+            tables.append(reader.parquet(*batches).select(*schema.names))
+        return functools.reduce(DataFrame.unionByName, tables or [no_rows(self.spark, schema)])
+
+    def _folders(self, table: Table) -> TableFolders:
+        return TableFolders(self.spark, self.path(table))

@@ -1,28 +1,67 @@
-"""Message topics, on a Kafka broker or in a folder. Both yield ``TOPIC_RECORD`` rows."""
+"""Message topics, on a Kafka broker or in a folder. Both yield ``PLACED_RECORD`` rows.
 
+A topic has one partition or several. Records are delivered in order within each partition, and
+those with the same ``msg_key`` share one. ``msg_offset`` is unique in the topic and rises within a
+partition; it does not tell which of two partitions' records came first.
+"""
+
+import time
+import uuid
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter
 
-from feedtide.schemas import TOPIC_RECORD
-from feedtide.sources.files import SharedPath
+from feedtide.operators.ordered import with_running
+from feedtide.schemas import INT, LONG, TEXT, TOPIC_RECORD, extended
+from feedtide.sources.files import MARK_SUCCESS, SharedPath
 from feedtide.sources.stores import no_rows
+from feedtide.workspace import materialise
 
 EARLIEST, LATEST = "earliest", "latest"
 KAFKA_FORMAT = "kafka"
+BYTES_PER_BATCH_SETTING = "spark.feedtide.bytesPerBatch"
+
+PLACED_RECORD = extended(TOPIC_RECORD, msg_key=TEXT, partition_no=INT, partition_offset=LONG)
 
+_DEFAULT_BYTES_PER_BATCH = 16 * 2**30
 _BEFORE_ALL_RECORDS = -(2**63)
-# Kafka numbers each partition's records separately. The partition fills the low digits of
-# msg_offset, which makes that unique in the topic and keeps the order within a partition.
-_MAX_KAFKA_PARTITIONS = 100_000
+_MAX_PARTITIONS = 100_000
+
+
+def placed(records: DataFrame) -> DataFrame:
+    """Topic records as ``PLACED_RECORD`` rows. Those that name no partition are in partition 0."""
+    defaults = {
+        "msg_key": F.lit(None).cast("string"),
+        "partition_no": F.lit(0),
+        "partition_offset": F.col("msg_offset"),
+    }
+    filled = {
+        name: F.coalesce(name, default) if name in records.columns else default
+        for name, default in defaults.items()
+    }
+    return records.withColumns(filled).select(*PLACED_RECORD.names)
+
+
+def bounded_batches(
+    spark: SparkSession, options: Mapping[str, str] | None = None
+) -> dict[str, str]:
+    """``options`` for a stream of files, with a limit to a micro-batch unless they set one."""
+    chosen = dict(options or {})
+    if {"maxfilespertrigger", "maxbytespertrigger"}.isdisjoint(map(str.lower, chosen)):
+        limit = spark.conf.get(BYTES_PER_BATCH_SETTING, str(_DEFAULT_BYTES_PER_BATCH))
+        chosen["maxBytesPerTrigger"] = limit
+    return chosen
+
+
+def _topic_offset(partition: Column, offset: Column) -> Column:
+    return offset * _MAX_PARTITIONS + partition
 
 
 class Topic(ABC):
-    """An ordered log of messages."""
+    """A log of messages."""
 
     def subscribe(
         self, spark: SparkSession, checkpoint_dir: str, starting: str = EARLIEST
@@ -36,6 +75,9 @@ class Topic(ABC):
             raise ValueError(f"starting must be {EARLIEST!r} or {LATEST!r}, not {starting!r}")
         return self._subscribe(spark, checkpoint_dir, starting)
 
+    def prepare(self, spark: SparkSession) -> None:
+        """Let consumers subscribe although nothing has been published. A broker needs no help."""
+
     @abstractmethod
     def _subscribe(self, spark: SparkSession, checkpoint_dir: str, starting: str) -> DataFrame:
         """The stream for a valid starting position."""
@@ -45,19 +87,19 @@ class Topic(ABC):
         """All records that the topic holds now."""
 
     @abstractmethod
-    def publish(self, values: DataFrame) -> None:
-        """Append the column ``msg_value`` of a table."""
+    def publish(self, messages: DataFrame) -> None:
+        """Append the columns ``msg_key`` and ``msg_value`` of a table, in any order."""
 
     @abstractmethod
-    def stream_writer(self, records: DataFrame) -> DataStreamWriter:
-        """A writer, not yet started, that appends a stream of topic records."""
+    def publish_batch(self, records: DataFrame, batch: str) -> None:
+        """Append topic records in the order of their offsets. ``batch`` names this append."""
 
 
 @dataclass(frozen=True)
 class KafkaTopic(Topic):
     """A topic on a broker. Needs Spark's Kafka connector, whose ``options`` are passed on.
 
-    Kafka accepts records at least once: a micro-batch that is replayed is published again.
+    Kafka accepts records at least once: a batch that is replayed is published again.
     """
 
     servers: str
@@ -79,9 +121,12 @@ class KafkaTopic(Topic):
     def as_records(consumed: DataFrame) -> DataFrame:
         """The connector's rows as topic records."""
         return consumed.select(
-            (F.col("offset") * _MAX_KAFKA_PARTITIONS + F.col("partition")).alias("msg_offset"),
+            _topic_offset(F.col("partition"), F.col("offset")).alias("msg_offset"),
             F.col("timestamp").alias("appended_at"),
             F.col("value").alias("msg_value"),
+            F.col("key").cast("string").alias("msg_key"),
+            F.col("partition").alias("partition_no"),
+            F.col("offset").alias("partition_offset"),
         )
 
     def _subscribe(self, spark: SparkSession, checkpoint_dir: str, starting: str) -> DataFrame:
@@ -92,25 +137,31 @@ class KafkaTopic(Topic):
         reader = spark.read.format(KAFKA_FORMAT).options(**self.reader_options(EARLIEST))
         return self.as_records(reader.load())
 
-    def publish(self, values: DataFrame) -> None:
-        writer = values.select(F.col("msg_value").alias("value")).write
+    def publish(self, messages: DataFrame) -> None:
+        writer = messages.select("msg_key", "msg_value").toDF("key", "value").write.mode("append")
         writer.format(KAFKA_FORMAT).options(**self.writer_options()).save()
 
-    def stream_writer(self, records: DataFrame) -> DataStreamWriter:
-        writer = records.select(F.col("msg_value").alias("value")).writeStream
-        return writer.format(KAFKA_FORMAT).options(**self.writer_options())
+    def publish_batch(self, records: DataFrame, batch: str) -> None:
+        # The broker keeps the order of a key's messages only if one task sends them all.
+        sender = F.coalesce("msg_key", F.col("msg_offset").cast("string"))
+        self.publish(placed(records).repartition(sender).sortWithinPartitions("msg_offset"))
 
 
 @dataclass(frozen=True)
 class FolderTopic(Topic):
     """A topic kept as Parquet files. ``options`` go to Spark's file stream source.
 
-    A stream publishes here exactly once. A folder is fed either by one stream or by batch
-    appends, because readers of a stream's folder see only the files that the stream has logged.
+    Each file holds a range of offsets, and files appear in the order of these. So consumers get
+    the records in order, however many files they take at a time. A batch is published exactly
+    once. A topic of several ``partitions`` numbers its records itself, for one writer at a time.
     """
 
     path: str
     options: Mapping[str, str] = field(default_factory=dict)
+    partitions: int = 1
+
+    def prepare(self, spark: SparkSession) -> None:
+        SharedPath(spark, self.path).make_folder()
 
     def _subscribe(self, spark: SparkSession, checkpoint_dir: str, starting: str) -> DataFrame:
         def is_after_start(name: str, position: Column) -> Column:
@@ -123,32 +174,83 @@ class FolderTopic(Topic):
         # Writers choose their own offsets here, so a record is new if it is later by either count.
         by_offset = is_after_start("starts_after_offset", F.col("msg_offset"))
         by_time = is_after_start("starts_after_time", F.unix_micros("appended_at"))
-        records = spark.readStream.schema(TOPIC_RECORD).options(**self.options).parquet(self.path)
-        return records.where(by_offset | by_time)
+        reader = spark.readStream.options(**bounded_batches(spark, self.options))
+        return placed(reader.schema(PLACED_RECORD).parquet(self.path).where(by_offset | by_time))
 
     def read(self, spark: SparkSession) -> DataFrame:
         if not SharedPath(spark, self.path).exists():
-            return no_rows(spark, TOPIC_RECORD)
-        return spark.read.schema(TOPIC_RECORD).parquet(self.path)
-
-    def publish(self, values: DataFrame) -> None:
-        first = (self._highest(values.sparkSession, F.col("msg_offset")) or 0) + 1
-        records = values.select(
-            (F.monotonically_increasing_id() + first).alias("msg_offset"),
-            F.current_timestamp().alias("appended_at"),
-            F.col("msg_value").cast("binary"),
+            return no_rows(spark, PLACED_RECORD)
+        return placed(spark.read.schema(PLACED_RECORD).parquet(self.path))
+
+    def publish(self, messages: DataFrame) -> None:
+        """Append messages in the order of the table, which may give their ``appended_at``."""
+        first = (self._highest(messages.sparkSession, F.col("msg_offset")) or 0) + 1
+        arrival = F.col("appended_at") if "appended_at" in messages.columns else F.now()
+        records = messages.withColumns(
+            {
+                "msg_offset": F.monotonically_increasing_id() + first,
+                "appended_at": arrival,
+                "msg_value": F.col("msg_value").cast("binary"),
+            }
         )
-        self.append(records)
+        if self.partitions == 1:
+            self._add_once(placed(records))
+        else:
+            self.append(self.numbered(materialise(records)))
+
+    def publish_batch(self, records: DataFrame, batch: str) -> None:
+        staged = f"{self.path}/_batches/{batch}"
+        if not SharedPath(records.sparkSession, f"{staged}/_SUCCESS").exists():
+            _stage(_in_ranges(records if self.partitions == 1 else self.numbered(records)), staged)
+        self._release(records.sparkSession, staged)
+
+    def numbered(self, records: DataFrame) -> DataFrame:
+        """Records with the partitions and offsets that they would get next, in their own order.
+
+        The partition is the CRC-32 of the key modulo the number of partitions, or 0 without a key.
+        Each partition counts on from its last record, or from 0.
+        """
+        partition = F.zeroifnull(F.crc32("msg_key") % self.partitions).cast("int")
+        keyed = placed(records).withColumns({"partition_no": partition, "n": F.lit(1)})
+        held = self.read(records.sparkSession).groupBy("partition_no")
+        ends = F.broadcast(held.agg((F.max("partition_offset") + 1).alias("end")))
+        counted = with_running(keyed, ["partition_no"], "msg_offset", sums=["n"])
+        offset = F.zeroifnull("end") + F.col("n_before")
+        unique = _topic_offset(F.col("partition_no"), offset)
+        places = {"partition_offset": offset, "msg_offset": unique}
+        return placed(counted.join(ends, "partition_no", "left").withColumns(places))
 
     def append(self, records: DataFrame) -> None:
-        """Add records that already have their offsets, such as those of an archived topic."""
-        if SharedPath(records.sparkSession, f"{self.path}/_spark_metadata").exists():
-            raise ValueError(f"{self.path} is fed by a stream; readers would miss these records")
-        records.select(*TOPIC_RECORD.names).write.parquet(self.path, "append")
-
-    def stream_writer(self, records: DataFrame) -> DataStreamWriter:
-        writer = records.select(*TOPIC_RECORD.names).writeStream
-        return writer.format("parquet").option("path", self.path)
+        """Add records, in any order, that have their offsets, as those of an archived topic do."""
+        self._add_once(_in_ranges(records))
+
+    def _add_once(self, ordered: DataFrame) -> None:
+        staged = SharedPath(ordered.sparkSession, f"{self.path}/_staged-{uuid.uuid4().hex}")
+        staged.make_own_folder()
+        try:
+            _stage(ordered, staged.location)
+            self._release(ordered.sparkSession, staged.location)
+        finally:
+            staged.remove_if_own()
+
+    def _release(self, spark: SparkSession, staged: str) -> None:
+        """Move files into the topic one by one. Streams take them in the order of their times."""
+        if SharedPath(spark, f"{self.path}/_spark_metadata").exists():
+            raise ValueError(f"{self.path} is fed by a file sink; readers would miss these records")
+        stamp = 0
+        for name in sorted(SharedPath(spark, staged).names("part-*"), key=lambda n: (len(n), n)):
+            stamp = max(stamp + 1, time.time_ns() // 1_000_000)
+            file = SharedPath(spark, f"{staged}/{name}")
+            file.set_time(stamp)
+            file.rename(f"{self.path}/{stamp}-{name}")
 
     def _highest(self, spark: SparkSession, position: Column) -> int | None:
         return self.read(spark).agg(F.max(position)).first()[0]
+
+
+def _in_ranges(records: DataFrame) -> DataFrame:
+    return placed(records).repartitionByRange("msg_offset")
+
+
+def _stage(ordered: DataFrame, folder: str) -> None:
+    ordered.write.option(MARK_SUCCESS, "true").parquet(folder, "overwrite")

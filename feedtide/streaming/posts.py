@@ -1,4 +1,4 @@
-"""Storing the topic's messages: all of them, the sound ones, or each post once."""
+"""Storing the topic's messages: all of them, the sound ones, each post once, or its latest."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -8,12 +8,30 @@ from feedtide.operators.messages import judge_messages, parse_messages
 from feedtide.operators.rows import not_null
 from feedtide.schemas import INSTANT, INT, LONG, POST, TEXT, TOPIC_RECORD, extended, record
 from feedtide.sources.stores import Store, Table
+from feedtide.sources.topics import PLACED_RECORD, placed
+from feedtide.streaming.order import Progress, each_ordered_batch
 from feedtide.streaming.runner import StreamRun
+from feedtide.workspace import materialise
 
 RAW_POSTS = Table("posts_raw", POST, batched=True)
 SOUND_POSTS = Table("posts_sound", extended(POST, msg_offset=LONG), batched=True)
 QUARANTINE = Table("quarantine", extended(TOPIC_RECORD, verdict=TEXT, id=TEXT), batched=True)
 UNIQUE_POSTS = Table("posts_unique", extended(POST, msg_offset=LONG), batched=True)
+# What each batch brought of each post.
+POST_CHANGES = Table(
+    "post_changes",
+    extended(
+        POST,
+        msg_offset=LONG,
+        partition_no=INT,
+        last_offset=LONG,
+        first_offset=LONG,
+        n_messages=LONG,
+        first_run=INT,
+    ),
+    batched=True,
+)
+MESSAGES_WITHOUT_ID = Table("messages_without_id", PLACED_RECORD, batched=True)
 CONSUMED_MESSAGES = Table(
     "consumed_messages",
     record(msg_offset=LONG, appended_at=INSTANT, run_no=INT, id=TEXT),
@@ -37,14 +55,10 @@ def start_consumption_log(
 def start_quarantine(records: DataFrame, store: Store, run: StreamRun) -> StreamingQuery:
     """Store sound messages as posts, and all others with their bytes and the fault found."""
 
-    def divide(judged: DataFrame, batch_id: int) -> None:
-        sound = F.col("verdict") == "ok"
-        judged.persist()
-        try:
-            store.write_batch(SOUND_POSTS, judged.where(sound), batch_id)
-            store.write_batch(QUARANTINE, judged.where(~sound), batch_id)
-        finally:
-            judged.unpersist()
+    def divide(batch: DataFrame, batch_id: int) -> None:
+        judged, sound = materialise(batch), F.col("verdict") == "ok"
+        store.write_batch(SOUND_POSTS, judged.where(sound), batch_id)
+        store.write_batch(QUARANTINE, judged.where(~sound), batch_id)
 
     return run.each_batch(judge_messages(records), QUARANTINE.name, divide)
 
@@ -75,4 +89,42 @@ def start_unique_posts(records: DataFrame, store: Store, run: StreamRun) -> Stre
         store.write_batch(UNIQUE_POSTS, per_id.where("is_new").select("first.*"), batch_id)
 
     both = messages.unionByName(deliveries, allowMissingColumns=True)
-    return run.each_batch(both, UNIQUE_POSTS.name, append_new)
+    return each_ordered_batch(run, records, both, UNIQUE_POSTS.name, append_new)
+
+
+def start_current_posts(records: DataFrame, store: Store, run: StreamRun) -> StreamingQuery:
+    """Keep each post's latest message, while the topic's partitions advance at their own pace.
+
+    A record that is delivered again under its old offset changes nothing, and one without an id is
+    set aside. Each batch writes only its own changes, so its cost does not grow with the table.
+    """
+    run_no = run.count_start(records.sparkSession, POST_CHANGES.name)
+    own = dict.fromkeys(("first_offset", "last_offset"), F.col("partition_offset"))
+    own |= {"n_messages": F.lit(1), "first_run": F.lit(run_no)}
+
+    def write_changes(batch: DataFrame, batch_id: int) -> None:
+        progress = Progress(batch.sparkSession, run, POST_CHANGES.name, batch_id)
+        new = batch.where(progress.is_new())
+        progress.advance(new)
+        messages = materialise(parse_messages(new.dropDuplicates(["msg_offset"]), kept=new.columns))
+        store.write_batch(MESSAGES_WITHOUT_ID, messages.where(F.col("id").isNull()), batch_id)
+        changes = _merged(not_null(messages, "id").withColumns(own))
+        store.write_batch(POST_CHANGES, changes, batch_id)
+
+    return run.each_batch(placed(records), POST_CHANGES.name, write_changes)
+
+
+def read_current_posts(store: Store) -> DataFrame:
+    """Each post as its latest message has it, with the span and number of its messages."""
+    return _merged(store.read(POST_CHANGES)).drop("msg_offset")
+
+
+def _merged(changes: DataFrame) -> DataFrame:
+    of_latest = [*POST.names, "msg_offset", "partition_no", "last_offset"]
+    per_post = changes.groupBy("id").agg(
+        F.max_by(F.struct(*of_latest), "msg_offset").alias("latest"),
+        F.min("first_offset").alias("first_offset"),
+        F.sum("n_messages").alias("n_messages"),
+        F.min("first_run").alias("first_run"),
+    )
+    return per_post.select("latest.*", "first_offset", "n_messages", "first_run")

@@ -2,8 +2,9 @@
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from feedtide.session import set_defaults
@@ -29,11 +30,13 @@ class StreamRun:
 
     ``checkpoint_dir`` must be durable and shared; each query gets a folder in it. With an
     ``interval`` such as ``"30 seconds"`` the queries run until stopped. Without one they process
-    what has arrived and end, which suits a scheduler.
+    what has arrived and end, which suits a scheduler. With ``consolidate_every`` a table that
+    ``write`` feeds is consolidated after so many batches.
     """
 
     checkpoint_dir: str
     interval: str | None = None
+    consolidate_every: int | None = None
 
     def start(self, writer: DataStreamWriter, name: str) -> StreamingQuery:
         """Start ``writer``, resuming from the progress saved under ``name``."""
@@ -57,12 +60,23 @@ class StreamRun:
 
     def into_table(self, stream: DataFrame, store: Store, table: Table) -> StreamingQuery:
         """Write a stream to a batched table: changed rows if it has a key, otherwise final ones."""
-
-        def write(rows: DataFrame, batch_id: int) -> None:
-            store.write_batch(table, rows, batch_id)
-
+        write = partial(self.write, store, table)
         return self.each_batch(stream, table.name, write, "update" if table.key else "append")
 
+    def write(self, store: Store, table: Table, rows: DataFrame, batch_id: int) -> None:
+        """Write one batch, and consolidate the table when that is due."""
+        store.write_batch(table, rows, batch_id)
+        if self.consolidate_every and batch_id % self.consolidate_every == 0:
+            store.consolidate(table)
+            store.discard_obsolete(table)
+
+    def count_start(self, spark: SparkSession, name: str) -> int:
+        """Note that the query ``name`` starts, and return how often it now has."""
+        folder = f"{self.checkpoint_dir}/{name}/starts"
+        number = len(SharedPath(spark, folder).glob("[0-9]*")) + 1
+        SharedPath(spark, f"{folder}/{number}").create()
+        return number
+
 
 # Starts a query that turns a stream of topic records into tables of a store.
 Consumer = Callable[[DataFrame, Store, StreamRun], StreamingQuery]

@@ -14,6 +14,7 @@ from feedtide.operators.rows import not_null
 from feedtide.operators.skew import top_per_group
 from feedtide.schemas import DOUBLE, INSTANT, LONG, TEXT, record
 from feedtide.sources.stores import Store, Table
+from feedtide.streaming.order import each_ordered_batch
 from feedtide.streaming.runner import StreamRun
 
 ACTIVE_USER_TOTALS = Table(
@@ -52,15 +53,11 @@ def start_active_users(
     active = totals.where(F.col("posts_count") >= min_posts)
 
     def write(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        try:
-            store.write_batch(ANNOUNCEMENTS, _announcements(batch, min_posts), batch_id)
-            store.write_batch(ACTIVE_USER_TOTALS, not_null(batch, "posts_count"), batch_id)
-        finally:
-            batch.unpersist()
+        store.write_batch(ANNOUNCEMENTS, _announcements(batch, min_posts), batch_id)
+        store.write_batch(ACTIVE_USER_TOTALS, not_null(batch, "posts_count"), batch_id)
 
     both = posts.drop("content_txt").unionByName(active, allowMissingColumns=True)
-    return run.each_batch(both, ACTIVE_USER_TOTALS.name, write)
+    return each_ordered_batch(run, records, both, ACTIVE_USER_TOTALS.name, write)
 
 
 def _announcements(batch: DataFrame, min_posts: int) -> DataFrame:

@@ -13,8 +13,8 @@ from feedtide.plans.catalogue import all_queries
 from feedtide.plans.hashtags import TOP_HASHTAGS_SQL
 from feedtide.sources.csv_files import mart_file
 from feedtide.sources.dataset import TABLE_SETTINGS_PREFIX, labelled_csv, read_input
-from feedtide.sources.layouts import VersionFolders
 from feedtide.sources.topics import FolderTopic
+from feedtide.sources.versions import VersionFolders
 from feedtide.streaming.posts import RAW_POSTS
 from tests.support import assert_matches_sql, session_settings
 
@@ -32,7 +32,11 @@ def test_from_feed_through_database_to_marts(spark, tiny_data, database, tmp_pat
 
     errors = tmp_path / "errors"
     command("ingest", feed=feed, topic=topic, error_topic=errors, checkpoints=tmp_path / "ingest")
-    command("stream", topic=topic, destination=database.url, checkpoints=tmp_path / "stream")
+    places = {"topic": topic, "destination": database.url}
+    command("replay", error_topic=errors, checkpoints=tmp_path / "replay", **places)
+    command("views", database=database.url)
+    command("stream", checkpoints=tmp_path / "stream", **places)
+    command("consolidate", destination=database.url)
     command("report", source=database.url, destination=database.url, min_posts=2)
     command("train", csv=labelled_csv(spark, tiny_data), model=model, sample_fraction=0.8)
     command("score", model=model, source=database.url, destination=database.url)
@@ -44,6 +48,11 @@ def test_from_feed_through_database_to_marts(spark, tiny_data, database, tmp_pat
         n_scored = sum(int(row["n"]) for row in csv.DictReader(file))
     assert n_scored == FolderTopic(topic).read(spark).count() > 0
 
+    requests = f"{tmp_path}/requests"
+    database.read(RAW_POSTS).where("user_id IS NOT NULL").limit(1).write.parquet(requests)
+    command("erase", requests=requests, destination=database.url, folder=marts)
+    assert 0 < database.read(RAW_POSTS).count() < n_scored
+
 
 def test_all_live_reports_share_a_store_and_a_checkpoint(
     spark, tiny_data, odd_data, folders, model_dir, tmp_path

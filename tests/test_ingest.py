@@ -8,15 +8,20 @@ from collections import Counter
 import pytest
 
 from feedtide.functions.text import WHITE_SPACE
-from feedtide.jobs.ingest import run_ingest
+from feedtide.jobs.ingest import (
+    REPLAY_OUTCOMES,
+    UNREADABLE_DELIVERIES,
+    replay_dead_letters,
+    run_ingest,
+)
 from feedtide.operators.filters import FeedFilter
 from feedtide.operators.statuses import field_census, plain_texts, read_statuses
 from feedtide.plans import feed
 from feedtide.plans.shared_sql import json_object
-from feedtide.schemas import DELIVERY
+from feedtide.schemas import DELIVERY, TOPIC_RECORD
 from feedtide.sources.topics import FolderTopic
 from feedtide.streaming.runner import StreamRun
-from tests.support import assert_same_rows, at, frame, input_rows, rows_of, sql_rows
+from tests.support import assert_same_rows, at, frame, input_rows, rows_of, sql_rows, topic_record
 
 KEYWORDS = {"data", "ai", "cloud", "spark"}
 
@@ -155,3 +160,44 @@ def test_a_restart_neither_loses_nor_republishes(spark, tmp_path):
         ("not_object", "junk"),
         ("bad_tags", '{"tags": null}'),
     ]
+
+
+def test_rejected_posts_are_recovered_once_without_their_bad_fields(spark, folders, tmp_path):
+    # The broken payloads are made up for the test.
+    collector, run = Collector(spark, tmp_path), StreamRun(f"{tmp_path}/replay")
+    repairable = dict(content="ai", tags=5, created_at="soon", account=None, reblogs_count=3)
+    hit_by_bad_tags = {"content": "other", "tags": [{"name": "ai"}, None], "favourites_count": 1.5}
+    collector.run([json.dumps(repairable), json.dumps(hit_by_bad_tags), "{junk"])
+    for _ in range(2):
+        replay_dead_letters(collector.errors, collector.posts, folders, run)
+
+    outcomes = rows_of(folders.read(REPLAY_OUTCOMES).orderBy("delivery_id"))
+    assert [(row["outcome"], row["dropped_fields"]) for row in outcomes] == [
+        ("published", ["account", "created_at", "tags"]),
+        ("filtered", ["favourites_count", "tags"]),
+        ("unreadable", []),
+    ]
+    (post,) = collector.messages(collector.posts)
+    assert (post["created_at"], post["hashtags"], post["reblogs"]) == (at().isoformat(), [], 3)
+    assert [row["payload"] for row in rows_of(folders.read(UNREADABLE_DELIVERIES))] == ["{junk"]
+
+
+def test_the_replay_query_gives_every_rejection_an_outcome(spark, any_data):
+    rejected = sql_rows(any_data, feed.STATUS_DEAD_LETTERS_SQL)
+    reasons = {row["delivery_id"]: row["reason"] for row in rejected}
+    rows = rows_of(feed.dead_letter_replay_job(spark, any_data))
+    assert sorted(row["delivery_id"] for row in rows) == sorted(reasons)
+    for row in rows:
+        is_unreadable = reasons[row["delivery_id"]] == "not_object"
+        assert (row["outcome"] == "unreadable") == is_unreadable == (row["dropped_fields"] == [])
+        was_published = row["content"] is not None
+        assert was_published == (row["outcome"] == "published")
+        assert not was_published or fate(row) == "n_published"
+
+
+def test_a_batch_that_is_published_again_reaches_a_folder_topic_once(spark, tmp_path):
+    topic = FolderTopic(str(tmp_path), partitions=2)
+    records = frame(spark, TOPIC_RECORD, [topic_record(offset, b"{}") for offset in (9, 4)])
+    for batch in ("first", "first", "second"):
+        topic.publish_batch(records, batch)
+    assert sorted(row["partition_offset"] for row in rows_of(topic.read(spark))) == [0, 1, 2, 3]

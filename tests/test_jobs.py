@@ -9,20 +9,23 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from feedtide.functions.labels import NeutralBand
-from feedtide.jobs import batch_report, end_to_end, maintenance, marts
+from feedtide.jobs import batch_report, end_to_end, maintenance, marts, views
+from feedtide.jobs.erasure import erase_accounts
 from feedtide.jobs.score import SCORES, run_incremental_scoring, run_scoring
 from feedtide.ml.scoring import post_texts, score_texts
 from feedtide.operators.history import newest_versions
 from feedtide.operators.messages import parse_messages
-from feedtide.operators.sentiment import label_scores
+from feedtide.operators.sentiment import daily_sentiment, label_scores
 from feedtide.plans import activity, feed, history, models, sentiment, shared_sql, streams
-from feedtide.schemas import POST_TEXT, TOPIC_RECORD
+from feedtide.schemas import POST, POST_TEXT, SCORED_POST, TOPIC_RECORD
 from feedtide.sources.csv_files import read_mart
 from feedtide.sources.dataset import labelled_csv, read_input, stream_input
-from feedtide.sources.layouts import VersionFolders
 from feedtide.sources.topics import FolderTopic
+from feedtide.sources.versions import VersionFolders
 from feedtide.streaming import sentiment as live
+from feedtide.streaming.posts import RAW_POSTS
 from feedtide.streaming.runner import StreamRun, supervise
+from feedtide.streaming.windows import USER_METRICS
 from tests.support import (
     assert_matches_sql,
     assert_same_rows,
@@ -74,7 +77,7 @@ def test_a_second_report_run_replaces_the_first(posts, any_store, odd_data):
 def test_each_report_is_stored_with_only_its_own_columns(spark, posts, folders):
     batch_report.run_batch_report(posts, folders)
     for report in batch_report.REPORTS:
-        assert spark.read.parquet(folders.path(report)).schema == report.schema
+        assert spark.read.parquet(f"{folders.path(report)}/v1/rows").schema == report.schema
 
 
 def test_marts_are_ordered_and_replaced(spark, posts, odd_data, tmp_path, any_size):
@@ -210,6 +213,14 @@ def test_merging_the_same_messages_again_changes_no_post(posts, records, tmp_pat
     assert twice.where(F.col("action") == "inserted").isEmpty()
 
 
+def test_an_old_message_does_not_undo_an_edit(spark, tmp_path):
+    history = frame(spark, POST, [{"id": "1", "content_txt": "stored"}])
+    for offset, text, expected in [(1, "old", "old"), (2, "new", "new"), (1, "old", "new")]:
+        message = frame(spark, TOPIC_RECORD, [topic_record(offset, {"id": "1", "content": text})])
+        (merged,) = rows_of(maintenance.upsert_messages(message, str(tmp_path), history))
+        assert merged["content_txt"] == expected
+
+
 def test_a_merge_that_stops_midway_leaves_the_earlier_table(spark, posts, records, tmp_path):
     merged = rows_of(maintenance.upsert_messages(records, str(tmp_path), posts))
     versions = VersionFolders(spark, str(tmp_path))
@@ -248,3 +259,69 @@ def test_the_daily_report_ignores_messages_that_it_already_holds(
 
     report.add(frame(spark, TOPIC_RECORD, [topic_record(10**6, {"created_at": at(days=1)})]))
     assert changed_days(tmp_path, before) == {"day=2025-03-04"}
+
+
+def test_the_daily_report_counts_each_offset_of_each_partition_once_in_any_order(spark, tmp_path):
+    report = maintenance.DailyLanguageReport(str(tmp_path))
+    report.build(frame(spark, POST, []))
+    for partition, offsets, n_new in [(0, [10, 63], 2), (0, [-1, 5, 5, 10], 4), (1, [10], 5)]:
+        records = frame(
+            spark, TOPIC_RECORD, [topic_record(n, {"created_at": at()}) for n in offsets]
+        )
+        report.add(records.withColumn("partition_no", F.lit(partition)))
+        assert [row["n_new"] for row in rows_of(report.read(spark))] == [n_new]
+
+
+def test_a_stopped_erasure_is_finished_and_leaves_no_trace(spark, folders, tmp_path, monkeypatch):
+    def rows(*listed):
+        return [dict(zip(("id", "username", "user_id"), row), created_at=at()) for row in listed]
+
+    def replace_only_scores(table, remaining, replace=folders.replace):
+        if table != SCORES:
+            raise OSError("lost midway")
+        replace(table, remaining)
+
+    gone = rows(("1", "ann", "7"), ("1", "was"), ("2", "ann"), (None, None, "7"))
+    staying = rows(("2", "Ann"), ())
+    folders.write_batch(RAW_POSTS, frame(spark, POST, gone + staying), 1)
+    folders.replace(SCORES, label_scores(frame(spark, SCORED_POST, gone[:3] + staying)))
+    requests, mart_dir = frame(spark, POST, [{"user_id": "7"}, {}]), str(tmp_path / "marts")
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="lost midway"):
+        patch.setattr(folders, "replace", replace_only_scores)
+        erase_accounts(folders, requests, mart_dir)
+
+    losses, obsolete = erase_accounts(folders, requests, mart_dir)
+    assert sorted((row["n_erased"], row["n_kept"]) for row in rows_of(losses)) == [(0, 2), (4, 2)]
+    assert obsolete == []
+    assert [row["n_posts"] for row in rows_of(read_mart(spark, mart_dir, marts.DAILY_MART))] == [2]
+    assert [row["posts_count"] for row in rows_of(folders.read(batch_report.POSTS_PER_DAY))] == [2]
+
+    def files():
+        found = (tmp_path.rglob(f"{table.name}/**/*.parquet") for table in (RAW_POSTS, SCORES))
+        return {str(file) for of_table in found for file in of_table}
+
+    left = files()
+    erase_accounts(folders, requests, mart_dir)
+    assert files() == left and spark.read.parquet(*left).count() == 4
+
+
+def test_database_views_show_later_rows_and_only_current_versions(spark, database):
+    def write_user_metrics(batch_id, *names):
+        windows = [
+            {"window_start": at(), "username": name, "avg_length": batch_id} for name in names
+        ]
+        database.write_batch(USER_METRICS, frame(spark, USER_METRICS.schema, windows), batch_id)
+
+    for _ in range(2):
+        views.define_views(database)
+    times = [at(microseconds=-1), at(), at(hours=23), at(days=-30_000, hours=1), None]
+    scores = [{"created_at": time, "prob_pos": 0.2 * n or None} for n, time in enumerate(times)]
+    scored = label_scores(frame(spark, SCORED_POST, scores))
+    database.replace(SCORES, scored)
+    write_user_metrics(1, "ann", "ann ", "Ann", None)
+    write_user_metrics(2, "ann", None)
+
+    assert_same_rows(database.read(views.DAILY_SENTIMENT_VIEW), rows_of(daily_sentiment(scored)))
+    users = rows_of(views.read_view_overview(database).where("view_name = 'user_avg_len'"))
+    served = {row["group_key"]: row["avg_length"] for row in users}
+    assert (len(users), served) == (4, {"ann": 2, "ann ": 1, "Ann": 1, None: 2})

@@ -1,28 +1,34 @@
 """The jobs speak the Kafka connector's options and columns, shown on a stand-in kept in files."""
 
 import json
-import uuid
+import time
+import zlib
 from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
 from pyspark.sql.datasource import (
     DataSource,
-    DataSourceStreamWriter,
+    DataSourceWriter,
     SimpleDataSourceStreamReader,
     WriterCommitMessage,
 )
 
 from feedtide.cli import main
 from feedtide.sources.locations import open_topic
-from feedtide.streaming.posts import RAW_POSTS, start_raw_posts
+from feedtide.streaming.posts import (
+    RAW_POSTS,
+    read_current_posts,
+    start_current_posts,
+    start_raw_posts,
+)
 from feedtide.streaming.runner import StreamRun, run_consumers
 from tests.support import rows_of
 
 
 @pytest.fixture
 def broker(spark, tmp_path, monkeypatch):
-    """A folder in which each file holds the lines of one write to a topic."""
+    """A folder in which each file holds one write to one of a topic's three partitions."""
     folder = tmp_path / "broker"
     folder.mkdir()
 
@@ -32,35 +38,42 @@ def broker(spark, tmp_path, monkeypatch):
             self.topic = topic
 
         def initialOffset(self):
-            return {"next": 0}
+            return dict.fromkeys("012", 0)
 
         def read(self, start):
-            files = sorted(folder.glob(f"{self.topic}.*"))
-            values = [line for file in files for line in file.read_bytes().splitlines()]
-            rows = [(value, 0, offset, datetime.now(UTC)) for offset, value in enumerate(values)]
-            return iter(rows[start["next"] :]), {"next": len(rows)}
+            rows, end = [], {}
+            for partition, first in start.items():
+                files = sorted(folder.glob(f"{self.topic}.{partition}.*"))
+                values = [line for file in files for line in file.read_bytes().splitlines()]
+                numbered = enumerate(values[first:], first)
+                rows += [
+                    (None, value, int(partition), n, datetime.now(UTC)) for n, value in numbered
+                ]
+                end[partition] = len(values)
+            return iter(rows), end
 
         def readBetweenOffsets(self, start, end):
-            return (row for row in self.read(start)[0] if row[2] < end["next"])
+            return (row for row in self.read(start)[0] if row[3] < end[str(row[2])])
 
-    class Writer(DataSourceStreamWriter):
+    class Writer(DataSourceWriter):
         def __init__(self, topic):
             self.topic = topic
 
         def write(self, rows):
-            lines = b"".join(bytes(row.value) + b"\n" for row in rows)
-            Path(folder, f"{self.topic}.{uuid.uuid4().hex}").write_bytes(lines)
+            for row in rows:
+                partition = zlib.crc32((row.key or "").encode()) % 3
+                Path(folder, f"{self.topic}.{partition}.{time.time_ns()}").write_bytes(row.value)
             return WriterCommitMessage()
 
     class StandIn(DataSource):
         def schema(self):
-            return "value binary, partition int, offset long, timestamp timestamp"
+            return "key binary, value binary, partition int, offset long, timestamp timestamp"
 
         def simpleStreamReader(self, schema):
             assert self.options["kafka.bootstrap.servers"] == "broker.example:9092"
             return Reader(self.options["subscribe"])
 
-        def streamWriter(self, schema, overwrite):
+        def writer(self, schema, overwrite):
             return Writer(self.options["topic"])
 
     spark.dataSource.register(StandIn)
@@ -71,7 +84,7 @@ def broker(spark, tmp_path, monkeypatch):
 def test_statuses_travel_from_topic_to_topic_into_the_store(broker, folders, tmp_path):
     # The statuses, the broken one included, are made up for the test.
     statuses = ['{"id": 1, "content": "<p>Big data</p>"}', '{"id": 2, "content": "other"}', "{"]
-    (broker / "statuses.first").write_text("\n".join(statuses))
+    (broker / "statuses.0.first").write_text("\n".join(statuses))
     feed, posts, errors = (f"kafka://broker.example:9092/{n}" for n in ("statuses", "posts", "bad"))
 
     topics = [f"--feed={feed}", f"--topic={posts}", f"--error-topic={errors}"]
@@ -82,3 +95,20 @@ def test_statuses_travel_from_topic_to_topic_into_the_store(broker, folders, tmp
     assert rows_of(stored) == [{"id": "1", "content_txt": "Big data"}]
     error = json.loads("".join(file.read_text() for file in broker.glob("bad.*")))
     assert (error["error"], error["payload"]) == ("not_object", "{")
+
+
+def test_edits_stay_in_order_over_three_uneven_partitions(broker, folders, tmp_path):
+    feed, posts, errors = (f"kafka://broker.example:9092/{n}" for n in ("statuses", "posts", "bad"))
+    topics = [f"--feed={feed}", f"--topic={posts}", f"--error-topic={errors}"]
+    run = StreamRun(f"{tmp_path}/stream")
+    for first, n_posts in ((0, 7), (21, 2)):
+        # The statuses are made up for the test.
+        edits = [{"id": n % n_posts, "content": f"data {n}"} for n in range(first, first + 21)]
+        (broker / f"statuses.0.{first}").write_text("\n".join(map(json.dumps, edits)))
+        main(["ingest", *topics, f"--checkpoints={tmp_path}/ingest"])
+        run_consumers(open_topic(posts), folders, run, [start_current_posts])
+
+    current = rows_of(read_current_posts(folders).orderBy("id"))
+    last_edits = [f"data {n}" for n in (40, 41, *range(16, 21))]
+    assert [row["content_txt"] for row in current] == last_edits
+    assert {row["partition_no"] for row in current} == {0, 1, 2}

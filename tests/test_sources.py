@@ -2,17 +2,20 @@
 
 import math
 from dataclasses import replace
+from datetime import UTC, datetime
 from pathlib import Path
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from feedtide.jobs.ingest import republish
 from feedtide.operators.messages import parse_messages
-from feedtide.schemas import BYTES, DOUBLE, INSTANT, INT, LONG, POST, TEXT, record
+from feedtide.schemas import BYTES, DOUBLE, INSTANT, INT, LONG, POST, TEXT, extended, record
 from feedtide.sources.csv_files import mart_file, read_labelled_csv, read_mart, write_mart
 from feedtide.sources.database import SETTINGS_PREFIX, DatabaseStore
 from feedtide.sources.dataset import labelled_csv, read_input
+from feedtide.sources.files import SharedPath
 from feedtide.sources.locations import open_store, open_topic
 from feedtide.sources.stores import FolderStore, Table
 from feedtide.sources.topics import LATEST, FolderTopic, KafkaTopic
@@ -20,6 +23,11 @@ from tests.support import assert_same_rows, at, frame, input_rows, rows_of, sess
 
 HISTORY = Table("history", POST, batched=True)
 COUNTS = Table("counts", record(name=TEXT, n=LONG), batched=True)
+DAILY = Table("daily", extended(COUNTS.schema, start=INSTANT), batched=True, key=("start", "name"))
+
+
+def daily(spark, name, n, day):
+    return frame(spark, DAILY.schema, [{"name": name, "n": n, "start": at(days=day)}])
 
 
 def counts(spark, **values):
@@ -47,6 +55,98 @@ def test_a_batch_written_again_is_there_once(spark, any_store):
     assert pairs(any_store.read_batch(COUNTS, 3)) == []
 
 
+def test_a_replacement_that_fails_leaves_the_old_rows(spark, any_store):
+    any_store.replace(COUNTS, counts(spark, a=1))
+    failing = counts(spark, b=2).withColumn("name", F.raise_error("disk full").cast("string"))
+    with pytest.raises(PySparkException, match="disk full"):
+        any_store.replace(COUNTS, failing)
+    assert pairs(any_store.read(COUNTS)) == [("a", 1)]
+
+
+def test_a_database_that_fails_midway_keeps_the_old_rows_too(spark, database):
+    class Failing(DatabaseStore):
+        def _send(self, table, stored, mode):
+            super()._send(table, stored.limit(1), mode)
+            if mode == "append":
+                raise OSError("connection lost")
+
+    database.replace(COUNTS, counts(spark, a=1))
+    with pytest.raises(OSError, match="connection lost"):
+        Failing(spark, database.url).replace(COUNTS, counts(spark, b=2, c=3))
+    assert pairs(database.read(COUNTS)) == [("a", 1)]
+
+
+def test_instants_survive_a_database_in_a_jvm_zone_with_summer_time(spark, database):
+    zones = spark._jvm.java.util.TimeZone
+    changes = [(10, 26, 0), (10, 26, 1), (3, 30, 2)]
+    posts = [{"created_at": datetime(2025, *change, 30, 0, 1, UTC)} for change in changes]
+    usual = zones.getDefault()
+    zones.setDefault(zones.getTimeZone("Europe/Paris"))
+    try:
+        database.replace(HISTORY, frame(spark, POST, posts))
+        assert_same_rows(database.read(HISTORY).select("created_at"), posts)
+    finally:
+        zones.setDefault(usual)
+
+
+def test_consolidating_serves_the_same_rows_from_only_their_latest_versions(spark, any_store):
+    for batch_id, name in enumerate(["a", "a ", "A", None, "a", None]):
+        any_store.write_batch(DAILY, daily(spark, name, batch_id, 0), batch_id)
+    served = rows_of(any_store.read(DAILY))
+    any_store.consolidate(DAILY)
+    assert len(served) == 4
+    assert_same_rows(any_store.read_batches(DAILY).drop("batch_id"), served)
+
+
+def test_consolidation_rewrites_only_changed_days_and_leaves_few_files(spark, folders):
+    def files():
+        return set(Path(folders.root).rglob("*.parquet"))
+
+    for batch_id in range(9):
+        folders.write_batch(DAILY, daily(spark, "a", batch_id, batch_id % 3), batch_id)
+    folders.consolidate(DAILY)
+    assert folders.discard_obsolete(DAILY) == []
+    before = files()
+
+    folders.write_batch(DAILY, daily(spark, "replayed", 8, 2), 8)
+    folders.write_batch(DAILY, daily(spark, "a", 9, 0), 9)
+    folders.consolidate(DAILY)
+    folders.discard_obsolete(DAILY)
+    assert pairs(folders.read_batches(DAILY)) == [("a", 7), ("a", 8), ("a", 9)]
+    assert (len(before), len(files()), len(before & files())) == (3, 3, 2)
+
+
+def test_a_consolidation_that_stops_midway_changes_nothing(spark, folders, monkeypatch):
+    def fail(path, text):
+        raise OSError("lost before the last step")
+
+    folders.replace(HISTORY, frame(spark, POST, [{"id": "1"}] * 2))
+    folders.write_batch(HISTORY, frame(spark, POST, [{"id": "1"}, {"created_at": at()}]), 1)
+    served = rows_of(folders.read(HISTORY))
+    with monkeypatch.context() as patch, pytest.raises(OSError, match="last step"):
+        patch.setattr(SharedPath, "create", fail)
+        folders.consolidate(HISTORY)
+    assert_same_rows(folders.read(HISTORY), served)
+    folders.consolidate(HISTORY)
+    folders.discard_obsolete(HISTORY)
+    assert_same_rows(folders.read(HISTORY), served)
+
+
+def test_what_another_run_wrote_is_listed_when_obsolete_but_never_removed(spark, folders):
+    foreign = f"{folders.path(DAILY)}/batch_id=1"
+    daily(spark, "a", 1, 0).write.parquet(foreign)
+    folders.consolidate(DAILY)
+    assert folders.discard_obsolete(DAILY) == [foreign]
+    assert pairs(folders.read_batches(DAILY)) == pairs(spark.read.parquet(foreign)) == [("a", 1)]
+
+
+def test_a_plain_folder_of_parquet_files_is_a_table_too(spark, folders):
+    counts(spark, a=1).write.parquet(folders.path(COUNTS))
+    assert pairs(folders.read(COUNTS)) == [("a", 1)]
+    folders.replace(COUNTS, counts(spark, b=2))
+    assert pairs(folders.read(COUNTS)) == [("b", 2)]
+
+
 def test_a_table_that_was_never_written(any_store):
     assert any_store.read(COUNTS).isEmpty()
     with pytest.raises(LookupError, match="no table counts"):
@@ -142,7 +242,7 @@ def test_a_folder_location_may_have_options_too():
 
 
 def test_kafka_offsets_are_unique_across_partitions_and_ordered_within(spark):
-    schema = record(partition=INT, offset=LONG, timestamp=INSTANT, value=BYTES)
+    schema = record(partition=INT, offset=LONG, timestamp=INSTANT, key=BYTES, value=BYTES)
     consumed = [{"partition": p, "offset": o, "value": b"{}"} for p, o in [(0, 0), (1, 0), (0, 1)]]
     records = rows_of(KafkaTopic.as_records(frame(spark, schema, consumed)))
     offsets = [row["msg_offset"] for row in records]
@@ -175,6 +275,18 @@ def test_malformed_lines_are_dropped_whichever_columns_are_used(spark, odd_data)
         assert len(rows_of(lines.select(column))) == n_lines
 
 
+def test_only_a_line_feed_ends_a_labelled_line(spark, tmp_path):
+    def texts(ending, *fields, **options):
+        content = "".join(f"0,1,d,f,u,{field}{ending}" for field in fields)
+        (tmp_path / "lines.csv").write_bytes(content.encode())
+        return [row["text"] for row in rows_of(read_labelled_csv(spark, str(tmp_path), **options))]
+
+    for ending in ("\n", "\r\n"):
+        fields = "a\rb", '"c\rd"', '"e "', "f ", "", '""', "g\r4,2,d,f,u,h"
+        assert texts(ending, *fields) == ["a\rb", "c\rd", "e ", "f ", None, None]
+    assert texts("\n", "a\r", '"b\r"', crlf=False) == ["a\r", "b\r"]
+
+
 def test_a_mart_is_one_ordered_file_that_keeps_awkward_text(spark, tmp_path):
     names = [" padded ", 'a,"b"', "two\nlines", "back\\slash", "#hash", "猫", None]
     rows = [{"name": name, "n": n} for n, name in enumerate(names)]

@@ -1,15 +1,18 @@
 """Batch boundaries, restarts and replayed batches do not change what the consumers serve."""
 
 import random
+import zlib
 from collections import Counter
 from datetime import timedelta
 from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
 from feedtide.jobs.maintenance import backfill_language_metrics
 from feedtide.jobs.post_stream import run_post_stream
+from feedtide.operators.messages import keyed_by_post
 from feedtide.plans import streams
 from feedtide.plans.catalogue import equivalent_sql
 from feedtide.plans.shared_sql import MESSAGES
@@ -26,6 +29,7 @@ from tests.support import (
     frame,
     input_rows,
     rows_of,
+    session_settings,
     sql_rows,
     topic_record,
 )
@@ -114,6 +118,64 @@ def test_stops_and_replays_change_nothing(rig, odd_data, query):
     assert_same_rows(read(rig.store).select(*expected[0]), expected)
 
 
+ORDER_DEPENDENT = [
+    streams.stream_unique_posts,
+    streams.stream_closed_windows,
+    streams.stream_active_users,
+]
+
+
+@pytest.mark.parametrize("query", ORDER_DEPENDENT, ids=lambda query: query.__name__)
+def test_an_unordered_append_is_delivered_in_order_and_going_back_is_an_error(rig, odd_data, query):
+    (start, read), records = CONSUMERS[query], input_rows(odd_data, "post_messages")
+    rig.topic = FolderTopic(rig.topic.path, {"maxFilesPerTrigger": "1"})
+    three_files = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.enabled": "false"}
+    with session_settings(rig.spark, three_files):
+        rig.publish(records)
+    assert sum(batch.numInputRows > 0 for batch in rig.consume(start).recentProgress) == 3
+
+    rig.publish(records[:1])
+    with pytest.raises(StreamingQueryException, match="out of order"):
+        rig.consume(start)
+    expected = sql_rows(odd_data, equivalent_sql(query))
+    assert_same_rows(read(rig.store).select(*expected[0]), expected)
+
+
+def test_current_posts_follow_uneven_partitions_and_ignore_redeliveries(spark, rig):
+    rig.topic = FolderTopic(rig.topic.path, partitions=3)
+    ids = [None if n % 7 == 0 else f"p{n % 11}" for n in range(60)]
+    given = frame(spark, TOPIC_RECORD, [post(n, id=id_, reblogs=n) for n, id_ in enumerate(ids)])
+    records = rig.topic.numbered(keyed_by_post(given))
+    early = records.where("partition_offset < 2 + 3 * partition_no")
+    rig.topic.append(early.union(early))
+    rig.consume(posts.start_current_posts)
+    rig.topic.append(records)
+    rig.store.crash_on = "any"
+    with pytest.raises(StreamingQueryException, match="lost after writing"):
+        rig.consume(posts.start_current_posts)
+    rig.topic.append(early)
+    rig.consume(posts.start_current_posts)
+
+    taken, expected = Counter(), {}
+    for n, id_ in enumerate(ids):
+        partition = zlib.crc32(id_.encode()) % 3 if id_ else 0
+        offset, taken[partition] = taken[partition], taken[partition] + 1
+        first = {"first_offset": offset, "first_run": 1 if offset < 2 + 3 * partition else 3}
+        latest = {"id": id_, "partition_no": partition, "last_offset": offset, "reblogs": n}
+        expected[id_] = expected.get(id_, first) | latest | {"n_messages": ids.count(id_)}
+    assert rig.store.read(posts.MESSAGES_WITHOUT_ID).count() == expected.pop(None)["n_messages"]
+    assert_same_rows(posts.read_current_posts(rig.store).select(*expected["p1"]), expected.values())
+
+
+def test_a_stream_that_consolidates_as_it_goes_keeps_its_rows_in_few_files(rig, odd_data):
+    rig.run = StreamRun(rig.run.checkpoint_dir, consolidate_every=1)
+    rig.consume_roughly(windows.start_language_metrics, input_rows(odd_data, "post_messages"))
+    stored = rig.store.read_batches(windows.LANGUAGE_METRICS).drop("batch_id")
+    assert_matches_sql(stored, odd_data, streams.STREAM_LANG_METRICS_SQL)
+    days = {row["window_start"].date() for row in rows_of(stored)}
+    assert len(list(Path(rig.store.root).rglob("*.parquet"))) == len(days)
+
+
 def test_new_hashtags_survive_stops_and_replays(spark, rig, odd_data):
     history = read_input(spark, odd_data, "stored_posts")
     start = partial(hashtags.start_new_hashtags, history=history)
@@ -181,6 +243,27 @@ def test_a_backfill_replaces_only_its_own_windows(spark, rig):
     assert sorted((row["lang"], row["posts_count"]) for row in served) == [("en", 3), ("fr", 1)]
 
 
+def test_posts_that_arrive_after_a_backfill_are_added_to_it(spark, rig):
+    def streamed(*offsets):
+        rig.publish([post(offset, content="four") for offset in offsets])
+        rig.consume(windows.start_language_metrics)
+        (window,) = rows_of(rig.store.read(windows.LANGUAGE_METRICS))
+        return window["posts_count"], window["avg_length"]
+
+    def backfill(n_posts):
+        history = frame(spark, POST, [{"created_at": at(), "content_txt": "1"}] * n_posts)
+        backfill_language_metrics(history, rig.store)
+
+    assert streamed(1) == (1, 4)
+    backfill(1)
+    assert streamed(2, 3) == (3, 3)
+    rig.store.crash_on = "any"
+    with pytest.raises(OSError, match="lost after writing"):
+        backfill(5)
+    backfill(5)
+    assert streamed(4) == (6, 1.5)
+
+
 def test_a_window_is_final_exactly_ten_minutes_after_its_end_and_then_forgotten(rig):
     def windows_after(offset, time):
         rig.publish([topic_record(offset, {"created_at": time}, arrival=time)])

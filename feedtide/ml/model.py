@@ -1,16 +1,22 @@
 """The kinds of sentiment model, and the folder through which jobs hand one to each other."""
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import SparkSession
 
+from feedtide.ml.classifiers import ClassifierModel, NaiveBayesModel
 from feedtide.ml.neural import NeuralModel
 from feedtide.ml.tfidf import TfidfModel
 from feedtide.sources.files import SharedPath
-from feedtide.sources.layouts import VersionFolders
+from feedtide.sources.versions import VersionFolders
 
-# Both have ``fit``, ``with_probability``, ``save`` and ``load``.
-SentimentModel = TfidfModel | NeuralModel
+# All have ``with_probability`` and ``save``, and the named kinds have ``fit``.
+SentimentModel = TfidfModel | NeuralModel | ClassifierModel
 
-MODEL_KINDS: dict[str, type[SentimentModel]] = {"tfidf": TfidfModel, "neural": NeuralModel}
+MODEL_KINDS: dict[str, type[SentimentModel]] = {
+    "tfidf": TfidfModel,
+    "neural": NeuralModel,
+    "bayes": NaiveBayesModel,
+}
 
 
 def save_model(spark: SparkSession, model: SentimentModel, folder: str) -> None:
@@ -22,10 +28,11 @@ def save_model(spark: SparkSession, model: SentimentModel, folder: str) -> None:
 
 
 def load_model(spark: SparkSession, folder: str) -> SentimentModel:
-    """The model last saved in ``folder``, which may also be a pipeline saved by MLlib itself."""
+    """The model last saved in ``folder``, which may also be any pipeline saved by MLlib itself."""
     version = VersionFolders(spark, folder).latest()
     if SharedPath(spark, f"{version or folder}/metadata").exists():
-        return TfidfModel.load(spark, version or folder)
+        pipeline = PipelineModel.read().session(spark).load(version or folder)
+        return TfidfModel(pipeline) if TfidfModel.suits(pipeline) else ClassifierModel(pipeline)
     if version is None:
         raise LookupError(f"{folder} holds no saved model")
     return NeuralModel.load(spark, version)

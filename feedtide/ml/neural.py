@@ -1,12 +1,11 @@
 """A neural sentiment model that reads word order, trained data-parallel on Spark.
 
 Unlike the TF-IDF model it keeps stop words, emoji and non-Latin words, so it can learn "not good".
-In each epoch every task improves its own copy of the weights on its share of the examples, and
-Spark averages the changes (McDonald, Hall and Mann, "Distributed training strategies for the
-structured perceptron", 2010). The weights take 8 MiB whatever the size of the data.
+In each epoch every shard improves its own copy of the weights on its share of the examples, and
+Spark averages each row over the shards that changed it (after McDonald, Hall and Mann, "Distributed
+training strategies for the structured perceptron", 2010). The weights always take 8 MiB.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -19,14 +18,13 @@ from pyspark.sql import functions as F
 from feedtide.functions.text import clean_text
 from feedtide.ml import layers
 from feedtide.ml.examples import SEED, with_row_draw
-from feedtide.ml.matrices import load_matrix, save_matrix, summed_over_tasks
+from feedtide.ml.matrices import averaged_over_tasks, load_matrix, save_matrix
 from feedtide.workspace import materialise
 
-EPOCHS = 4
+EPOCHS_SETTING, DEFAULT_EPOCHS = "spark.feedtide.neural.epochs", 4
+SHARDS_SETTING, DEFAULT_SHARDS = "spark.feedtide.neural.shards", 8
 
 _WORD_PATTERN = r"(?U)\w+|[\p{So}!?]"
-_MIN_SHARDS = 8
-_EXAMPLES_PER_SHARD = 100_000
 _TRAINING_BATCH = 16
 _SCORING_BATCH = 64
 
@@ -47,27 +45,36 @@ class NeuralModel:
     weights: np.ndarray
 
     @classmethod
-    def fit(cls, examples: DataFrame, epochs: int = EPOCHS, seed: int = SEED) -> "NeuralModel":
-        """Train on ``label`` and ``text``. The same examples in any order give the same model."""
-        n_examples = examples.count()
-        if not n_examples:
-            raise ValueError("there are no labelled examples to train on")
-        n_shards = max(_MIN_SHARDS, math.ceil(n_examples / _EXAMPLES_PER_SHARD))
+    def fit(
+        cls,
+        examples: DataFrame,
+        epochs: int | None = None,
+        n_shards: int | None = None,
+        seed: int = SEED,
+    ) -> "NeuralModel":
+        """Train on ``label`` and ``text``. The same examples in any order give the same model.
+
+        Neither ``epochs`` nor ``n_shards`` follows the size of the input: both default to the
+        session's settings. More examples give each shard more steps, and more shards fewer.
+        """
+        settings = examples.sparkSession.conf
+        epochs = epochs or int(settings.get(EPOCHS_SETTING, str(DEFAULT_EPOCHS)))
+        n_shards = n_shards or int(settings.get(SHARDS_SETTING, str(DEFAULT_SHARDS)))
         dealt = with_row_draw(examples, seed).repartition(n_shards, "draw")
         shuffled = dealt.sortWithinPartitions("draw")
         shards = materialise(shuffled.select("label", _word_buckets("text").alias("buckets")))
+        if shards.isEmpty():
+            raise ValueError("there are no labelled examples to train on")
 
-        def one_epoch(start: np.ndarray, batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-            own = start.copy()
+        def one_epoch(own: np.ndarray, batches: Iterator[pa.RecordBatch]) -> None:
             for rows in batches:
                 labels, texts = rows["label"].to_numpy(), rows["buckets"]
                 for batch, forward in layers.passes(layers.views(own), texts, _TRAINING_BATCH):
                     forward.learn(labels[batch])
-            return own - start
 
         weights = layers.initial_weights(seed)
         for _ in range(epochs):
-            weights += summed_over_tasks(shards, weights, one_epoch) / n_shards
+            weights = averaged_over_tasks(shards, weights, one_epoch)
         return cls(weights)
 
     def with_probability(

@@ -31,9 +31,13 @@ def score_texts(
     """Score and label ``post_texts``, in a stream or a table.
 
     The model sees each text as stored or, with ``clean``, without links, mentions and hashtags.
+    A model that makes its own ``prediction`` decides ``label_bin``.
     """
     seen = texts.withColumn("seen", clean_text("text") if clean else F.col("text"))
-    return label_scores(model.with_probability(seen, "seen"), band).select(*SCORED_POST.names)
+    scores = label_scores(model.with_probability(seen, "seen"), band)
+    if "prediction" in scores.columns:
+        scores = scores.withColumn("label_bin", F.col("prediction"))
+    return scores.select(*SCORED_POST.names)
 
 
 def cleanup_effect(

@@ -56,10 +56,19 @@ class TfidfModel:
     """An MLlib pipeline that turns ``text`` into features and ends in a logistic regression."""
 
     def __init__(self, pipeline: PipelineModel) -> None:
-        if not isinstance(pipeline.stages[-1], LogisticRegressionModel):
-            raise ValueError("the model yields no prediction: it ends in no logistic regression")
         self.pipeline = pipeline
 
+    @staticmethod
+    def suits(pipeline: PipelineModel) -> bool:
+        """Whether the pipeline's ``prediction`` is that of a plain binary logistic regression."""
+        last = pipeline.stages[-1]
+        return (
+            isinstance(last, LogisticRegressionModel)
+            and last.interceptVector.size == 1
+            and not last.isSet("thresholds")
+            and (last.getThreshold(), last.getPredictionCol()) == (0.5, "prediction")
+        )
+
     @classmethod
     def fit(cls, examples: DataFrame, penalty: float = PENALTY) -> "TfidfModel":
         """Train on ``label`` and ``text``. These texts are cleaned; those scored later are not."""
@@ -69,11 +78,6 @@ class TfidfModel:
         """Write all stages to a new folder, in MLlib's format."""
         self.pipeline.write().session(spark).save(folder)
 
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> "TfidfModel":
-        """Read a pipeline that MLlib saved."""
-        return cls(PipelineModel.read().session(spark).load(folder))
-
     def with_probability(
         self, rows: DataFrame, text: str = "text", name: str = "prob_pos"
     ) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from feedtide.ml.examples import binary_examples
-from feedtide.ml.model import save_model
+from feedtide.ml.model import SentimentModel, save_model
 from feedtide.ml.tfidf import TfidfModel
 from feedtide.sources.dataset import read_spread
 from feedtide.workspace import new_folder
@@ -14,8 +14,10 @@ def read_examples(spark: SparkSession, data_dir: str) -> DataFrame:
     return binary_examples(read_spread(spark, data_dir, "labelled_posts"))
 
 
-def save_trained_model(spark: SparkSession, data_dir: str) -> str:
-    """Train the sentiment model on all of ``labelled_posts``, save it and return its folder."""
+def save_trained_model(
+    spark: SparkSession, data_dir: str, kind: type[SentimentModel] = TfidfModel
+) -> str:
+    """Train a sentiment model on all of ``labelled_posts``, save it and return its folder."""
     model_dir = new_folder(spark, "model")
-    save_model(spark, TfidfModel.fit(read_examples(spark, data_dir)), model_dir)
+    save_model(spark, kind.fit(read_examples(spark, data_dir)), model_dir)
     return model_dir

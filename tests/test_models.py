@@ -1,26 +1,32 @@
 """The models are accurate on examples they never saw, and their reports are consistent."""
 
+import functools
 import math
+import os
 import random
 from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
+from pyspark.ml import Pipeline
+from pyspark.ml.classification import DecisionTreeClassifier, LogisticRegression
 from pyspark.ml.evaluation import BinaryClassificationEvaluator, MulticlassClassificationEvaluator
+from pyspark.ml.feature import CountVectorizer, HashingTF, Tokenizer
 from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from feedtide.jobs.train import TrainingRun
 from feedtide.ml import layers
+from feedtide.ml.classifiers import ClassifierModel
 from feedtide.ml.evaluation import quality
-from feedtide.ml.examples import cleaned, split_by_row
+from feedtide.ml.examples import cleaned, split_by_id, split_by_row
 from feedtide.ml.model import load_model, save_model
 from feedtide.ml.neural import NeuralModel
 from feedtide.ml.scoring import score_texts, term_weights
 from feedtide.ml.tfidf import TfidfModel, term_counter
-from feedtide.ml.topics import TopicModel
+from feedtide.ml.topics import NO_TOPIC, TopicModel
 from feedtide.plans import models, shared_sql
-from feedtide.plans.texts import LABELLED_CSV_SCAN_SQL
+from feedtide.plans.texts import LABELLED_CSV_SCAN_SQL, POST_TOKENS_SQL
 from feedtide.plans.training_inputs import read_examples
 from feedtide.schemas import DOUBLE, POST, POST_TEXT, TEXT, record
 from feedtide.sources.dataset import read_input
@@ -94,7 +100,51 @@ def test_case_order_and_stop_words_do_not_change_a_score(spark, sentiment_model)
 
 def test_a_model_without_predictions_is_a_clear_error(spark):
     with pytest.raises(ValueError, match="yields no prediction"):
-        TfidfModel(term_counter())
+        ClassifierModel(term_counter()).with_probability(texts(spark, "good"))
+
+
+@pytest.mark.parametrize(
+    ("learner", "settings", "label_of_good"),
+    [
+        (DecisionTreeClassifier, {"predictionCol": "label"}, 1),
+        (LogisticRegression, {"threshold": 0.9}, 0),
+    ],
+)
+def test_any_saved_classifier_scores_with_its_own_prediction(
+    spark, tmp_path, learner, settings, label_of_good
+):
+    labelled = [("good", 1)] * 3 + [("good", 0), ("bad", 1)] + [("bad", 0)] * 3
+    stages = [
+        Tokenizer(inputCol="text", outputCol="id"),
+        CountVectorizer(inputCol="id", outputCol="features"),
+        learner(labelCol="target", probabilityCol="chances", **settings),
+    ]
+    examples = spark.createDataFrame(labelled, "text string, target int").coalesce(1)
+    Pipeline(stages=stages).fit(examples).save(str(tmp_path / "model"))
+    given = frame(spark, POST_TEXT, [{"id": "1", "text": "good"}])
+    (score,) = rows_of(score_texts(given, load_model(spark, str(tmp_path / "model"))))
+    assert score["prob_pos"] == pytest.approx(0.75, abs=1e-3)
+    assert (score["id"], score["label_bin"], score["label_str"]) == ("1", label_of_good, "positive")
+
+
+def test_naive_bayes_scores_are_those_of_the_formula(spark, odd_data):
+    bucket = functools.cache(HashingTF(numFeatures=262_144).indexOf)
+    sql = f"WITH {shared_sql.EXAMPLES} SELECT label, {shared_sql.terms('text')} terms FROM examples"
+    examples, counts = sql_rows(odd_data, sql), defaultdict(Counter)
+    for example in examples:
+        counts[example["label"]].update(map(bucket, example["terms"]))
+
+    def log_weight(label, terms):
+        own, prior = counts[label], 1 + sum(example["label"] == label for example in examples)
+        chances = [(own[bucket(term)] + 1) / (own.total() + 262_144) for term in terms]
+        return math.fsum(map(math.log, [prior, *chances]))
+
+    expected = []
+    for post in sql_rows(odd_data, POST_TOKENS_SQL):
+        log_odds = log_weight(1, post["terms"]) - log_weight(0, post["terms"])
+        chance = math.exp(-np.logaddexp(0, -log_odds))
+        expected.append({"id": post["id"], "prob_pos": chance, "label_bin": int(chance > 0.6)})
+    assert_same_rows(models.any_model_score_job(spark, odd_data).select(*expected[0]), expected)
 
 
 def test_scores_and_measures_are_those_that_mllib_computes(spark, tiny_data, sentiment_model):
@@ -200,6 +250,15 @@ def test_the_neural_model_beats_word_counts_on_held_out_examples(spark, sample_d
     assert all(neural[measure] > tfidf[measure] > 0.62 for measure in ("auc", "accuracy", "f1"))
 
 
+def test_the_neural_model_beats_word_counts_with_few_and_with_many_shards(spark):
+    divided = split_by_id(read_examples(spark, os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")))
+    train, test = (divided.where(F.col("split") == side) for side in ("train", "test"))
+    fitted = [TfidfModel.fit(train), *(NeuralModel.fit(train, n_shards=n) for n in (8, 64))]
+    scored = [rows_of(model.with_probability(cleaned(test))) for model in fitted]
+    by_counts, *neural = (pairwise_auc(rows, "prob_pos") for rows in scored)
+    assert min(neural) > by_counts
+
+
 def test_the_neural_model_learns_negation_and_survives_saving(spark, tmp_path):
     draw = random.Random(1)
 
@@ -265,6 +324,31 @@ def test_planted_topics_are_found_again(spark):
         found[row["id"]].add(row["topic"])
         assert row["id"] == "wordless" or row["topic_terms"].split()[0] in themes[row["id"]]
     assert found.keys() == {*themes, "wordless"}
+    assert [name for name, topics in found.items() if NO_TOPIC in topics] == ["wordless"]
+
+
+def test_themes_within_one_language_are_found_among_shared_words(spark):
+    draw, shared = random.Random(3), [f"common{n}" for n in range(60)]
+
+    def about(theme):
+        own = [f"{theme}{draw.randrange(40)}" for _ in range(5)]
+        return {"id": theme, "content_txt": " ".join(own + draw.choices(shared, k=7))}
+
+    posts = frame(spark, POST, map(about, ["sport", "food", "music", "travel", "money"] * 300))
+    themes = defaultdict(Counter)
+    for row in rows_of(TopicModel.fit(posts, n_topics=8).assign(posts)):
+        themes[row["topic"]][row["id"]] += 1
+    assert sum(max(counts.values()) for counts in themes.values()) > 0.9 * 1500
+
+
+def test_no_word_is_dropped_however_many_there_are(spark):
+    words = F.transform(F.sequence(F.lit(0), F.lit(9)), lambda n: F.col("id") % 10_000 * 10 + n)
+    text = F.concat(
+        F.lit("only"), "id", F.lit(" w"), F.array_join(words.cast("array<string>"), " w")
+    )
+    posts = spark.range(30_000).select("id", F.now().alias("created_at"), text.alias("content_txt"))
+    assigned = TopicModel.fit(posts, n_topics=2, tolerance=0.05).assign(posts)
+    assert rows_of(assigned.groupBy("n_terms").count()) == [{"n_terms": 11, "count": 30_000}]
 
 
 def test_topics_tell_the_language_of_posts_that_the_model_never_saw(spark, sample_data):

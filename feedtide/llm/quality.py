@@ -1,10 +1,12 @@
 """Quality rules: fixed checks of a text's shape, and a likelihood ratio of its hashed n-grams.
 
-The ratio compares two multinomials over hashed words and word pairs, one of trusted documents and
-one of the whole corpus (Xie et al., "Data selection for language models via importance
-resampling", 2023). Judging is a map inside the JVM: no text is shuffled or sent to Python.
+The ratio compares two multinomials over hashed n-grams, one of trusted documents and one of the
+whole corpus (Xie et al., "Data selection for language models via importance resampling", 2023). The
+n-grams are words, word pairs, and each word's last two characters, which show shouting and stray
+signs even on words never seen before. Judging is a map inside the JVM that shuffles no text.
 """
 
+import itertools
 import math
 from dataclasses import dataclass, replace
 
@@ -23,6 +25,8 @@ _SYMBOL_PATTERN = r"[#*$%&|<>]"
 # One trusted document in so many is left out of the target, to show how unseen clean ones score.
 _HELD_OUT_ONE_IN = 4
 _SCORE_DECIMALS = 3
+# A threshold is good if it puts right this share of the examples that the best one does.
+_GOOD_SHARE = 0.9
 
 
 @dataclass(frozen=True)
@@ -46,9 +50,8 @@ class QualityModel:
         examples = Lookup(_examples(labels, max_examples), "doc_id")
         texts = docs.select("doc_id", "text")
         model = cls(_log_ratios(examples.join_to(texts, "left"), buckets))
-        unseen = examples.join_to(texts).where(~F.col("in_target"))
-        scores = unseen.select("trusted", model._score(_text_ngrams()).alias("score"))
-        return replace(model, threshold=_best_threshold(scores))
+        unseen = model.judge(examples.join_to(texts).where(~F.col("in_target")))
+        return replace(model, threshold=_threshold(unseen.where(~F.col("base_failed"))))
 
     def judge(self, docs: DataFrame) -> DataFrame:
         """Add the measures of each row's ``text``, its ``score``, and whether it is ``kept``.
@@ -88,14 +91,14 @@ class QualityModel:
                 "n_dup_lines": let(_worded_lines(text), _n_duplicates),
                 "n_repeat_words": let(_windows_of_eight(pairs), _words_in_repeats),
             }
-            score = self._score(F.concat(hashes, pairs)).alias("score")
+            score = self._score(F.concat(hashes, pairs, _endings(words))).alias("score")
             return F.struct(*[n.cast("long").alias(name) for name, n in counts.items()], score)
 
         def with_hashes(words: Column) -> Column:
-            return let(
-                _hashes(words),
-                lambda hashes: let(_joined(hashes, 1), lambda pairs: measured(words, hashes, pairs)),
-            )
+            def with_pairs(hashes: Column) -> Column:
+                return let(_joined(hashes, 1), lambda pairs: measured(words, hashes, pairs))
+
+            return let(_hashes(words), with_pairs)
 
         def decided(found: Column) -> Column:
             repetitive = 100 * found["n_repeat_words"] > MAX_REPEAT_PERCENT * found["n_words"]
@@ -110,16 +113,22 @@ def _hashes(words: Column) -> Column:
     return F.transform(words, lambda word: F.xxhash64(word))
 
 
+def _endings(words: Column) -> Column:
+    return F.transform(words, lambda word: F.crc32(F.substring(word, -2, 2)))
+
+
 def _joined(runs: Column, length: int) -> Column:
-    """From the hashes of all runs of ``length`` words, those of all runs twice as long."""
+    """From the hashes of all runs of ``length`` words, those of all runs twice as long.
+
+    A run's hash is the XOR of its words' hashes, each shifted by its distance from the end.
+    """
     count = F.greatest(F.size(runs) - length, F.lit(0))
     halves = F.slice(runs, 1, count), F.slice(runs, length + 1, count)
-    return F.zip_with(*halves, lambda first, second: F.xxhash64(first, second))
+    return F.zip_with(*halves, lambda a, b: F.shiftrightunsigned(a, length).bitwiseXOR(b))
 
 
-def _text_ngrams() -> Column:
-    hashes = _hashes(words_of(or_empty("text")))
-    return let(hashes, lambda words: F.concat(words, _joined(words, 1)))
+def _ngrams(words: Column) -> Column:
+    return let(_hashes(words), lambda hashes: F.concat(hashes, _joined(hashes, 1), _endings(words)))
 
 
 def _bucket(ngram: Column, buckets: int) -> Column:
@@ -170,7 +179,8 @@ def _examples(labels: DataFrame, max_examples: int) -> DataFrame:
 
 def _log_ratios(texts: DataFrame, buckets: int) -> tuple[float, ...]:
     """Both multinomials get the same share of uniform smoothing, so an unseen bucket scores 0."""
-    ngrams = texts.select("in_target", F.explode(_text_ngrams()).alias("ngram"))
+    each = F.explode(let(words_of(or_empty("text")), _ngrams))
+    ngrams = texts.select("in_target", each.alias("ngram"))
     by_bucket = ngrams.groupBy(_bucket(F.col("ngram"), buckets))
     counts = by_bucket.agg(F.count_if("in_target"), F.count("*")).collect()
     target_share = sum(row[1] for row in counts) / max(1, sum(row[2] for row in counts))
@@ -180,17 +190,17 @@ def _log_ratios(texts: DataFrame, buckets: int) -> tuple[float, ...]:
     return tuple(ratios)
 
 
-def _best_threshold(scores: DataFrame) -> float:
-    """The middle of the gap between scores at which the fewest examples are misjudged.
+def _threshold(examples: DataFrame) -> float:
+    """The middle of the good thresholds, which one stray example cannot push towards clean texts.
 
     It is never above 0: a text that is likelier under the target than under the corpus passes.
     """
     gain = F.sum(F.when(F.col("trusted"), -1).otherwise(1))
-    histogram = scores.groupBy(F.round("score", _SCORE_DECIMALS)).agg(gain).collect()
-    steps = sorted(row for row in histogram if row[0] < 0)
-    threshold, best, total = -math.inf, 0, 0
-    for (score, gained), (following, _) in zip(steps, [*steps[1:], (0.0, 0)]):
-        total += gained
-        if total > best:
-            threshold, best = (score + following) / 2, total
-    return threshold
+    below_zero = examples.where(F.col("score") < 0)
+    steps = sorted(below_zero.groupBy(F.round("score", _SCORE_DECIMALS)).agg(gain).collect())
+    gains = list(itertools.accumulate(gained for _, gained in steps))
+    if (best := max(gains, default=0)) <= 0:
+        return -math.inf
+    scores = [*(score for score, _ in steps), 0.0]
+    good = [place for place, gained in enumerate(gains) if gained >= _GOOD_SHARE * best]
+    return (scores[good[0]] + scores[good[-1] + 1]) / 2

@@ -52,7 +52,9 @@ def link_similar_vectors(
     rows = vectors.select("vec_id", content, group, embedding)
 
     members = materialise(rows.select("vec_id", "content").distinct())
-    copies = members.groupBy("content").agg(F.count("*").alias("copies"), F.min("vec_id").alias("id"))
+    copies = members.groupBy("content").agg(
+        F.count("*").alias("copies"), F.min("vec_id").alias("id")
+    )
     distinct = rows.where(F.col("content").isNotNull()).drop("vec_id").dropDuplicates(["content"])
     nodes = materialise(
         distinct.join(copies, "content").withColumn("node", F.monotonically_increasing_id())
@@ -84,13 +86,14 @@ def _links(
 ) -> DataFrame:
     """For each tile in which a node ``src`` has links: their number, and a ``dst`` they reach."""
     n_nodes = nodes.count()
-    chosen = nodes.where(among_about(sample_size, n_nodes, "content")).select("content", "embedding")
-    drawn = chosen.limit(2 * sample_size).toArrow().flatten().sort_by("content.high")["embedding"]
+    chosen = nodes.where(among_about(sample_size, n_nodes, "content")).limit(2 * sample_size)
+    drawn = chosen.select("content.high", "embedding").toArrow().sort_by("high")["embedding"]
     sample = unit_rows(drawn.combine_chunks()) if len(drawn) else np.ones((1, 1))
-    quantiser = Quantiser.fit(sample, random)
+    # A rotation keeps the bits of its own vectors unduly stable, so recall is judged on others.
+    quantiser = Quantiser.fit(sample[: math.ceil(len(sample) / 2)], random)
+    flips = flips_at(threshold, sample[len(sample) // 2 :], quantiser, random)
     # More tables allow wider keys, which keeps the buckets of a growing corpus small.
     n_tables = max(32, math.ceil(4 * n_nodes**0.19))
-    flips = flips_at(threshold, sample, quantiser, random)
     tables = HammingTables.fit(flips, n_tables, recall, random)
 
     @F.arrow_udf("array<long>")

@@ -53,7 +53,7 @@ def lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
 
 
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The bytes of texts or binary values without nulls, end to end, and the bounds between them."""
+    """The bytes of texts or binary values without nulls, end to end, and the values' bounds."""
     values = values.cast(pa.binary())
     _, offsets, content = values.buffers()
     bounds = np.frombuffer(offsets, np.int32, len(values) + 1, 4 * values.offset)

@@ -38,13 +38,13 @@ class Architecture:
 
     @property
     def _shapes(self) -> list[tuple[int, ...]]:
-        features = self.width + self.head + 1
-        return [(3 * self.head, self.width), (self.stride, 2 * self.stride, 1), (self.n_classes, features)]
+        projection, position_bias = (3 * self.head, self.width), (self.stride, 2 * self.stride, 1)
+        return [projection, position_bias, (self.n_classes, self.width + self.head + 1)]
 
     def initial(self, n_tokens: int, class_shares: np.ndarray, seed: int) -> np.ndarray:
         """A network that predicts ``class_shares`` whatever it reads."""
         n_rows = n_tokens + math.ceil(sum(map(math.prod, self._shapes)) / self.width)
-        matrix = np.random.default_rng(seed).normal(0, 0.25, (n_rows, self.width)).astype(np.float32)
+        matrix = np.random.default_rng(seed).standard_normal((n_rows, self.width), np.float32) / 4
         weights = self.views(matrix)
         weights.position_bias[:] = weights.output[:] = 0
         weights.output[:, -1] = np.log2(np.maximum(class_shares, 1e-9))
@@ -71,7 +71,8 @@ class Forward:
         self._inputs = weights.embedding.take(self.tokens, axis=0)
         projected = (weights.projection @ self._inputs.T).reshape(3, -1, stride, n_blocks)
         self._queries = projected[0, ..., 1:]
-        self._keys, self._values = np.concatenate([projected[1:, ..., :-1], projected[1:, ..., 1:]], 2)
+        windows = np.concatenate([projected[1:, ..., :-1], projected[1:, ..., 1:]], axis=2)
+        self._keys, self._values = windows
 
         scores = np.einsum("hqw,hkw->qkw", self._queries, self._keys)
         scores += weights.position_bias
@@ -87,7 +88,7 @@ class Forward:
         self.probabilities = _normalised(power_of_two(weights.output @ self._features), axis=0)
 
     def gradients(self, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """From the gradient of the logits, those of the dense weights and of the ``tokens`` read."""
+        """From the gradient of the logits, those of the dense weights and of the ``tokens``."""
         weights, attention = self._weights, self._attention
         (head, stride, n_windows), width = self._queries.shape, self._inputs.shape[1]
         d_features = (weights.output[:, :-1].T @ errors).reshape(-1, stride, n_windows)
@@ -150,4 +151,5 @@ class Optimiser:
         own = place[forward.tokens]
         by_row = np.array([np.bincount(own, feature) for feature in d_inputs])
         self._row_squares[rows] += (by_row**2).mean(axis=0)
-        self._weights.embedding[rows] -= (_EMBEDDING_RATE * by_row / np.sqrt(self._row_squares[rows])).T
+        rate = _EMBEDDING_RATE / np.sqrt(self._row_squares[rows])
+        self._weights.embedding[rows] -= (rate * by_row).T

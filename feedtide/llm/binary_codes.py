@@ -20,7 +20,7 @@ _CALIBRATION_PAIRS = 4000
 
 
 def unit_rows(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
-    """Vectors as rows of length 1, padded or folded to ``width``, by default that of the longest."""
+    """Vectors as rows of length 1, padded or folded to ``width``, by default the longest's."""
     lengths = vectors.value_lengths().to_numpy().astype(np.int64)
     width = width or int(lengths.max())
     owner, values = owners(lengths), vectors.flatten().to_numpy().astype(np.float64)
@@ -28,7 +28,8 @@ def unit_rows(vectors: pa.ListArray, width: int | None = None) -> np.ndarray:
     np.maximum.at(largest, owner, np.abs(values))
     cell = owner * width + ranges(0, lengths) % width
     # Scaling first keeps the squares of huge and tiny components in range.
-    return _unit(np.bincount(cell, values / largest[owner], len(lengths) * width).reshape(-1, width))
+    cells = np.bincount(cell, values / largest[owner], len(lengths) * width)
+    return _unit(cells.reshape(-1, width))
 
 
 def _unit(rows: np.ndarray) -> np.ndarray:

@@ -18,7 +18,8 @@ _ROLE_MARKERS = {
 # Bracketed like this, no control string can overlap another or arise where a text meets one.
 _CONTROL_FORM = re.compile(r"[\[<][^\[\]<>\\]+[\]>]")
 _DRAFT_TYPE = """struct<
-    role: string, length: long, parts: array<string>, spans: array<struct<start: long, length: long>>
+    role: string, length: long, parts: array<string>,
+    spans: array<struct<start: long, length: long>>
 >"""
 
 
@@ -126,7 +127,8 @@ def format_conversations(
     )
     part = F.floor(number / turns_per_part) if turns_per_part else F.lit(0).cast("long")
     slim = turns.select("conv_id", part.alias("part"), turn.alias("turn"))
-    collected = slim.groupBy("conv_id", "part").agg(F.sort_array(F.array_agg("turn")).alias("turns"))
+    in_order = F.sort_array(F.array_agg("turn")).alias("turns")
+    collected = slim.groupBy("conv_id", "part").agg(in_order)
     return with_fields(collected, _rendered(F.col("turns"), template, trained_roles)).drop("turns")
 
 
@@ -149,7 +151,7 @@ def read_back(formatted: DataFrame, template: ChatTemplate = ChatTemplate()) ->
         )
 
     under_loss = F.concat_ws("", template.texts_under(text, F.col("loss_spans")))
-    found = let(template.turns(text), lambda turns: let(under_loss, lambda own: digests(turns, own)))
+    found = let(template.turns(text), lambda read: let(under_loss, lambda own: digests(read, own)))
     return formatted.select("conv_id", F.inline(F.array(found)))
 
 

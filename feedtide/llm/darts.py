@@ -40,10 +40,11 @@ class Shingles(NamedTuple):
     def similarities(self, text: int, others: np.ndarray) -> np.ndarray:
         """The exact weighted Jaccard similarity of one text to each of ``others``."""
         starts, sizes = starts_of(self.counts), self.counts[others]
-        own, theirs = slice(starts[text], starts[text] + self.counts[text]), ranges(starts[others], sizes)
+        own = slice(starts[text], starts[text] + self.counts[text])
+        theirs = ranges(starts[others], sizes)
         hashes, weights = self.hashes[theirs], self.weights[theirs]
-        place = np.minimum(np.searchsorted(self.hashes[own], hashes), self.counts[text] - 1)
-        smaller = np.minimum(self.weights[own][place], weights) * (self.hashes[own][place] == hashes)
+        place = np.minimum(own.start + np.searchsorted(self.hashes[own], hashes), own.stop - 1)
+        smaller = np.minimum(self.weights[place], weights) * (self.hashes[place] == hashes)
         shared, total = np.add.reduceat([smaller, weights], starts_of(sizes), axis=1)
         return shared / (self.weights[own].sum() + total - shared)
 

@@ -24,7 +24,7 @@ def ascii_lower(text: Column) -> Column:
 
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body(value)``, with ``value`` computed once however often ``body`` or its lambdas use it."""
+    """``body(value)``, with ``value`` computed once however often ``body`` or a lambda uses it."""
     return F.transform(F.array(value), lambda bound: body(bound))[0]
 
 

@@ -15,7 +15,6 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from feedtide.llm.arrays import ranges, raw_bytes, run_sums, starts_of
 from feedtide.llm.attention import Architecture, Forward, Optimiser, Weights
@@ -108,7 +107,7 @@ class LanguageModel:
         return cls(architecture, weights, classes, (counts + 1) / class_counts[classes])
 
     def score(self, texts: EncodedTexts) -> DataFrame:
-        """Replace ``ids`` by ``n_subwords``, one end included, and their log10 probability ``score``.
+        """Replace ``ids`` by ``n_subwords``, one end included, and ``score``, their log10 chance.
 
         An empty text scores the probability of ending at once. Texts of any length are scored
         whole, and repeated rows each alike.

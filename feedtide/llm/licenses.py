@@ -32,7 +32,7 @@ class Rule:
 
     @property
     def keywords(self) -> list[str]:
-        """Words that every match holds, the longest first. With none, the rule runs on all texts."""
+        """Words that every match holds, the longest first. With none, the rule always runs."""
         outline = re.sub(r"\\.|\[(?:\\.|[^\]])+\]", ".", self.pattern)
         while (flatter := re.sub(r"\([^()]*\)", ".", outline)) != outline:
             outline = flatter
@@ -56,7 +56,8 @@ def parse_rules(table: str) -> list[Rule]:
 
 def standard_rules() -> list[Rule]:
     """The rules that come with the library."""
-    return parse_rules(resources.files(__package__).joinpath("license_rules.txt").read_text("utf-8"))
+    table = resources.files(__package__) / "license_rules.txt"
+    return parse_rules(table.read_text("utf-8"))
 
 
 def scan_licenses(docs: DataFrame, rules: Sequence[Rule] | None = None) -> DataFrame:
@@ -138,12 +139,10 @@ def _matches(words: Column, candidates: Column) -> Column:
 
 def _standing(matches: Column) -> Column:
     def contains(other: Column, own: Column) -> Column:
-        around = (other["first_word"] <= own["first_word"]) & (own["last_word"] <= other["last_word"])
-        return around & (_length(other) > _length(own))
+        return (_overlap(other, own) == _length(own)) & (_length(other) > _length(own))
 
     def outranks(other: Column, own: Column) -> Column:
-        meets = (other["first_word"] <= own["last_word"]) & (own["first_word"] <= other["last_word"])
-        return meets & (other["rule"] < own["rule"])
+        return (_overlap(other, own) > 0) & (other["rule"] < own["rule"])
 
     return let(_unbeaten(matches, contains), lambda outermost: _unbeaten(outermost, outranks))
 
@@ -167,3 +166,8 @@ def _unbeaten(matches: Column, beats: Callable[[Column, Column], Column]) -> Col
 
 def _length(match: Column) -> Column:
     return match["last_word"] - match["first_word"] + 1
+
+
+def _overlap(a: Column, b: Column) -> Column:
+    last = F.least(a["last_word"], b["last_word"])
+    return last - F.greatest(a["first_word"], b["first_word"]) + 1

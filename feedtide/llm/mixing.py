@@ -106,7 +106,8 @@ def _with_targets(sources: DataFrame, volume: float, max_copies: int) -> DataFra
     weighted = sources.where(weight > 0).withColumn("full_at", F.struct(ceiling / weight, "source"))
     running = with_running(weighted, [], "full_at", sums=["source_size", "weight"])
     rest = budget - F.col("source_size_before") * max_copies
-    level = scalar(running, F.max(F.try_divide(rest, F.col("weight_total") - F.col("weight_before"))))
+    sharing = F.col("weight_total") - F.col("weight_before")
+    level = scalar(running, F.max(F.try_divide(rest, sharing)))
     target = F.when(weight > 0, F.least(ceiling, weight * (level or 0.0))).otherwise(0.0)
     return sources.withColumn("target", target).drop("weight")
 
@@ -144,7 +145,8 @@ def _pivot(batch: pa.RecordBatch) -> pa.RecordBatch:
             place = batch.schema.get_field_index("chance")
             return batch.set_column(place, "chance", pa.array(words / size))
         a, b = live[paired], live[paired + 1]
-        gain, loss = np.minimum(size[a] - words[a], words[b]), np.minimum(size[b] - words[b], words[a])
+        gain = np.minimum(size[a] - words[a], words[b])
+        loss = np.minimum(size[b] - words[b], words[a])
         a_takes = fractions(scrambled(scrambled(luck[a]) ^ luck[b])) * (gain + loss) < loss
         taker, giver, both = np.where(a_takes, a, b), np.where(a_takes, b, a), words[a] + words[b]
         words[taker] = np.minimum(size[taker], both)

@@ -25,7 +25,7 @@ from feedtide.schemas import BYTES, INT, LONG, extended, record
 from feedtide.workspace import materialise
 
 _PIECE = record(piece=INT, start=LONG, length=LONG, ids_crc32=LONG)
-_SLOT_COLUMNS = ("length", "first_rank", "end_rank", "per_sequence", "first_sequence", "first_offset")
+_SLOT_COLUMNS = "length first_rank end_rank per_sequence first_sequence first_offset".split()
 
 
 def pack_documents(
@@ -114,4 +114,4 @@ def _slots(plan: Counter[Configuration]) -> pa.Table:
             offset += each * length
         first_sequence += n_sequences
     columns = np.array(slots, np.int64).reshape(-1, len(_SLOT_COLUMNS)).T
-    return pa.table(list(columns), list(_SLOT_COLUMNS))
+    return pa.table(list(columns), _SLOT_COLUMNS)

@@ -98,7 +98,7 @@ def best_configurations(price: np.ndarray, lengths: np.ndarray) -> list[Configur
 def _with_best_fit(
     plan: Counter[Configuration], pieces: Mapping[int, int], capacity: int
 ) -> Counter[Configuration]:
-    """Add ``pieces``, longest first, each to the fullest sequence that has room, or to a new one."""
+    """Add ``pieces``, longest first, each to the fullest sequence with room, or to a new one."""
     by_room = sorted((capacity - sum(held), held, count) for held, count in plan.items())
     by_room.append((capacity, (), sum(pieces.values())))
     for length, left in sorted(pieces.items(), reverse=True):
@@ -107,7 +107,8 @@ def _with_best_fit(
             each = min(room // length, left)
             filled = min(count, left // each)
             left -= each * filled
-            bisect.insort(by_room, (room - each * length, _ordered(*held, *[length] * each), filled))
+            fuller = _ordered(*held, *[length] * each)
+            bisect.insort(by_room, (room - each * length, fuller, filled))
             if count > filled:
                 bisect.insort(by_room, (room, held, count - filled))
     result = Counter()

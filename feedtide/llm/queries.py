@@ -4,6 +4,8 @@ Where SQL can state some columns of a result, a ``*_SQL`` constant in DuckDB's d
 the query, and the tests hold the two against each other.
 """
 
+import string
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,6 +38,10 @@ SITE_RULES = {
     "com/de/": BLOCK,
 }
 
+_SQL_TEXT = "coalesce(text, '')"
+_SQL_WORD = r"'[^\x20\x09-\x0D]+'"
+_SQL_CASES = f"'{string.ascii_uppercase}', '{string.ascii_lowercase}'"
+
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every piece of every document in training sequences of 1,024 tokens."""
@@ -48,6 +54,26 @@ def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     return classes.select("doc_id", "class_id", "kept")
 
 
+BASE_PHRASE_PLACES_SQL = rf"""
+WITH texts AS (
+    SELECT doc_id, row_number() OVER () AS row_no, regexp_extract_all(
+        translate({_SQL_TEXT}, {_SQL_CASES}), '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+') AS words
+    FROM documents),
+places AS (
+    SELECT row_no, place, CASE
+        WHEN word IN ('mit', 'apache') AND lead(word) OVER text = 'license' THEN word
+        WHEN [word, lead(word) OVER text, lead(word, 2) OVER text]
+            = ['general', 'public', 'license'] THEN 'gpl' END AS label
+    FROM (SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)
+    WINDOW text AS (PARTITION BY row_no ORDER BY place))
+SELECT doc_id, len(words) AS n_words, count(label) AS n_base,
+    min(place) AS first_word, max(place) AS last_word,
+    coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN (FROM places WHERE label IS NOT NULL) USING (row_no)
+GROUP BY row_no, doc_id, n_words
+"""
+
+
 def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licenses that each document names or quotes, and where the base phrases stand."""
     rules = standard_rules()
@@ -70,6 +96,26 @@ def license_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+EMBEDDING_CLASSES_SQL = f"""
+WITH RECURSIVE vectors AS (
+    SELECT DISTINCT vec_id, label, embedding::DOUBLE[] AS given FROM embeddings),
+usable AS (
+    SELECT vec_id, label, [x FOR x IN given IF isfinite(x)] AS v FROM vectors
+    WHERE len(v) = len(given) AND len([x FOR x IN given IF x <> 0]) > 0),
+links AS (
+    SELECT a.vec_id AS src, b.vec_id AS dst FROM usable a JOIN usable b USING (label)
+    WHERE src <> dst
+        AND CASE WHEN len(a.v) = len(b.v)
+            THEN list_cosine_similarity(a.v, b.v) END >= {MIN_COSINE}),
+reached(vec_id, other) AS (
+    SELECT vec_id, vec_id FROM vectors
+    UNION SELECT vec_id, dst FROM reached JOIN links ON other = src)
+SELECT vec_id, (SELECT count(*) FROM links WHERE src = vec_id) AS n_links,
+    min(other) AS component_id, vec_id IS NOT DISTINCT FROM min(other) AS kept
+FROM reached GROUP BY vec_id
+"""
+
+
 def embedding_classes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vector's links to nearly parallel ones of its label, and the class that these form."""
     return link_similar_vectors(read_table(spark, data_dir, "embeddings"), MIN_COSINE)
@@ -97,6 +143,28 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return by_words.join(scores, "key").drop("key")
 
 
+QUALITY_MEASURES_SQL = f"""
+WITH texts AS (
+    SELECT doc_id, row_number() OVER () AS row_no,
+        regexp_extract_all({_SQL_TEXT}, {_SQL_WORD}) AS words,
+        len(regexp_extract_all({_SQL_TEXT}, '[#*$%&|<>]')) AS n_symbols,
+        [l FOR l IN string_split({_SQL_TEXT}, chr(10)) IF regexp_matches(l, {_SQL_WORD})] AS lines
+    FROM documents),
+windows AS (
+    SELECT row_no, place, list(word) OVER (
+        PARTITION BY row_no ORDER BY place ROWS BETWEEN CURRENT ROW AND 7 FOLLOWING) AS run
+    FROM (SELECT row_no, unnest(words) AS word, unnest(range(len(words))) AS place FROM texts)),
+twice AS (FROM windows QUALIFY count(*) OVER (PARTITION BY row_no, run) > 1),
+repeats AS (
+    SELECT row_no, count(DISTINCT place + step) AS n FROM twice, range(8) t(step) GROUP BY row_no)
+SELECT doc_id, len(words) AS n_words,
+    coalesce(list_sum([length(word) FOR word IN words]), 0)::BIGINT AS word_chars, n_symbols,
+    len(lines) - len(list_distinct(lines)) AS n_dup_lines, coalesce(n, 0) AS n_repeat_words,
+    n_words < 20 OR 100 * n_repeat_words > 30 * n_words AS base_failed
+FROM texts LEFT JOIN repeats USING (row_no)
+"""
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's measures, its score against the trusted documents, and the verdict."""
     docs = _documents(spark, data_dir, "doc_id", "text")
@@ -126,6 +194,19 @@ def shard_layout(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+SITE_RULE_MATCHES_SQL = f"""
+WITH urls AS (
+    SELECT page_id,
+        translate(regexp_extract(coalesce(url, ''), '://([^/?#]*)', 1), {_SQL_CASES}) AS host,
+        regexp_extract(coalesce(url, ''), '://[^/?#]*([^?#]*)', 1) AS path
+    FROM pages),
+rules AS (SELECT rule, split_part(rule, '/', 1) AS site FROM unnest({list(SITE_RULES)}) t(rule))
+SELECT *, (SELECT arg_max(rule, length(rule)) FROM rules
+           WHERE ends_with('.' || host, '.' || site) AND starts_with(site || path, rule)) AS rule
+FROM urls
+"""
+
+
 def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each page's verdict: that of its site ``rule``, else that of the general patterns."""
     pages = read_table(spark, data_dir, "pages").select("page_id", "url")

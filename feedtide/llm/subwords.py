@@ -31,7 +31,8 @@ class Subwords:
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
-        definition = Path(path or Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)).read_text("utf-8")
+        file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
+        definition = file.read_text("utf-8")
         self.size = Tokenizer.from_str(definition).get_vocab_size()
         self._definition = spark.sparkContext.broadcast(definition)
         self._byte_pairs = spark.sparkContext.broadcast(_byte_pairs(definition, self.size))
@@ -106,6 +107,7 @@ def _byte_pairs(definition: str, free_id: int) -> tiktoken.Encoding | None:
     as_byte = dict(enumerate(hidden, start=256))
     reachable = [*(token for token in model["vocab"] if len(token) == 1), *merged]
     ranks = {t.translate(as_byte).encode("latin-1"): model["vocab"][t] for t in reachable}
+    special = {_CHUNK_END: free_id}
     return tiktoken.Encoding(
-        "chunks", pat_str=_PIECE_PATTERN, mergeable_ranks=ranks, special_tokens={_CHUNK_END: free_id}
+        "chunks", pat_str=_PIECE_PATTERN, mergeable_ranks=ranks, special_tokens=special
     )

@@ -87,7 +87,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = ALLOW) -> Data
 
 
 def index_rules(rules: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Each rule with its ``regex`` and with that ``token`` of it that is rarest among ``tokens``."""
+    """Each rule with its ``regex`` and with its ``token`` that is rarest among ``tokens``."""
     columns = ["pattern", "verdict", "tier"]
     host = ascii_lower(F.substring_index("pattern", "/", 1))
     path = F.regexp_extract("pattern", "(?s)/.*", 0)

@@ -15,6 +15,9 @@ from feedtide.llm.arrays import owners, ranges
 CODE_BITS = 256
 
 _ITERATIONS = 20
+# The centre stays well inside the unit sphere. Amid a crowd it would give neighbours
+# opposite bits.
+_MAX_CENTRE = 0.85
 _MAX_KEY_BITS = 64
 _CALIBRATION_PAIRS = 4000
 
@@ -49,7 +52,8 @@ class Quantiser:
 
         Vectors with fewer dimensions than a code has bits get several rotations.
         """
-        centre = sample.mean(axis=0)
+        mean = sample.mean(axis=0)
+        centre = mean * _MAX_CENTRE / max(_MAX_CENTRE, np.linalg.norm(mean))
         centred = sample - centre
         axes = np.linalg.eigh(centred.T @ centred).eigenvectors[:, -CODE_BITS:]
         n_rotations = math.ceil(CODE_BITS / axes.shape[1])

@@ -47,6 +47,13 @@ def test_bits_are_balanced_even_if_all_vectors_lean_one_way():
     assert np.abs(bits.mean(axis=0) - 0.5).max() < 0.1
 
 
+def test_near_copies_get_near_codes_even_if_they_are_the_whole_sample():
+    random = np.random.default_rng(4)
+    crowd = turned(unit(np.ones((500, 32))), 0.9999, random)
+    codes = Quantiser.fit(crowd, random).codes(crowd)
+    assert np.bitwise_count(codes ^ codes[0]).sum(axis=1).max() < 32
+
+
 @pytest.mark.parametrize(("dimensions", "lean"), [(64, 0), (300, 1.5)])
 def test_recall_right_above_the_threshold(spark, dimensions, lean):
     random = np.random.default_rng(2)

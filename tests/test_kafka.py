@@ -16,6 +16,7 @@ from pyspark.sql.datasource import (
 
 from feedtide.cli import main
 from feedtide.sources.locations import open_topic
+from feedtide.sources.topics import KafkaTopic
 from feedtide.streaming.posts import (
     RAW_POSTS,
     read_current_posts,
@@ -76,7 +77,13 @@ def broker(spark, tmp_path, monkeypatch):
         def writer(self, schema, overwrite):
             return Writer(self.options["topic"])
 
+    def publish(topic, messages, to_broker=KafkaTopic.publish):
+        # A micro-batch has a session of its own, which knows no source that was written in Python.
+        messages.sparkSession.dataSource.register(StandIn)
+        to_broker(topic, messages)
+
     spark.dataSource.register(StandIn)
+    monkeypatch.setattr(KafkaTopic, "publish", publish)
     monkeypatch.setattr("feedtide.sources.topics.KAFKA_FORMAT", StandIn.name())
     return folder
 

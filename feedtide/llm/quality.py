@@ -91,14 +91,14 @@ class QualityModel:
                 "n_dup_lines": let(_worded_lines(text), _n_duplicates),
                 "n_repeat_words": let(_windows_of_eight(pairs), _words_in_repeats),
             }
-            score = self._score(F.concat(hashes, pairs, _endings(words))).alias("score")
+            score = self._score(F.concat(hashes, pairs, F.transform(words, _ending))).alias("score")
             return F.struct(*[n.cast("long").alias(name) for name, n in counts.items()], score)
 
         def with_hashes(words: Column) -> Column:
             def with_pairs(hashes: Column) -> Column:
                 return let(_joined(hashes, 1), lambda pairs: measured(words, hashes, pairs))
 
-            return let(_hashes(words), with_pairs)
+            return let(F.transform(words, _word_hash), with_pairs)
 
         def decided(found: Column) -> Column:
             repetitive = 100 * found["n_repeat_words"] > MAX_REPEAT_PERCENT * found["n_words"]
@@ -109,26 +109,24 @@ class QualityModel:
         return let(let(words_of(text), with_hashes), decided)
 
 
-def _hashes(words: Column) -> Column:
-    return F.transform(words, lambda word: F.xxhash64(word))
+def _word_hash(word: Column) -> Column:
+    return F.xxhash64(word)
 
 
-def _endings(words: Column) -> Column:
-    return F.transform(words, lambda word: F.crc32(F.substring(word, -2, 2)))
+def _ending(word: Column) -> Column:
+    return F.crc32(F.substring(word, -2, 2))
 
 
-def _joined(runs: Column, length: int) -> Column:
-    """From the hashes of all runs of ``length`` words, those of all runs twice as long.
+def _run_hash(first: Column, second: Column, length: int) -> Column:
+    """The hash of two runs of ``length`` words: the XOR of the words', each shifted by place."""
+    return F.shiftrightunsigned(first, length).bitwiseXOR(second)
 
-    A run's hash is the XOR of its words' hashes, each shifted by its distance from the end.
-    """
+
+def _joined(runs: Column, length: int) -> Column:
+    """From the hashes of all runs of ``length`` words, those of all runs twice as long."""
     count = F.greatest(F.size(runs) - length, F.lit(0))
     halves = F.slice(runs, 1, count), F.slice(runs, length + 1, count)
-    return F.zip_with(*halves, lambda a, b: F.shiftrightunsigned(a, length).bitwiseXOR(b))
-
-
-def _ngrams(words: Column) -> Column:
-    return let(_hashes(words), lambda hashes: F.concat(hashes, _joined(hashes, 1), _endings(words)))
+    return F.zip_with(*halves, lambda first, second: _run_hash(first, second, length))
 
 
 def _bucket(ngram: Column, buckets: int) -> Column:
@@ -177,11 +175,20 @@ def _examples(labels: DataFrame, max_examples: int) -> DataFrame:
     return judged.withColumn("in_target", F.col("trusted") & ~held_out)
 
 
+def _ngram_rows(texts: DataFrame) -> DataFrame:
+    """One row per n-gram. Unlike the lambdas that judge a text, this runs as generated code."""
+    split = texts.select("in_target", words_of(or_empty("text")).alias("word"))
+    following = F.slice("word", 2, F.size("word")).alias("following")
+    neighbours = split.select("in_target", F.inline(F.arrays_zip("word", following)))
+    word, following = F.col("word"), F.col("following")
+    pair = F.when(following.isNotNull(), _run_hash(_word_hash(word), _word_hash(following), 1))
+    ngram = F.explode(F.array(_word_hash(word), pair, _ending(word))).alias("ngram")
+    return neighbours.select("in_target", ngram).where(F.col("ngram").isNotNull())
+
+
 def _log_ratios(texts: DataFrame, buckets: int) -> tuple[float, ...]:
     """Both multinomials get the same share of uniform smoothing, so an unseen bucket scores 0."""
-    each = F.explode(let(words_of(or_empty("text")), _ngrams))
-    ngrams = texts.select("in_target", each.alias("ngram"))
-    by_bucket = ngrams.groupBy(_bucket(F.col("ngram"), buckets))
+    by_bucket = _ngram_rows(texts).groupBy(_bucket(F.col("ngram"), buckets))
     counts = by_bucket.agg(F.count_if("in_target"), F.count("*")).collect()
     target_share = sum(row[1] for row in counts) / max(1, sum(row[2] for row in counts))
     ratios = [0.0] * buckets

@@ -154,10 +154,10 @@ class FolderStore(Store):
         writer.option("partitionOverwriteMode", "static").parquet(folder, "overwrite")
 
     def read_batch(self, table: Table, batch_id: int) -> DataFrame:
-        folder = batch_folder(self.path(table), batch_id)
-        if folder not in self._folders(table).batches:
-            return super().read_batch(table, batch_id)
-        return self.spark.read.schema(table.schema).parquet(folder)
+        folders = self._folders(table)
+        own = {batch_folder(self.path(table), batch_id)}.intersection(folders.batches)
+        stored = self._read(table, table.batch_schema, [] if own else folders.parts.values(), own)
+        return stored.where(F.col(BATCH_ID) == batch_id).drop(BATCH_ID)
 
     def consolidate(self, table: Table) -> None:
         """Absorb all batches into one folder per UTC day, rewriting only the days they touch."""

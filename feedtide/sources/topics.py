@@ -199,10 +199,12 @@ class FolderTopic(Topic):
             self.append(self.numbered(materialise(records)))
 
     def publish_batch(self, records: DataFrame, batch: str) -> None:
-        staged = f"{self.path}/_batches/{batch}"
-        if not SharedPath(records.sparkSession, f"{staged}/_SUCCESS").exists():
-            _stage(_in_ranges(records if self.partitions == 1 else self.numbered(records)), staged)
-        self._release(records.sparkSession, staged)
+        attempts = SharedPath(records.sparkSession, f"{self.path}/_batches/{batch}")
+        if not attempts.names("*/_SUCCESS"):
+            ordered = _in_ranges(records if self.partitions == 1 else self.numbered(records))
+            _stage(ordered, f"{attempts.location}/{uuid.uuid4().hex}")
+        (complete,) = attempts.names("*/_SUCCESS")
+        self._release(records.sparkSession, f"{attempts.location}/{complete}")
 
     def numbered(self, records: DataFrame) -> DataFrame:
         """Records with the partitions and offsets that they would get next, in their own order.
@@ -253,4 +255,4 @@ def _in_ranges(records: DataFrame) -> DataFrame:
 
 
 def _stage(ordered: DataFrame, folder: str) -> None:
-    ordered.write.option(MARK_SUCCESS, "true").parquet(folder, "overwrite")
+    ordered.write.option(MARK_SUCCESS, "true").parquet(folder, "append")

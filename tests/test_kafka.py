@@ -78,8 +78,8 @@ def broker(spark, tmp_path, monkeypatch):
             return Writer(self.options["topic"])
 
     def publish(topic, messages, to_broker=KafkaTopic.publish):
-        # A micro-batch has a session of its own, which knows no source that was written in Python.
-        messages.sparkSession.dataSource.register(StandIn)
+        # Spark finds a source that was written in Python only through the thread's active session.
+        spark._jvm.SparkSession.setActiveSession(spark._jsparkSession)
         to_broker(topic, messages)
 
     spark.dataSource.register(StandIn)
@@ -110,7 +110,7 @@ def test_edits_stay_in_order_over_three_uneven_partitions(broker, folders, tmp_p
     run = StreamRun(f"{tmp_path}/stream")
     for first, n_posts in ((0, 7), (21, 2)):
         # The statuses are made up for the test.
-        edits = [{"id": n % n_posts, "content": f"data {n}"} for n in range(first, first + 21)]
+        edits = [{"id": n % n_posts + 1, "content": f"data {n}"} for n in range(first, first + 21)]
         (broker / f"statuses.0.{first}").write_text("\n".join(map(json.dumps, edits)))
         main(["ingest", *topics, f"--checkpoints={tmp_path}/ingest"])
         run_consumers(open_topic(posts), folders, run, [start_current_posts])

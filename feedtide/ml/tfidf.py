@@ -24,9 +24,9 @@ HASH_BUCKETS = 262_144
 PENALTY = 0.001
 MAX_ITERATIONS = 30
 
-# In every pass each task returns a 2 MiB vector however few examples it has, so tasks are kept
-# large, and their vectors are added up in a tree with this many branches at each level.
-_MIN_EXAMPLES_PER_TASK = 100_000
+# In every pass each task returns a 2 MiB vector however few examples it has. So there is at most
+# one task per core, and the vectors are added up in a tree with this many branches at each level.
+_MIN_EXAMPLES_PER_TASK = 20_000
 _VECTORS_PER_SUM = 32
 
 
@@ -126,7 +126,8 @@ class TrainingFeatures:
         n_examples = counts.count()
         if not n_examples:
             raise ValueError("there are no labelled examples to train on")
-        self._n_tasks = math.ceil(n_examples / _MIN_EXAMPLES_PER_TASK)
+        cores = counts.sparkSession.sparkContext.defaultParallelism
+        self._n_tasks = min(cores, math.ceil(n_examples / _MIN_EXAMPLES_PER_TASK))
         gathered = counts.coalesce(self._n_tasks)
         self._weights: IDFModel = IDF(inputCol="term_counts", outputCol="features").fit(gathered)
         # Saved, so that the optimiser's many passes do not each ship the weights.

@@ -74,7 +74,7 @@ class Forward:
         windows = np.concatenate([projected[1:, ..., :-1], projected[1:, ..., 1:]], axis=2)
         self._keys, self._values = windows
 
-        scores = np.einsum("hqw,hkw->qkw", self._queries, self._keys)
+        scores = _dot_products(self._queries, self._keys)
         scores += weights.position_bias
         attention = power_of_two(scores)
         attention[~np.tri(stride, 2 * stride, stride, bool)] = 0
@@ -92,17 +92,14 @@ class Forward:
         weights, attention = self._weights, self._attention
         (head, stride, n_windows), width = self._queries.shape, self._inputs.shape[1]
         d_features = (weights.output[:, :-1].T @ errors).reshape(-1, stride, n_windows)
-        d_scores = np.einsum("hqw,hkw->qkw", d_features[width:], self._values)
+        d_scores = _dot_products(d_features[width:], self._values)
         d_scores -= np.einsum("qkw,qkw->qw", d_scores, attention)[:, None]
         d_scores *= attention
 
         d_projected = np.zeros((3, head, stride, n_windows + 1), errors.dtype)
         np.einsum("qkw,hkw->hqw", d_scores, self._keys, out=d_projected[0, ..., 1:])
-        d_keys = np.einsum("qkw,hqw->hkw", d_scores, self._queries)
-        d_values = np.einsum("qkw,hqw->hkw", attention, d_features[width:])
-        for by_block, by_window in zip(d_projected[1:], (d_keys, d_values)):
-            by_block[..., :-1] = by_window[:, :stride]
-            by_block[..., 1:] += by_window[:, stride:]
+        _add_to_keys(d_scores, self._queries, d_projected[1])
+        _add_to_keys(attention, d_features[width:], d_projected[2])
         d_projected = d_projected.reshape(3 * head, -1)
 
         d_inputs = weights.projection.T @ d_projected
@@ -111,6 +108,26 @@ class Forward:
         return np.concatenate(dense, axis=None), d_inputs
 
 
+def _dot_products(per_query: np.ndarray, per_key: np.ndarray) -> np.ndarray:
+    """By query, key and window. Those of keys that lie ahead are left 0, as the mask drops them."""
+    _, stride, n_windows = per_query.shape
+    products = np.zeros((stride, 2 * stride, n_windows), per_query.dtype)
+    for place in range(stride):
+        seen = slice(stride + place + 1)
+        np.einsum("hw,hkw->kw", per_query[:, place], per_key[:, seen], out=products[place, seen])
+    return products
+
+
+def _add_to_keys(weights: np.ndarray, per_query: np.ndarray, by_block: np.ndarray) -> None:
+    """Add to each token, from both its windows, the weighted sum of the queries that see it."""
+    stride, _, n_windows = weights.shape
+    for key in range(2 * stride):
+        half, place = divmod(key, stride)
+        seeing = slice(half * place, None)
+        added = np.einsum("qw,hqw->hw", weights[seeing, key], per_query[:, seeing])
+        by_block[:, place, half : half + n_windows] += added
+
+
 def _normalised(powers: np.ndarray, axis: int) -> np.ndarray:
     powers *= 1 / powers.sum(axis, keepdims=True)
     return powers
@@ -149,7 +166,8 @@ class Optimiser:
         rows, place = np.flatnonzero(is_read), np.empty(len(is_read), np.intp)
         place[rows] = np.arange(len(rows))
         own = place[forward.tokens]
-        by_row = np.array([np.bincount(own, feature) for feature in d_inputs])
+        by_row = np.array([np.bincount(own, feature) for feature in d_inputs], np.float32)
         self._row_squares[rows] += (by_row**2).mean(axis=0)
         rate = _EMBEDDING_RATE / np.sqrt(self._row_squares[rows])
-        self._weights.embedding[rows] -= (rate * by_row).T
+        by_row *= rate.astype(np.float32)
+        self._weights.embedding[rows] = self._weights.embedding.take(rows, axis=0) - by_row.T

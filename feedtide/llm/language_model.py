@@ -26,13 +26,15 @@ from feedtide.ml.matrices import averaged_over_tasks, summed_over_tasks
 from feedtide.schemas import BYTES, DOUBLE, LONG, record
 from feedtide.workspace import materialise
 
+# The more text is encoded at once, the more of its words are repeats that need no encoding.
+_TEXT_BYTES_AT_ONCE = 2**24
 _BYTES_AT_ONCE = 2**20
 _WINDOWS_PER_BATCH = 768
 # Tokens are grouped into classes by what precedes them, told apart in so many kinds.
 _CONTEXTS = 61
 _CLUSTERING_PASSES = 10
-# Each averaging step but the first two reads so many times as much as all before it, so the copies
-# start each long run from weights that have settled.
+# The share of the corpus that has been read grows by this factor from one averaging to the next, so
+# the copies start each longer run from weights that have settled.
 _GROWTH = 8
 
 
@@ -54,7 +56,8 @@ class EncodedTexts:
             return [pa.array([own.tobytes() for own in each])]
 
         texts = docs.withColumn("text", or_empty("text"))
-        return cls(materialise(map_column(texts, "text", encode, record(ids=BYTES))), subwords.size)
+        encoded = map_column(texts, "text", encode, record(ids=BYTES), _TEXT_BYTES_AT_ONCE)
+        return cls(materialise(encoded), subwords.size)
 
     def where(self, condition: Column) -> "EncodedTexts":
         """The rows that meet ``condition``."""

@@ -24,6 +24,8 @@ from feedtide.llm.tasks import Columns, map_column
 from feedtide.schemas import BYTES, INT, LONG, extended, record
 from feedtide.workspace import materialise
 
+# Encoding takes about ten times the memory of its text.
+_BYTES_AT_ONCE = 2**22
 _PIECE = record(piece=INT, start=LONG, length=LONG, ids_crc32=LONG)
 _SLOT_COLUMNS = "length first_rank end_rank per_sequence first_sequence first_offset".split()
 
@@ -64,9 +66,8 @@ def cut_pieces(
         return [lists(pieces, n_pieces)]
 
     texts = docs.select("doc_id", or_empty("text").alias("text"))
-    return map_column(texts, "text", cut, record(pieces=ArrayType(layout))).select(
-        "doc_id", F.inline("pieces")
-    )
+    listed = map_column(texts, "text", cut, record(pieces=ArrayType(layout)), _BYTES_AT_ONCE)
+    return listed.select("doc_id", F.inline("pieces"))
 
 
 def pack_pieces(pieces: DataFrame, capacity: int) -> DataFrame:

@@ -40,3 +40,10 @@ def materialise(rows: DataFrame) -> DataFrame:
     if context.getCheckpointDir() is None:
         context.setCheckpointDir(shared_root(rows.sparkSession))
     return rows.checkpoint()
+
+
+def as_table(rows: DataFrame, purpose: str) -> DataFrame:
+    """Like ``materialise``, but as Parquet, from which many short rows are read far faster."""
+    folder = new_folder(rows.sparkSession, purpose)
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)

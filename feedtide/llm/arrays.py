@@ -52,6 +52,13 @@ def lists(values: pa.Array | np.ndarray, lengths: np.ndarray) -> pa.ListArray:
     return pa.ListArray.from_arrays(np.append(0, np.cumsum(lengths)).astype(np.int32), values)
 
 
+def byte_strings(values: np.ndarray, lengths: np.ndarray) -> pa.BinaryArray:
+    """The bytes of each run of ``values``, as one binary value."""
+    bounds = pa.array(np.append(0, np.cumsum(lengths)) * values.itemsize, pa.int32())
+    buffers = [None, bounds.buffers()[1], pa.py_buffer(values)]
+    return pa.Array.from_buffers(pa.binary(), len(lengths), buffers)
+
+
 def raw_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of texts or binary values without nulls, end to end, and the values' bounds."""
     values = values.cast(pa.binary())

@@ -12,12 +12,13 @@ import tiktoken
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from feedtide.llm.arrays import lists, ranges, raw_bytes, run_sums
+from feedtide.llm.arrays import byte_strings, lists, raw_bytes
 
 DEFAULT_FILE = "byte_bpe_50k.json"
 
-# How byte-level BPE cuts a text into the pieces within which it merges.
-_PIECE_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
+# How byte-level BPE cuts a text into the pieces within which it merges. The atomic group lets all
+# cases without a look-ahead run as one automaton instead of by backtracking.
+_PIECE_PATTERN = r"(?>'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+)|\s+(?!\S)|\s+"
 # No chunk holds this, since texts are cut between its two characters.
 _CHUNK_END = "| "
 
@@ -67,10 +68,11 @@ class Subwords:
         ids = self._byte_pairs.value.encode_to_numpy(
             joined[0].as_py() + _CHUNK_END, allowed_special="all"
         )
-        ends = np.flatnonzero(ids == self.size)
-        lengths, used = np.diff(ends, prepend=-1) - 1, coded.indices.to_numpy()
-        starts, lengths = (ends - lengths).take(used), lengths.take(used)
-        return ids.take(ranges(starts, lengths)), run_sums(lengths, n_chunks)
+        is_end = ids == self.size
+        of_distinct = byte_strings(ids[~is_end], np.diff(np.flatnonzero(is_end), prepend=-1) - 1)
+        data, bounds = raw_bytes(of_distinct.take(coded.indices))
+        text_bounds = bounds[np.append(0, np.cumsum(n_chunks))].astype(np.int64)
+        return data.view(ids.dtype), np.diff(text_bounds) // ids.itemsize
 
 
 def _chunks(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:

@@ -21,11 +21,11 @@ from feedtide.llm.rows import packed, unpacked
 from feedtide.llm.tasks import Batches, Columns, in_portions, map_column
 from feedtide.operators.rows import sum_if
 from feedtide.schemas import DOUBLE, LONG, TEXT, TEXT_LIST, record
-from feedtide.workspace import materialise
+from feedtide.workspace import as_table, materialise
 
 # Stands for the end of a text. No word is empty.
 _END = ""
-_WORDS_PER_FLUSH = 1_000_000
+_WORD_BYTES_AT_ONCE = 48 * 2**20
 _LONGEST_COMMON_WORD = 32
 _LOOKED_UP = record(n_tokens=LONG, n_common=LONG, logs=DOUBLE, rare=TEXT_LIST)
 
@@ -42,7 +42,7 @@ class WordModel:
         texts = docs.select(or_empty("text").alias("text"))
         partial = texts.mapInArrow(_partial_counts, record(word=TEXT, count=LONG))
         counts = partial.repartition("word").groupBy("word").agg(F.sum("count").alias("count"))
-        return cls(materialise(counts))
+        return cls(as_table(counts, "vocabulary"))
 
     def score(self, docs: DataFrame, common_words: int = 2**19) -> DataFrame:
         """Replace ``text`` by ``n_tokens``, ``n_known`` and their log10 probability ``base_score``.
@@ -87,22 +87,21 @@ class WordModel:
 
 
 def _partial_counts(batches: Batches) -> Batches:
-    """Counts of a task's words, added up until they would take too much memory."""
-    held = []
+    """Counts of a task's words, taken whenever a bounded amount of them has gathered."""
+    held, n_bytes = [], 0
     for batch in in_portions(batches, "text"):
-        words, _ = split_words(batch["text"])
-        held += [words.value_counts(), pa.repeat(_END, len(batch)).value_counts()]
-        if sum(map(len, held)) > _WORDS_PER_FLUSH:
-            yield from _added_up(held)
-            held = []
+        words, ends = split_words(batch["text"])[0], pa.repeat(_END, len(batch))
+        held += [words, ends]
+        n_bytes += words.nbytes + ends.nbytes
+        if n_bytes > _WORD_BYTES_AT_ONCE:
+            yield _counted(held)
+            held, n_bytes = [], 0
     if held:
-        yield from _added_up(held)
+        yield _counted(held)
 
 
-def _added_up(counts: list[pa.StructArray]) -> list[pa.RecordBatch]:
-    table = pa.Table.from_struct_array(pa.chunked_array(counts))
-    sums = table.group_by("values", use_threads=False).aggregate([("counts", "sum")])
-    return sums.rename_columns(["word", "count"]).to_batches()
+def _counted(words: list[pa.Array]) -> pa.RecordBatch:
+    return pa.record_batch(pa.chunked_array(words).value_counts().flatten(), ["word", "count"])
 
 
 def _look_up(common: Broadcast[pa.Table], texts: pa.Array) -> Columns:

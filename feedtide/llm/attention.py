@@ -60,72 +60,93 @@ class Architecture:
 
 
 class Forward:
-    """The ``probabilities`` of the next token's class, by class and then by place and window.
+    """The ``probabilities`` of the next token's class, by class and then by place and block.
 
-    ``blocks`` has one block of tokens per row. Each but the first ends a window.
+    ``blocks`` has one block of tokens per row. The first is only context for the second, so its
+    own probabilities mean nothing. They are computed because arrays without gaps are faster.
     """
 
     def __init__(self, weights: Weights, blocks: np.ndarray) -> None:
         self._weights, self.tokens = weights, blocks.T.ravel()
         (n_blocks, stride), width = blocks.shape, weights.embedding.shape[1]
         self._inputs = weights.embedding.take(self.tokens, axis=0)
-        projected = (weights.projection @ self._inputs.T).reshape(3, -1, stride, n_blocks)
-        self._queries = projected[0, ..., 1:]
-        windows = np.concatenate([projected[1:, ..., :-1], projected[1:, ..., 1:]], axis=2)
-        self._keys, self._values = windows
+        self._features = np.empty((weights.output.shape[1], blocks.size), self._inputs.dtype)
+        self._features[:width], self._features[-1] = self._inputs.T, 1
+        projected = (weights.projection @ self._features[:width]).reshape(3, -1, stride, n_blocks)
+        self._queries = projected[0]
+        self._keys, self._values = _windows(projected[1:])
 
         scores = _dot_products(self._queries, self._keys)
         scores += weights.position_bias
         attention = power_of_two(scores)
-        attention[~np.tri(stride, 2 * stride, stride, bool)] = 0
+        for place in range(stride):
+            attention[place, stride + place + 1 :] = 0
         self._attention = _normalised(attention, axis=1)
 
-        features = np.empty((weights.output.shape[1], stride, n_blocks - 1), scores.dtype)
-        features[:width] = self._inputs.T.reshape(width, stride, n_blocks)[..., 1:]
-        np.einsum("qkw,hkw->hqw", self._attention, self._values, out=features[width:-1])
-        features[-1] = 1
-        self._features = features.reshape(len(features), -1)
+        attended = self._features[width:-1].reshape(self._queries.shape)
+        _sum_over_keys(self._attention, self._values, out=attended)
         self.probabilities = _normalised(power_of_two(weights.output @ self._features), axis=0)
 
     def gradients(self, errors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """From the gradient of the logits, those of the dense weights and of the ``tokens``."""
-        weights, attention = self._weights, self._attention
-        (head, stride, n_windows), width = self._queries.shape, self._inputs.shape[1]
-        d_features = (weights.output[:, :-1].T @ errors).reshape(-1, stride, n_windows)
-        d_scores = _dot_products(d_features[width:], self._values)
-        d_scores -= np.einsum("qkw,qkw->qw", d_scores, attention)[:, None]
+        weights, attention, width = self._weights, self._attention, self._inputs.shape[1]
+        d_features = weights.output[:, :-1].T @ errors
+        d_attended = d_features[width:].reshape(self._queries.shape)
+        d_scores = _dot_products(d_attended, self._values)
+        means = np.einsum("hn,hn->n", d_features[width:], self._features[width:-1])
+        d_scores -= means.reshape(len(d_scores), 1, -1)
         d_scores *= attention
 
-        d_projected = np.zeros((3, head, stride, n_windows + 1), errors.dtype)
-        np.einsum("qkw,hkw->hqw", d_scores, self._keys, out=d_projected[0, ..., 1:])
-        _add_to_keys(d_scores, self._queries, d_projected[1])
-        _add_to_keys(attention, d_features[width:], d_projected[2])
-        d_projected = d_projected.reshape(3 * head, -1)
+        d_projected = np.empty((3, *self._queries.shape), errors.dtype)
+        _sum_over_keys(d_scores, self._keys, out=d_projected[0])
+        _sum_over_queries(d_scores, self._queries, out=d_projected[1])
+        _sum_over_queries(attention, d_attended, out=d_projected[2])
+        d_projected = d_projected.reshape(len(weights.projection), -1)
 
-        d_inputs = weights.projection.T @ d_projected
-        d_inputs.reshape(width, stride, -1)[..., 1:] += d_features[:width]
         dense = d_projected @ self._inputs, d_scores.sum(axis=2), errors @ self._features.T
+        d_inputs = weights.projection.T @ d_projected
+        d_inputs += d_features[:width]
         return np.concatenate(dense, axis=None), d_inputs
 
 
+def _windows(by_block: np.ndarray) -> np.ndarray:
+    """Each block behind the one before it, along the axis of places. Zeros precede the first."""
+    *leading, stride, n_blocks = by_block.shape
+    windows = np.empty((*leading, 2 * stride, n_blocks), by_block.dtype)
+    halves, own = windows.reshape(*leading, 2, -1), by_block.reshape(*leading, -1)
+    halves[..., 0, 1:], halves[..., 1, :] = own[..., :-1], own
+    windows[..., :stride, 0] = 0
+    return windows
+
+
 def _dot_products(per_query: np.ndarray, per_key: np.ndarray) -> np.ndarray:
     """By query, key and window. Those of keys that lie ahead are left 0, as the mask drops them."""
     _, stride, n_windows = per_query.shape
-    products = np.zeros((stride, 2 * stride, n_windows), per_query.dtype)
+    products = np.empty((stride, 2 * stride, n_windows), per_query.dtype)
     for place in range(stride):
-        seen = slice(stride + place + 1)
-        np.einsum("hw,hkw->kw", per_query[:, place], per_key[:, seen], out=products[place, seen])
+        seen = stride + place + 1
+        np.einsum("hw,hkw->kw", per_query[:, place], per_key[:, :seen], out=products[place, :seen])
+        products[place, seen:] = 0
     return products
 
 
-def _add_to_keys(weights: np.ndarray, per_query: np.ndarray, by_block: np.ndarray) -> None:
-    """Add to each token, from both its windows, the weighted sum of the queries that see it."""
-    stride, _, n_windows = weights.shape
-    for key in range(2 * stride):
-        half, place = divmod(key, stride)
-        seeing = slice(half * place, None)
-        added = np.einsum("qw,hqw->hw", weights[seeing, key], per_query[:, seeing])
-        by_block[:, place, half : half + n_windows] += added
+def _sum_over_keys(weights: np.ndarray, per_key: np.ndarray, out: np.ndarray) -> None:
+    """For each query, the weighted sum of the keys that it sees."""
+    stride = len(weights)
+    for place in range(stride):
+        seen = stride + place + 1
+        np.einsum("kw,hkw->hw", weights[place, :seen], per_key[:, :seen], out=out[:, place])
+
+
+def _sum_over_queries(weights: np.ndarray, per_query: np.ndarray, out: np.ndarray) -> None:
+    """For each token, the weighted sum of the queries that see it, in both of its windows."""
+    stride, from_next = len(weights), np.empty_like(out)
+    for place in range(stride):
+        own_block = weights[place:, stride + place], per_query[:, place:]
+        np.einsum("qw,hqw->hw", *own_block, out=out[:, place])
+        np.einsum("qw,hqw->hw", weights[:, place], per_query, out=from_next[:, place])
+    from_next[..., 0] = 0
+    out.reshape(-1)[:-1] += from_next.reshape(-1)[1:]
 
 
 def _normalised(powers: np.ndarray, axis: int) -> np.ndarray:
@@ -140,9 +161,11 @@ def power_of_two(logits: np.ndarray) -> np.ndarray:
     exponential function", 1999). A softmax divides by their sum, so it still adds up to one.
     """
     logits.clip(-_MAX_LOGIT, _MAX_LOGIT, out=logits)
-    logits += 127
-    logits *= 2**23
-    return logits.astype(np.int32).view(np.float32)
+    # Between 512 and 1,024 a mantissa is a fixed-point number, here the biased exponent wanted.
+    logits += 512 + 127
+    bits = logits.view(np.uint32)
+    bits <<= 9
+    return logits
 
 
 class Optimiser:
@@ -166,8 +189,10 @@ class Optimiser:
         rows, place = np.flatnonzero(is_read), np.empty(len(is_read), np.intp)
         place[rows] = np.arange(len(rows))
         own = place[forward.tokens]
-        by_row = np.array([np.bincount(own, feature) for feature in d_inputs], np.float32)
-        self._row_squares[rows] += (by_row**2).mean(axis=0)
-        rate = _EMBEDDING_RATE / np.sqrt(self._row_squares[rows])
-        by_row *= rate.astype(np.float32)
+        by_row = np.zeros((len(d_inputs), len(rows)), d_inputs.dtype)
+        for sums, feature in zip(by_row, d_inputs, strict=True):
+            np.add.at(sums, own, feature)
+        squares = self._row_squares[rows] + np.einsum("fr,fr->r", by_row, by_row) / len(by_row)
+        self._row_squares[rows] = squares
+        by_row *= (_EMBEDDING_RATE / np.sqrt(squares)).astype(np.float32)
         self._weights.embedding[rows] = self._weights.embedding.take(rows, axis=0) - by_row.T

@@ -29,7 +29,7 @@ from feedtide.workspace import materialise
 # The more text is encoded at once, the more of its words are repeats that need no encoding.
 _TEXT_BYTES_AT_ONCE = 2**24
 _BYTES_AT_ONCE = 2**20
-_WINDOWS_PER_BATCH = 768
+_BLOCKS_PER_BATCH = 768
 # Tokens are grouped into classes by what precedes them, told apart in so many kinds.
 _CONTEXTS = 61
 _CLUSTERING_PASSES = 10
@@ -96,7 +96,7 @@ class LanguageModel:
             for batch in in_portions(batches, "ids", _BYTES_AT_ONCE):
                 for forward, targets in _passes(own, *_blocks(batch["ids"], end_id, own)[:2]):
                     errors = forward.probabilities
-                    errors.reshape(-1)[_cells(classes, targets)] -= 1
+                    np.subtract.at(errors.reshape(-1), _cells(classes, targets), np.float32(1))
                     errors[:, targets < 0] = 0
                     optimiser.step(forward, errors)
 
@@ -127,7 +127,7 @@ class LanguageModel:
             for forward, targets in _passes(weights, inputs, all_targets):
                 of_class = forward.probabilities.take(_cells(classes, targets))
                 logs = (np.log10(of_class) + log_shares[targets]) * (targets >= 0)
-                by_block.append(logs.reshape(architecture.stride, -1).sum(axis=0))
+                by_block.append(logs.reshape(architecture.stride, -1).sum(axis=0)[1:])
             return [n_subwords, run_sums(np.concatenate(by_block), n_blocks)]
 
         fields = record(n_subwords=LONG, score=DOUBLE)
@@ -160,9 +160,12 @@ def _blocks(ids: pa.Array, end_id: int, weights: Weights) -> tuple[np.ndarray, .
 def _passes(
     weights: Weights, inputs: np.ndarray, targets: np.ndarray
 ) -> Iterator[tuple[Forward, np.ndarray]]:
-    for first in range(1, len(inputs), _WINDOWS_PER_BATCH):
-        end = first + _WINDOWS_PER_BATCH
-        yield Forward(weights, inputs[first - 1 : end]), targets[first:end].T.ravel()
+    """Batches and their targets. Each starts with the last block of the one before, as context."""
+    for first in range(0, len(inputs) - 1, _BLOCKS_PER_BATCH - 1):
+        batch = slice(first, first + _BLOCKS_PER_BATCH)
+        wanted = targets[batch].T.copy()
+        wanted[:, 0] = -1
+        yield Forward(weights, inputs[batch]), wanted.ravel()
 
 
 def _cells(classes: np.ndarray, targets: np.ndarray) -> np.ndarray:

@@ -74,7 +74,7 @@ def test_gradients_equal_numerical_ones(monkeypatch):
     monkeypatch.setattr(attention, "power_of_two", np.exp)
     matrix, draw = random_network(np.float64), np.random.default_rng(2)
     weights, blocks = SMALL.views(matrix), draw.integers(END, size=(4, 4))
-    wanted = np.eye(5)[:, draw.integers(5, size=12)]
+    wanted = np.eye(5)[:, draw.integers(5, size=16)]
 
     def loss():
         return -(wanted * np.log(Forward(weights, blocks).probabilities)).sum()

@@ -67,7 +67,7 @@ class Forward:
     """
 
     def __init__(self, weights: Weights, blocks: np.ndarray) -> None:
-        self._weights, self.tokens = weights, blocks.T.ravel()
+        self._weights, self.tokens = weights, blocks.T.astype(np.intp, order="C").ravel()
         (n_blocks, stride), width = blocks.shape, weights.embedding.shape[1]
         self._inputs = weights.embedding.take(self.tokens, axis=0)
         self._features = np.empty((weights.output.shape[1], blocks.size), self._inputs.dtype)

@@ -16,7 +16,7 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from feedtide.llm.arrays import ranges, raw_bytes, run_sums, starts_of
+from feedtide.llm.arrays import byte_strings, raw_bytes, run_sums
 from feedtide.llm.attention import Architecture, Forward, Optimiser, Weights
 from feedtide.llm.expressions import or_empty
 from feedtide.llm.subwords import Subwords
@@ -52,8 +52,7 @@ class EncodedTexts:
 
         def encode(texts: pa.Array) -> Columns:
             ids, n_ids = subwords.encode(texts)
-            each = np.split(ids.astype(id_type), starts_of(n_ids)[1:])
-            return [pa.array([own.tobytes() for own in each])]
+            return [byte_strings(ids.astype(id_type), n_ids)]
 
         texts = docs.withColumn("text", or_empty("text"))
         encoded = map_column(texts, "text", encode, record(ids=BYTES), _TEXT_BYTES_AT_ONCE)
@@ -126,7 +125,7 @@ class LanguageModel:
             inputs, all_targets, n_blocks, n_subwords = _blocks(ids, end_id, weights)
             for forward, targets in _passes(weights, inputs, all_targets):
                 of_class = forward.probabilities.take(_cells(classes, targets))
-                logs = (np.log10(of_class) + log_shares[targets]) * (targets >= 0)
+                logs = (np.log10(of_class) + log_shares.take(targets)) * (targets >= 0)
                 by_block.append(logs.reshape(architecture.stride, -1).sum(axis=0)[1:])
             return [n_subwords, run_sums(np.concatenate(by_block), n_blocks)]
 
@@ -139,7 +138,7 @@ def _decoded(ids: pa.Array, end_id: int) -> tuple[np.ndarray, np.ndarray]:
     data, bounds = raw_bytes(ids)
     tokens = data.view(np.min_scalar_type(end_id))
     bounds = bounds.astype(np.int64) // tokens.itemsize
-    return np.insert(tokens, bounds[1:], end_id).astype(np.intp), np.diff(bounds) + 1
+    return np.insert(tokens, bounds[1:], end_id), np.diff(bounds) + 1
 
 
 def _blocks(ids: pa.Array, end_id: int, weights: Weights) -> tuple[np.ndarray, ...]:
@@ -150,8 +149,10 @@ def _blocks(ids: pa.Array, end_id: int, weights: Weights) -> tuple[np.ndarray, .
     stride = len(weights.position_bias)
     tokens, n_tokens = _decoded(ids, end_id)
     n_blocks = -(-n_tokens // stride) + 1
-    targets = np.full(n_blocks.sum() * stride, -1)
-    targets[ranges((starts_of(n_blocks) + 1) * stride, n_tokens)] = tokens
+    runs = np.column_stack([np.full_like(n_tokens, stride), n_tokens, -n_tokens % stride])
+    is_token = np.tile([False, True, False], len(runs)).repeat(runs.ravel())
+    targets = np.full(len(is_token), -1, np.int32)
+    targets[is_token] = tokens
     inputs = np.roll(targets, 1)
     inputs[inputs < 0] = end_id
     return inputs.reshape(-1, stride), targets.reshape(-1, stride), n_blocks, n_tokens
@@ -163,14 +164,14 @@ def _passes(
     """Batches and their targets. Each starts with the last block of the one before, as context."""
     for first in range(0, len(inputs) - 1, _BLOCKS_PER_BATCH - 1):
         batch = slice(first, first + _BLOCKS_PER_BATCH)
-        wanted = targets[batch].T.copy()
+        wanted = targets[batch].T.astype(np.intp, order="C")
         wanted[:, 0] = -1
         yield Forward(weights, inputs[batch]), wanted.ravel()
 
 
 def _cells(classes: np.ndarray, targets: np.ndarray) -> np.ndarray:
     """Where each target's class lies in the flattened probabilities of a batch."""
-    return classes[targets] * len(targets) + np.arange(len(targets))
+    return classes.take(targets) * len(targets) + np.arange(len(targets))
 
 
 def _steps(n_tokens: float, tokens_per_task: int) -> list[float]:
@@ -189,7 +190,9 @@ def _context_counts(texts: EncodedTexts) -> np.ndarray:
         counts = np.zeros(zeros.size, np.int64)
         for batch in in_portions(batches, "ids", _BYTES_AT_ONCE):
             tokens, _ = _decoded(batch["ids"], end_id)
-            np.add.at(counts, tokens * _CONTEXTS + np.roll(tokens, 1) % _CONTEXTS, 1)
+            cells = tokens * np.intp(_CONTEXTS)
+            cells += np.roll(tokens, 1) % _CONTEXTS
+            np.add.at(counts, cells, 1)
         return counts.reshape(zeros.shape)
 
     zeros = np.zeros((end_id + 1, _CONTEXTS), np.float32)

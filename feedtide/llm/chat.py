Look for chat control strings only at brackets

Symptom: chat_digests spent 1,088 CPU seconds a GB, nearly all of it in the stage that formats conversations and reads them back.
Evidence: That stage took 49 JVM CPU seconds, the scan 1. Escaping and unescaping tried eleven look-behinds at every character of every text.
Fix: The pattern matches an opening bracket first and tries the control strings only there. Escaped texts are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 233 -> 143 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1246 -> 320 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 88 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 201 -> 139 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -50,11 +50,11 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """Put a backslash after the bracket of each control string, also of escaped ones."""
-        return F.regexp_replace(text, self._after_brackets(""), r"\\")
+        return F.regexp_replace(text, self._after_brackets(""), r"$1\\")
 
     def unescape(self, text: Column) -> Column:
         """Undo ``escape``."""
-        return F.regexp_replace(text, self._after_brackets(r"\\"), "")
+        return F.regexp_replace(text, self._after_brackets(r"\\"), "$1")
 
     def opening(self, role: Column) -> Column:
         """What stands before a message of ``role``."""
@@ -93,10 +93,12 @@ class ChatTemplate:
         return F.try_element_at(constant(dict(self.roles), "map<string, array<string>>"), role)
 
     def _after_brackets(self, taken: str) -> str:
-        return "|".join(
+        """The bracket is matched first, as group 1, so no control is tried at other characters."""
+        rest = "|".join(
             rf"(?<={re.escape(control[0])}){taken}(?=\\*+{re.escape(control[1:])})"
             for control in self.controls
         )
+        return rf"([\[<])(?:{rest})"
 
 
 def format_conversations(

@@ -76,6 +76,34 @@ def test_hostile_texts_and_roles_come_back_as_they_were(spark, template):
         assert row["text"].count(template.begin) == 1
 
 
+def test_only_whole_control_strings_are_escaped(spark):
+    unchanged = [None, "", "[", "<\\", "[INST", "INST]", "<INST]", "[s>", r"[\x]", "$1 a[0] <b>"]
+    expected = {text: text for text in unchanged} | {
+        "[[INST]<<s></s>": r"[[\INST]<<\s><\/s>",
+        r"😀[\\MORE]😀": r"😀[\\\MORE]😀",
+    }
+    template, texts = ChatTemplate(), table(spark, TURN, [(1, 1, "user", t) for t in expected])
+    escaped = template.escape(F.col("text"))
+    rows = texts.select("text", escaped, template.unescape(escaped)).collect()
+    assert {text: written for text, written, _ in rows} == expected
+    assert all(text == read for text, _, read in rows)
+
+
+def test_bytes_that_are_no_utf8_are_replaced(spark):
+    # Made up for the test: a text cut off in the middle of a character.
+    cut_off = F.lit(b"a\xf0").cast("string")
+    turns = table(spark, TURN, [(1, n, "assistant", "") for n in range(2)])
+    (row,) = parsed(format_conversations(turns.withColumn("text", cut_off)))
+    assert row["loss"] == ["a\N{REPLACEMENT CHARACTER}"] * 2
+
+
+def test_escaping_looks_for_a_bracket_before_any_control_string(spark, capsys):
+    template, text = ChatTemplate(), F.col("id").cast("string")
+    for rewrite in (template.escape, template.unescape):
+        spark.range(1).select(rewrite(text).alias("rewritten")).explain()
+        assert r", ([\[<])(?:" in capsys.readouterr().out
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     given = ODD_TABLES["conversations"]
     turns = with_clashing_columns(table(spark, TURN, given)).withColumn("part", F.lit("other"))

@@ -70,7 +70,9 @@ class ChatTemplate:
         roles = {opening: role for role, (opening, _) in self.roles.items()}
         closings = [*(closing for _, closing in self.roles.values()), self.other_role[2]]
         named = "{}(.*?){}".format(*map(re.escape, self.other_role[:2]))
-        message = F.lit(f"(?s)({_any_of(roles)}|{named})(.*?)(?:{_any_of(closings)})")
+        # Only a bracket can start a closing. The possessive loop needs no stack for a long body.
+        until_closing = rf"(?:[^\[<]+|(?!{_any_of(closings)}).)*+"
+        message = F.lit(f"(?s)({_any_of(roles)}|{named})({until_closing})(?:{_any_of(closings)})")
 
         def of_message(opening: Column, body: Column) -> Column:
             listed = F.try_element_at(constant(roles, "map<string, string>"), opening)

@@ -104,6 +104,27 @@ def test_escaping_looks_for_a_bracket_before_any_control_string(spark, capsys):
         assert r", ([\[<])(?:" in capsys.readouterr().out
 
 
+def test_a_message_ends_at_its_first_closing_however_many_brackets_it_holds(spark):
+    # Made up for the test: besides sound texts, some that are cut off or wrongly nested.
+    markup = "a[0] <b>😀" * 50_000
+    expected = {
+        None: None,
+        "": [],
+        "<s>[INST]never closed [/INST": [],
+        "<s>[INST][/INST][REPLY]cut off": [("user", "")],
+        "<s>[INST]a[REPLY]b[</s>c[/INST]": [("user", "a[REPLY]b[")],
+        "<s>[ROLE]a[[SAYS]<\n[MORE][/ROLE]": [("a[", "<\n"), ("a[", "")],
+        f"<s>[REPLY]{markup}</s>": [("assistant", markup)],
+    }
+    texts = table(spark, TURN, [(1, 1, "user", text) for text in expected])
+    assert dict(texts.select("text", ChatTemplate().turns(F.col("text"))).collect()) == expected
+
+
+def test_reading_back_skips_from_bracket_to_bracket(spark, capsys):
+    spark.range(1).select(ChatTemplate().turns(F.col("id").cast("string")).alias("turns")).explain()
+    assert r"[^\[<]+" in capsys.readouterr().out
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     given = ODD_TABLES["conversations"]
     turns = with_clashing_columns(table(spark, TURN, given)).withColumn("part", F.lit("other"))

Skip chat escaping for texts that it cannot change

Symptom: chat_digests spent 206 and 217 CPU seconds a GB in two runs, most of it in the stage that formats conversations and reads them back.
Evidence: That stage took 8 to 9 JVM CPU seconds, the scan 1. Its profile shows every text being decoded, searched and encoded again up to three times, even one without a bracket.
Fix: Escaping searches only texts with a bracket, and unescaping only texts with a backslash. Bytes that are no UTF-8 are still replaced, so results are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 233 -> 143 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1246 -> 320 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 88 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 201 -> 139 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -3,6 +3,8 @@
 import re
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from functools import reduce
+from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -50,11 +52,11 @@ class ChatTemplate:
 
     def escape(self, text: Column) -> Column:
         """Put a backslash after the bracket of each control string, also of escaped ones."""
-        return F.regexp_replace(text, self._after_brackets(""), r"$1\\")
+        return _replaced(text, self._after_brackets(""), r"$1\\", signs=["[", "<"])
 
     def unescape(self, text: Column) -> Column:
         """Undo ``escape``."""
-        return F.regexp_replace(text, self._after_brackets(r"\\"), "$1")
+        return _replaced(text, self._after_brackets(r"\\"), "$1", signs=["\\"])
 
     def opening(self, role: Column) -> Column:
         """What stands before a message of ``role``."""
@@ -205,5 +207,18 @@ def _continued(draft: Column, role: Column, length: Column, parts: Column, spans
     )
 
 
+def _replaced(text: Column, pattern: str, replacement: str, signs: Sequence[str]) -> Column:
+    """``regexp_replace`` for a ``pattern`` that cannot match without one of ``signs``.
+
+    A text without any is not searched, unless it has bytes that are no UTF-8 to be replaced.
+    """
+
+    def of_text(own: Column) -> Column:
+        may_change = reduce(or_, map(own.contains, signs)) | ~F.is_valid_utf8(own)
+        return F.when(may_change, F.regexp_replace(own, pattern, replacement)).otherwise(own)
+
+    return let(text, of_text)
+
+
 def _any_of(strings: Iterable[str]) -> str:
     return "|".join(map(re.escape, strings)) or "(?!)"

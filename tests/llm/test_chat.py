@@ -1,6 +1,7 @@
 """Formatted conversations can be read back exactly. All turns are made up for the tests."""
 
 import hashlib
+import itertools
 import random
 
 import pytest
@@ -104,6 +105,25 @@ def test_escaping_looks_for_a_bracket_before_any_control_string(spark, capsys):
         assert r", ([\[<])(?:" in capsys.readouterr().out
 
 
+def test_only_texts_that_can_change_are_searched_for_control_strings(spark, capsys):
+    template, text = ChatTemplate(), F.col("id").cast("string")
+    for rewrite in (template.escape, template.unescape):
+        spark.range(1).select(rewrite(text).alias("rewritten")).explain()
+        assert "CASE WHEN" in (plan := capsys.readouterr().out)
+        assert plan.index("Contains(") < plan.index("THEN regexp_replace(")
+
+
+def test_broken_characters_are_replaced_in_texts_without_control_strings(spark):
+    # Made up for the test: sound, cut-off, overlong and out-of-range characters, and surrogates.
+    edges = b"a[\\\x00\x80\x90\xa0\xbf\xc0\xc2\xe0\xed\xf0\xf4\xff"
+    given = [bytes(own) for size in range(5) for own in itertools.product(edges, repeat=size)]
+    rows = spark.createDataFrame([(raw,) for raw in [None, *given]], "raw binary")
+    template, text = ChatTemplate(), F.col("raw").cast("string")
+    decoded = F.regexp_replace(text, "(?!)", "")
+    for rewrite in (template.escape, template.unescape):
+        assert rows.where(~rewrite(text).eqNullSafe(decoded)).count() == 0
+
+
 def test_a_message_ends_at_its_first_closing_however_many_brackets_it_holds(spark):
     # Made up for the test: besides sound texts, some that are cut off or wrongly nested.
     markup = "a[0] <b>😀" * 50_000

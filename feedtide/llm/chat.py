Cut the loss spans of long chats from excerpts

Symptom: chat_digests spent 176 to 192 CPU seconds a GB, and a conversation's cost grew with the square of its length.
Evidence: The stage that formats and reads back took 7 JVM CPU seconds, the scan 1. The largest part of its profile was substr, which counted code points from the start of the conversation again for every loss span.
Fix: More than eight spans are taken in blocks of about the root of their number, each from the excerpt that it covers. So n spans take about sqrt(n) passes over the text instead of n / 2. The texts are unchanged.
Effect, together with 3 more commits on this code: at 0.6 GB of input CPU 233 -> 143 s, shuffle 0.08 -> 0.08 GB, spill 0.00 -> 0.00 GB, read 0.07 -> 0.07 GB, longest task 13 -> 6 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 1246 -> 320 s, shuffle 0.82 -> 0.82 GB, spill 0.00 -> 0.00 GB, read 0.69 -> 0.69 GB, longest task 88 -> 14 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 0.6 GB of input CPU 201 -> 139 s, shuffle 0.06 -> 0.06 GB, spill 0.00 -> 0.00 GB, read 0.05 -> 0.05 GB, longest task 10 -> 5 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -23,6 +23,8 @@ _DRAFT_TYPE = """struct<
     role: string, length: long, parts: array<string>,
     spans: array<struct<start: long, length: long>>
 >"""
+# Cutting n spans takes (n + 1) / 2 passes over a text, and in blocks sqrt(n) + 1 and a copy.
+_FEW_SPANS = 8
 
 
 @dataclass(frozen=True)
@@ -88,10 +90,28 @@ class ChatTemplate:
         return F.flatten(F.zip_with(openings, bodies, of_message))
 
     def texts_under(self, formatted: Column, spans: Column) -> Column:
-        """The unescaped texts that ``spans`` cover in a formatted text."""
-        return F.transform(
-            spans, lambda span: self.unescape(formatted.substr(span["start"] + 1, span["length"]))
-        )
+        """The unescaped texts that ``spans`` cover in a formatted text.
+
+        ``substr`` counts code points from the start of its text, so a long list of spans is taken
+        in blocks of about the root of their number, each from the excerpt that it covers.
+        """
+        block_size = F.ceil(F.sqrt(F.size(spans))).cast("int")
+
+        def cut(text: Column, offset: Column | int, own: Column) -> Column:
+            return F.transform(
+                own, lambda s: self.unescape(text.substr(s["start"] - offset + 1, s["length"]))
+            )
+
+        def of_block(own: Column) -> Column:
+            start = F.array_min(own["start"])
+            end = F.array_max(F.transform(own, lambda s: s["start"] + s["length"]))
+            return let(formatted.substr(start + 1, end - start), lambda text: cut(text, start, own))
+
+        firsts = F.sequence(F.lit(1), F.size(spans), block_size)
+        blocks = F.transform(firsts, lambda first: let(F.slice(spans, first, block_size), of_block))
+        # A negative start counts from the end of the whole text, which an excerpt lacks.
+        in_blocks = (F.size(spans) > _FEW_SPANS) & (F.array_min(spans["start"]) >= 0)
+        return F.when(in_blocks, F.flatten(blocks)).otherwise(cut(formatted, 0, spans))
 
     def _markers(self, role: Column) -> Column:
         return F.try_element_at(constant(dict(self.roles), "map<string, array<string>>"), role)

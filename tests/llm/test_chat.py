@@ -11,6 +11,7 @@ from feedtide.llm.chat import ChatTemplate, format_conversations, read_back
 from tests.llm.corpus import ODD_TABLES, TURN, table, with_clashing_columns
 from tests.support import rows_of
 
+SPANS = "array<struct<start: long, length: long>>"
 SHARED_END = ChatTemplate(
     begin="<|begin|>",
     roles={"user": ("<|user|>", "<|end|>"), "assistant": ("<|assistant|>", "<|end|>")},
@@ -145,6 +146,33 @@ def test_reading_back_skips_from_bracket_to_bracket(spark, capsys):
     assert r"[^\[<]+" in capsys.readouterr().out
 
 
+def test_any_spans_give_the_texts_that_each_gives_alone(spark):
+    # Made up for the test: besides sound spans, some that overlap, lie outside or lack a value.
+    draw = random.Random(2)
+    text = "".join(draw.choices(["a", "é", "😀", "\n", r"[\INST]", r"<\\/s>"], k=400))
+    odd = [None, (None, 3), (3, None), (7, 0), (7, -2), (900, 5000), (5000, 1)]
+    lists = [None, [None] * 20, odd * 3, sorted(odd * 9, key=str), [(-5, 2), (0, 3)] * 10]
+    for size in (0, 1, 8, 9, 10, 16, 17, 101):
+        lists.append([(9 * n, 8) for n in range(size)])
+        lists.append([(draw.randrange(1500), draw.randrange(40)) for _ in range(size)])
+    given = list(itertools.product([text, "", None], lists))
+    rows = spark.createDataFrame(given, f"text string, spans {SPANS}")
+    template, whole = ChatTemplate(), F.col("text")
+    alone = F.transform(
+        "spans", lambda span: template.unescape(whole.substr(span["start"] + 1, span["length"]))
+    )
+    together = template.texts_under(whole, F.col("spans"))
+    for found, expected in rows.select(together, alone).collect():
+        assert found == expected
+
+
+def test_many_spans_are_cut_from_excerpts_and_not_from_the_whole_text(spark, capsys):
+    rows = spark.createDataFrame([("Hi", [(0, 2)])], f"text string, spans {SPANS}")
+    rows.select(ChatTemplate().texts_under(F.col("text"), F.col("spans")).alias("texts")).explain()
+    plan = capsys.readouterr().out
+    assert "slice(spans" in plan and "substr(lambda" in plan
+
+
 def test_nulls_ties_and_repeated_rows(spark):
     given = ODD_TABLES["conversations"]
     turns = with_clashing_columns(table(spark, TURN, given)).withColumn("part", F.lit("other"))
